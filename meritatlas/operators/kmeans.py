@@ -45,7 +45,7 @@ def _assigned(points: DataFrame, centres: list[tuple[float, float]], east_scale:
         f"pow(latitude - _north[{index}], 2) + pow((longitude - _east[{index}]) * {east_scale!r}d, 2)"
         for index in range(len(centres))
     )
-    measured = points.withColumns({"_north": north, "_east": east}).withColumn("_gaps", F.expr(f"array({gaps})"))
+    measured = points.withColumns({"_north": north, "_east": east}).withColumn("_gaps", F.expr(f"array({gaps})::array<double>"))
     nearest = measured.withColumn("gap", F.array_min("_gaps")).withColumn(
         "centre", (F.array_position("_gaps", F.col("gap")) - 1).cast("int")
     )

@@ -96,7 +96,7 @@ def _limit_from(samples: Column, count: int) -> Column:
 
     def at_last_group(ordered: Column) -> Column:
         last_group = F.get(F.array_distinct(ordered["group"]), count)
-        return F.element_at(ordered, F.array_position(ordered["group"], last_group).cast("int"))["closeness"]
+        return F.get(ordered, F.array_position(ordered["group"], last_group).cast("int") - 1)["closeness"]
 
     return F.transform(F.array(F.sort_array(F.transform(samples, measured))), at_last_group)[0]
 

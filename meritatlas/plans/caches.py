@@ -17,6 +17,7 @@ from meritatlas.sources.cache_files import (
     ADDRESSES,
     COORDS,
     CacheKind,
+    all_entries,
     judged_files,
     newest_entries,
     read_cache_files,
@@ -35,13 +36,19 @@ from meritatlas.steps.caches import (
 from meritatlas.steps.geocoding import PLACE, gazetteer, geocoded
 from meritatlas.steps.pages import current_addresses
 from meritatlas.steps.respelling import matched_by_spelling
-from meritatlas.steps.schools import listed_schools, valid_schools
+from meritatlas.steps.schools import chosen_schools, listed_schools, valid_schools
 
 
-def refresh_address_cache(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def refresh_address_cache(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    statistics: str | None = None,
+    top_n: int | None = None,
+) -> DataFrame:
     """Add the schools that the address cache lacks from their landed pages, failures included, and save it."""
     space = Workspace(spark, data_dir, work_dir)
-    saved = complete_addresses(space, valid_schools(space.results()), save=True)
+    saved = complete_addresses(space, chosen_schools(space.results(statistics), top_n), save=True)
     return saved.select("school_id", "address", F.col("asked_by").isNotNull().alias("is_new"))
 
 
@@ -91,12 +98,13 @@ def upsert_caches(
 ) -> DataFrame:
     """Merge saved JSON caches into both caches and save them. An imported entry wins, even a failure.
 
-    Returns what was stored, each entry marked ``inserted``, ``updated``, ``unchanged`` or ``kept``.
+    Reads the files or folders named, or the ``cache_files`` table if neither is. Returns what was stored, each entry
+    marked ``inserted``, ``updated``, ``unchanged`` or ``kept``.
     """
     space = Workspace(spark, data_dir, work_dir)
-    addresses, coords = space.caches()
-    addresses = _upserted(addresses, _saved_files(space, ADDRESSES, address_files), ADDRESSES, lambda text: text)
-    coords = _upserted(coords, _saved_files(space, COORDS, coord_files), COORDS, listed_point)
+    files = _saved_files(space, {ADDRESSES: address_files, COORDS: coord_files})
+    addresses = _upserted(space.address_cache.read(), files, ADDRESSES, lambda text: text)
+    coords = _upserted(space.coord_cache.read(), files, COORDS, listed_point)
     return entry_listing(space.address_cache.save(addresses), space.coord_cache.save(coords))
 
 
@@ -113,7 +121,7 @@ def export_cache_files(spark: SparkSession, data_dir: str, work_dir: str | None
 
     def read_back(kind: CacheKind) -> DataFrame:
         files = read_cache_files(spark, f"{path}/{kind.name}", kind)
-        return newest_entries(files, kind).select(kind.key, kind.value)
+        return all_entries(files, kind).select(kind.key, kind.value)
 
     return entry_listing(read_back(ADDRESSES), read_back(COORDS))
 
@@ -207,12 +215,13 @@ def fuzzy_address_recovery(spark: SparkSession, data_dir: str, work_dir: str | N
     return matched.select("row_id", "school_id", "matched_key", "edits", *POINT)
 
 
-def _saved_files(space: Workspace, kind: CacheKind, path: str | None) -> DataFrame:
-    return read_cache_files(space.spark, path, kind) if path else space.table("cache_files")
+def _saved_files(space: Workspace, paths: dict[CacheKind, str | None]) -> DataFrame:
+    named = [read_cache_files(space.spark, path, kind) for kind, path in paths.items() if path]
+    return union_all(named) if named else space.table("cache_files")
 
 
 def _import(space: Workspace, kind: CacheKind, path: str | None) -> DataFrame:
-    files = _saved_files(space, kind, path)
+    files = _saved_files(space, {kind: path})
     entries = newest_entries(files, kind)
     rejected = judged_files(files, kind).where(F.col("verdict") != "ok").drop("entries")
     folder = space.publish(f"{kind.name}_import", entries=as_parquet(entries), rejected_files=as_json(rejected))

@@ -1,7 +1,8 @@
 """The end-to-end jobs, from this year's statistics to the files of a map.
 
 All take the statistics from the ``school_results`` table, or from the semicolon file named by ``statistics``,
-and handle only the ``top_n`` best valid rows if that is not ``None``.
+and handle only the ``top_n`` best valid rows if that is not ``None``. With ``pages``, each marker layer is also
+published as a browsable page.
 """
 
 from __future__ import annotations
@@ -12,21 +13,20 @@ from pyspark.sql import functions as F
 from meritatlas.functions.geocoders import BACKUP, PRIMARY
 from meritatlas.functions.owners import is_municipal, is_private, type_label
 from meritatlas.operators.keyed import lookup, with_totals
-from meritatlas.plans.shared import resolve
+from meritatlas.plans.shared import mapped_schools, resolve
 from meritatlas.scratch import materialize
-from meritatlas.sources.result_files import as_csv, as_report
+from meritatlas.sources.result_files import as_report
 from meritatlas.sources.versions import Writer
 from meritatlas.sources.workspace import Workspace
-from meritatlas.steps.caches import POINT, cache_sizes, placed_by_caches
-from meritatlas.steps.map_data import as_layer, map_files, map_totals, result_columns
+from meritatlas.steps.caches import POINT, cache_sizes
+from meritatlas.steps.map_data import map_files, map_totals, result_columns, tier_map_files
 from meritatlas.steps.markers import merit_markers, tier_markers
 from meritatlas.steps.resolution import located, run_figures
 from meritatlas.steps.schools import (
     BEST_SCHOOLS,
-    best_schools,
+    chosen_schools,
     cleaning_figures,
     colored,
-    rank_order,
     ranked,
     tiered,
     valid_schools,
@@ -39,6 +39,7 @@ def full_extraction_run(
     work_dir: str | None = None,
     statistics: str | None = None,
     top_n: int | None = None,
+    pages: bool = False,
 ) -> DataFrame:
     """The main job: place every school through the caches, landed pages and primary geocoder replies.
 
@@ -47,10 +48,10 @@ def full_extraction_run(
     """
     space = Workspace(spark, data_dir, work_dir)
     results = space.results(statistics)
-    outcomes = materialize(resolve(space, _chosen(results, top_n), PRIMARY, save=True))
+    outcomes = materialize(resolve(space, chosen_schools(results, top_n), PRIMARY, save=True))
     schools = colored(ranked(located(outcomes).select("row_id", *result_columns())))
     report = as_report("Full run", cleaning_figures(results), run_figures(results, outcomes))
-    space.publish("merit_map", **map_files(schools), report=report)
+    space.publish("merit_map", **map_files(schools, pages=pages), report=report)
     return schools.select("row_id", *result_columns(), "color")
 
 
@@ -60,13 +61,16 @@ def cache_only_run(
     work_dir: str | None = None,
     statistics: str | None = None,
     top_n: int | None = None,
+    pages: bool = False,
 ) -> DataFrame:
     """Redraw the map from the caches alone, with no lookup and no change to them.
 
     Colors and ranks are over the schools that the caches can place. Publishes the CSV, both marker layers, the
     legend and a report.
     """
-    schools = _map_from_caches(Workspace(spark, data_dir, work_dir), "merit_map", statistics, top_n, typed=False)
+    space = Workspace(spark, data_dir, work_dir)
+    schools = colored(ranked(mapped_schools(space, statistics, top_n)))
+    space.publish("merit_map", **map_files(schools, pages=pages), report=_cache_report(space, schools))
     return schools.select("row_id", *result_columns(), "color", "merit_rank", "ranked_total")
 
 
@@ -76,9 +80,12 @@ def typed_cache_only_run(
     work_dir: str | None = None,
     statistics: str | None = None,
     top_n: int | None = None,
+    pages: bool = False,
 ) -> DataFrame:
     """Redraw the map from the caches with private schools as diamonds, and count both owner types."""
-    schools = _map_from_caches(Workspace(spark, data_dir, work_dir), "typed_map", statistics, top_n, typed=True)
+    space = Workspace(spark, data_dir, work_dir)
+    schools = colored(ranked(mapped_schools(space, statistics, top_n)))
+    space.publish("typed_map", **map_files(schools, typed=True, pages=pages), report=_cache_report(space, schools))
     counted = with_totals(schools, private_total=F.count_if(is_private()), municipal_total=F.count_if(is_municipal()))
     return merit_markers(counted, typed=True).select(
         "row_id",
@@ -100,6 +107,7 @@ def backup_best_schools_run(
     work_dir: str | None = None,
     statistics: str | None = None,
     top_n: int | None = BEST_SCHOOLS,
+    pages: bool = False,
 ) -> DataFrame:
     """Place the best schools with the free backup geocoder, and color them by fixed thresholds.
 
@@ -108,10 +116,10 @@ def backup_best_schools_run(
     """
     space = Workspace(spark, data_dir, work_dir)
     results = space.results(statistics)
-    outcomes = materialize(resolve(space, _chosen(results, top_n), BACKUP, save=True))
+    outcomes = materialize(resolve(space, chosen_schools(results, top_n), BACKUP, save=True))
     schools = tiered(located(outcomes))
     report = as_report("Backup run", cleaning_figures(results), run_figures(results, outcomes))
-    space.publish("best_schools_map", **_tier_files(schools), report=report)
+    space.publish("best_schools_map", **tier_map_files(schools, pages), report=report)
     return schools.select("row_id", *result_columns(), "color")
 
 
@@ -121,13 +129,12 @@ def backup_cache_only_run(
     work_dir: str | None = None,
     statistics: str | None = None,
     top_n: int | None = BEST_SCHOOLS,
+    pages: bool = False,
 ) -> DataFrame:
     """Redraw the map of the best schools from the caches alone. Those they cannot place are not replaced."""
     space = Workspace(spark, data_dir, work_dir)
-    caches = space.caches()
-    schools = tiered(materialize(placed_by_caches(_chosen(space.results(statistics), top_n), *caches)))
-    report = as_report("Backup map from the caches", cache_sizes(*caches), map_totals(schools))
-    space.publish("best_schools_map", **_tier_files(schools), report=report)
+    schools = tiered(materialize(mapped_schools(space, statistics, top_n)))
+    space.publish("best_schools_map", **tier_map_files(schools, pages), report=_cache_report(space, schools))
     return tier_markers(schools).select("row_id", *result_columns(), "color", "popup")
 
 
@@ -143,7 +150,7 @@ def resume_interrupted_run(
     first = Workspace(spark, data_dir, work_dir)
     given_addresses, given_coords = first.caches()
     schools = valid_schools(first.results())
-    handled = _chosen(first.results(), schools.count() // 2 if stop_after is None else stop_after)
+    handled = chosen_schools(first.results(), schools.count() // 2 if stop_after is None else stop_after)
     resolve(first, handled, save=True)
 
     second = Workspace(spark, data_dir, first.work_dir)
@@ -159,22 +166,5 @@ def resume_interrupted_run(
     return second.publish_table("resumed_run", traced)
 
 
-def _chosen(results: DataFrame, top_n: int | None) -> DataFrame:
-    """The rows that a run handles. A list of the best is stored, as each later step would select it again."""
-    schools = valid_schools(results)
-    return schools if top_n is None else materialize(best_schools(schools, top_n))
-
-
-def _map_from_caches(space: Workspace, name: str, statistics: str | None, top_n: int | None, typed: bool) -> DataFrame:
-    caches = space.caches()
-    schools = colored(ranked(placed_by_caches(_chosen(space.results(statistics), top_n), *caches)))
-    report = as_report("Map from the caches", cache_sizes(*caches), map_totals(schools))
-    space.publish(name, **map_files(schools, typed), report=report)
-    return schools
-
-
-def _tier_files(schools: DataFrame) -> dict[str, Writer]:
-    return {
-        "schools": as_csv(schools.orderBy(*rank_order()).select(*result_columns())),
-        "merit_layer": as_layer(tier_markers(schools)),
-    }
+def _cache_report(space: Workspace, schools: DataFrame) -> Writer:
+    return as_report("Map from the caches", cache_sizes(*space.caches()), map_totals(schools))

@@ -13,11 +13,10 @@ from meritatlas.operators.ordering import with_group_rank
 from meritatlas.plans.shared import mapped_schools
 from meritatlas.scratch import materialize
 from meritatlas.sources.result_files import as_csv, as_lines, as_parquet, read_csv
-from meritatlas.sources.site import OPENING_ZOOM, listed_files, write_map_page
-from meritatlas.sources.versions import Writer
+from meritatlas.sources.site import OPENING_ZOOM, listed_files
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import POINT
-from meritatlas.steps.map_data import legend, map_totals, result_columns
+from meritatlas.steps.map_data import legend, map_pages, map_totals, result_columns
 from meritatlas.steps.markers import merit_markers, ranked_markers, with_feature
 from meritatlas.steps.schools import colored, rank_order, ranked
 
@@ -124,15 +123,7 @@ def publish_interactive_maps(spark: SparkSession, data_dir: str, work_dir: str |
     Returns the marker files of each ``page`` as they were written, with their bounding boxes and sizes.
     """
     space = Workspace(spark, data_dir, work_dir)
-    schools = colored(ranked(mapped_schools(space)))
-
-    def page(title: str, markers: DataFrame) -> Writer:
-        return lambda folder: write_map_page(folder, title, with_feature(markers), legend(schools, typed=True))
-
-    pages = {
-        "merit_map": page("School merit", merit_markers(schools, typed=True)),
-        "ranked_map": page("School ranks by merit", ranked_markers(schools, typed=True)),
-    }
+    pages = map_pages(colored(ranked(mapped_schools(space))), typed=True)
     path = space.publish("site", **pages)
     return union_all(
         listed_files(spark.read.text(f"{path}/{name}/level0"), 0).select(F.lit(name).alias("page"), "*").drop("level")

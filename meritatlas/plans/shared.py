@@ -15,12 +15,12 @@ from meritatlas.steps.resolution import (
     with_address_outcome,
     with_point_outcome,
 )
-from meritatlas.steps.schools import valid_schools
+from meritatlas.steps.schools import chosen_schools, valid_schools
 
 
-def mapped_schools(space: Workspace) -> DataFrame:
-    """The valid rows that the caches alone can place."""
-    return placed_by_caches(valid_schools(space.results()), *space.caches())
+def mapped_schools(space: Workspace, statistics: str | None = None, top_n: int | None = None) -> DataFrame:
+    """Those of the valid rows, or of the ``top_n`` best, that the caches alone can place."""
+    return placed_by_caches(chosen_schools(space.results(statistics), top_n), *space.caches())
 
 
 def probed_schools(space: Workspace) -> DataFrame:

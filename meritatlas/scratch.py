@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meritatlas.sources.filesystem import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For each open ``discarding_steps`` block, the tables that ``materialize`` has written in it.
+_written_steps: list[list[str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
@@ -40,4 +47,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table, unlike an RDD checkpoint, lets later steps read single columns and tells the optimizer
     its true size, so that size estimates do not compound in loops.
     """
-    return write_table(rows, new_folder(rows.sparkSession, "step"))
+    path = new_folder(rows.sparkSession, "step")
+    stored = write_table(rows, path)
+    if _written_steps:
+        _written_steps[-1].append(path)
+    return stored
+
+
+@contextmanager
+def discarding_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that ``materialize`` wrote during it, from any thread.
+
+    A job's result may read such tables, so it must be stored or used up inside the block.
+    """
+    _written_steps.append([])
+    try:
+        yield
+    finally:
+        for path in _written_steps.pop():
+            system, location = locate(spark, path)
+            system.delete(location, True)

@@ -42,14 +42,19 @@ def read_cache_files(spark: SparkSession, path: str, kind: CacheKind) -> DataFra
     )
 
 
+def all_entries(files: DataFrame, kind: CacheKind) -> DataFrame:
+    """Every entry of the readable files as it stands, with ``file_id``, ``saved_at`` and its place ``nth``."""
+    return files.where(F.col("kind") == kind.name).select(
+        "file_id", "saved_at", F.posexplode(_parsed(F.col("body"), kind)).alias("nth", kind.key, kind.value)
+    )
+
+
 def newest_entries(files: DataFrame, kind: CacheKind) -> DataFrame:
     """Each key's last entry in the newest readable file that has it, with ``file_id`` and ``saved_at``.
 
     A school id that was saved as a float loses its trailing ``.0``.
     """
-    entries = files.where(F.col("kind") == kind.name).select(
-        "file_id", "saved_at", F.posexplode(_parsed(F.col("body"), kind)).alias("nth", kind.key, kind.value)
-    )
+    entries = all_entries(files, kind)
     if kind == ADDRESSES:
         entries = entries.withColumn(kind.key, F.regexp_replace(kind.key, r"\.0\z", ""))
     newest = latest(entries, [kind.key], ["saved_at", "file_id", "nth"])

@@ -33,14 +33,14 @@ _BOX = "south double, west double, north double, east double, markers bigint"
 
 
 def write_map_page(
-    path: str, title: str, features: DataFrame, legend: DataFrame, entries_per_file: int = ENTRIES_PER_FILE
+    path: str, title: str, features: DataFrame, legend: DataFrame | None, entries_per_file: int = ENTRIES_PER_FILE
 ) -> None:
     """Write ``index.html`` and its data to a new folder, from rows with a point and a GeoJSON ``feature``."""
     spark, level = features.sparkSession, 0
     entries = features.select("latitude", "longitude", F.col("feature").alias("entry"))
     while True:
         _write_entries(entries, f"{path}/level{level}", entries_per_file)
-        files = materialize(listed_files(features.sparkSession.read.text(f"{path}/level{level}"), level))
+        files = materialize(listed_files(spark.read.text(f"{path}/level{level}"), level))
         if files.count() <= entries_per_file:
             break
         entries = files.select(
@@ -51,7 +51,7 @@ def write_map_page(
     settings = {
         "centre": MAP_CENTRE,
         "zoom": OPENING_ZOOM,
-        "legend": [band.asDict() for band in legend.collect()],
+        "legend": [] if legend is None else [band.asDict() for band in legend.collect()],
         "files": [file.asDict() for file in files.collect()],
     }
     assets = resources.files(__package__)

@@ -54,7 +54,7 @@ def geocoded(places: DataFrame, answers: DataFrame, geocoder: Geocoder) -> DataF
     # The level travels as a number, since text would turn the hash aggregate into a sorting one.
     level = F.min_by(F.array_position(levels, F.col("match_level")).cast("int"), answered_at)
     return tried.groupBy(*places.columns).agg(
-        F.element_at(levels, level).alias("match_level"),
+        F.get(levels, level - 1).alias("match_level"),
         F.coalesce(F.min(answered_at), F.max("try_order")).alias("queries_tried"),
         *(F.min_by(name, answered_at).alias(name) for name in POINT),
     )

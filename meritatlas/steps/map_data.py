@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from meritatlas.functions.colors import BANDS, band_color
 from meritatlas.functions.owners import is_municipal, is_private
 from meritatlas.sources.result_files import as_csv, as_json, as_lines
+from meritatlas.sources.site import write_map_page
 from meritatlas.sources.versions import Writer
 from meritatlas.steps.caches import POINT
-from meritatlas.steps.markers import merit_markers, ranked_markers, with_feature
-from meritatlas.steps.schools import merit_range
+from meritatlas.steps.markers import merit_markers, ranked_markers, tier_markers, with_feature
+from meritatlas.steps.schools import merit_range, rank_order
 
 
 def result_columns(typed: bool = False) -> list[Column | str]:
@@ -63,11 +64,36 @@ def as_layer(markers: DataFrame, by: Sequence[str] = ()) -> Writer:
     return as_lines(with_feature(markers), "feature", by)
 
 
-def map_files(schools: DataFrame, typed: bool = False, by: Sequence[str] = ()) -> dict[str, Writer]:
+def as_page(title: str, markers: DataFrame, bands: DataFrame | None = None) -> Writer:
+    """A marker layer as a browsable page, with the legend ``bands`` if there is one."""
+    return lambda path: write_map_page(path, title, with_feature(markers), bands)
+
+
+def map_pages(schools: DataFrame, typed: bool = False) -> dict[str, Writer]:
+    """The merit page and the ranked page of ranked, colored schools."""
+    bands = legend(schools, typed)
+    return {
+        "merit_page": as_page("School merit", merit_markers(schools, typed), bands),
+        "ranked_page": as_page("School ranks by merit", ranked_markers(schools, typed), bands),
+    }
+
+
+def map_files(schools: DataFrame, typed: bool = False, by: Sequence[str] = (), pages: bool = False) -> dict[str, Writer]:
     """The files of a map of ranked, colored schools: the CSV, best merit first, both layers and the legend."""
     return {
         "schools": as_csv(schools.orderBy(*by, "merit_rank").select(*by, *result_columns(typed)), by),
         "merit_layer": as_layer(merit_markers(schools, typed), by),
         "ranked_layer": as_layer(ranked_markers(schools, typed), by),
         "legend": as_json(legend(schools, typed, by), by),
+        **(map_pages(schools, typed) if pages else {}),
+    }
+
+
+def tier_map_files(schools: DataFrame, pages: bool = False) -> dict[str, Writer]:
+    """The files of a map of schools colored by fixed thresholds: the CSV, best merit first, and one layer."""
+    markers = tier_markers(schools)
+    return {
+        "schools": as_csv(schools.orderBy(*rank_order()).select(*result_columns())),
+        "merit_layer": as_layer(markers),
+        **({"merit_page": as_page("The best schools", markers)} if pages else {}),
     }

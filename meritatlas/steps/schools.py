@@ -12,6 +12,7 @@ from meritatlas.functions.numbers import parse_figure
 from meritatlas.functions.text import is_filled
 from meritatlas.operators.keyed import lookup, with_totals
 from meritatlas.operators.ordering import with_rank
+from meritatlas.scratch import materialize
 
 SCHOOL_COLUMNS = ("row_id", "school_id", "school_name", "municipality", "owner_type", "merit_value")
 
@@ -59,15 +60,19 @@ def ranked(schools: DataFrame) -> DataFrame:
     return with_rank(schools, rank_order(), "merit_rank", "ranked_total")
 
 
-def best_schools(schools: DataFrame, top_n: int | None) -> DataFrame:
-    """The ``top_n`` best rows; all of them for ``None``."""
-    if top_n is None:
-        return schools
+def best_schools(schools: DataFrame, top_n: int) -> DataFrame:
+    """The ``top_n`` best rows."""
     if top_n <= MERGED_LIST_LIMIT:
         return schools.orderBy(*rank_order()).limit(top_n)
     return ranked(schools).where(F.col("merit_rank") <= top_n).select(*schools.columns)
 
 
+def chosen_schools(results: DataFrame, top_n: int | None) -> DataFrame:
+    """The rows that a run handles: all valid ones, or the ``top_n`` best, stored so that they are selected once."""
+    schools = valid_schools(results)
+    return schools if top_n is None else materialize(best_schools(schools, top_n))
+
+
 def colored(schools: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``normalized``, ``band`` and ``color`` over the merit range of these rows, or of each group ``by``.
 
