@@ -76,7 +76,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_map_options(command: argparse.ArgumentParser, from_caches: Job, top_n: int | None = None) -> None:
     command.add_argument("--statistics", help="semicolon export to read in place of the school_results table")
-    command.add_argument("--top", type=int, default=top_n, metavar="N", help=f"only the N best (default: {top_n or 'all'})")
+    about_top = f"handle only the N best schools (default: {top_n or 'all'})"
+    command.add_argument("--top", type=int, default=top_n, metavar="N", help=about_top)
     command.set_defaults(handle=_draw_map, from_caches=from_caches)
 
 

@@ -96,7 +96,7 @@ def z_order(latitude: Column, longitude: Column) -> Column:
     """The point's place on a Z-shaped curve through all points; places close on it are mostly close."""
 
     def spread_bits(share: Column) -> Column:
-        return F.conv(F.bin(F.floor(share * (2**31 - 1))), 4, 10).cast("long")
+        return F.conv(F.bin(F.floor(clamp(share, 0.0, 1.0) * (2**31 - 1))), 4, 10).cast("long")
 
     return spread_bits((latitude + 90) / 180) * 2 + spread_bits((longitude + 180) / 360)
 

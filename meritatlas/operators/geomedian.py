@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from meritatlas.functions.geo import AXES, EARTH_RADIUS_M, arc_m, cube_of, per_axis, position, squared_chord
-from meritatlas.operators.keyed import lookup, spread, union_all
+from meritatlas.operators.frames import spread, union_all
+from meritatlas.operators.keyed import lookup
 from meritatlas.scratch import materialize
 
 # How far a median's mean distance may lie above the floor: a share of it, plus metres.

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A key with at most this many rows on one side of a join makes only so many pairs per row of the other.
 FEW_ROWS = 8
+# The largest set of keys that is sent to every executor, and what a key takes there besides its text.
+BROADCAST_BYTES = 16 * 2**20
+BYTES_PER_KEY = 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -18,12 +20,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Adaptive execution broadcasts the table if it turns out small, and otherwise splits a hot key of ``rows``
     over many tasks. It can split only when both sides are shuffled for the join itself. The null-safe
     condition sees to that, where a plain one would reuse the partitioning of a freshly aggregated table.
+
+    A small table that derives from a large one is best materialized first. Spark then knows its size in time to
+    leave ``rows`` where they are.
     """
     twins = {key: f"_table_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return rows.join(table.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def narrowed_if_few(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose text ``key`` is not wanted, if the wanted ones measure small enough to broadcast.
+
+    Otherwise all rows stay, so this only spares a later join or aggregate from shuffling what it would not use.
+    """
+    size = wanted.agg(F.sum(F.octet_length(key) + BYTES_PER_KEY)).first()[0] or 0
+    return rows.join(F.broadcast(wanted.select(key).dropna()), key, "left_semi") if size <= BROADCAST_BYTES else rows
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *totals: Column) -> DataFrame:
     """Each key's last row in ascending ``order``, with optional aggregates over all its rows."""
     return _one_per_key(rows, keys, F.max_by(_values(rows, keys), F.struct(*order)), totals)
@@ -50,35 +64,15 @@ def crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], pair_bu
     return both.where(F.col("left_rows") * F.col("right_rows") > pair_budget).select(*keys)
 
 
-def with_totals(rows: DataFrame, **totals: Column) -> DataFrame:
-    """Add aggregates over all rows to every row, through one scalar subquery. Reads ``rows`` twice."""
-    together = rows.agg(F.struct(*(total.alias(name) for name, total in totals.items()))).scalar()
-    return rows.withColumn("_totals", together).select(*rows.columns, "_totals.*")
-
-
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all parts, matched by column name."""
-    return reduce(lambda whole, part: whole.unionByName(part), parts)
-
-
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle by ``keys`` for work that costs far more than its bytes suggest, so tasks are not merged."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
-
-
-def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle a scan that has fewer splits than the cluster has cores. A large scan stays where it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def _values(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*(name for name in rows.columns if name not in keys))
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], choice: Column, totals: Sequence[Column]) -> DataFrame:
-    """An aggregate rather than a window, so each task sends on one row per key."""
+    """An aggregate rather than a window, so each task sends on one row per key.
+
+    Spark sorts for it, which is several times faster if the first key is the one with the most distinct values.
+    """
     chosen = rows.groupBy(*keys).agg(choice.alias("_chosen"), *totals)
     values = (f"_chosen.{name}" for name in rows.columns if name not in chosen.columns)
     return chosen.select(*keys, *values, *chosen.columns[len(keys) + 1 :])

@@ -18,7 +18,7 @@ SUMMARY_CELLS = 8_000
 CELL_WIDTHS = [2.0**power for power in range(3, -23, -1)]
 RESTARTS = 4
 # How far a centre may stay from the mean of its points, and the unit in which means are summed, in degrees.
-TOLERANCE = 0.009
+TOLERANCE = 0.007
 UNIT = 0.0001
 
 _POINT = ("latitude", "longitude")
@@ -32,7 +32,9 @@ def with_centre(points: DataFrame, count: int, east_scale: float) -> DataFrame:
     """
     spots = materialize(points.groupBy(*_POINT).agg(F.count("*").alias("weight")))
     centres = _starting_centres(_grid_summary(spots), count, east_scale)
-    while centres and (better := _improved(spots, centres, count, east_scale)) != centres:
+    if not centres:
+        return points.selectExpr("*", "int(null) AS centre", "double(null) AS centre_lat", "double(null) AS centre_lon")
+    while (better := _improved(spots, centres, count, east_scale)) != centres:
         centres = better
     return _assigned(points, centres, east_scale).drop("gap")
 
@@ -45,7 +47,7 @@ def _assigned(points: DataFrame, centres: list[tuple[float, float]], east_scale:
         f"pow(latitude - _north[{index}], 2) + pow((longitude - _east[{index}]) * {east_scale!r}d, 2)"
         for index in range(len(centres))
     )
-    measured = points.withColumns({"_north": north, "_east": east}).withColumn("_gaps", F.expr(f"array({gaps})::array<double>"))
+    measured = points.withColumns({"_north": north, "_east": east}).selectExpr("*", f"array({gaps}) AS _gaps")
     nearest = measured.withColumn("gap", F.array_min("_gaps")).withColumn(
         "centre", (F.array_position("_gaps", F.col("gap")) - 1).cast("int")
     )

@@ -5,16 +5,17 @@ Because sums add up, one pass over the rows yields a model for every way of leav
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meritatlas.functions.text import constant
 from meritatlas.operators.keyed import lookup
 from meritatlas.operators.ordering import with_rank, with_running_total
 
+WEIGHT_DECIMALS = 7
+
 
 def product_sums(rows: DataFrame, features: Sequence[Column], target: Column, part: Column) -> dict[int, np.ndarray]:
     """For each of a few ``part`` values, the sums of all pairwise products of 1, the features and the target."""
@@ -35,15 +36,14 @@ def least_squares(sums: np.ndarray, ridge: float = 0.0) -> list[float]:
     Constant and collinear features share their weight. ``ridge`` shrinks the weights, but not the constant.
     """
     penalty = np.diag([0.0] + [ridge] * (len(sums) - 2))
-    return np.linalg.lstsq(sums[:-1, :-1] + penalty, sums[:-1, -1], rcond=1e-12)[0].tolist()
+    weights = np.linalg.lstsq(sums[:-1, :-1] + penalty, sums[:-1, -1], rcond=1e-12)[0]
+    # The last digits of a sum depend on the order of its terms, and should not reach the predictions.
+    return weights.round(WEIGHT_DECIMALS).tolist()
 
 
-def linear(features: Sequence[Column], weights: Mapping[int, Sequence[float]], part: Column) -> Column:
-    """The prediction of the model that ``weights`` holds for the row's ``part``; parts count from 0."""
-    # The last digits of a sum depend on the order of its terms, and should not reach the predictions.
-    table = [[float(f"{weight:.9g}") for weight in weights[index]] for index in range(len(weights))]
-    own = F.get(constant(table, "array<array<double>>"), part)
-    return sum((own[n] * feature.cast("double") for n, feature in enumerate(features, start=1)), own[0])
+def linear(features: Sequence[Column], weights: Column | Sequence[float]) -> Column:
+    """The prediction of a ``least_squares`` model, given as numbers or as an array column."""
+    return sum((feature * weights[n] for n, feature in enumerate(features, start=1)), F.lit(weights[0]))
 
 
 def cross_fitted_bayes(rows: DataFrame, folds: int, smoothing: float) -> DataFrame:

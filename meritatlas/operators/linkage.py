@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritatlas.functions.geo import chord_limit, cube_of, position, squared_chord, squared_gap
+from meritatlas.operators.frames import union_all
 from meritatlas.operators.graphs import connected_components
 from meritatlas.operators.grid import FINEST_SIDE_M, SUBDIVISION, bounding_box, tight_side, with_cubes_around
-from meritatlas.operators.keyed import first_rows, lookup, union_all
+from meritatlas.operators.keyed import first_rows, lookup
 from meritatlas.scratch import materialize
 
 # How many points of a cube are tried before it is split.
@@ -52,9 +53,8 @@ def _linked_cubes(spots: DataFrame, side: float, reach: float, samples: int) ->
 
         open_cubes = undecided.select(F.explode(F.array("l", "r")).alias("open"))
         spots = materialize(spots.join(open_cubes, cube_of(F.col("at"), side) == F.col("open"), "left_semi"))
-        parts = materialize(
-            _summaries(spots, side / SUBDIVISION, samples).select(cube_of(F.col("summary.low"), side).alias("whole"), "summary")
-        )
+        finer = _summaries(spots, side / SUBDIVISION, samples)
+        parts = materialize(finer.select(cube_of(F.col("summary.low"), side).alias("whole"), "summary"))
         pairs = undecided.join(parts.toDF("l", "left"), "l").join(parts.toDF("r", "right"), "r")
         side /= SUBDIVISION
 

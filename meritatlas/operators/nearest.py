@@ -25,8 +25,9 @@ from meritatlas.functions.geo import (
     whole_metres,
     z_order,
 )
+from meritatlas.operators.frames import shuffle_partitions, union_all
 from meritatlas.operators.grid import FINEST_SIDE_M, SUBDIVISION, bounding_box, with_cubes_around
-from meritatlas.operators.keyed import crowded_keys, first_rows, lookup, union_all
+from meritatlas.operators.keyed import crowded_keys, first_rows, lookup
 from meritatlas.scratch import materialize
 
 # The most comparisons that one cube may cost before it is split.
@@ -110,6 +111,7 @@ def _first_probes(points: DataFrame, pool: DataFrame, count: int, max_distance_m
         stops.withColumn("curve", z_order(F.col("latitude"), F.col("longitude")))
         .repartitionByRange("curve", *_POINT)
         .withColumn("stretch", F.spark_partition_id())
+        .repartitionById(shuffle_partitions(stops), "stretch")
     )
     along = Window.partitionBy("stretch").orderBy("curve", *_POINT)
     beside = (

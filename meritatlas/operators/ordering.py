@@ -48,7 +48,7 @@ def with_group_rank(
     """Number each group's rows from 1 in ``order``, and optionally add the group's ``total``."""
     placed = with_rank(rows, [*group, *order], "_place")
     sizes = [F.count("*").alias(total)] if total else []
-    starts = placed.groupBy(*group).agg(F.min("_place").alias("_start"), *sizes)
+    starts = materialize(placed.groupBy(*group).agg(F.min("_place").alias("_start"), *sizes))
     ranked = lookup(placed, starts, group).withColumn(rank, F.col("_place") - F.col("_start") + 1)
     return ranked.drop("_place", "_start")
 

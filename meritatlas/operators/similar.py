@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritatlas.functions.text import constant
-from meritatlas.operators.keyed import crowded_keys, union_all
+from meritatlas.operators.frames import union_all
+from meritatlas.operators.keyed import crowded_keys
 from meritatlas.scratch import materialize
 
 # The most comparisons that one bucket may cost before it is split.
@@ -27,9 +28,7 @@ def similar_texts(wanted: DataFrame, known: DataFrame, max_edits: int, pair_budg
 
     Both sides have ``block`` and ``text``. ``edits`` counts insertions, deletions and substitutions of code points.
     """
-    start = {"bucket": F.xxhash64("block"), "length": F.lit(-1), "rest": F.col("text")}
-    wanted, known = (materialize(side.select("block", "text").distinct().withColumns(start)) for side in (wanted, known))
-
+    wanted, known = materialize(_by_block(wanted)), materialize(_by_block(known))
     found = []
     while True:
         # Once the known rests are as short as the edits allowed, little is left to tell them apart.
@@ -43,10 +42,15 @@ def similar_texts(wanted: DataFrame, known: DataFrame, max_edits: int, pair_budg
         wanted = materialize(finer.join(known, _BUCKET, "left_semi").distinct())
 
 
+def _by_block(texts: DataFrame) -> DataFrame:
+    start = {"bucket": F.xxhash64("block"), "length": F.lit(-1), "rest": F.col("text")}
+    return texts.select("block", "text").distinct().withColumns(start)
+
+
 def _fitting(wanted: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
     pairs = wanted.join(known.select(*_BUCKET, "block", F.col("text").alias("known_text")), [*_BUCKET, "block"])
-    measured = pairs.select("block", "text", "known_text", F.levenshtein("text", "known_text", max_edits).alias("edits"))
-    return measured.where(F.col("edits") >= 0)
+    edits = F.levenshtein("text", "known_text", max_edits).alias("edits")
+    return pairs.select("block", "text", "known_text", edits).where(F.col("edits") >= 0)
 
 
 def _own_cuts(max_edits: int) -> list[dict[str, int]]:

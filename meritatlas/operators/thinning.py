@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritatlas.functions.geo import AXES, chord_limit, cube_of, position
+from meritatlas.operators.frames import spread, union_all
 from meritatlas.operators.grid import join_nearby, tight_side, with_cubes_around
-from meritatlas.operators.keyed import first_rows, spread, union_all
+from meritatlas.operators.keyed import first_rows
 from meritatlas.scratch import materialize
 
 POINTS_PER_CUBE = 8

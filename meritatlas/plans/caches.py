@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from meritatlas.functions.geo import coords_list, listed_point
 from meritatlas.functions.geocoders import BACKUP, PRIMARY
 from meritatlas.functions.text import is_filled
-from meritatlas.operators.keyed import earliest, union_all
+from meritatlas.operators.frames import union_all
+from meritatlas.operators.keyed import earliest
 from meritatlas.plans.shared import complete_addresses, complete_coords, probed_schools
 from meritatlas.scratch import materialize
 from meritatlas.sources.cache_files import (
@@ -25,15 +26,8 @@ from meritatlas.sources.cache_files import (
 )
 from meritatlas.sources.result_files import as_json, as_parquet
 from meritatlas.sources.workspace import Workspace
-from meritatlas.steps.caches import (
-    POINT,
-    entry_listing,
-    is_usable_entry,
-    keys_in_use,
-    with_address,
-    with_points,
-)
-from meritatlas.steps.geocoding import PLACE, gazetteer, geocoded
+from meritatlas.steps.caches import POINT, entry_listing, is_usable_entry, keys_in_use, with_address, with_points
+from meritatlas.steps.geocoding import PLACE, geocoded
 from meritatlas.steps.pages import current_addresses
 from meritatlas.steps.respelling import matched_by_spelling
 from meritatlas.steps.schools import chosen_schools, listed_schools, valid_schools
@@ -137,8 +131,8 @@ def cache_statistics(spark: SparkSession, data_dir: str, work_dir: str | None =
     space = Workspace(spark, data_dir, work_dir)
     addresses, coords = space.caches()
     entries = entry_listing(addresses, coords).select("cache_name", "entry_key", is_usable_entry().alias("is_usable"))
-    wanted = keys_in_use(with_address(valid_schools(space.results()), addresses)).withColumn("is_wanted", F.lit(True))
-    keys = entries.join(wanted, ["cache_name", "entry_key"], "full")
+    wanted = keys_in_use(valid_schools(space.results()), addresses).withColumn("is_wanted", F.lit(True))
+    keys = entries.join(wanted, ["entry_key", "cache_name"], "full")
     # These rows count for nothing, but give an empty cache its line.
     names = spark.range(1).select(F.explode(F.lit([ADDRESSES.name, COORDS.name])).alias("cache_name"))
     is_usable, is_wanted = F.col("is_usable"), F.col("is_wanted")
@@ -161,12 +155,12 @@ def retry_failed_geocodes(spark: SparkSession, data_dir: str, work_dir: str | No
     The primary geocoder wins at any level. Saves the coordinate cache with the recovered points.
     """
     space = Workspace(spark, data_dir, work_dir)
-    coords, answers = space.coord_cache.read(), gazetteer(space.table("geocoder_calls"))
+    coords, calls = space.coord_cache.read(), space.table("geocoder_calls")
     failed = probed_schools(space).where(F.col("coord_state") == "negative").select("cache_key", *PLACE, "row_id")
     places = materialize(earliest(failed, ["cache_key"], ["row_id"]))
     is_found = F.col("latitude").isNotNull()
     attempts = union_all(
-        geocoded(places, answers, geocoder).withColumns(
+        geocoded(places, calls, geocoder).withColumns(
             {"provider": F.when(is_found, geocoder.name), "preference": F.lit(preference)}
         )
         for preference, geocoder in enumerate((PRIMARY, BACKUP))
@@ -187,11 +181,11 @@ def prune_unused_cache_entries(spark: SparkSession, data_dir: str, work_dir: str
     """
     space = Workspace(spark, data_dir, work_dir)
     addresses, coords = space.caches()
-    used = materialize(keys_in_use(with_address(listed_schools(space.results()), addresses)))
+    used = materialize(keys_in_use(listed_schools(space.results()), addresses))
     for store, cache, kind in ((space.address_cache, addresses, ADDRESSES), (space.coord_cache, coords, COORDS)):
         keys = used.where(F.col("cache_name") == kind.name).select(F.col("entry_key").alias(kind.key))
         store.save(cache.join(keys, kind.key, "left_semi"))
-    removed = entry_listing(addresses, coords).join(used, ["cache_name", "entry_key"], "left_anti")
+    removed = entry_listing(addresses, coords).join(used, ["entry_key", "cache_name"], "left_anti")
     return removed.select("cache_name", "entry_key", (~is_usable_entry()).alias("was_failure"))
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from meritatlas.functions.clock import SECOND, period_start, utc_date
 from meritatlas.functions.geo import distance_m, position
 from meritatlas.functions.geocoders import BACKUP, GEOCODERS, PRIMARY, Geocoder, term_of
-from meritatlas.operators.keyed import lookup, union_all
+from meritatlas.operators.frames import union_all
+from meritatlas.operators.keyed import lookup
 from meritatlas.plans.shared import probed_schools
 from meritatlas.scratch import materialize
 from meritatlas.sources.workspace import Workspace
@@ -113,11 +114,11 @@ def frequent_geocoder_queries(spark: SparkSession, data_dir: str, work_dir: str
     counts = materialize(
         calls.groupBy("provider", "query_text").agg(F.count_distinct("call_id").alias("estimated_calls"))
     )
-    totals = counts.groupBy("provider").agg(F.sum("estimated_calls").alias("all_calls"))
+    totals = materialize(counts.groupBy("provider").agg(F.sum("estimated_calls").alias("all_calls")))
     is_frequent = F.col("estimated_calls") * FREQUENT_ONE_IN >= F.col("all_calls")
     return lookup(counts, totals, ["provider"]).where(is_frequent).drop("all_calls")
 
 
 def _cascade(space: Workspace, geocoder: Geocoder) -> DataFrame:
     places = with_address(valid_schools(space.results()), space.address_cache.read()).select(*PLACE).distinct()
-    return geocoded(places, gazetteer(space.table("geocoder_calls")), geocoder)
+    return geocoded(places, space.table("geocoder_calls"), geocoder)

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritatlas.functions.geocoders import PRIMARY, Geocoder
-from meritatlas.operators.keyed import lookup, union_all
+from meritatlas.operators.frames import union_all
+from meritatlas.operators.keyed import lookup
 from meritatlas.operators.ordering import with_rank
 from meritatlas.scratch import materialize
 from meritatlas.sources.tables import SCHEMAS, no_rows
@@ -48,7 +49,7 @@ def fetch_pages_live(
     space = Workspace(spark, data_dir, work_dir)
     uncached = uncached_schools(chosen_schools(space.results(statistics), top_n), space.address_cache.read())
     wanted = uncached.join(latest_pages(space.table_or_empty("school_pages")), "school_id", "left_anti")
-    return _land(space, "school_pages", wanted, rank_order(), site, lambda batch: fetch_pages(batch.select("school_id"), site))
+    return _land(space, "school_pages", wanted, rank_order(), site, lambda batch: fetch_pages(batch, site))
 
 
 def geocode_live(
@@ -74,7 +75,7 @@ def geocode_live(
         return space.table_or_empty("geocoder_calls").where(F.col("provider") == geocoder.name)
 
     def send(batch: DataFrame) -> DataFrame:
-        return call_geocoder(batch.select("query_text"), service, geocoder)
+        return call_geocoder(batch, service, geocoder)
 
     landed = []
     for level in geocoder.levels:

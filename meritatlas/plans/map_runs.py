@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from meritatlas.functions.geocoders import BACKUP, PRIMARY
 from meritatlas.functions.owners import is_municipal, is_private, type_label
-from meritatlas.operators.keyed import lookup, with_totals
+from meritatlas.operators.frames import with_totals
+from meritatlas.operators.keyed import lookup
 from meritatlas.plans.shared import mapped_schools, resolve
 from meritatlas.scratch import materialize
 from meritatlas.sources.result_files import as_report

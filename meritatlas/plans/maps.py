@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meritatlas.functions.colors import BANDS, band_color
 from meritatlas.functions.geo import mercator_tile
 from meritatlas.operators.breaks import band_by_breaks, natural_breaks
-from meritatlas.operators.keyed import union_all
+from meritatlas.operators.frames import union_all
 from meritatlas.operators.ordering import with_group_rank
 from meritatlas.plans.shared import mapped_schools
 from meritatlas.scratch import materialize

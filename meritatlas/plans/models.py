@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meritatlas.functions.colors import TOP_MERIT
 from meritatlas.functions.numbers import clamp, parse_figure
 from meritatlas.functions.owners import is_municipal, is_private
+from meritatlas.functions.text import constant
 from meritatlas.operators.learning import area_under_roc, cross_fitted_bayes, least_squares, linear, product_sums
 from meritatlas.scratch import materialize
 from meritatlas.sources.result_files import as_report
@@ -29,12 +30,11 @@ MERIT_UNIT = 10.0
 
 
 def impute_missing_merit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Estimate every listed school's merit from its pass rates, size and owner type, so that hidden ones can be mapped."""
+    """Estimate every listed school's merit from its pass rates, size and owner type, to fill hidden values."""
     space = Workspace(spark, data_dir, work_dir)
-    schools = materialize(
-        listed_schools(space.results()).select("row_id", "school_id", "merit_value", "owner_type", *_figures())
-    )
-    features = _merit_features()
+    columns = ["row_id", "school_id", "merit_value"]
+    schools = materialize(listed_schools(space.results()).select("*", *_figures()).select(*columns, *_merit_features()))
+    features = [F.col(name) for name in schools.drop(*columns).columns]
     known = schools.where(F.col("merit_value").isNotNull())
     sums = product_sums(known, features, _on_scale(F.col("merit_value")), _fold())
 
@@ -42,8 +42,9 @@ def impute_missing_merit(spark: SparkSession, data_dir: str, work_dir: str | Non
         others = [matrix for part, matrix in sums.items() if part != fold]
         return least_squares(sum(others), RIDGE) if others else [TOP_MERIT / 2] + [0.0] * len(features)
 
-    estimate = _on_scale(linear(features, {fold: model_without(fold) for fold in range(FOLDS)}, _fold()))
-    estimated = schools.select("row_id", "school_id", "merit_value", estimate.alias("estimated_merit"))
+    models = constant([model_without(fold) for fold in range(FOLDS)], "array<array<double>>")
+    estimate = _on_scale(linear(features, F.col("weights"))).alias("estimated_merit")
+    estimated = schools.withColumn("weights", F.get(models, _fold())).select(*columns, estimate)
     quality = estimated.agg(
         F.count("merit_value").alias("held_out_rows"),
         _rmse("estimated_merit", "merit_value").alias("held_out_rmse"),
@@ -94,7 +95,8 @@ def forecast_merit(spark: SparkSession, data_dir: str, work_dir: str | None = No
     results = yearly_results(space.export_lines()).select(*SCHOOL_YEAR, "merit_value")
     merit = _on_scale(F.col("merit_value"))
     so_far = through_the_years().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    history = F.struct(merit.alias("last"), F.avg(merit).over(so_far).alias("mean"), F.count("*").over(so_far).alias("years"))
+    mean, count = F.avg(merit).over(so_far), F.count("*").over(so_far)
+    history = F.struct(merit.alias("last"), mean.alias("mean"), count.alias("years"))
     years = materialize(results.withColumn("now", history).withColumn("before", F.lag("now").over(through_the_years())))
     is_last_year = F.col("school_year") == F.lit(years.agg(F.max("school_year")).first()[0])
 
@@ -104,7 +106,7 @@ def forecast_merit(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
     def next_merit(past: Column, parts: list[int]) -> Column:
         features, seen = _trend_features(past), [sums[part] for part in parts if part in sums]
-        change = linear(features, {0: least_squares(sum(seen), RIDGE)}, F.lit(0)) if seen else 0.0
+        change = linear(features, least_squares(sum(seen), RIDGE)) if seen else 0.0
         return _on_scale(past["last"] + change)
 
     current = years.where(is_last_year).select(
@@ -139,7 +141,7 @@ def expected_merit_residuals(spark: SparkSession, data_dir: str, work_dir: str |
     sums = product_sums(schools, features, F.col("merit_value"), F.lit(0))
     weights = least_squares(sums[0]) if sums else [0.0] * (len(features) + 1)
 
-    fitted = schools.withColumn("expected_merit", linear(features, {0: weights}, F.lit(0))).drop(*predictors)
+    fitted = schools.withColumn("expected_merit", linear(features, weights)).drop(*predictors)
     fitted = fitted.withColumn("residual", F.col("merit_value") - F.col("expected_merit"))
     slopes = np.multiply(weights[1:], scales).tolist()
     intercept = weights[0] - sum(slope * mean for slope, mean in zip(slopes, means) if slope)
@@ -176,7 +178,7 @@ def _merit_features() -> list[Column]:
     for rate, other in ((passed, eligible), (eligible, passed)):
         log_odds = F.log(rate / (100 - rate))
         features += [rate.isNull(), rate / 10, log_odds, F.when(other.isNull(), log_odds)]
-    return [F.zeroifnull(feature.cast("double")) for feature in features]
+    return [F.zeroifnull(feature.cast("double")).alias(f"feature_{n}") for n, feature in enumerate(features)]
 
 
 def _trend_features(history: Column) -> list[Column]:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from meritatlas.functions.markup import plain_text
 from meritatlas.functions.pages import school_id_in
+from meritatlas.operators.frames import on_all_cores
 from meritatlas.operators.graphs import follow_chains
-from meritatlas.operators.keyed import latest, lookup, on_all_cores
+from meritatlas.operators.keyed import latest, lookup
 from meritatlas.operators.ordering import runs_of_equal_values, with_rank
 from meritatlas.scratch import materialize
 from meritatlas.sources.workspace import Workspace

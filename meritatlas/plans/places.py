@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritatlas.functions.geo import distance_m, position
+from meritatlas.functions.owners import is_municipal, is_private
 from meritatlas.operators.geomedian import geometric_medians
 from meritatlas.operators.keyed import lookup
 from meritatlas.operators.kmeans import with_centre
@@ -19,7 +20,6 @@ from meritatlas.plans.shared import mapped_schools
 from meritatlas.scratch import materialize
 from meritatlas.sources.site import MAP_CENTRE
 from meritatlas.sources.workspace import Workspace
-from meritatlas.functions.owners import is_municipal, is_private
 from meritatlas.steps.caches import POINT
 from meritatlas.steps.schools import ranked
 
@@ -80,8 +80,8 @@ def misplaced_schools(
 
 def marker_clusters(spark: SparkSession, data_dir: str, work_dir: str | None = None, link_m: int = 100) -> DataFrame:
     """Group schools into campuses, to draw as one marker: all that chains of short links connect."""
-    schools = mapped_schools(Workspace(spark, data_dir, work_dir))
-    clustered = materialize(with_cluster(materialize(schools.select("row_id", "school_id", "merit_value", *POINT)), link_m))
+    schools = mapped_schools(Workspace(spark, data_dir, work_dir)).select("row_id", "school_id", "merit_value", *POINT)
+    clustered = materialize(with_cluster(materialize(schools), link_m))
     campuses = clustered.groupBy("cluster").agg(
         F.min("row_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
@@ -93,7 +93,7 @@ def marker_clusters(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def declutter_rank_labels(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, spacing_m: int = 250
 ) -> DataFrame:
-    """Choose the rank labels to show so that none overlap and better schools come first, and tell what hides the rest."""
+    """Show the rank labels that no better school's label overlaps, and tell what hides each of the others."""
     schools = mapped_schools(Workspace(spark, data_dir, work_dir))
     labels = ranked(schools.select("row_id", "school_id", "merit_value", *POINT)).select("row_id", "merit_rank", *POINT)
     keepers = labels.select(F.col("merit_rank").alias("keeper"), F.col("row_id").alias("keeper_row_id"))

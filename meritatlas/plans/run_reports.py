@@ -11,7 +11,7 @@ from meritatlas.operators.keyed import earliest
 from meritatlas.plans.shared import complete_addresses, resolve
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import POINT, with_address
-from meritatlas.steps.geocoding import PLACE, gazetteer, geocoded
+from meritatlas.steps.geocoding import PLACE, geocoded
 from meritatlas.steps.resolution import located, run_figures
 from meritatlas.steps.schools import merit_range, rank_order, valid_schools
 
@@ -68,7 +68,7 @@ def geocoding_cost_estimate(spark: SparkSession, data_dir: str, work_dir: str |
     rows = addressed.select("cache_key", *PLACE, "merit_value", "school_id", "row_id")
     places = earliest(rows, ["cache_key", *PLACE], rank_order(), F.count("*").alias("rows"))
     keys = earliest(
-        geocoded(places, gazetteer(space.table("geocoder_calls")), PRIMARY),
+        geocoded(places, space.table("geocoder_calls"), PRIMARY),
         ["cache_key"],
         rank_order(),
         F.sum("rows").alias("rows"),

@@ -8,13 +8,7 @@ from meritatlas.functions.geocoders import PRIMARY, Geocoder
 from meritatlas.scratch import materialize
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import placed_by_caches, probed
-from meritatlas.steps.resolution import (
-    extended,
-    new_addresses,
-    new_coords,
-    with_address_outcome,
-    with_point_outcome,
-)
+from meritatlas.steps.resolution import extended, new_addresses, new_coords, with_address_outcome, with_point_outcome
 from meritatlas.steps.schools import chosen_schools, valid_schools
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meritatlas.functions.owners import UNKNOWN
-from meritatlas.operators.keyed import lookup, with_totals
+from meritatlas.operators.frames import with_totals
+from meritatlas.operators.keyed import lookup
 from meritatlas.scratch import materialize
 from meritatlas.sources.result_files import as_parquet
 from meritatlas.sources.statistics_files import (
@@ -89,7 +90,7 @@ def yearly_maps_from_files(
     """Draw the typed map of every school year from the caches, each with its own ranks, colors and files."""
     space = Workspace(spark, data_dir, work_dir)
     placed = placed_by_caches(yearly_results(space.export_lines(exports)).drop("file_name"), *space.caches())
-    schools = materialize(colored(ranked_per_year(placed), by=["school_year"]))
+    schools = colored(ranked_per_year(placed), by=["school_year"])
     space.publish("yearly_maps", **map_files(schools, typed=True, by=["school_year"]))
     return schools.select("school_year", *result_columns(typed=True), "color", "merit_rank")
 
@@ -99,7 +100,10 @@ def yearly_rank_changes(
 ) -> DataFrame:
     """Show how each school's merit and national rank moved since the year before; a climb is positive."""
     results = yearly_results(Workspace(spark, data_dir, work_dir).export_lines(exports))
-    before = {"previous_merit": in_adjacent_year("merit_value", -1), "previous_rank": in_adjacent_year("merit_rank", -1)}
+    before = {
+        "previous_merit": in_adjacent_year("merit_value", -1),
+        "previous_rank": in_adjacent_year("merit_rank", -1),
+    }
     moves = {
         "merit_change": F.col("merit_value") - F.col("previous_merit"),
         "places_gained": F.col("previous_rank") - F.col("merit_rank"),

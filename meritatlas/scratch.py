@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +14,8 @@ from meritatlas.sources.filesystem import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# For each open ``discarding_steps`` block, the tables that ``materialize`` has written in it.
-_written_steps: list[list[str]] = []
+# The tables that ``materialize`` has written in the innermost ``discarding_steps`` block.
+_written_steps: ContextVar[list[str]] = ContextVar("written_steps")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,21 +50,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "step")
     stored = write_table(rows, path)
-    if _written_steps:
-        _written_steps[-1].append(path)
+    _written_steps.get([]).append(path)
     return stored
 
 
 @contextmanager
 def discarding_steps(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, the tables that ``materialize`` wrote during it, from any thread.
+    """Remove, when the block ends, the tables that ``materialize`` wrote in it.
 
     A job's result may read such tables, so it must be stored or used up inside the block.
     """
-    _written_steps.append([])
+    written: list[str] = []
+    outer = _written_steps.set(written)
     try:
         yield
     finally:
-        for path in _written_steps.pop():
+        _written_steps.reset(outer)
+        for path in written:
             system, location = locate(spark, path)
             system.delete(location, True)

@@ -13,6 +13,7 @@ from meritatlas.functions.delimited import raw_fields, unquoted
 from meritatlas.functions.numbers import parse_figure
 from meritatlas.functions.owners import UNKNOWN
 from meritatlas.functions.text import empty_to_null
+from meritatlas.operators.frames import with_costly_column
 from meritatlas.operators.keyed import lookup
 from meritatlas.operators.ordering import with_rank
 from meritatlas.scratch import materialize
@@ -87,17 +88,10 @@ def judged_lines(lines: DataFrame, file_headers: DataFrame | None = None) -> Dat
     the first of ``too_long``, ``no_id``, ``no_merit`` and ``accepted`` that applies. The headers are taken from
     ``lines`` unless they are given.
     """
-    layouts = _layouts(headers(lines) if file_headers is None else file_headers)
+    layouts = materialize(_layouts(headers(lines) if file_headers is None else file_headers))
+    laid_out = lookup(lines, layouts, ["file_name"]).fillna({"verdict": "no_header"})
     readable = is_data_line() & (F.col("verdict") == "ok")
-    split = lookup(lines, layouts, ["file_name"]).select(
-        *LINE_COLUMNS,
-        "line",
-        "width",
-        "places",
-        F.coalesce("verdict", F.lit("no_header")).alias("verdict"),
-        # A generator keeps filters on the fields from splitting the line once more for each of them.
-        F.explode(F.array(F.when(readable, raw_fields(F.col("line"))))).alias("fields"),
-    )
+    split = with_costly_column(laid_out, "fields", F.when(readable, raw_fields(F.col("line"))))
     fields = {name: empty_to_null(unquoted(F.get("fields", F.col("places")[name]))) for name in HEADER_NAMES}
     fields["owner_type"] = F.when(F.col("places.owner_type").isNull(), UNKNOWN).otherwise(fields["owner_type"])
     outcome = (
@@ -107,7 +101,7 @@ def judged_lines(lines: DataFrame, file_headers: DataFrame | None = None) -> Dat
         .when(F.col("merit_value").isNull(), "no_merit")
         .otherwise("accepted")
     )
-    typed = split.withColumns(fields).withColumn("merit_value", parse_figure(F.col("merit_raw")))
+    typed = with_costly_column(split.withColumns(fields), "merit_value", parse_figure(F.col("merit_raw")))
     return typed.withColumn("outcome", outcome).drop("width", "places", "fields")
 
 

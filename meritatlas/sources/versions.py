@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,7 @@ class Versions:
         """Write the named parts side by side as one version, and return its path."""
         with self.writing(number) as path, ThreadPoolExecutor() as pool:
             writes = [
-                pool.submit(inheritable_thread_target(self.spark)(write), f"{path}/{name}")
+                pool.submit(copy_context().run, inheritable_thread_target(self.spark)(write), f"{path}/{name}")
                 for name, write in parts.items()
             ]
             for write in writes:

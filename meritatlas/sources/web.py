@@ -111,8 +111,8 @@ class Lane:
         return Exchange(*request, round((time.monotonic() - started) * 1_000), reply, None)
 
 
-def fetch_pages(school_ids: DataFrame, site: Service) -> DataFrame:
-    """Fetch the page of each school id, as rows of ``school_pages``. Every action on the result fetches again."""
+def fetch_pages(schools: DataFrame, site: Service) -> DataFrame:
+    """Fetch the page of each ``school_id``, as rows of ``school_pages``. Every action on the result fetches again."""
 
     def fetch(lane: Lane, school_id: str) -> Iterator[dict]:
         sent = lane.send(school_id)
@@ -122,13 +122,13 @@ def fetch_pages(school_ids: DataFrame, site: Service) -> DataFrame:
             row |= {"status": reply.status, "elapsed_ms": sent.elapsed_ms, "redirect_url": target, "html": reply.body}
         yield row
 
-    return _in_lanes(school_ids, site, fetch, SCHEMAS["school_pages"])
+    return _in_lanes(schools.select("school_id"), site, fetch, SCHEMAS["school_pages"])
 
 
 def call_geocoder(queries: DataFrame, service: Service, geocoder: Geocoder) -> DataFrame:
-    """Ask each query until it has a match or its attempts are used up; one row of ``geocoder_calls`` per attempt.
+    """Ask each ``query_text`` until it has a match or its attempts are used up.
 
-    Every action on the result asks again.
+    Gives one row of ``geocoder_calls`` per attempt. Every action on the result asks again.
     """
 
     def ask(lane: Lane, query: str) -> Iterator[dict]:
@@ -146,10 +146,12 @@ def call_geocoder(queries: DataFrame, service: Service, geocoder: Geocoder) -> D
             if outcome["status"] == "OK":
                 return
 
-    return _in_lanes(queries, service, ask, SCHEMAS["geocoder_calls"])
+    return _in_lanes(queries.select("query_text"), service, ask, SCHEMAS["geocoder_calls"])
 
 
-def _in_lanes(texts: DataFrame, service: Service, handle: Callable[[Lane, str], Iterator[dict]], table: str) -> DataFrame:
+def _in_lanes(
+    texts: DataFrame, service: Service, handle: Callable[[Lane, str], Iterator[dict]], table: str
+) -> DataFrame:
     """The rows that ``handle`` makes of each value of a single text column."""
     schema = StructType.fromDDL(table)
     arrow_schema = to_arrow_schema(schema)

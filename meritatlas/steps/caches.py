@@ -51,8 +51,8 @@ def probed(schools: DataFrame, addresses: DataFrame, coords: DataFrame) -> DataF
 
 def entry_listing(addresses: DataFrame, coords: DataFrame) -> DataFrame:
     """Both caches as one table of ``cache_name``, ``entry_key``, address, point and any columns they share."""
-    address_rows = addresses.withColumnRenamed("school_id", "entry_key").withColumn("cache_name", F.lit("address"))
-    coord_rows = with_points(coords).withColumnRenamed("cache_key", "entry_key").withColumn("cache_name", F.lit("coord"))
+    address_rows = addresses.withColumns({"cache_name": F.lit("address"), "entry_key": F.col("school_id")})
+    coord_rows = with_points(coords).withColumns({"cache_name": F.lit("coord"), "entry_key": F.col("cache_key")})
     shared = [name for name in addresses.columns if name in coords.columns]
     both = address_rows.unionByName(coord_rows, allowMissingColumns=True)
     return both.select("cache_name", "entry_key", "address", *POINT, *shared)
@@ -63,8 +63,9 @@ def is_usable_entry() -> Column:
     return is_filled(F.col("address")) | F.col("latitude").isNotNull()
 
 
-def keys_in_use(addressed: DataFrame) -> DataFrame:
-    """The distinct ``cache_name`` and ``entry_key`` that rows with a ``cache_key`` look up."""
+def keys_in_use(schools: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The distinct ``cache_name`` and ``entry_key`` that these schools look up."""
+    addressed = with_address(schools.select("school_id", "municipality").distinct(), addresses)
     keys = F.create_map(F.lit("address"), "school_id", F.lit("coord"), "cache_key")
     return addressed.select(F.explode(keys).alias("cache_name", "entry_key")).distinct()
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritatlas.functions.geocoders import Geocoder, answered_point, fallback_queries
-from meritatlas.operators.keyed import latest, lookup
+from meritatlas.operators.keyed import latest, lookup, narrowed_if_few
+from meritatlas.scratch import materialize
 from meritatlas.steps.caches import POINT
 
 PLACE = ("address", "municipality")
+CALL_ORDER = ("requested_at", "call_id")
 
 
 def answered_calls(calls: DataFrame) -> DataFrame:
@@ -20,7 +22,7 @@ def answered_calls(calls: DataFrame) -> DataFrame:
 
 def latest_answers(answers: DataFrame) -> DataFrame:
     """The newest of each provider's answers to each query."""
-    return latest(answers, ["provider", "query_text"], ["requested_at", "call_id"])
+    return latest(answers, ["query_text", "provider"], CALL_ORDER).select(*answers.columns)
 
 
 def gazetteer(calls: DataFrame) -> DataFrame:
@@ -41,14 +43,16 @@ def with_queries(places: DataFrame, geocoder: Geocoder) -> DataFrame:
     return listed.select(*places.columns, (F.col("_index") + 1).alias("try_order"), "_query.*")
 
 
-def geocoded(places: DataFrame, answers: DataFrame, geocoder: Geocoder) -> DataFrame:
+def geocoded(places: DataFrame, calls: DataFrame, geocoder: Geocoder) -> DataFrame:
     """Resolve distinct rows of ``address`` and ``municipality`` by the first of their queries with an answer.
 
     Adds ``match_level``, ``queries_tried`` and the point; without any answer, all queries count as tried. All
-    levels are looked up in one join with the gazetteer ``answers``, which is therefore read once.
+    levels are looked up together, so the calls are read once, and if the queries are few, no other call is shuffled.
     """
-    known = answers.where(F.col("provider") == geocoder.name).select("query_text", *POINT)
-    tried = lookup(with_queries(places, geocoder), known, ["query_text"])
+    queries = with_queries(materialize(places), geocoder)
+    own_calls = narrowed_if_few(calls.where(F.col("provider") == geocoder.name), queries, "query_text")
+    known = latest(answered_calls(own_calls), ["query_text"], CALL_ORDER)
+    tried = lookup(queries, known.select("query_text", *POINT), ["query_text"])
     answered_at = F.when(F.col("latitude").isNotNull(), F.col("try_order"))
     levels = F.lit(list(geocoder.levels))
     # The level travels as a number, since text would turn the hash aggregate into a sorting one.

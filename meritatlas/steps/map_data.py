@@ -78,7 +78,9 @@ def map_pages(schools: DataFrame, typed: bool = False) -> dict[str, Writer]:
     }
 
 
-def map_files(schools: DataFrame, typed: bool = False, by: Sequence[str] = (), pages: bool = False) -> dict[str, Writer]:
+def map_files(
+    schools: DataFrame, typed: bool = False, by: Sequence[str] = (), pages: bool = False
+) -> dict[str, Writer]:
     """The files of a map of ranked, colored schools: the CSV, best merit first, both layers and the legend."""
     return {
         "schools": as_csv(schools.orderBy(*by, "merit_rank").select(*by, *result_columns(typed)), by),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meritatlas.functions.markup import plain_text
 from meritatlas.functions.pages import line_after_label, school_id_in, text_after_label
+from meritatlas.operators.frames import with_costly_column
 from meritatlas.operators.keyed import latest
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -19,7 +20,7 @@ def succeeded() -> Column:
 
 def school_fetches(pages: DataFrame) -> DataFrame:
     """The fetches whose URL names a school, with its ``school_id``."""
-    return pages.withColumn("school_id", school_id_in(F.col("url"))).where(F.col("school_id").isNotNull())
+    return with_costly_column(pages, "school_id", school_id_in(F.col("url"))).where(F.col("school_id").isNotNull())
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
@@ -28,16 +29,11 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     return latest(fetches, ["school_id"], FETCH_ORDER)
 
 
-def with_page_address(pages: DataFrame, page: Column | None = None) -> DataFrame:
-    """Replace ``html`` by the ``address`` it shows and the ``method``: ``next_line``, ``pattern`` or ``none``.
-
-    ``page`` is what to read in place of the whole ``html`` column.
-    """
-    # A generator keeps later filters on the address from converting the page once more for each of them.
-    text = F.explode(F.array(plain_text(F.col("html") if page is None else page)))
+def with_page_address(pages: DataFrame) -> DataFrame:
+    """Replace ``html`` by the ``address`` it shows and the ``method``: ``next_line``, ``pattern`` or ``none``."""
     method = F.when(F.col("_line").isNotNull(), "next_line").when(F.col("address").isNotNull(), "pattern")
     return (
-        pages.withColumn("_text", text)
+        with_costly_column(pages, "_text", plain_text(F.col("html")))
         .withColumn("_line", line_after_label(F.col("_text")))
         .withColumn("address", F.coalesce("_line", text_after_label(F.col("_text"))))
         .withColumn("method", method.otherwise("none"))
@@ -47,7 +43,7 @@ def with_page_address(pages: DataFrame, page: Column | None = None) -> DataFrame
 
 def with_fetch_address(fetches: DataFrame) -> DataFrame:
     """``with_page_address`` for fetches of any status. Error pages may show the label too, and are not read."""
-    return with_page_address(fetches, F.when(succeeded(), F.col("html")))
+    return with_page_address(fetches.withColumn("html", F.when(succeeded(), F.col("html"))))
 
 
 def current_addresses(pages: DataFrame, schools: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from meritatlas.functions.geo import coords_list
 from meritatlas.functions.geocoders import Geocoder
 from meritatlas.functions.numbers import percent
 from meritatlas.operators.keyed import earliest, lookup
+from meritatlas.scratch import materialize
 from meritatlas.steps.caches import with_address, with_points
-from meritatlas.steps.geocoding import PLACE, gazetteer, geocoded
+from meritatlas.steps.geocoding import PLACE, geocoded
 from meritatlas.steps.pages import current_addresses
 from meritatlas.steps.schools import merit_range, rank_order
 
@@ -33,7 +34,7 @@ def first_row_per_key(addressed: DataFrame) -> DataFrame:
 
 def new_addresses(schools: DataFrame, addresses: DataFrame, pages: DataFrame) -> DataFrame:
     """The entries that the address cache lacks for these schools; null where no page shows an address."""
-    wanted = uncached_schools(schools, addresses)
+    wanted = materialize(uncached_schools(schools, addresses).select("school_id", "row_id"))
     found = wanted.join(current_addresses(pages, wanted), "school_id", "left")
     return found.select("school_id", "address", F.col("row_id").alias("asked_by"))
 
@@ -41,7 +42,7 @@ def new_addresses(schools: DataFrame, addresses: DataFrame, pages: DataFrame) ->
 def new_coords(addressed: DataFrame, coords: DataFrame, calls: DataFrame, geocoder: Geocoder) -> DataFrame:
     """The entries that the coordinate cache lacks for these rows; null where no query has an answer."""
     wanted = first_row_per_key(addressed).join(coords, "cache_key", "left_anti")
-    return geocoded(wanted, gazetteer(calls), geocoder).select(
+    return geocoded(wanted, calls, geocoder).select(
         "cache_key",
         coords_list(F.col("latitude"), F.col("longitude")).alias("coords"),
         F.col("row_id").alias("asked_by"),

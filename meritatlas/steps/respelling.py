@@ -32,13 +32,13 @@ def matched_by_spelling(schools: DataFrame, coords: DataFrame, max_edits: int =
         municipality.alias("municipality"),
     )
     spellings = _comparable(entries.where(F.col("address") != NO_ADDRESS))
-    known = materialize(earliest(spellings, ["block", "text"], ["matched_key"]))
+    known = materialize(earliest(spellings, ["text", "block"], ["matched_key"]))
     wanted = materialize(_comparable(schools))
 
     fits = similar_texts(wanted, known, max_edits)
-    placed = lookup(fits, known.withColumnRenamed("text", "known_text"), ["block", "known_text"])
-    best = earliest(placed.drop("known_text"), ["block", "text"], ["edits", "matched_key"])
-    return lookup(wanted, best, ["block", "text"], "inner").drop("block", "text")
+    placed = lookup(fits, known.withColumnRenamed("text", "known_text"), ["known_text", "block"])
+    best = earliest(placed.drop("known_text"), ["text", "block"], ["edits", "matched_key"])
+    return lookup(wanted, best, ["text", "block"], "inner").drop("block", "text")
 
 
 def _comparable(places: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from meritatlas.functions.colors import band_color, band_of, normalized, tier_color
 from meritatlas.functions.numbers import parse_figure
 from meritatlas.functions.text import is_filled
-from meritatlas.operators.keyed import lookup, with_totals
+from meritatlas.operators.frames import with_costly_column, with_totals
+from meritatlas.operators.keyed import lookup
 from meritatlas.operators.ordering import with_rank
 from meritatlas.scratch import materialize
 
@@ -34,7 +35,8 @@ def merit_range() -> list[Column]:
 
 def listed_schools(results: DataFrame) -> DataFrame:
     """The rows that have a school id, with ``merit_value``, which is null where the merit is no number."""
-    return results.where(is_filled(F.col("school_id"))).withColumn("merit_value", parse_figure(F.col("merit_raw")))
+    listed = results.where(is_filled(F.col("school_id")))
+    return with_costly_column(listed, "merit_value", parse_figure(F.col("merit_raw")))
 
 
 def valid_schools(results: DataFrame, *more_columns: Column | str) -> DataFrame:
@@ -79,7 +81,7 @@ def colored(schools: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The rows are read twice, so costly ones should be stored first.
     """
     if by:
-        ranged = lookup(schools, schools.groupBy(*by).agg(*merit_range()), by)
+        ranged = lookup(schools, materialize(schools.groupBy(*by).agg(*merit_range())), by)
     else:
         ranged = with_totals(schools, min_merit=F.min("merit_value"), max_merit=F.max("merit_value"))
     return (

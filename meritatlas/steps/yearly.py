@@ -20,7 +20,7 @@ YEARLY_COLUMNS = (*SCHOOL_YEAR, "school_name", "municipality", "owner_type", "me
 
 def newest_results(results: DataFrame, *totals: Column) -> DataFrame:
     """Each school's most recently published result of each year, as a whole row."""
-    return latest(results, SCHOOL_YEAR, RELEASE_ORDER, *totals)
+    return latest(results, ["school_id", "school_year"], RELEASE_ORDER, *totals)
 
 
 def yearly_results(lines: DataFrame) -> DataFrame:

@@ -45,11 +45,12 @@ def stream_geocoder_spend(
     store.run(calls.select("call_id", "requested_at", "provider", answered), pace, changes)
 
     provider, count = F.col("provider"), F.col("calls")
+    count_so_far = F.sum(count).over(Window.partitionBy(provider).orderBy("call_date"))
     return store.read(days).withColumns(
         {
             "success_pct": percent(F.col("answered"), count),
             "cost_usd": cost_usd(provider, count),
-            "running_cost_usd": cost_usd(provider, F.sum(count).over(Window.partitionBy(provider).orderBy("call_date"))),
+            "running_cost_usd": cost_usd(provider, count_so_far),
         }
     )
 

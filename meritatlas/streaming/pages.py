@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meritatlas.functions.clock import HOUR, MINUTE, SECOND, micros_between, period_start
-from meritatlas.operators.keyed import latest, on_all_cores
+from meritatlas.operators.frames import on_all_cores
+from meritatlas.operators.keyed import latest
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.pages import FETCH_ORDER, school_fetches, succeeded, with_fetch_address, with_page_address
 from meritatlas.streaming.store import LARGE_TABLE, Pace, StreamStore, StreamTable
@@ -83,12 +84,16 @@ def stream_fetch_health(
     return store.read(hours).select("hour_start", "fetches", *OUTCOMES, mean_elapsed)
 
 
-def stream_crawl_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_crawl_runs(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each worker's runs of fetches, with their length and speed. A late fetch may merge two runs."""
     space = Workspace(spark, data_dir, work_dir)
     store = StreamStore(space, "stream_crawl_runs")
     runs = StreamTable(
-        "runs", "worker_id bigint, started_at timestamp, ended_at timestamp, fetches bigint, succeeded bigint", _joined_runs
+        "runs",
+        "worker_id bigint, started_at timestamp, ended_at timestamp, fetches bigint, succeeded bigint",
+        _joined_runs,
     )
 
     def changes(batch: DataFrame) -> dict[StreamTable, DataFrame]:

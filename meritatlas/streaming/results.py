@@ -56,15 +56,16 @@ def stream_statistics_files(
     space = Workspace(spark, data_dir, work_dir)
     store = StreamStore(space, "stream_statistics_files")
     results = StreamTable("results", RESULT_SCHEMA, newest_results, LARGE_TABLE)
-    file_headers = StreamTable("headers", "file_name string, header string", replaced=True)
+    file_headers = StreamTable("headers", "file_name string, header string", lambda rows: rows.distinct(), LARGE_TABLE)
     waiting = StreamTable("waiting", SCHEMAS["stat_lines"], replaced=True)
 
     def changes(batch: DataFrame) -> dict[StreamTable, DataFrame]:
-        known = materialize(headers(batch).unionByName(store.read(file_headers)).distinct())
+        arrived = materialize(headers(batch))
+        known = arrived.unionByName(store.read(file_headers)).distinct()
         lines = batch.where(is_data_line()).unionByName(store.read(waiting))
         return {
             results: accepted_results(judged_lines(lines, known)),
-            file_headers: known,
+            file_headers: arrived,
             waiting: lookup(lines, known, ["file_name"], "left_anti"),
         }
 

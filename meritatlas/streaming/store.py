@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from meritatlas.operators.keyed import union_all
-from meritatlas.scratch import materialize
+from meritatlas.operators.frames import union_all
+from meritatlas.scratch import discarding_steps, materialize
 from meritatlas.sources.result_files import as_parquet
 from meritatlas.sources.tables import no_rows, stream_table
 from meritatlas.sources.workspace import Workspace
@@ -69,13 +69,17 @@ class StreamStore:
         self.spark = space.spark
         self.versions = space.output(job)
 
-    def run(self, stream: DataFrame, pace: Pace, changes: Callable[[DataFrame], Mapping[StreamTable, DataFrame]]) -> None:
+    def run(
+        self, stream: DataFrame, pace: Pace, changes: Callable[[DataFrame], Mapping[StreamTable, DataFrame]]
+    ) -> None:
         """Apply the ``changes`` of each micro-batch: the incoming rows of every table of the job."""
 
         def apply(batch: DataFrame, number: int) -> None:
-            if number not in self.versions.complete():
-                parts = {table.name: as_parquet(self._part(table, rows, number)) for table, rows in changes(batch).items()}
-                self.versions.publish(parts, number)
+            if number in self.versions.complete():
+                return
+            with discarding_steps(self.spark):
+                parts = {table.name: self._part(table, rows, number) for table, rows in changes(batch).items()}
+                self.versions.publish({name: as_parquet(rows) for name, rows in parts.items()}, number)
 
         pace.run(stream.writeStream.foreachBatch(apply), self.versions.folder)
 

@@ -24,7 +24,7 @@ ADDRESSES = [
 ]
 NAMES = ["Norra skolan", None, "", ' Södra; "nya", <b>&\\ ', "Två\nrader", "#1 %s {name}", "\U0001f393"]
 OWNER_TYPES = ["Enskild", "Enskild", "Kommunal", "Kommunal", "enskild", "Kommunal ", "Statlig", "Unknown", "", None]
-NUMBERS = ["231,5", "231.50", "2315e-1", " 250 ", "249,99", "200,", ",5", "+199,95", "0,25", "231,45\t", "-3", "0", "1E3"]
+NUMBERS = [" 250 ", "231,45\t", *"231,5 231.50 2315e-1 249,99 200, ,5 +199,95 0,25 -3 0 1E3".split()]
 NOT_NUMBERS = [None, "", ".", "..", "~100", "1.234,5", "1d", "nan", "inf", "1e999", "0x1p3", "1 2", " 12", "١٢"]
 POINTS = [
     [55.7, 13.19],
@@ -46,7 +46,8 @@ PAGES = [
     "<p> Adress&nbsp;\r\n\t{}\r\n</p>",
     "Adress\n-\nAdress\n{}\n",
     "<p title='Adress: x'>Adress: {}<br>Ort</p>",
-    "<SCRIPT type=x>if (a<b) '</p>\nAdress\nMallgatan 0\n'</Script ><!-- Adress: x --><style>\nAdress\np {{}}</style>Adress\n\n {}",
+    "<SCRIPT type=x>if (a<b) '</p>\nAdress\nMallgatan 0\n'</Script >"
+    "<!-- Adress: x --><style>\nAdress\np {{}}</style>Adress\n\n {}",
     "<scripted>Adressen finns</scripted> &amp;lt; &lt;b&gt; 1 < 2 & &#228;&#xE4;&#127891;&NotEqualTilde;",
     "Adress\n\U0001f393\U0001f393\U0001f393\nslut",
     "<h1>Kontakt</h1><script>Adress: {}",
@@ -75,7 +76,8 @@ def build(seed=1):
         "school_pages": _with_copies(pick, [_fetch(pick, fetch_id) for fetch_id in range(420)]),
         "geocoder_calls": _with_copies(pick, [_call(pick, call_id) for call_id in range(500)]),
         "address_cache": [
-            {"school_id": school_id, "address": pick.choice([*ADDRESSES, None, ""])} for school_id in pick.sample(IDS, 45)
+            {"school_id": school_id, "address": pick.choice([*ADDRESSES, None, ""])}
+            for school_id in pick.sample(IDS, 45)
         ],
         "coord_cache": [
             {"cache_key": key, "coords": pick.choice([*POINTS, *POINTS, *NOT_POINTS, [float("nan"), 1.0]])}
@@ -124,7 +126,9 @@ def _export(pick, number):
     for _ in range(45):
         school = _school(pick)
         line = ";".join(field(school[name]) for name in columns[: pick.choice([None] * 8 + [4, 7])])
-        lines += pick.choice([[line]] * 8 + [[line, line], [line + ";"], [line + ";;"], [""], [" "], ["Källa: registret"]])
+        lines += pick.choice(
+            [[line]] * 8 + [[line, line], [line + ";"], [line + ";;"], [""], [" "], ["Källa: registret"]]
+        )
     file = {
         "file_name": f"{pick.choice(['a', 'B', 'å'])}{number}.csv",
         "school_year": [2019, 2021, 2022, 2023][number % 4],
@@ -178,5 +182,9 @@ def _cache_file(pick, file_id, keys):
     entries.append((entries[0][0], entries[1][1]))
     escaped = pick.random() < 0.5
     body = "{\n" + ",\n".join(json.dumps({key: value}, ensure_ascii=escaped)[1:-1] for key, value in entries) + "\n}"
-    broken = [None, "", "{}", "null", body[:-1], body[:40], body + "x", body + body, body + "]", f"[{body}]", "{'a': null}"]
-    return {"file_id": file_id, "kind": kind, "saved_at": at(pick.randrange(3)), "body": pick.choice([body] * 16 + broken)}
+    broken = [
+        None, "", "{}", "null", body[:-1], body[:40], body + "x", body + body, body + "]", f"[{body}]", "{'a': null}"
+    ]
+    return {
+        "file_id": file_id, "kind": kind, "saved_at": at(pick.randrange(3)), "body": pick.choice([body] * 16 + broken)
+    }

@@ -36,7 +36,9 @@ def test_deciles_lie_near_their_true_places(spark, data_dir):
     found = merit.approx_merit_deciles(spark, data_dir).toPandas().sort_values("decile")
     assert len(found) == 9 * (schools.municipality.nunique() + 1)
     for (level, town), deciles in found.groupby(["area_level", "municipality"], dropna=False):
-        merits = np.sort(schools.merit_value if level == "nation" else schools.merit_value[schools.municipality == town])
+        merits = np.sort(
+            schools.merit_value if level == "nation" else schools.merit_value[schools.municipality == town]
+        )
         assert list(deciles.decile) == list(range(1, 10)) and set(deciles.schools) == {len(merits)}
         assert deciles.merit_value.is_monotonic_increasing
         for decile, value in zip(deciles.decile, deciles.merit_value):
@@ -76,7 +78,9 @@ def least_banding_cost(merits, bands):
     costs = np.full((len(values) + 1,) * 2, np.inf)
     for start in range(len(values)):
         offsets, weights = values[start:] - values[start], counts[start:]
-        costs[start, start + 1 :] = np.cumsum(weights * offsets**2) - np.cumsum(weights * offsets) ** 2 / np.cumsum(weights)
+        costs[start, start + 1 :] = np.cumsum(
+            weights * offsets**2
+        ) - np.cumsum(weights * offsets) ** 2 / np.cumsum(weights)
     best = costs[0]
     for _ in range(bands - 1):
         best = (best[:, None] + costs).min(axis=0)
@@ -137,7 +141,9 @@ def test_the_preview_is_unbiased_and_ignores_row_order(spark, request, tmp_path)
 def test_imputation_beats_the_line_on_the_pass_rate(spark, sample_dir, tmp_path):
     found = models.impute_missing_merit(spark, sample_dir, str(tmp_path)).toPandas()
     known = defined(sample_dir, "listed_rows").merge(found[["row_id", "estimated_merit"]]).dropna(subset="merit_value")
-    assert report(tmp_path, "merit_imputation")["held_out_rmse"] == pytest.approx(rmse(known.estimated_merit, known.merit_value))
+    assert report(tmp_path, "merit_imputation")["held_out_rmse"] == pytest.approx(
+        rmse(known.estimated_merit, known.merit_value)
+    )
     both = known.dropna(subset="passed")
     line = np.polyval(np.polyfit(both.passed, both.merit_value, 1), both.passed)
     assert rmse(both.estimated_merit, both.merit_value) < 0.9 * rmse(line, both.merit_value)
@@ -154,7 +160,9 @@ def test_owner_types_are_told_apart(spark, sample_dir, tmp_path):
 def test_every_row_gets_an_estimate_in_range(spark, data_dir):
     listed = by_key(run_sql(data_dir, definition("listed_rows")), "row_id")
     imputed = by_key(models.impute_missing_merit(spark, data_dir), "row_id")
-    assert {key: row["merit_value"] for key, row in imputed.items()} == {key: row["merit_value"] for key, row in listed.items()}
+    assert {
+        key: row["merit_value"] for key, row in imputed.items()
+    } == {key: row["merit_value"] for key, row in listed.items()}
     assert all(0 <= row["estimated_merit"] <= 340 for row in imputed.values())
 
     labels = {"Enskild": True, "Kommunal": False}
@@ -174,7 +182,9 @@ def test_every_row_gets_an_estimate_in_range(spark, data_dir):
 )
 def test_no_school_informs_its_own_estimate(spark, small_dir, tmp_path, job, column, label, values, unlearned):
     def estimates(name, others, value):
-        own = [{"row_id": -n, "school_id": "own", "school_name": "Egen", "merit_raw": "200", label: value} for n in (1, 2)]
+        own = [
+            {"row_id": -n, "school_id": "own", "school_name": "Egen", "merit_raw": "200", label: value} for n in (1, 2)
+        ]
         return by_key(job(spark, write_tables(tmp_path / name, school_results=others + own)), "row_id")
 
     others = rows_of(run_sql(small_dir, "SELECT * FROM school_results"))
@@ -206,8 +216,12 @@ def test_the_forecast_covers_the_last_year(spark, data_dir):
 def test_the_backtest_sees_nothing_of_the_last_year(spark, small_dir, tmp_path):
     lines = rows_of(run_sql(small_dir, "SELECT * FROM stat_lines"))
     last_year = max(line["school_year"] for line in lines)
-    shifted = [{**row, "line": row["line"].replace(",", ",9")} if row["school_year"] == last_year else row for row in lines]
-    before, after = (models.forecast_merit(spark, folder) for folder in (small_dir, write_tables(tmp_path, stat_lines=shifted)))
+    shifted = [
+        {**row, "line": row["line"].replace(",", ",9")} if row["school_year"] == last_year else row for row in lines
+    ]
+    before, after = (
+        models.forecast_merit(spark, folder) for folder in (small_dir, write_tables(tmp_path, stat_lines=shifted))
+    )
     assert_same_rows(after.select("school_id", "backtest"), before.select("school_id", "backtest"))
     assert after.select("forecast").exceptAll(before.select("forecast")).count() > 0
 
@@ -231,5 +245,8 @@ def test_expected_merit_is_the_least_squares_fit(spark, data_dir, tmp_path):
 @pytest.mark.parametrize("size", [1, 2, 40])
 def test_expected_merit_with_constant_and_collinear_predictors(spark, tmp_path, size):
     kinds = [{"owner_type": "Enskild", "passed_raw": "90,1"}, {"owner_type": None, "passed_raw": "60,7"}]
-    rows = [{"row_id": n, "school_id": "1", "pupils_raw": "37", "merit_raw": str(n * n), **kinds[n % 2]} for n in range(size)]
+    rows = [
+        {"row_id": n, "school_id": "1", "pupils_raw": "37", "merit_raw": str(n * n), **kinds[n % 2]}
+        for n in range(size)
+    ]
     assert_least_squares(spark, write_tables(tmp_path, files=3, school_results=rows), os.path.join(tmp_path, "work"))

@@ -26,7 +26,9 @@ def check(spark):
 
 
 def test_figures(check):
-    numbers = {"231,5": 231.5, "231.5": 231.5, " 12,5 ": 12.5, "\t1e3\r\n": 1000.0, ",5": 0.5, "12,": 12.0, "-1E-2": -0.01}
+    numbers = {
+        "231,5": 231.5, "231.5": 231.5, " 12,5 ": 12.5, "\t1e3\r\n": 1000.0, ",5": 0.5, "12,": 12.0, "-1E-2": -0.01
+    }
     others = [None, "", ".", "..", "~100", "1.234,5", "1d", "1f", "nan", "inf", "1e999", "1e", "0x10", " 1", "١"]
     check(parse_figure, {**numbers, **dict.fromkeys(others)})
 

@@ -43,7 +43,9 @@ def schools(count):
 
 def test_only_unknown_pages_are_fetched_and_every_outcome_lands(spark, tmp_path):
     landed = {"fetch_id": 1, "url": PAGE_URL.format(1), "fetched_at": at(0), "worker_id": 0, "status": 200}
-    data_dir = write_tables(tmp_path, school_results=schools(6), address_cache=[{"school_id": "0"}], school_pages=[landed])
+    data_dir = write_tables(
+        tmp_path, school_results=schools(6), address_cache=[{"school_id": "0"}], school_pages=[landed]
+    )
     replies = {"2": Reply(301, location="?schoolUnitID=5"), "3": TimeoutError(), "4": Reply(404, "gone")}
     site = Service(PAGE_URL, 10, get=answering(replies, Reply(200, "Adress: Torget 1")))
 
@@ -54,7 +56,9 @@ def test_only_unknown_pages_are_fetched_and_every_outcome_lands(spark, tmp_path)
         (PAGE_URL.format(4), 404, None, "gone"),
         (PAGE_URL.format(5), 200, None, "Adress: Torget 1"),
     ]
-    assert sorted(row.url[-1] for row in live.fetch_pages_live(spark, data_dir, data_dir, site=site).collect()) == list("234")
+    assert sorted(
+        row.url[-1] for row in live.fetch_pages_live(spark, data_dir, data_dir, site=site).collect()
+    ) == list("234")
 
 
 def test_the_whole_cluster_keeps_to_the_rate_and_the_best_go_first(spark, tmp_path, monkeypatch):
@@ -69,7 +73,9 @@ def test_the_whole_cluster_keeps_to_the_rate_and_the_best_go_first(spark, tmp_pa
 
 
 def test_the_fallback_sends_each_needed_query_once(spark, tmp_path):
-    addresses = [{"school_id": str(n), "address": address} for n, address in enumerate(["A 1", "A 1", "B 2", "C 3", "D 4"])]
+    addresses = [
+        {"school_id": str(n), "address": address} for n, address in enumerate(["A 1", "A 1", "B 2", "C 3", "D 4"])
+    ]
     data_dir = write_tables(
         tmp_path, school_results=schools(6), address_cache=addresses, coord_cache=[{"cache_key": "D 4|Lund"}]
     )
@@ -83,15 +89,21 @@ def test_the_fallback_sends_each_needed_query_once(spark, tmp_path):
     service = Service(GEOCODER_URL, 8, get=answering(replies, primary_reply(status="ZERO_RESULTS")))
 
     def sent():
-        return sorted(live.geocode_live(spark, data_dir, data_dir, service=service).select("query_text", "status").collect())
+        return sorted(
+            live.geocode_live(spark, data_dir, data_dir, service=service).select("query_text", "status").collect()
+        )
 
     failed = [("B 2, Lund, Sweden", "ERROR"), ("B 2, Sweden", "THROTTLED"), ("C 3, Sweden", "TIMEOUT")]
-    assert sent() == sorted([("A 1, Lund, Sweden", "OK"), ("C 3, Lund, Sweden", "EMPTY"), ("Lund, Sweden", "OK"), *failed])
+    assert sent() == sorted(
+        [("A 1, Lund, Sweden", "OK"), ("C 3, Lund, Sweden", "EMPTY"), ("Lund, Sweden", "OK"), *failed]
+    )
     assert sent() == failed
 
 
 def test_the_backup_geocoder_gets_two_attempts_and_the_first_word(spark, tmp_path):
-    data_dir = write_tables(tmp_path, school_results=schools(1), address_cache=[{"school_id": "0", "address": "Torget 1"}])
+    data_dir = write_tables(
+        tmp_path, school_results=schools(1), address_cache=[{"school_id": "0", "address": "Torget 1"}]
+    )
     replies = {"Torget 1, Sweden": Reply(429), "Torget, Lund, Sweden": Reply(200, '[{"lat": "55.7", "lon": "13.2"}]')}
     service = Service(GEOCODER_URL, 8, get=answering(replies, Reply(200, "[]")))
     calls = live.geocode_live(spark, data_dir, service=service, geocoder=BACKUP).orderBy("call_id").collect()

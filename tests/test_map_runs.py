@@ -84,13 +84,19 @@ def test_a_run_starts_without_caches_and_a_rerun_needs_nothing_but_them(spark, s
 
 def test_the_backup_run_looks_up_only_its_own_schools(spark, sample_dir, tmp_path):
     map_runs.backup_best_schools_run(spark, sample_dir, str(tmp_path), top_n=30)
-    best = {row["school_id"] for row in rows_of(run_sql(sample_dir, definition("national_rank"))) if row["merit_rank"] <= 30}
-    given, saved = (by_key(Workspace(spark, sample_dir, work).address_cache.read(), "school_id") for work in (None, str(tmp_path)))
+    best = {
+        row["school_id"] for row in rows_of(run_sql(sample_dir, definition("national_rank"))) if row["merit_rank"] <= 30
+    }
+    given, saved = (
+        by_key(Workspace(spark, sample_dir, work).address_cache.read(), "school_id") for work in (None, str(tmp_path))
+    )
     assert saved.keys() - given.keys() == best - given.keys() != set()
     assert report(published(tmp_path, "best_schools_map"))["processed"] == 30
 
 
-@pytest.mark.parametrize(("stop_after", "origins"), [(0, {"cache", "after_restart"}), (10_000, {"cache", "before_stop"})])
+@pytest.mark.parametrize(
+    ("stop_after", "origins"), [(0, {"cache", "after_restart"}), (10_000, {"cache", "before_stop"})]
+)
 def test_the_place_of_a_stop_changes_only_the_origins(spark, odd_dir, stop_after, origins):
     resumed = map_runs.resume_interrupted_run(spark, odd_dir, stop_after=stop_after)
     unbroken = run_sql(odd_dir, definition("run_outcome_log")).drop(["address_status", "coord_status"])
@@ -148,7 +154,9 @@ def test_map_only_commands_leave_the_caches_alone(spark, small_dir, tmp_path, wo
     wanted = sum(ranks[row_id]["merit_rank"] <= (top_n or len(ranks)) for row_id in placed)
     folder = published(tmp_path, output)
     assert [path.name for path in tmp_path.iterdir()] == [output]
-    assert report(folder)["mapped"] == len(csv_rows(folder / "schools")) == len(json_lines(folder / "merit_layer")) == wanted
+    assert report(folder)["mapped"] == len(csv_rows(folder / "schools")) == len(
+        json_lines(folder / "merit_layer")
+    ) == wanted
 
 
 def test_any_job_runs_by_name_with_its_own_options(spark, small_dir, tmp_path):
@@ -164,7 +172,9 @@ def test_the_typed_map_has_types_in_its_csv_layers_and_legend(spark, odd_dir, tm
     assert list(csv_rows(folder / "schools")[0]) == [*CSV_HEADER[:5], "school_type", *CSV_HEADER[5:]]
     for layer, sizes in (("merit_layer", {"diamond": 8, "circle": 6}), ("ranked_layer", {"diamond": 10, "circle": 8})):
         styles = [feature["properties"] for feature in json_lines(folder / layer)]
-        assert {(style["shape"], style["radius"], style["color"]) for style in styles} == {(*size, "black") for size in sizes.items()}
+        assert {
+            (style["shape"], style["radius"], style["color"]) for style in styles
+        } == {(*size, "black") for size in sizes.items()}
     counts = {(band["private_schools"], band["municipal_schools"]) for band in json_lines(folder / "legend")}
     assert counts == {(totals.private_total, totals.municipal_total)}
 
@@ -208,7 +218,9 @@ def test_each_zoom_level_can_be_read_alone(spark, odd_dir, tmp_path):
     maps.map_tile_pyramid(spark, odd_dir, str(tmp_path))
     mapped = run_sql(odd_dir, definition("cache_only_run")).num_rows
     for zoom in range(5, 13):
-        assert sum(pq.read_table(published(tmp_path, "tile_pyramid") / f"tiles/zoom={zoom}")["schools"].to_pylist()) == mapped
+        assert sum(
+            pq.read_table(published(tmp_path, "tile_pyramid") / f"tiles/zoom={zoom}")["schools"].to_pylist()
+        ) == mapped
 
 
 def test_a_new_csv_export_replaces_the_earlier_one_whole(spark, sample_dir, odd_dir, tmp_path):

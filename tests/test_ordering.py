@@ -28,8 +28,12 @@ def test_rank(rows):
 
 def test_group_rank(rows):
     town = Window.partitionBy("town")
-    wanted = rows.withColumns({"rank": F.row_number().over(town.orderBy("merit", "id")), "total": F.count("*").over(town)})
-    assert_same_rows(ordering.with_group_rank(rows, ["town"], ["merit", "id"], "rank", "total").select(*wanted.columns), wanted)
+    wanted = rows.withColumns(
+        {"rank": F.row_number().over(town.orderBy("merit", "id")), "total": F.count("*").over(town)}
+    )
+    assert_same_rows(
+        ordering.with_group_rank(rows, ["town"], ["merit", "id"], "rank", "total").select(*wanted.columns), wanted
+    )
 
 
 def test_running_total(rows):
@@ -44,7 +48,9 @@ def test_medians(rows):
 
 
 def test_runs_that_span_many_partitions(cluster):
-    events = cluster.range(1_000).selectExpr("id", "'hot' AS key", "id BETWEEN 400 AND 402 AS value", "id div 10 AS time")
+    events = cluster.range(1_000).selectExpr(
+        "id", "'hot' AS key", "id BETWEEN 400 AND 402 AS value", "id div 10 AS time"
+    )
     assert sorted(ordering.runs_of_equal_values(events, "key", "value", "time", "id").collect()) == [
         ("hot", 1, False, 0, 40, 400),
         ("hot", 2, True, 40, 40, 3),

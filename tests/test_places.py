@@ -182,7 +182,9 @@ def least_mean_distance(points):
             trials = here + step * np.column_stack([np.sin(angles), np.cos(angles)])
             trials[:, 0] = trials[:, 0].clip(-90, 90)
             costs = metres(trials, points).mean(axis=1)
-            here, cost, step = (trials[costs.argmin()], costs.min(), step) if costs.min() < cost else (here, cost, step / 2)
+            here, cost, step = (
+                trials[costs.argmin()], costs.min(), step
+            ) if costs.min() < cost else (here, cost, step / 2)
         best = min(best, cost)
     return best
 
@@ -216,7 +218,9 @@ def test_median_points_of_hard_groups(cluster, tmp_path):
         centres = random.uniform((-80, -180), (80, 180), (random.integers(2, 7), 2)) * random.choice([1, 0.01])
         spreads = random.choice([0, 5, 3_000, 100_000], len(centres))
         groups.append(np.vstack([blob(random, *heap, random.integers(1, 25)) for heap in zip(centres, spreads)]))
-    schools = [{"municipality": f"Ort {n}", "point": point} for n, group in enumerate(groups) for point in group.tolist()]
+    schools = [
+        {"municipality": f"Ort {n}", "point": point} for n, group in enumerate(groups) for point in group.tolist()
+    ]
     assert_good_medians(cluster, write_schools(tmp_path, schools))
 
 
@@ -247,7 +251,9 @@ def test_school_map_regions(spark, data_dir):
 
 @pytest.mark.parametrize(("distinct", "step_m"), [(1, 0), (7, 5_000), (20, 5_000), (21, 1e-4), (60, 1e-4)])
 def test_regions_of_few_or_barely_different_points(spark, tmp_path, distinct, step_m):
-    assert_good_regions(spark, write_schools(tmp_path, [{"point": point} for point in chain(step_m, distinct).tolist() * 2]))
+    assert_good_regions(
+        spark, write_schools(tmp_path, [{"point": point} for point in chain(step_m, distinct).tolist() * 2])
+    )
 
 
 def test_regions_do_not_depend_on_partitioning(spark, request, sample_dir):

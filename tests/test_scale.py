@@ -25,7 +25,9 @@ def plan_of(spark, capsys):
 
 @pytest.fixture
 def skewed(cluster):
-    return cluster.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    return cluster.range(0, 90_000, numPartitions=8).selectExpr(
+        "id", "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text"
+    )
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])

@@ -65,19 +65,25 @@ def test_merging_the_same_cache_files_again_changes_nothing(spark, odd_dir, tmp_
 def test_pruning_keeps_the_map_and_is_final(spark, odd_dir, tmp_path):
     assert caches.prune_unused_cache_entries(spark, odd_dir, str(tmp_path)).count() > 0
     assert caches.prune_unused_cache_entries(spark, odd_dir, str(tmp_path)).isEmpty()
-    assert_same_rows(map_runs.cache_only_run(spark, odd_dir, str(tmp_path)), run_sql(odd_dir, definition("cache_only_run")))
+    assert_same_rows(
+        map_runs.cache_only_run(spark, odd_dir, str(tmp_path)), run_sql(odd_dir, definition("cache_only_run"))
+    )
 
 
 def test_a_retry_stores_the_recovered_points_and_nothing_else(spark, odd_dir, tmp_path):
     retried = rows_of(caches.retry_failed_geocodes(spark, odd_dir, str(tmp_path)).drop("provider", "match_level"))
-    wanted = by_key(run_sql(odd_dir, definition("cached_points")), "cache_key") | {row["cache_key"]: row for row in retried}
+    wanted = by_key(
+        run_sql(odd_dir, definition("cached_points")), "cache_key"
+    ) | {row["cache_key"]: row for row in retried}
     assert by_key(with_points(Workspace(spark, odd_dir, str(tmp_path)).coord_cache.read()), "cache_key") == wanted
 
 
 def test_an_import_reports_its_rejected_files(spark, odd_dir, tmp_path):
     caches.import_coord_cache_files(spark, odd_dir, str(tmp_path))
     audit = rows_of(run_sql(odd_dir, definition("cache_file_audit")))
-    assert {row["file_id"]: row["verdict"] for row in json_lines(published(tmp_path, "coord_import") / "rejected_files")} == {
+    assert {
+        row["file_id"]: row["verdict"] for row in json_lines(published(tmp_path, "coord_import") / "rejected_files")
+    } == {
         row["file_id"]: row["verdict"] for row in audit if row["kind"] == "coord" and row["verdict"] != "ok"
     }
 
@@ -109,7 +115,9 @@ def test_lines_are_numbered_across_the_splits_of_their_files(spark, tmp_path):
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         found = read_lines(spark, str(tmp_path)).select("file_name", "line_no", "school_year", "line").collect()
     assert sorted(found) == sorted(
-        (name, n, year, line) for (name, lines), year in zip(files.items(), (2021, 2022)) for n, line in enumerate(lines, 1)
+        (name, n, year, line)
+        for (name, lines), year in zip(files.items(), (2021, 2022))
+        for n, line in enumerate(lines, 1)
     )
 
 
@@ -124,7 +132,9 @@ def test_a_folder_of_exports_is_ingested_like_the_table(spark, sample_dir, tmp_p
 
 def test_every_rejected_line_is_quarantined_with_its_reason(spark, odd_dir, tmp_path):
     yearly.ingest_statistics_files(spark, odd_dir, str(tmp_path))
-    quarantine = pq.read_table(published(tmp_path, "ingested") / "quarantine", columns=["file_name", "line_no", "line", "reason"])
+    quarantine = pq.read_table(
+        published(tmp_path, "ingested") / "quarantine", columns=["file_name", "line_no", "line", "reason"]
+    )
     wanted = (
         "SELECT file_name, line_no, line, if(verdict = 'ok', outcome, verdict) AS reason "
         f"FROM ({definition('export_lines')}) WHERE reason <> 'accepted'"
@@ -137,7 +147,9 @@ def test_files_merge_in_any_order_and_only_once(spark, odd_dir, tmp_path):
     lines = rows_of(run_sql(odd_dir, "SELECT * FROM stat_lines"))
     names = sorted({line["file_name"] for line in lines}, reverse=True)
     for delivery, offered in enumerate([names[:6], names[4:], names]):
-        data_dir = write_tables(tmp_path / str(delivery), stat_lines=[line for line in lines if line["file_name"] in offered])
+        data_dir = write_tables(
+            tmp_path / str(delivery), stat_lines=[line for line in lines if line["file_name"] in offered]
+        )
         merged = yearly.merge_yearly_results(spark, data_dir, str(tmp_path / "work"))
         if delivery:
             assert_same_rows(merged, run_sql(odd_dir, definition("merge_yearly_results")))
