@@ -12,15 +12,20 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
-def period_start(instant: Column, length: int) -> Column:
-    """The start of the UTC period of ``length`` microseconds that holds the instant."""
-    micros = F.unix_micros(instant)
+def instant(micros: int | None) -> Column:
+    """The timestamp so many microseconds after 1970, or null. A Python datetime would pass through local time."""
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
+def period_start(time: Column, length: int) -> Column:
+    """The start of the UTC period of ``length`` microseconds that holds the time."""
+    micros = F.unix_micros(time)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(length)))
 
 
-def utc_date(instant: Column) -> Column:
-    """The instant's date in UTC."""
-    return F.date_from_unix_date((F.unix_seconds(period_start(instant, DAY)) / (DAY // SECOND)).cast("int"))
+def utc_date(time: Column) -> Column:
+    """The time's date in UTC."""
+    return F.date_from_unix_date((F.unix_seconds(period_start(time, DAY)) / (DAY // SECOND)).cast("int"))
 
 
 def micros_between(start: Column, end: Column) -> Column:

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meritatlas.scratch import materialize, measure
+
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a value that must be computed only once per row.
@@ -18,10 +20,18 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_totals(rows: DataFrame, **totals: Column) -> DataFrame:
-    """Add aggregates over all rows to every row, through one scalar subquery. Reads ``rows`` twice."""
-    together = rows.agg(F.struct(*(total.alias(name) for name, total in totals.items()))).scalar()
-    return rows.withColumn("_totals", together).select(*rows.columns, "_totals.*")
+def with_totals(rows: DataFrame, *totals: Column) -> DataFrame:
+    """Add named aggregates over all rows to every row. Reads ``rows`` twice, so they should be cheap."""
+    return rows.withColumn("_totals", rows.agg(F.struct(*totals)).scalar()).select(*rows.columns, "_totals.*")
+
+
+def stored_with_totals(rows: DataFrame, *totals: Column) -> DataFrame:
+    """``with_totals`` for costly rows: computes them once, and the result is cheap to read again."""
+    if not totals:
+        return materialize(rows)
+    stored, values = measure(rows, *totals)
+    fields = stored.agg(*totals).schema
+    return stored.withColumns({field.name: F.lit(values[field.name]).cast(field.dataType) for field in fields})
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from meritatlas.functions.geo import AXES, EARTH_RADIUS_M, arc_m, cube_of, per_axis, position, squared_chord
 from meritatlas.operators.frames import spread, union_all
 from meritatlas.operators.keyed import lookup
-from meritatlas.scratch import materialize
+from meritatlas.scratch import materialize, measure
 
 # How far a median's mean distance may lie above the floor: a share of it, plus metres.
 RELATIVE_SLACK = 0.0005
@@ -46,7 +46,7 @@ def geometric_medians(points: DataFrame, key: str) -> DataFrame:
     for fineness in FINENESS:
         summary = _summary(lookup(spots, guesses, [key], "inner"), key, fineness)
         medians = spread(summary, key).groupBy(key).applyInArrow(lambda cubes: _solve(cubes, key), solution)
-        measured = materialize(
+        distances = (
             lookup(spots, medians, [key], "inner")
             .groupBy(*medians.columns)
             .agg(
@@ -54,10 +54,11 @@ def geometric_medians(points: DataFrame, key: str) -> DataFrame:
                 _weighted_mean(arc_m(squared_chord(F.col("at"), position()))).alias("mean_distance_m"),
             )
         )
-        guesses = measured.where(~is_proven).select(key, position().alias("guess"))
-        if fineness == FINENESS[-1] or guesses.isEmpty():
+        measured, tally = measure(distances, F.count_if(~is_proven).alias("unproven"))
+        if fineness == FINENESS[-1] or not tally.unproven:
             break
         settled.append(measured.where(is_proven))
+        guesses = measured.where(~is_proven).select(key, position().alias("guess"))
     return union_all([*settled, measured]).select(key, "points", "latitude", "longitude", "mean_distance_m")
 
 

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritatlas.operators.keyed import lookup
-from meritatlas.scratch import materialize
+from meritatlas.scratch import counted, materialize, measure
+
+# About how many edges one task contracts in a pass.
+TASK_EDGES = 100_000
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -18,38 +26,41 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Each pass lets a node take over the path of its target, which doubles the length covered. If no chain ends in
     a pass, there is none of that length, and so no longer one.
     """
-    paths = materialize(
-        links.select("node", "target", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended"))
-    )
-    open_before = None
-    while (still_open := paths.where(~F.col("ended")).count()) not in (0, open_before):
-        open_before = still_open
+    paths, open_paths = counted(links.selectExpr("node", "target", "1L AS hops", "false AS ended"))
+    while open_paths:
         onward = paths.select(F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("onward"))
-        paths = materialize(
-            lookup(paths, onward, ["target"]).select(
-                "node",
-                F.coalesce("onward.target", "target").alias("target"),
-                (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
-                F.coalesce("onward.ended", F.lit(True)).alias("ended"),
-            )
+        doubled = lookup(paths, onward, ["target"]).select(
+            "node",
+            F.coalesce("onward.target", "target").alias("target"),
+            (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
+            F.coalesce("onward.ended", F.lit(True)).alias("ended"),
         )
+        paths, left = measure(doubled, F.count_if(~F.col("ended")).alias("open_paths"))
+        if left.open_paths == open_paths:
+            break
+        open_paths = left.open_paths
     return paths.withColumns({name: F.when(F.col("ended"), F.col(name)) for name in ("target", "hops")})
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every node of the edges ``a``, ``b`` with one node of its component: ``node``, ``component``.
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+    """Label every node of the bigint edges ``a``, ``b`` with one node of its component: ``node``, ``component``.
 
     Randomized contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbor with the lowest hash,
-    which shrinks the graph by a constant factor in each pass, whatever its shape. Nodes whose only edges lead
-    to themselves are left out.
+    which shrinks the graph by a constant factor in each pass, whatever its shape. Here all nodes that the edges of
+    one task connect count as neighbors, so a graph whose edges join close numbers shrinks far faster than that.
+    Nodes whose only edges lead to themselves are left out.
     """
     contractions = []
-    while not (edges := materialize(_simple(edges))).isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(contractions)))
+    edges, size = counted(_simple(edges))
+    while size:
+        leaders = materialize(_leaders(edges, math.ceil(size / task_edges), seed=len(contractions)))
         contractions.append(leaders)
+        if size <= task_edges:
+            break
         for end in ("a", "b"):
             led = lookup(edges, leaders.withColumnRenamed("node", end), [end])
             edges = led.withColumn(end, F.col("component")).drop("component")
+        edges, size = counted(_simple(edges))
 
     labels = contractions.pop() if contractions else edges.toDF("node", "component")
     for leaders in reversed(contractions):
@@ -63,12 +74,33 @@ def _simple(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbors."""
-    hash_a, hash_b = F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed))
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
-        F.least(hash_a, hash_b).alias("hash"),
-    )
+def _leaders(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+    """For each node, the one with the lowest hash among those that some task finds it connected to."""
+    hashes = {f"hash_{end}": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")}
+    ranges = edges.repartitionByRange(tasks, "a", "b").withColumns(hashes)
+    offers = ranges.mapInArrow(_leaders_in_task, "node bigint, leader bigint, hash bigint")
     return offers.groupBy("node").agg(F.min_by("leader", "hash").alias("component"))
+
+
+def _leaders_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    columns = [np.array([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if not columns:
+        return
+    ends, end_hashes = np.hstack(columns).reshape(2, -1)
+    nodes, first_seen, ends = np.unique(ends, return_index=True, return_inverse=True)
+    by_hash = np.argsort(end_hashes[first_seen])
+    nodes, hashes = nodes[by_hash], end_hashes[first_seen][by_hash]
+    lowest = _lowest_connected(np.argsort(by_hash)[ends].reshape(2, -1), len(nodes))
+    yield pa.record_batch({"node": nodes, "leader": nodes[lowest], "hash": hashes[lowest]})
+
+
+def _lowest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes numbered from 0, the lowest one that the edges connect it to."""
+    lowest = np.arange(nodes)
+    while True:
+        low, high = np.sort(lowest[ends], axis=0)
+        if np.array_equal(low, high):
+            return lowest
+        np.minimum.at(lowest, high, low)
+        while not np.array_equal(onward := lowest[lowest], lowest):
+            lowest = onward

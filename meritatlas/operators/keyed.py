@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meritatlas.scratch import measure
+
 # A key with at most this many rows on one side of a join makes only so many pairs per row of the other.
 FEW_ROWS = 8
-# The largest set of keys that is sent to every executor, and what a key takes there besides its text.
-BROADCAST_BYTES = 16 * 2**20
-BYTES_PER_KEY = 64
+# The most keys that are sent to every executor. They travel as 8-byte hashes, however long they are.
+BROADCAST_KEYS = 1_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,13 +31,40 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def narrowed_if_few(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop the rows whose text ``key`` is not wanted, if the wanted ones measure small enough to broadcast.
+def narrowed_if_few(rows: DataFrame, key: Column | str, wanted: DataFrame, at_most: int | None) -> DataFrame:
+    """Spare a later join or aggregate the rows whose ``key`` is not in the one column of ``wanted``.
+
+    ``at_most`` is a known bound on the number of wanted rows. Without one that allows a broadcast, all rows stay.
+    """
+    if at_most is None or at_most > BROADCAST_KEYS:
+        return rows
+    hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_wanted"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
+class Probe(NamedTuple):
+    """Stored rows, split by whether a table has their ``key``. The ``hits`` carry the table's columns."""
+
+    key: str
+    hits: DataFrame
+    misses: DataFrame
+    missed_rows: int
+
+    def completed(self, entries: DataFrame) -> DataFrame:
+        """All rows, with the columns of the new ``entries`` on the misses."""
+        return self.hits.unionByName(lookup(self.misses, entries, [self.key]), allowMissingColumns=True)
+
+
+def probe(rows: DataFrame, table: DataFrame, key: str, at_most: int | None = None) -> Probe:
+    """Join ``rows`` to a table once, so that only its misses take part in whatever fills its gaps.
 
-    Otherwise all rows stay, so this only spares a later join or aggregate from shuffling what it would not use.
+    If there are known to be ``at_most`` a few rows, the table is only scanned and not shuffled.
     """
-    size = wanted.agg(F.sum(F.octet_length(key) + BYTES_PER_KEY)).first()[0] or 0
-    return rows.join(F.broadcast(wanted.select(key).dropna()), key, "left_semi") if size <= BROADCAST_BYTES else rows
+    entries = narrowed_if_few(table, key, rows.select(key), at_most).withColumn("_found", F.lit(True))
+    is_miss = F.col("_found").isNull()
+    stored, figures = measure(lookup(rows, entries, [key]), F.count_if(is_miss).alias("misses"))
+    hits, misses = stored.where(~is_miss).drop("_found"), stored.where(is_miss).select(*rows.columns)
+    return Probe(key, hits, misses, figures.misses)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *totals: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritatlas.operators.keyed import lookup
-from meritatlas.operators.ordering import with_rank, with_running_total
+from meritatlas.operators.ordering import with_rank
 
 WEIGHT_DECIMALS = 7
 
@@ -72,11 +72,15 @@ def cross_fitted_bayes(rows: DataFrame, folds: int, smoothing: float) -> DataFra
     return weighed.select(*own_columns, (1 / (1 + F.exp(-prior_odds - F.col("evidence")))).alias("probability"))
 
 
-def area_under_roc(rows: DataFrame, label: str, score: str) -> DataFrame:
-    """One row with ``auc``: the chance that a true row scores above a false one, ties counting half."""
-    yes, no = F.col("yes"), F.col("no")
-    scores = rows.groupBy(score).agg(F.count_if(label).alias("yes"), F.count_if(~F.col(label)).alias("no"))
-    ordered = with_rank(scores.withColumn("all", F.lit(0)), [score], "place")
-    below = with_running_total(ordered, ["all"], "place", no, "no_so_far", "all_no")
-    beaten = F.sum(yes * (F.col("no_so_far") - no / 2))
-    return below.agg(F.try_divide(beaten, F.sum(yes).cast("double") * F.sum(no)).alias("auc"))
+def area_under_roc(rows: DataFrame, label: str, score: str, row_id: str) -> DataFrame:
+    """One row with ``auc``: the chance that a true row scores above a false one, ties counting half.
+
+    This is the Mann-Whitney statistic, from the sum of the true rows' places when tied rows share their mean place.
+    """
+    placed = with_rank(rows.select(label, score, row_id).dropna(), [score, row_id], "place")
+    ties = placed.groupBy(score).agg(
+        F.avg("place").alias("place"), F.count_if(label).alias("yes"), F.count_if(~F.col(label)).alias("no")
+    )
+    yes, no = F.sum("yes").cast("double"), F.sum("no")
+    beaten = F.sum(F.col("place") * F.col("yes")) - yes * (yes + 1) / 2
+    return ties.agg(F.try_divide(beaten, yes * no).alias("auc"))

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meritatlas.functions.geo import chord_limit, cube_of, position, squared_chord, squared_gap
+from meritatlas.functions.geo import chord_limit, cube_of, position, squared_chord, squared_gap, z_order
 from meritatlas.operators.frames import union_all
 from meritatlas.operators.graphs import connected_components
 from meritatlas.operators.grid import FINEST_SIDE_M, SUBDIVISION, bounding_box, tight_side, with_cubes_around
 from meritatlas.operators.keyed import first_rows, lookup
-from meritatlas.scratch import materialize
+from meritatlas.scratch import materialize, measure
 
 # How many points of a cube are tried before it is split.
 SAMPLES = 12
@@ -27,14 +27,18 @@ def with_cluster(points: DataFrame, link_m: int, samples: int = SAMPLES) -> Data
     The rows have ``latitude`` and ``longitude``, and are read twice.
     """
     side = tight_side(link_m)
-    spots = materialize(points.select(position().alias("at")).distinct())
-    components = connected_components(_linked_cubes(spots, side, chord_limit(link_m), samples))
-    labelled = lookup(points.withColumn("node", cube_of(position(), side)), components, ["node"])
-    return labelled.select(*points.columns, F.coalesce("component", "node").alias("cluster"))
-
-
-def _linked_cubes(spots: DataFrame, side: float, reach: float, samples: int) -> DataFrame:
-    """The pairs of cubes ``a``, ``b`` that have two spots less than the chord ``reach`` apart."""
+    distinct = points.select("latitude", "longitude").distinct()
+    curve = z_order(F.col("latitude"), F.col("longitude"))
+    spots = materialize(distinct.select(position().alias("at"), curve.alias("curve")))
+    cubes = materialize(_summaries(spots, side, samples))
+    components = connected_components(_linked_cubes(spots, cubes, side, chord_limit(link_m), samples))
+    labels = lookup(cubes.select("summary.cube", "summary.node"), components, ["node"])
+    clusters = labels.select("cube", F.coalesce("component", "node").alias("cluster"))
+    return lookup(points.withColumn("cube", cube_of(position(), side)), clusters, ["cube"]).drop("cube")
+
+
+def _linked_cubes(spots: DataFrame, cubes: DataFrame, side: float, reach: float, samples: int) -> DataFrame:
+    """The nodes ``a``, ``b`` of the pairs of cubes that have two spots less than the chord ``reach`` apart."""
     left, right = F.col("left"), F.col("right")
     may_link = squared_gap(left["low"], left["high"], right["low"], right["high"]) < reach**2
     samples_link = F.exists(
@@ -42,13 +46,14 @@ def _linked_cubes(spots: DataFrame, side: float, reach: float, samples: int) ->
     )
     has_more = F.greatest(left["spots"], right["spots"]) > samples
 
-    pairs, links = _neighboring_cubes(materialize(_summaries(spots, side, samples)), reach), []
+    pairs, links = _neighboring_cubes(cubes, reach), []
     while True:
         tried = pairs.where(may_link).withColumn("is_linked", samples_link).where(F.col("is_linked") | has_more)
-        judged = materialize(tried.select("a", "b", "is_linked", left["cube"].alias("l"), right["cube"].alias("r")))
+        verdicts = tried.select("a", "b", "is_linked", left["cube"].alias("l"), right["cube"].alias("r"))
+        judged, tally = measure(verdicts, F.count_if(~F.col("is_linked")).alias("in_doubt"))
         links.append(judged.where("is_linked").select("a", "b"))
         undecided = judged.where(~F.col("is_linked")).join(links[-1], ["a", "b"], "left_anti")
-        if side < FINEST_SIDE_M or undecided.isEmpty():
+        if not tally.in_doubt or side < FINEST_SIDE_M or undecided.isEmpty():
             return union_all(links)
 
         open_cubes = undecided.select(F.explode(F.array("l", "r")).alias("open"))
@@ -60,11 +65,17 @@ def _linked_cubes(spots: DataFrame, side: float, reach: float, samples: int) ->
 
 
 def _summaries(spots: DataFrame, side: float, samples: int) -> DataFrame:
-    """One ``summary`` per occupied cube: the cube, its number of spots, their box and a few of them."""
+    """One ``summary`` per occupied cube: the cube, its ``node``, its number of spots, their box and a few of them.
+
+    The node is the cube's first place on a space-filling curve, so neighbors mostly have close numbers. Two cubes
+    can share it only through spots that lie centimetres apart, and those link them anyway.
+    """
     placed = spots.withColumn("cube", cube_of(F.col("at"), side))
-    boxes = placed.groupBy("cube").agg(F.count("*").alias("spots"), *bounding_box(F.col("at")))
+    boxes = placed.groupBy("cube").agg(
+        F.min("curve").alias("node"), F.count("*").alias("spots"), *bounding_box(F.col("at"))
+    )
     few = first_rows(placed, ["cube"], [F.xxhash64("at")], samples)
-    both = boxes.join(few.groupBy("cube").agg(F.collect_list("at").alias("samples")), "cube")
+    both = boxes.join(few.groupBy("cube").agg(F.collect_list("at").alias("samples")).hint("merge"), "cube")
     return both.select(F.struct(*both.columns).alias("summary"))
 
 
@@ -75,5 +86,5 @@ def _neighboring_cubes(summaries: DataFrame, reach: float) -> DataFrame:
     # A cube stands in the block of its low corner, which is less than ``reach`` from all its spots.
     around = with_cubes_around(lefts, F.col("left.low"), F.col("left.low"), 2 * reach, block, "block")
     rights = summaries.toDF("right").withColumn("block", cube_of(F.col("right.low"), block))
-    pairs = around.join(rights, "block").withColumns({"a": F.col("left.cube"), "b": F.col("right.cube")})
+    pairs = around.join(rights, "block").withColumns({"a": F.col("left.node"), "b": F.col("right.node")})
     return pairs.where(F.col("a") < F.col("b"))

@@ -10,12 +10,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritatlas.functions.geo import (
+    AXES,
+    EARTH_RADIUS_M,
     HALF_CIRCUMFERENCE_M,
     cube_of,
     distance_m,
@@ -25,10 +29,10 @@ from meritatlas.functions.geo import (
     whole_metres,
     z_order,
 )
-from meritatlas.operators.frames import shuffle_partitions, union_all
+from meritatlas.operators.frames import union_all
 from meritatlas.operators.grid import FINEST_SIDE_M, SUBDIVISION, bounding_box, with_cubes_around
 from meritatlas.operators.keyed import crowded_keys, first_rows, lookup
-from meritatlas.scratch import materialize
+from meritatlas.scratch import counted, materialize, measure
 
 # The most comparisons that one cube may cost before it is split.
 PAIR_BUDGET = 1_000_000
@@ -36,6 +40,7 @@ PAIR_BUDGET = 1_000_000
 _POINT = ["latitude", "longitude"]
 _CUBE = ["side", "cube"]
 _LAST_ID = 2**63 - 1
+_LIMITS = "latitude double, longitude double, distance_m bigint, id bigint"
 
 
 def nearest_neighbors(
@@ -53,20 +58,20 @@ def nearest_neighbors(
     """
     details = ["id", "group", *targets.drop(*_POINT, "id", "group").columns]
     pool = materialize(_shortlist(targets, ["id"], count).withColumn("there", position()))
-    probes = materialize(_first_probes(seekers.select(*_POINT).distinct(), pool, count, max_distance_m))
+    probes = _first_probes(seekers.select(*_POINT).distinct(), pool, count, max_distance_m)
 
     found = []
     while True:
-        sides = [row.side for row in probes.select("side").distinct().collect()]
-        stock = pool.drop(*_POINT).withColumn("side", F.explode(F.lit(sides).cast("array<double>")))
+        probes, grids = measure(probes, F.collect_set("side").alias("sides"))
+        stock = pool.drop(*_POINT).withColumn("side", F.explode(F.lit(grids.sides).cast("array<double>")))
         stock = stock.withColumn("cube", cube_of(F.col("there"), F.col("side")))
         splittable = probes.where(F.col("side") > FINEST_SIDE_M)
-        crowded = materialize(crowded_keys(splittable, stock, _CUBE, pair_budget))
-        if crowded.isEmpty():
+        crowded, to_split = counted(crowded_keys(splittable, stock, _CUBE, pair_budget))
+        if not to_split:
             found.append(_within_limit(probes, stock))
             break
         found.append(_within_limit(probes.join(crowded, _CUBE, "left_anti"), stock))
-        probes = materialize(_finer_probes(probes, stock.join(crowded, _CUBE, "left_semi"), count))
+        probes = _finer_probes(probes, stock.join(crowded, _CUBE, "left_semi"), count)
 
     shortlists = (
         _shortlist(union_all(found), ["distance_m", "id"], count)
@@ -104,31 +109,54 @@ def _limit_from(samples: Column, count: int) -> Column:
 
 def _first_probes(points: DataFrame, pool: DataFrame, count: int, max_distance_m: int) -> DataFrame:
     """Each point's limit from its neighbors on the curve, once for every cube within that limit."""
-    stops = points.unionByName(
-        pool.select(*_POINT, F.struct("there", "id", "group").alias("sample")), allowMissingColumns=True
-    )
-    stretches = (
+    targets = pool.select(*_POINT, "id", F.xxhash64("group").alias("group"))
+    stops = points.unionByName(targets, allowMissingColumns=True)
+    along_curve = (
         stops.withColumn("curve", z_order(F.col("latitude"), F.col("longitude")))
         .repartitionByRange("curve", *_POINT)
-        .withColumn("stretch", F.spark_partition_id())
-        .repartitionById(shuffle_partitions(stops), "stretch")
-    )
-    along = Window.partitionBy("stretch").orderBy("curve", *_POINT)
-    beside = (
-        F.expr(f"{direction}(sample, {steps}) IGNORE NULLS").over(along)
-        for direction in ("lag", "lead")
-        for steps in range(1, count + 3)
+        .sortWithinPartitions("curve", *_POINT)
+        .withColumn("at", position())
+        .select(*stops.columns, "at.*")
     )
-    sampled = stretches.withColumn("samples", F.array(*beside)).where(F.col("sample").isNull())
+    limits = along_curve.mapInArrow(lambda batches: _limits_along_curve(batches, count), _LIMITS)
     widest = _closeness(F.lit(max_distance_m), F.lit(_LAST_ID))
-    limited = sampled.withColumn("at", position()).select(
-        *_POINT, "at", F.least(_limit_from(F.array_compact("samples"), count), widest).alias("limit")
-    )
+    limit = F.least(_closeness(F.col("distance_m"), F.col("id")), widest)
+    limited = limits.select(*_POINT, position().alias("at"), limit.alias("limit"))
     reach = F.col("limit.distance_m") + 0.5
     sized = limited.withColumn("side", F.pow(float(SUBDIVISION), F.ceil(F.log(float(SUBDIVISION), 2 * reach))))
     return with_cubes_around(sized, F.col("at"), F.col("at"), reach, F.col("side"), "cube")
 
 
+def _limits_along_curve(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """The limit of each point from the few targets before and after it. Points are the rows without an id."""
+    each_way, passed = count + 2, []
+    for batch in batches:
+        stops = pa.Table.from_batches([*passed, batch])
+        is_target = stops["id"].is_valid().to_numpy()
+        targets, points = stops.filter(is_target), stops.filter(~is_target)
+        passed = targets[-each_way:].to_batches()
+        metres, ids = np.full((2, len(points)), _LAST_ID)
+        if len(targets):
+            beside = is_target.cumsum()[~is_target, None] + np.arange(-each_way, each_way)
+            metres, ids = _limits_among(points, targets, beside.clip(0, len(targets) - 1), count)
+        yield pa.record_batch({**{name: points[name].to_numpy() for name in _POINT}, "distance_m": metres, "id": ids})
+
+
+def _limits_among(points: pa.Table, targets: pa.Table, samples: np.ndarray, count: int) -> np.ndarray:
+    """``_limit_from`` for a batch of points, each with a row of ``samples``: the distances, then the ids."""
+    chords = np.sqrt(sum((targets[axis].to_numpy()[samples] - points[axis].to_numpy()[:, None]) ** 2 for axis in AXES))
+    arcs = np.arcsin(np.minimum(chords / (2 * EARTH_RADIUS_M), 1)) * (2 * EARTH_RADIUS_M)
+    # Rounded up a hair early, so that a limit is never below the distance that Spark measures.
+    metres = np.floor(arcs + 0.500001).astype(np.int64)
+    ids, groups = (targets[name].to_numpy()[samples] for name in ("id", "group"))
+    metres, ids, groups = np.take_along_axis(np.stack([metres, ids, groups]), np.lexsort((ids, metres))[None], axis=2)
+
+    is_new_group = [(groups[:, :nth] != groups[:, [nth]]).all(axis=1) for nth in range(samples.shape[1])]
+    is_enough = np.cumsum(is_new_group, axis=0) > count
+    limits = np.stack([metres, ids])[:, np.arange(len(points)), is_enough.argmax(axis=0)]
+    return np.where(is_enough[-1], limits, _LAST_ID)
+
+
 def _within_limit(probes: DataFrame, stock: DataFrame) -> DataFrame:
     """The targets in each probe's cube that are within its limit."""
     chord, reach = squared_chord(F.col("at"), F.col("there")), F.col("limit.distance_m") + 1.0

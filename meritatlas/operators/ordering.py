@@ -1,56 +1,56 @@
-"""Ranks, running totals, medians and runs without a window over a whole table or a whole group.
+"""Ranks, running totals, medians and runs without a window over a whole table or a large group.
 
-All of them start from one range-partitioned sort, which spreads even a single group or a single tied value
-over all tasks.
+Large groups go through a range-partitioned sort, which spreads even a single group or a single tied value over all
+tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meritatlas.functions.text import constant
+from meritatlas.operators.frames import stored_with_totals
 from meritatlas.operators.keyed import lookup
-from meritatlas.scratch import materialize
+from meritatlas.scratch import counted, materialize
 
-# The most rows that one window of a running total holds.
+# The most rows that one window holds. Larger groups are cut into stretches of this size, or sorted across tasks.
 STRETCH_ROWS = 250_000
 
+Method = Callable[[DataFrame], DataFrame]
 
-def with_rank(rows: DataFrame, order: Sequence[Column | str], rank: str, total: str | None = None) -> DataFrame:
-    """Number all rows from 1 in ``order``, and optionally add their ``total``.
+
+def with_rank(rows: DataFrame, order: Sequence[Column | str], rank: str, *totals: Column) -> DataFrame:
+    """Number all rows from 1 in ``order``, and add the named aggregates ``totals`` over all of them.
 
     Each task numbers its own sorted range. The ranges are stored, so that the numbers hold when an executor is
     lost, and one count per range tells how far to shift them. The result is cheap to read again.
     """
-    ranges = materialize(
+    numbered = (
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
+    ranges = stored_with_totals(numbered, *totals)
     spans = sorted(ranges.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
-    shifts, counted = [0] * (spans[-1]["_range"] + 1 if spans else 0), 0
+    shifts, rows_before = [0] * (spans[-1]["_range"] + 1 if spans else 0), 0
     for index, first_serial, size in spans:
-        shifts[index] = counted + 1 - first_serial
-        counted += size
+        shifts[index] = rows_before + 1 - first_serial
+        rows_before += size
 
-    added = {rank: F.col("_serial") + F.get(constant(shifts, "array<bigint>"), F.col("_range"))}
-    if total:
-        added[total] = F.lit(counted).cast("long")
-    return ranges.withColumns(added).drop("_range", "_serial")
+    shift = F.get(constant(shifts, "array<bigint>"), F.col("_range"))
+    return ranges.withColumn("_serial", F.col("_serial") + shift).withColumnRenamed("_serial", rank).drop("_range")
 
 
 def with_group_rank(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], rank: str, total: str | None = None
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], rank: str, *totals: Column
 ) -> DataFrame:
-    """Number each group's rows from 1 in ``order``, and optionally add the group's ``total``."""
-    placed = with_rank(rows, [*group, *order], "_place")
-    sizes = [F.count("*").alias(total)] if total else []
-    starts = materialize(placed.groupBy(*group).agg(F.min("_place").alias("_start"), *sizes))
-    ranked = lookup(placed, starts, group).withColumn(rank, F.col("_place") - F.col("_start") + 1)
-    return ranked.drop("_place", "_start")
+    """Number each group's rows from 1 in ``order``, and add the named aggregates ``totals`` over the group."""
+    placed = with_rank(rows, [*group, *order], rank)
+    starts = materialize(placed.groupBy(*group).agg(F.min(rank).alias("_start"), *totals))
+    return lookup(placed, starts, group).withColumn(rank, F.col(rank) - F.col("_start") + 1).drop("_start")
 
 
 def with_running_total(
@@ -75,28 +75,56 @@ def with_running_total(
 
 
 def exact_medians(counts: DataFrame, group: Sequence[str], value: str, count: str, median: str) -> DataFrame:
-    """Each group's middle value, or the mean of the middle two, from the ``count`` of each of its values."""
-    placed = with_rank(counts.select(*group, value, count), [*group, value], "_place")
-    summed = with_running_total(placed, group, "_place", F.col(count), "_upto", "_all")
-    doubled_start, doubled_end = (F.col("_upto") - F.col(count)) * 2, F.col("_upto") * 2
-    middle = summed.where(F.col("_all").between(doubled_start, doubled_end))
-    return middle.groupBy(*group).agg(F.avg(value).alias(median))
+    """Each group's middle value, or the mean of the middle two, from the stored ``count`` of each of its values."""
+
+    def in_memory(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*group).agg(F.percentile(value, 0.5, F.col(count)).alias(median))
+
+    def by_sorting(rows: DataFrame) -> DataFrame:
+        placed = with_rank(rows, [*group, value], "_place")
+        summed = with_running_total(placed, group, "_place", F.col(count), "_upto", "_all")
+        doubled_start, doubled_end = (F.col("_upto") - F.col(count)) * 2, F.col("_upto") * 2
+        middle = summed.where(F.col("_all").between(doubled_start, doubled_end))
+        return middle.groupBy(*group).agg(F.avg(value).alias(median))
+
+    return _by_group_size(counts.select(*group, value, count), group, small=in_memory, large=by_sorting)
 
 
 def runs_of_equal_values(events: DataFrame, key: str, value: str, time: str, tie_break: str) -> DataFrame:
-    """One row per longest run of a key's successive events with the same value.
+    """One row per longest run of a key's successive, stored events with the same value.
 
-    Returns the key, ``version`` (from 1), the value, ``valid_from``, ``valid_to`` and ``events``. Neighbors
-    meet by a join on their place in the key's history, which is as even for a hot key as for any other.
+    Returns the key, ``version`` (from 1), the value, ``valid_from``, ``valid_to`` and ``events``. A hot key's
+    events meet their neighbors by a join on their place in its history, which spreads them over all tasks.
     """
-    placed = with_group_rank(events, [key], [time, tie_break], "_nth", "_events")
-    before = placed.select(key, value, (F.col("_nth") + 1).alias("_nth"))
-    starts = lookup(placed, before, [key, "_nth", value], "left_anti")
-    runs = with_group_rank(starts, [key], ["_nth"], "version")
-    following = runs.select(
-        key, (F.col("version") - 1).alias("version"), F.col(time).alias("valid_to"), F.col("_nth").alias("_end")
-    )
-    return lookup(runs, following, [key, "version"]).select(
+
+    def in_windows(rows: DataFrame) -> DataFrame:
+        history = Window.partitionBy(key).orderBy(time, tie_break)
+        placed = rows.withColumns(
+            {
+                "_nth": F.row_number().over(history),
+                "_events": F.count("*").over(Window.partitionBy(key)),
+                "_before": F.lag(value).over(history),
+            }
+        )
+        starts = placed.where((F.col("_nth") == 1) | ~F.col(value).eqNullSafe(F.col("_before"))).drop("_before")
+        return starts.withColumns(
+            {
+                "version": F.row_number().over(history),
+                "valid_to": F.lead(time).over(history),
+                "_end": F.lead("_nth").over(history),
+            }
+        )
+
+    def by_sorting(rows: DataFrame) -> DataFrame:
+        placed = with_group_rank(rows, [key], [time, tie_break], "_nth", F.count("*").alias("_events"))
+        before = placed.select(key, value, (F.col("_nth") + 1).alias("_nth"))
+        starts = with_group_rank(lookup(placed, before, [key, "_nth", value], "left_anti"), [key], ["_nth"], "version")
+        following = starts.select(
+            key, (F.col("version") - 1).alias("version"), F.col(time).alias("valid_to"), F.col("_nth").alias("_end")
+        )
+        return lookup(starts, following, [key, "version"])
+
+    return _by_group_size(events, [key], small=in_windows, large=by_sorting).select(
         key,
         F.col("version").cast("int"),
         value,
@@ -104,3 +132,13 @@ def runs_of_equal_values(events: DataFrame, key: str, value: str, time: str, tie
         "valid_to",
         (F.coalesce("_end", F.col("_events") + 1) - F.col("_nth")).alias("events"),
     )
+
+
+def _by_group_size(rows: DataFrame, group: Sequence[str], small: Method, large: Method) -> DataFrame:
+    """Apply the cheap method to the groups that are counted small enough for one task, and the other to the rest."""
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows"))
+    large_groups, found = counted(sizes.where(F.col("_rows") > STRETCH_ROWS))
+    if not found:
+        return small(rows)
+    of_small, of_large = (lookup(rows, large_groups, group, how) for how in ("left_anti", "left_semi"))
+    return small(of_small).unionByName(large(of_large))

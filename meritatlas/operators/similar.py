@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meritatlas.functions.text import constant
 from meritatlas.operators.frames import union_all
 from meritatlas.operators.keyed import crowded_keys
-from meritatlas.scratch import materialize
+from meritatlas.scratch import counted, materialize
 
 # The most comparisons that one bucket may cost before it is split.
 PAIR_BUDGET = 20_000
@@ -26,15 +26,16 @@ _BUCKET = ["bucket", "length"]
 def similar_texts(wanted: DataFrame, known: DataFrame, max_edits: int, pair_budget: int = PAIR_BUDGET) -> DataFrame:
     """Every ``block``, wanted ``text`` and ``known_text`` of that block that are at most ``max_edits`` apart.
 
-    Both sides have ``block`` and ``text``. ``edits`` counts insertions, deletions and substitutions of code points.
+    Both sides are stored tables of distinct ``block`` and ``text``. ``edits`` counts insertions, deletions and
+    substitutions of code points.
     """
-    wanted, known = materialize(_by_block(wanted)), materialize(_by_block(known))
+    wanted, known = _by_block(wanted), _by_block(known)
     found = []
     while True:
         # Once the known rests are as short as the edits allowed, little is left to tell them apart.
         splittable = known.where(~F.col("length").between(0, max_edits))
-        crowded = materialize(crowded_keys(wanted, splittable, _BUCKET, pair_budget))
-        if crowded.isEmpty():
+        crowded, to_split = counted(crowded_keys(wanted, splittable, _BUCKET, pair_budget))
+        if not to_split:
             return union_all([*found, _fitting(wanted, known, max_edits)]).distinct()
         found.append(_fitting(wanted.join(crowded, _BUCKET, "left_anti"), known, max_edits))
         known = materialize(_split(known.join(crowded, _BUCKET, "left_semi"), _own_cuts(max_edits), max_edits))
@@ -44,7 +45,7 @@ def similar_texts(wanted: DataFrame, known: DataFrame, max_edits: int, pair_budg
 
 def _by_block(texts: DataFrame) -> DataFrame:
     start = {"bucket": F.xxhash64("block"), "length": F.lit(-1), "rest": F.col("text")}
-    return texts.select("block", "text").distinct().withColumns(start)
+    return texts.select("block", "text").withColumns(start)
 
 
 def _fitting(wanted: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:

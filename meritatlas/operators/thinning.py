@@ -19,7 +19,7 @@ from meritatlas.functions.geo import AXES, chord_limit, cube_of, position
 from meritatlas.operators.frames import spread, union_all
 from meritatlas.operators.grid import join_nearby, tight_side, with_cubes_around
 from meritatlas.operators.keyed import first_rows
-from meritatlas.scratch import materialize
+from meritatlas.scratch import counted, materialize
 
 POINTS_PER_CUBE = 8
 # The first tiles' width and every tile's margin, in multiples of the spacing.
@@ -44,8 +44,9 @@ def with_keeper(points: DataFrame, rank: str, spacing_m: int) -> DataFrame:
 def _kept_points(candidates: DataFrame, spacing_m: int) -> DataFrame:
     reach = chord_limit(spacing_m)
     tile_side, kept = TILE_SPACINGS * reach, [candidates.limit(0)]
-    while not (candidates := materialize(candidates)).isEmpty():
-        if _busiest_tile(candidates, tile_side * TILE_GROWTH) <= TILE_POINTS:
+    candidates, left = counted(candidates)
+    while left:
+        if left <= TILE_POINTS or _busiest_tile(candidates, tile_side * TILE_GROWTH) <= TILE_POINTS:
             tile_side *= TILE_GROWTH
         in_cubes = candidates.withColumn("cube", cube_of(F.col("at"), tight_side(spacing_m)))
         leaders = first_rows(in_cubes, ["cube"], ["keeper"], POINTS_PER_CUBE).drop("cube")
@@ -53,7 +54,7 @@ def _kept_points(candidates: DataFrame, spacing_m: int) -> DataFrame:
         replay = partial(_surely_kept, tile_side=tile_side, reach=reach)
         certain = spread(views, "tile").groupBy("tile").applyInArrow(lambda view: replay(view), candidates.schema)
         kept.append(materialize(certain))
-        candidates = join_nearby(candidates, kept[-1].select("at"), spacing_m, "left_anti")
+        candidates, left = counted(join_nearby(candidates, kept[-1].select("at"), spacing_m, "left_anti"))
     return union_all(kept)
 
 

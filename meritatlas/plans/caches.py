@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from meritatlas.functions.geocoders import BACKUP, PRIMARY
 from meritatlas.functions.text import is_filled
 from meritatlas.operators.frames import union_all
 from meritatlas.operators.keyed import earliest
-from meritatlas.plans.shared import complete_addresses, complete_coords, probed_schools
-from meritatlas.scratch import materialize
+from meritatlas.plans.shared import bare_schools, known_answers, probed_schools, resolve_addresses, resolve_points
+from meritatlas.scratch import counted, materialize
 from meritatlas.sources.cache_files import (
     ADDRESSES,
     COORDS,
@@ -25,12 +26,13 @@ from meritatlas.sources.cache_files import (
     write_cache_files,
 )
 from meritatlas.sources.result_files import as_json, as_parquet
+from meritatlas.sources.versions import side_by_side
 from meritatlas.sources.workspace import Workspace
-from meritatlas.steps.caches import POINT, entry_listing, is_usable_entry, keys_in_use, with_address, with_points
-from meritatlas.steps.geocoding import PLACE, geocoded
-from meritatlas.steps.pages import current_addresses
+from meritatlas.steps.caches import POINT, entry_listing, is_usable_entry, keys_in_use, with_points
+from meritatlas.steps.geocoding import PLACE, answers_about, geocoded
+from meritatlas.steps.pages import with_current_address
 from meritatlas.steps.respelling import matched_by_spelling
-from meritatlas.steps.schools import chosen_schools, listed_schools, valid_schools
+from meritatlas.steps.schools import listed_schools, valid_schools
 
 
 def refresh_address_cache(
@@ -42,16 +44,17 @@ def refresh_address_cache(
 ) -> DataFrame:
     """Add the schools that the address cache lacks from their landed pages, failures included, and save it."""
     space = Workspace(spark, data_dir, work_dir)
-    saved = complete_addresses(space, chosen_schools(space.results(statistics), top_n), save=True)
-    return saved.select("school_id", "address", F.col("asked_by").isNotNull().alias("is_new"))
+    earlier = space.address_cache.read()
+    resolved = resolve_addresses(space, bare_schools(space, statistics, top_n), save=True, at_most=top_n)
+    return _old_and_new(earlier, resolved.new_entries)
 
 
 def refresh_coord_cache(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Add the keys that the coordinate cache lacks from the primary geocoder's replies, and save it."""
     space = Workspace(spark, data_dir, work_dir)
-    schools = valid_schools(space.results())
-    saved = complete_coords(space, with_address(schools, complete_addresses(space, schools)), PRIMARY, save=True)
-    return with_points(saved).select("cache_key", *POINT, F.col("asked_by").isNotNull().alias("is_new"))
+    earlier = space.coord_cache.read()
+    resolved = resolve_points(space, resolve_addresses(space, bare_schools(space)).schools, save=True)
+    return with_points(_old_and_new(earlier, resolved.new_entries)).select("cache_key", *POINT, "is_new")
 
 
 def import_address_cache_files(
@@ -99,7 +102,7 @@ def upsert_caches(
     files = _saved_files(space, {ADDRESSES: address_files, COORDS: coord_files})
     addresses = _upserted(space.address_cache.read(), files, ADDRESSES, lambda text: text)
     coords = _upserted(space.coord_cache.read(), files, COORDS, listed_point)
-    return entry_listing(space.address_cache.save(addresses), space.coord_cache.save(coords))
+    return entry_listing(*_save_both(space, addresses, coords))
 
 
 def export_cache_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -155,12 +158,12 @@ def retry_failed_geocodes(spark: SparkSession, data_dir: str, work_dir: str | No
     The primary geocoder wins at any level. Saves the coordinate cache with the recovered points.
     """
     space = Workspace(spark, data_dir, work_dir)
-    coords, calls = space.coord_cache.read(), space.table("geocoder_calls")
+    coords, answers = space.coord_cache.read(), known_answers(space)
     failed = probed_schools(space).where(F.col("coord_state") == "negative").select("cache_key", *PLACE, "row_id")
-    places = materialize(earliest(failed, ["cache_key"], ["row_id"]))
+    places, size = counted(earliest(failed, ["cache_key"], ["row_id"]))
     is_found = F.col("latitude").isNotNull()
     attempts = union_all(
-        geocoded(places, calls, geocoder).withColumns(
+        geocoded(places, answers_about(answers, places, size, geocoder), geocoder).withColumns(
             {"provider": F.when(is_found, geocoder.name), "preference": F.lit(preference)}
         )
         for preference, geocoder in enumerate((PRIMARY, BACKUP))
@@ -182,9 +185,12 @@ def prune_unused_cache_entries(spark: SparkSession, data_dir: str, work_dir: str
     space = Workspace(spark, data_dir, work_dir)
     addresses, coords = space.caches()
     used = materialize(keys_in_use(listed_schools(space.results()), addresses))
-    for store, cache, kind in ((space.address_cache, addresses, ADDRESSES), (space.coord_cache, coords, COORDS)):
+
+    def pruned(cache: DataFrame, kind: CacheKind) -> DataFrame:
         keys = used.where(F.col("cache_name") == kind.name).select(F.col("entry_key").alias(kind.key))
-        store.save(cache.join(keys, kind.key, "left_semi"))
+        return cache.join(keys, kind.key, "left_semi")
+
+    _save_both(space, pruned(addresses, ADDRESSES), pruned(coords, COORDS))
     removed = entry_listing(addresses, coords).join(used, ["entry_key", "cache_name"], "left_anti")
     return removed.select("cache_name", "entry_key", (~is_usable_entry()).alias("was_failure"))
 
@@ -193,10 +199,10 @@ def stale_cached_addresses(spark: SparkSession, data_dir: str, work_dir: str | N
     """Find the cached addresses (changed) and failures (recovered) that the school's newest page contradicts."""
     space = Workspace(spark, data_dir, work_dir)
     cached = space.address_cache.read().withColumnRenamed("address", "cached_address")
-    shown = current_addresses(space.table("school_pages"), cached).withColumnRenamed("address", "page_address")
+    shown = with_current_address(cached, space.table("school_pages")).withColumnRenamed("address", "page_address")
     differs = F.col("page_address").isNotNull() & ~F.col("page_address").eqNullSafe(F.col("cached_address"))
     finding = F.when(is_filled(F.col("cached_address")), "changed").otherwise("recovered")
-    return cached.join(shown, "school_id").where(differs).withColumn("finding", finding)
+    return shown.where(differs).select(*cached.columns, "page_address", "fetched_at", finding.alias("finding"))
 
 
 def fuzzy_address_recovery(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -209,6 +215,16 @@ def fuzzy_address_recovery(spark: SparkSession, data_dir: str, work_dir: str | N
     return matched.select("row_id", "school_id", "matched_key", "edits", *POINT)
 
 
+def _old_and_new(earlier: DataFrame, new_entries: DataFrame) -> DataFrame:
+    added = new_entries.select(*earlier.columns, F.lit(True).alias("is_new"))
+    return earlier.withColumn("is_new", F.lit(False)).unionByName(added)
+
+
+def _save_both(space: Workspace, addresses: DataFrame, coords: DataFrame) -> list[DataFrame]:
+    saves = partial(space.address_cache.save, addresses), partial(space.coord_cache.save, coords)
+    return side_by_side(space.spark, *saves)
+
+
 def _saved_files(space: Workspace, paths: dict[CacheKind, str | None]) -> DataFrame:
     named = [read_cache_files(space.spark, path, kind) for kind, path in paths.items() if path]
     return union_all(named) if named else space.table("cache_files")

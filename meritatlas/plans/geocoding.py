@@ -10,11 +10,12 @@ from meritatlas.functions.geo import distance_m, position
 from meritatlas.functions.geocoders import BACKUP, GEOCODERS, PRIMARY, Geocoder, term_of
 from meritatlas.operators.frames import union_all
 from meritatlas.operators.keyed import lookup
-from meritatlas.plans.shared import probed_schools
+from meritatlas.plans.shared import known_answers, probed_schools
 from meritatlas.scratch import materialize
+from meritatlas.sources.result_files import as_parquet
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import POINT, with_address
-from meritatlas.steps.geocoding import PLACE, gazetteer, geocoded, uncached_places, with_queries
+from meritatlas.steps.geocoding import ANSWER_SCHEMA, PLACE, geocoded, latest_answers, uncached_places, with_queries
 from meritatlas.steps.schools import valid_schools
 
 # Two answers this close count as the same place.
@@ -26,9 +27,16 @@ SKETCH_BITS = 14
 
 
 def build_gazetteer(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Condense the raw replies, retries and errors included, into a table of one answer per provider and query."""
+    """Condense the raw replies, retries and errors included, into a table of one answer per provider and query.
+
+    Failed attempts, earlier or later, hide no answer. From then on, this job and all lookups read the table and only
+    the calls that have landed since, so old files of calls may be deleted.
+    """
     space = Workspace(spark, data_dir, work_dir)
-    return space.publish_table("gazetteer", gazetteer(space.table("geocoder_calls")))
+    # Listed before the calls are, so that a file that lands in between is not taken as read.
+    files = space.files_of("geocoder_calls")
+    space.publish("gazetteer", answers=as_parquet(latest_answers(known_answers(space))), files=as_parquet(files))
+    return space.output("gazetteer").read_part("answers", ANSWER_SCHEMA)
 
 
 def geocode_worklist(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -52,7 +60,7 @@ def geocode_cascade_backup(spark: SparkSession, data_dir: str, work_dir: str | N
 
 def geocoder_disagreement(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Compare the two geocoders' answers query by query, to judge whether the free one would do."""
-    answers = gazetteer(Workspace(spark, data_dir, work_dir).table("geocoder_calls"))
+    answers = latest_answers(known_answers(Workspace(spark, data_dir, work_dir)))
     sides = answers.groupBy("query_text").pivot("provider", list(GEOCODERS)).agg(*(F.max(c).alias(c) for c in POINT))
     apart = distance_m(*(position(f"{name}_latitude", f"{name}_longitude") for name in GEOCODERS))
     verdict = (
@@ -121,4 +129,4 @@ def frequent_geocoder_queries(spark: SparkSession, data_dir: str, work_dir: str
 
 def _cascade(space: Workspace, geocoder: Geocoder) -> DataFrame:
     places = with_address(valid_schools(space.results()), space.address_cache.read()).select(*PLACE).distinct()
-    return geocoded(places, space.table("geocoder_calls"), geocoder)
+    return geocoded(places, known_answers(space), geocoder)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import math
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from meritatlas.functions.geocoders import PRIMARY, Geocoder
 from meritatlas.operators.frames import union_all
 from meritatlas.operators.keyed import lookup
 from meritatlas.operators.ordering import with_rank
-from meritatlas.scratch import materialize
+from meritatlas.scratch import counted, materialize
 from meritatlas.sources.tables import SCHEMAS, no_rows
 from meritatlas.sources.web import Service, call_geocoder, fetch_pages
 from meritatlas.sources.workspace import Workspace
@@ -98,14 +99,19 @@ def _land(
     send: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Send the wanted requests in batches, land each batch's replies, and return them all from storage."""
-    queue = with_rank(wanted, order, "turn")
-    total, size = queue.count(), math.ceil(service.requests_per_second * BATCH_SECONDS)
-    batches = []
+    # Stored with their numbers, so that a batch opens only its own part of the queue.
+    queue, total = counted(with_rank(wanted, order, "turn"))
+    size, started, batches = math.ceil(service.requests_per_second * BATCH_SECONDS), time.monotonic(), []
     # Even with nothing to ask, one batch lands, so that later jobs find the table.
     for done in range(0, max(total, 1), size):
         with space.landing(table).writing() as path:
             batch = queue.where(F.col("turn").between(done + 1, done + size))
             (send(batch) if total else no_rows(space.spark, SCHEMAS[table])).write.parquet(path)
         batches.append(path)
-        log.info("Landed %d of %d for %s", min(done + size, total), total, table)
+        _log_progress(table, min(done + size, total), total, time.monotonic() - started)
     return space.spark.read.schema(SCHEMAS[table]).parquet(*batches)
+
+
+def _log_progress(table: str, done: int, total: int, elapsed_s: float) -> None:
+    left_s = elapsed_s * (total - done) / done if done else 0.0
+    log.info("Landed %d of %d for %s in %.0f s, about %.0f s to go", done, total, table, elapsed_s, left_s)

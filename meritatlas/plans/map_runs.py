@@ -7,14 +7,13 @@ published as a browsable page.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritatlas.functions.geocoders import BACKUP, PRIMARY
 from meritatlas.functions.owners import is_municipal, is_private, type_label
-from meritatlas.operators.frames import with_totals
 from meritatlas.operators.keyed import lookup
-from meritatlas.plans.shared import mapped_schools, resolve
+from meritatlas.plans.shared import bare_schools, mapped_schools, resolve, resolve_addresses, resolve_points
 from meritatlas.scratch import materialize
 from meritatlas.sources.result_files import as_report
 from meritatlas.sources.versions import Writer
@@ -23,15 +22,7 @@ from meritatlas.steps.caches import POINT, cache_sizes
 from meritatlas.steps.map_data import map_files, map_totals, result_columns, tier_map_files
 from meritatlas.steps.markers import merit_markers, tier_markers
 from meritatlas.steps.resolution import located, run_figures
-from meritatlas.steps.schools import (
-    BEST_SCHOOLS,
-    chosen_schools,
-    cleaning_figures,
-    colored,
-    ranked,
-    tiered,
-    valid_schools,
-)
+from meritatlas.steps.schools import BEST_SCHOOLS, chosen_schools, cleaning_figures, ranked, ranked_and_colored, tiered
 
 
 def full_extraction_run(
@@ -49,9 +40,9 @@ def full_extraction_run(
     """
     space = Workspace(spark, data_dir, work_dir)
     results = space.results(statistics)
-    outcomes = materialize(resolve(space, chosen_schools(results, top_n), PRIMARY, save=True))
-    schools = colored(ranked(located(outcomes).select("row_id", *result_columns())))
-    report = as_report("Full run", cleaning_figures(results), run_figures(results, outcomes))
+    outcomes = resolve(space, chosen_schools(results, top_n).drop("owner_type"), PRIMARY, save=True, at_most=top_n)
+    schools = ranked_and_colored(located(outcomes).select("row_id", *result_columns()))
+    report = as_report("Full run", cleaning_figures(results), run_figures(outcomes))
     space.publish("merit_map", **map_files(schools, pages=pages), report=report)
     return schools.select("row_id", *result_columns(), "color")
 
@@ -70,7 +61,7 @@ def cache_only_run(
     legend and a report.
     """
     space = Workspace(spark, data_dir, work_dir)
-    schools = colored(ranked(mapped_schools(space, statistics, top_n)))
+    schools = ranked_and_colored(mapped_schools(space, statistics, top_n))
     space.publish("merit_map", **map_files(schools, pages=pages), report=_cache_report(space, schools))
     return schools.select("row_id", *result_columns(), "color", "merit_rank", "ranked_total")
 
@@ -85,10 +76,10 @@ def typed_cache_only_run(
 ) -> DataFrame:
     """Redraw the map from the caches with private schools as diamonds, and count both owner types."""
     space = Workspace(spark, data_dir, work_dir)
-    schools = colored(ranked(mapped_schools(space, statistics, top_n)))
+    totals = F.count_if(is_private()).alias("private_total"), F.count_if(is_municipal()).alias("municipal_total")
+    schools = ranked_and_colored(mapped_schools(space, statistics, top_n), *totals)
     space.publish("typed_map", **map_files(schools, typed=True, pages=pages), report=_cache_report(space, schools))
-    counted = with_totals(schools, private_total=F.count_if(is_private()), municipal_total=F.count_if(is_municipal()))
-    return merit_markers(counted, typed=True).select(
+    return merit_markers(schools, typed=True).select(
         "row_id",
         *result_columns(typed=True),
         "color",
@@ -117,9 +108,9 @@ def backup_best_schools_run(
     """
     space = Workspace(spark, data_dir, work_dir)
     results = space.results(statistics)
-    outcomes = materialize(resolve(space, chosen_schools(results, top_n), BACKUP, save=True))
+    outcomes = resolve(space, chosen_schools(results, top_n).drop("owner_type"), BACKUP, save=True, at_most=top_n)
     schools = tiered(located(outcomes))
-    report = as_report("Backup run", cleaning_figures(results), run_figures(results, outcomes))
+    report = as_report("Backup run", cleaning_figures(results), run_figures(outcomes))
     space.publish("best_schools_map", **tier_map_files(schools, pages), report=report)
     return schools.select("row_id", *result_columns(), "color")
 
@@ -149,22 +140,19 @@ def resume_interrupted_run(
     ``after_restart``; addresses and points are those of an unbroken run.
     """
     first = Workspace(spark, data_dir, work_dir)
-    given_addresses, given_coords = first.caches()
-    schools = valid_schools(first.results())
-    handled = chosen_schools(first.results(), schools.count() // 2 if stop_after is None else stop_after)
-    resolve(first, handled, save=True)
+    queue = ranked(bare_schools(first))
+    in_time = F.col("merit_rank") <= (F.col("ranked_total") / 2 if stop_after is None else stop_after)
+    addressed, early_addresses = resolve_addresses(first, queue.where(in_time), save=True)
+    early_points = resolve_points(first, addressed, save=True).new_entries
 
     second = Workspace(spark, data_dir, first.work_dir)
-    outcomes = resolve(second, schools, save=True)
-
-    def origin(what: str) -> Column:
-        sitting = F.when(F.col(f"{what}_is_new"), "after_restart").otherwise("before_stop")
-        return F.when(F.col(f"{what}_given"), "cache").otherwise(sitting).alias(f"{what}_origin")
-
-    for what, cache, key in (("address", given_addresses, "school_id"), ("point", given_coords, "cache_key")):
-        outcomes = lookup(outcomes, cache.select(key, F.lit(True).alias(f"{what}_given")), [key])
-    traced = outcomes.select("row_id", "school_id", "address", *POINT, origin("address"), origin("point"))
-    return second.publish_table("resumed_run", traced)
+    traced = resolve(second, bare_schools(second), save=True)
+    for what, key, entries in (("address", "school_id", early_addresses), ("point", "cache_key", early_points)):
+        origin = F.when(F.col(f"{what}_is_new"), "after_restart").when(F.col("asked_by").isNotNull(), "before_stop")
+        marked = lookup(traced, entries.select(key, "asked_by"), [key])
+        traced = marked.withColumn(f"{what}_origin", origin.otherwise("cache")).drop("asked_by")
+    result = traced.select("row_id", "school_id", "address", *POINT, "address_origin", "point_origin")
+    return second.publish_table("resumed_run", result)
 
 
 def _cache_report(space: Workspace, schools: DataFrame) -> Writer:

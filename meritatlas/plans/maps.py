@@ -18,7 +18,7 @@ from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import POINT
 from meritatlas.steps.map_data import legend, map_pages, map_totals, result_columns
 from meritatlas.steps.markers import merit_markers, ranked_markers, with_feature
-from meritatlas.steps.schools import colored, rank_order, ranked
+from meritatlas.steps.schools import RANK_COLUMNS, colored, rank_order, ranked, ranked_and_colored
 
 DEEPEST_ZOOM = 12
 
@@ -30,7 +30,7 @@ def map_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 def map_legend(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Build the legend: ten equally wide merit ranges with their colors and numbers of schools."""
-    merits = materialize(mapped_schools(Workspace(spark, data_dir, work_dir)).select("merit_value"))
+    merits = mapped_schools(Workspace(spark, data_dir, work_dir)).select("merit_value")
     return legend(colored(merits)).select("band", "color", "range_start", "range_end", "schools")
 
 
@@ -62,7 +62,7 @@ def export_result_csv(spark: SparkSession, data_dir: str, work_dir: str | None =
 def merit_map_geojson(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the merit map's markers, with colors and popups, as one GeoJSON feature per line."""
     space = Workspace(spark, data_dir, work_dir)
-    markers = with_feature(merit_markers(colored(materialize(mapped_schools(space)))).drop("shape"))
+    markers = with_feature(merit_markers(colored(mapped_schools(space).drop("owner_type"))).drop("shape"))
     space.publish("merit_geojson", features=as_lines(markers, "feature"))
     return markers.select("row_id", "school_id", *POINT, "color", "popup", "feature")
 
@@ -70,7 +70,7 @@ def merit_map_geojson(spark: SparkSession, data_dir: str, work_dir: str | None =
 def ranked_marker_layer(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the ranked map's markers as tables, with and without owner types, and return the typed ones."""
     space = Workspace(spark, data_dir, work_dir)
-    schools = colored(ranked(mapped_schools(space)))
+    schools = ranked_and_colored(mapped_schools(space))
     columns = ["row_id", *POINT, "shape", "radius", "fill_color", "stroke_color", "label", "popup"]
     typed, untyped = (
         ranked_markers(schools, has_types).select(*columns, "fill_opacity", "weight", "label_anchor")
@@ -86,7 +86,7 @@ def map_tile_pyramid(spark: SparkSession, data_dir: str, work_dir: str | None =
     Only the deepest level is computed from the schools; the wider tiles are sums of its tiles.
     """
     space = Workspace(spark, data_dir, work_dir)
-    schools = ranked(mapped_schools(space).select("row_id", "school_id", "merit_value", *POINT))
+    schools = ranked(mapped_schools(space).select(*RANK_COLUMNS, *POINT))
     x, y = mercator_tile(F.col("latitude"), F.col("longitude"), DEEPEST_ZOOM)
     deepest = schools.groupBy(x.alias("x"), y.alias("y")).agg(
         F.count("*").alias("schools"), F.sum("merit_value").alias("merit_sum"), F.min("merit_rank").alias("best_rank")
@@ -110,9 +110,9 @@ def map_preview_sample(
     Rows are drawn by a hash of their id, so the sample does not depend on their order or on task retries.
     """
     columns = ["row_id", "school_id", "merit_value", *POINT]
-    schools = colored(materialize(mapped_schools(Workspace(spark, data_dir, work_dir)).select(*columns)))
+    schools = colored(mapped_schools(Workspace(spark, data_dir, work_dir)).select(*columns)).select(*columns, "color")
     lot = F.xxhash64("row_id", F.lit(seed))
-    shuffled = with_group_rank(schools.select(*columns, "color"), ["color"], [lot, "row_id"], "turn", "rows")
+    shuffled = with_group_rank(schools, ["color"], [lot, "row_id"], "turn", F.count("*").alias("rows"))
     quota = F.ceil(F.col("rows") / one_in)
     return shuffled.where(F.col("turn") <= quota).select(*columns, "color", (F.col("rows") / quota).alias("weight"))
 
@@ -123,7 +123,7 @@ def publish_interactive_maps(spark: SparkSession, data_dir: str, work_dir: str |
     Returns the marker files of each ``page`` as they were written, with their bounding boxes and sizes.
     """
     space = Workspace(spark, data_dir, work_dir)
-    pages = map_pages(colored(ranked(mapped_schools(space))), typed=True)
+    pages = map_pages(ranked_and_colored(mapped_schools(space)), typed=True)
     path = space.publish("site", **pages)
     return union_all(
         listed_files(spark.read.text(f"{path}/{name}/level0"), 0).select(F.lit(name).alias("page"), "*").drop("level")

@@ -9,13 +9,14 @@ from meritatlas.functions.colors import tier_color
 from meritatlas.functions.numbers import parse_figure
 from meritatlas.functions.owners import MUNICIPAL, PRIVATE, is_municipal, is_private
 from meritatlas.functions.text import is_filled
+from meritatlas.operators.frames import with_totals
 from meritatlas.operators.keyed import lookup
 from meritatlas.operators.ordering import exact_medians, with_running_total
 from meritatlas.scratch import materialize
 from meritatlas.sources.result_files import log_report
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.map_data import type_counts
-from meritatlas.steps.schools import cleaning_figures, colored, ranked, valid_schools
+from meritatlas.steps.schools import cleaning_figures, colored_in_range, merit_range, ranked, valid_schools
 
 # A decile's place in its sorted group is off by at most one in so many of the group's rows.
 DECILE_ACCURACY = 1_000
@@ -30,7 +31,8 @@ def clean_school_results(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 def merit_color_bands(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Give every school its band and color within the range of all merits, and its fixed-threshold tier."""
-    schools = colored(valid_schools(Workspace(spark, data_dir, work_dir).results()))
+    valid = valid_schools(Workspace(spark, data_dir, work_dir).results())
+    schools = colored_in_range(with_totals(valid, *merit_range()))
     tier = tier_color(F.col("merit_value")).alias("tier")
     return schools.select("row_id", "school_id", "merit_value", "normalized", "band", "color", tier)
 

@@ -15,7 +15,7 @@ from meritatlas.functions.numbers import clamp, parse_figure
 from meritatlas.functions.owners import is_municipal, is_private
 from meritatlas.functions.text import constant
 from meritatlas.operators.learning import area_under_roc, cross_fitted_bayes, least_squares, linear, product_sums
-from meritatlas.scratch import materialize
+from meritatlas.scratch import materialize, measure
 from meritatlas.sources.result_files import as_report
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.schools import listed_schools, valid_schools
@@ -80,7 +80,7 @@ def predict_owner_type(spark: SparkSession, data_dir: str, work_dir: str | None
     )
     scored = cross_fitted_bayes(schools, FOLDS, SMOOTHING).select("row_id", "school_id", "label", "probability")
     predicted = materialize(scored.withColumnsRenamed({"label": "is_private", "probability": "private_probability"}))
-    quality = area_under_roc(predicted, "is_private", "private_probability")
+    quality = area_under_roc(predicted, "is_private", "private_probability", "row_id")
     space.publish("owner_type_prediction", report=as_report("Owner type prediction on held-out schools", quality))
     return predicted
 
@@ -97,8 +97,9 @@ def forecast_merit(spark: SparkSession, data_dir: str, work_dir: str | None = No
     so_far = through_the_years().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     mean, count = F.avg(merit).over(so_far), F.count("*").over(so_far)
     history = F.struct(merit.alias("last"), mean.alias("mean"), count.alias("years"))
-    years = materialize(results.withColumn("now", history).withColumn("before", F.lag("now").over(through_the_years())))
-    is_last_year = F.col("school_year") == F.lit(years.agg(F.max("school_year")).first()[0])
+    histories = results.withColumn("now", history).withColumn("before", F.lag("now").over(through_the_years()))
+    years, span = measure(histories, F.max("school_year").alias("last_year"))
+    is_last_year = F.col("school_year") == F.lit(span.last_year)
 
     now, before = F.col("now"), F.col("before")
     steps = years.where(before.isNotNull())
@@ -131,11 +132,13 @@ def expected_merit_residuals(spark: SparkSession, data_dir: str, work_dir: str |
     space = Workspace(spark, data_dir, work_dir)
     complete = valid_schools(space.results(), *_figures()).where(F.col("passed").isNotNull() & (F.col("pupils") > 0))
     predictors = {"passed": F.col("passed"), "log_pupils": F.log("pupils"), "private": is_private().cast("double")}
-    schools = materialize(complete.withColumns(predictors).select("row_id", "school_id", "merit_value", *predictors))
+    schools, (means, spreads) = measure(
+        complete.withColumns(predictors).select("row_id", "school_id", "merit_value", *predictors),
+        F.array(*map(F.avg, predictors)).alias("means"),
+        F.array(*(F.when(F.max(name) > F.min(name), F.stddev_pop(name)) for name in predictors)).alias("spreads"),
+    )
 
     # Standardized predictors keep the equations well conditioned, and constant ones drop out exactly.
-    spreads = (F.when(F.max(name) > F.min(name), F.stddev_pop(name)) for name in predictors)
-    means, spreads = schools.agg(F.array(*map(F.avg, predictors)), F.array(*spreads)).first()
     scales = [1 / spread if spread else 0.0 for spread in spreads]
     features = [(F.col(name) - mean) * scale for name, mean, scale in zip(predictors, means, scales)]
     sums = product_sums(schools, features, F.col("merit_value"), F.lit(0))

@@ -11,14 +11,15 @@ from meritatlas.operators.frames import on_all_cores
 from meritatlas.operators.graphs import follow_chains
 from meritatlas.operators.keyed import latest, lookup
 from meritatlas.operators.ordering import runs_of_equal_values, with_rank
-from meritatlas.scratch import materialize
+from meritatlas.scratch import counted, materialize
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.pages import (
     FETCH_ORDER,
-    current_addresses,
     latest_pages,
+    pages_about,
     school_fetches,
     succeeded,
+    with_current_address,
     with_fetch_address,
 )
 from meritatlas.steps.resolution import uncached_schools
@@ -76,7 +77,8 @@ def resolve_page_redirects(spark: SparkSession, data_dir: str, work_dir: str | N
     )
     links = latest(replies, ["node"], FETCH_ORDER).where(F.col("target").isNotNull())
     chains = follow_chains(links).withColumnRenamed("target", "school_id")
-    addresses = current_addresses(pages, chains.select("school_id").distinct())
+    ends, size = counted(chains.where("ended").select("school_id").distinct())
+    addresses = with_current_address(ends, pages_about(pages, ends, size))
     return lookup(chains, addresses, ["school_id"]).select(
         F.col("node").alias("school_id"),
         F.col("school_id").alias("final_id"),

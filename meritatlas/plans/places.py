@@ -7,21 +7,20 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meritatlas.functions.geo import distance_m, position
 from meritatlas.functions.owners import is_municipal, is_private
 from meritatlas.operators.geomedian import geometric_medians
 from meritatlas.operators.keyed import lookup
 from meritatlas.operators.kmeans import with_centre
 from meritatlas.operators.linkage import with_cluster
 from meritatlas.operators.nearest import nearest_neighbors
-from meritatlas.operators.ordering import with_rank
 from meritatlas.operators.thinning import with_keeper
 from meritatlas.plans.shared import mapped_schools
 from meritatlas.scratch import materialize
 from meritatlas.sources.site import MAP_CENTRE
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import POINT
-from meritatlas.steps.schools import ranked
+from meritatlas.steps.centres import PLAUSIBLE_M, far_from_centre, with_nearest_centre
+from meritatlas.steps.schools import RANK_COLUMNS, ranked
 
 
 def nearest_schools(
@@ -53,28 +52,19 @@ def private_vs_nearest_municipal(spark: SparkSession, data_dir: str, work_dir: s
 
 
 def misplaced_schools(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, beyond_m: int = 50_000
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, beyond_m: int = PLAUSIBLE_M
 ) -> DataFrame:
     """Find the markers far from their own municipality's centre, and the municipality they are nearest to."""
     space = Workspace(spark, data_dir, work_dir)
     register = space.table("municipalities")
-    centres = register.select("municipality", position("centre_lat", "centre_lon").alias("centre"))
-    measured = lookup(mapped_schools(space), centres, ["municipality"], "inner").select(
-        "row_id", "school_id", "municipality", *POINT, distance_m(position(), F.col("centre")).alias("distance_m")
-    )
-    strays = materialize(measured.where(F.col("distance_m") > beyond_m))
-    towns = with_rank(register, ["municipality"], "id").select(
-        "id",
-        F.col("id").alias("group"),
+    schools = mapped_schools(space).select("row_id", "school_id", "municipality", *POINT)
+    return with_nearest_centre(far_from_centre(schools, register, beyond_m), register).select(
+        "row_id",
+        "school_id",
         "municipality",
-        F.col("centre_lat").alias("latitude"),
-        F.col("centre_lon").alias("longitude"),
-    )
-    nearest = F.get("neighbors", 0)
-    return nearest_neighbors(strays.withColumn("group", F.lit(0)), towns, 1).select(
-        *strays.drop(*POINT).columns,
-        nearest["municipality"].alias("nearest_municipality"),
-        nearest["distance_m"].alias("nearest_distance_m"),
+        "distance_m",
+        F.col("nearest.municipality").alias("nearest_municipality"),
+        F.col("nearest.distance_m").alias("nearest_distance_m"),
     )
 
 
@@ -95,7 +85,7 @@ def declutter_rank_labels(
 ) -> DataFrame:
     """Show the rank labels that no better school's label overlaps, and tell what hides each of the others."""
     schools = mapped_schools(Workspace(spark, data_dir, work_dir))
-    labels = ranked(schools.select("row_id", "school_id", "merit_value", *POINT)).select("row_id", "merit_rank", *POINT)
+    labels = ranked(schools.select(*RANK_COLUMNS, *POINT)).select("row_id", "merit_rank", *POINT)
     keepers = labels.select(F.col("merit_rank").alias("keeper"), F.col("row_id").alias("keeper_row_id"))
     is_shown = F.col("keeper") == F.col("merit_rank")
     return lookup(with_keeper(labels, "merit_rank", spacing_m), keepers, ["keeper"]).select(

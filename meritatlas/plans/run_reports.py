@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from meritatlas.functions.geocoders import PRIMARY, cost_usd
 from meritatlas.functions.text import joined
 from meritatlas.operators.keyed import earliest
-from meritatlas.plans.shared import complete_addresses, resolve
+from meritatlas.plans.shared import bare_schools, known_answers, resolve, resolve_addresses
 from meritatlas.sources.workspace import Workspace
-from meritatlas.steps.caches import POINT, with_address
+from meritatlas.steps.caches import POINT
 from meritatlas.steps.geocoding import PLACE, geocoded
 from meritatlas.steps.resolution import located, run_figures
-from meritatlas.steps.schools import merit_range, rank_order, valid_schools
+from meritatlas.steps.schools import RANK_COLUMNS, merit_range, rank_order
 
 
 def run_outcome_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -25,7 +25,8 @@ def run_outcome_log(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def run_statistics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Sum a run up in one row: rows loaded, processed and mapped, cache hits, failures and merits."""
     space = Workspace(spark, data_dir, work_dir)
-    return run_figures(space.results(), _outcomes(space))
+    figures = run_figures(_outcomes(space))
+    return figures.select(space.results().select(F.count("*")).scalar().alias("loaded"), *figures.columns)
 
 
 def cache_only_coverage_gap(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -63,12 +64,10 @@ def stacked_markers(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def geocoding_cost_estimate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Price a full run's paid requests without a coordinate cache, with an empty one and with the present one."""
     space = Workspace(spark, data_dir, work_dir)
-    schools = valid_schools(space.results())
-    addressed = with_address(schools, complete_addresses(space, schools))
-    rows = addressed.select("cache_key", *PLACE, "merit_value", "school_id", "row_id")
+    rows = resolve_addresses(space, bare_schools(space)).schools.select("cache_key", *PLACE, *RANK_COLUMNS)
     places = earliest(rows, ["cache_key", *PLACE], rank_order(), F.count("*").alias("rows"))
     keys = earliest(
-        geocoded(places, space.table("geocoder_calls"), PRIMARY),
+        geocoded(places, known_answers(space), PRIMARY),
         ["cache_key"],
         rank_order(),
         F.sum("rows").alias("rows"),
@@ -94,4 +93,4 @@ def geocoding_cost_estimate(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def _outcomes(space: Workspace) -> DataFrame:
-    return resolve(space, valid_schools(space.results()))
+    return resolve(space, bare_schools(space))

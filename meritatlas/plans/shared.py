@@ -1,20 +1,32 @@
-"""The two ways to place a workspace's schools, which most jobs start from."""
+"""The two ways to place a workspace's schools, which most jobs start from: by the caches alone, or in full."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from meritatlas.functions.clock import instant
 from meritatlas.functions.geocoders import PRIMARY, Geocoder
-from meritatlas.scratch import materialize
-from meritatlas.sources.workspace import Workspace
+from meritatlas.operators.keyed import probe
+from meritatlas.sources.workspace import FILE_SCHEMA, Workspace
 from meritatlas.steps.caches import placed_by_caches, probed
-from meritatlas.steps.resolution import extended, new_addresses, new_coords, with_address_outcome, with_point_outcome
+from meritatlas.steps.geocoding import ANSWER_SCHEMA, answered_calls
+from meritatlas.steps.resolution import new_addresses, new_coords, with_address_outcome, with_point_outcome
 from meritatlas.steps.schools import chosen_schools, valid_schools
 
 
+class Resolved(NamedTuple):
+    """Schools with the outcome of their lookup in a cache, and the entries that the cache lacked for them."""
+
+    schools: DataFrame
+    new_entries: DataFrame
+
+
 def mapped_schools(space: Workspace, statistics: str | None = None, top_n: int | None = None) -> DataFrame:
     """Those of the valid rows, or of the ``top_n`` best, that the caches alone can place."""
-    return placed_by_caches(chosen_schools(space.results(statistics), top_n), *space.caches())
+    return placed_by_caches(chosen_schools(space.results(statistics), top_n), *space.caches(), top_n)
 
 
 def probed_schools(space: Workspace) -> DataFrame:
@@ -22,24 +34,52 @@ def probed_schools(space: Workspace) -> DataFrame:
     return probed(valid_schools(space.results()), *space.caches())
 
 
-def complete_addresses(space: Workspace, schools: DataFrame, save: bool = False) -> DataFrame:
-    """The address cache, extended from the landed pages so that it has all these schools."""
-    cache = space.address_cache.read()
-    entries = new_addresses(schools, cache, space.table("school_pages"))
-    return space.address_cache.save(extended(cache, entries)) if save else extended(cache, materialize(entries))
+def bare_schools(space: Workspace, statistics: str | None = None, top_n: int | None = None) -> DataFrame:
+    """The valid rows, or the ``top_n`` best, with only the columns that lookups need."""
+    return chosen_schools(space.results(statistics), top_n).drop("school_name", "owner_type")
+
+
+def known_answers(space: Workspace) -> DataFrame:
+    """The geocoders' answers, the newest to each query among them.
+
+    Once ``build_gazetteer`` has stored its table, that stands in for all the files of calls that it was built from.
+    """
+    stored = space.output("gazetteer")
+    if not stored.current():
+        return answered_calls(space.table("geocoder_calls"))
+    unread = space.files_of("geocoder_calls").subtract(stored.read_part("files", FILE_SCHEMA))
+    oldest_unread = unread.agg(F.unix_micros(F.min("written_at"))).first()[0]
+    recent = space.table("geocoder_calls", written_since=instant(oldest_unread))
+    return stored.read_part("answers", ANSWER_SCHEMA).unionByName(answered_calls(recent))
+
+
+def resolve_addresses(space: Workspace, schools: DataFrame, save: bool = False, at_most: int | None = None) -> Resolved:
+    """Give every school its address, from the cache or else from its landed page."""
+    asked = probe(schools, space.address_cache.read(), "school_id", at_most)
+    entries = new_addresses(asked, space.table("school_pages"))
+    if save:
+        entries = space.address_cache.extend(entries)
+    return Resolved(with_address_outcome(asked.completed(entries)), entries)
 
 
-def complete_coords(space: Workspace, addressed: DataFrame, geocoder: Geocoder, save: bool = False) -> DataFrame:
-    """The coordinate cache, extended from the landed replies so that it has the keys of all these rows."""
-    cache = space.coord_cache.read()
-    whole = extended(cache, new_coords(addressed, cache, space.table("geocoder_calls"), geocoder))
-    return space.coord_cache.save(whole) if save else whole
+def resolve_points(
+    space: Workspace, addressed: DataFrame, geocoder: Geocoder = PRIMARY, save: bool = False, at_most: int | None = None
+) -> Resolved:
+    """Give every school of ``resolve_addresses`` its point, from the cache or else from the landed replies."""
+    asked = probe(addressed, space.coord_cache.read(), "cache_key", at_most)
+    entries = new_coords(asked, known_answers(space), geocoder)
+    if save:
+        entries = space.coord_cache.extend(entries)
+    return Resolved(with_point_outcome(asked.completed(entries)), entries)
 
 
-def resolve(space: Workspace, schools: DataFrame, geocoder: Geocoder = PRIMARY, save: bool = False) -> DataFrame:
-    """Every school with its address, its point and how they were found.
+def resolve(
+    space: Workspace, schools: DataFrame, geocoder: Geocoder = PRIMARY, save: bool = False, at_most: int | None = None
+) -> DataFrame:
+    """Every school with its address, its point and how they were found. Each cache is joined once.
 
-    With ``save``, each cache is stored as soon as it is complete, so a stop loses at most the step under way.
+    With ``save``, each cache is extended as soon as its new entries are known, so a stop loses at most the step under
+    way, and the result is cheap to read again. ``at_most`` is a bound on the number of schools, if one is known.
     """
-    addressed = with_address_outcome(schools, complete_addresses(space, schools, save))
-    return with_point_outcome(addressed, complete_coords(space, addressed, geocoder, save))
+    addressed = resolve_addresses(space, schools, save, at_most).schools
+    return resolve_points(space, addressed, geocoder, save, at_most).schools

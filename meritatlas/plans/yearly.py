@@ -9,21 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meritatlas.functions.owners import UNKNOWN
-from meritatlas.operators.frames import with_totals
+from meritatlas.operators.frames import stored_with_totals
 from meritatlas.operators.keyed import lookup
-from meritatlas.scratch import materialize
 from meritatlas.sources.result_files import as_parquet
-from meritatlas.sources.statistics_files import (
-    accepted_results,
-    is_data_line,
-    judged_lines,
-    rejected_lines,
-    usable_files,
-)
+from meritatlas.sources.statistics_files import accepted_results, is_data_line, judged_lines, sorted_out, usable_files
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import placed_by_caches
 from meritatlas.steps.map_data import map_files, result_columns
-from meritatlas.steps.schools import colored, merit_range
+from meritatlas.steps.schools import colored_in_range, merit_range, ranked_total
 from meritatlas.steps.yearly import (
     RESULT_SCHEMA,
     SCHOOL_YEAR,
@@ -39,12 +32,14 @@ from meritatlas.steps.yearly import (
 def ingest_statistics_files(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, exports: str | None = None
 ) -> DataFrame:
-    """Read raw exports into one validated, typed table, and quarantine rejected files and lines with a reason."""
+    """Read raw exports into one validated, typed table, and quarantine rejected files and lines with a reason.
+
+    One pass writes the accepted rows to the folder ``lines/outcome=accepted``, and the others to one per reason.
+    """
     space = Workspace(spark, data_dir, work_dir)
-    judged = judged_lines(space.export_lines(exports))
-    accepted = accepted_results(judged)
-    path = space.publish("ingested", accepted=as_parquet(accepted), quarantine=as_parquet(rejected_lines(judged)))
-    return spark.read.schema(accepted.schema).parquet(f"{path}/accepted")
+    lines = sorted_out(judged_lines(space.export_lines(exports)))
+    path = space.publish("ingested", lines=as_parquet(lines, by=["outcome"]))
+    return accepted_results(spark.read.schema(lines.schema).parquet(f"{path}/lines"))
 
 
 def statistics_file_audit(
@@ -90,7 +85,7 @@ def yearly_maps_from_files(
     """Draw the typed map of every school year from the caches, each with its own ranks, colors and files."""
     space = Workspace(spark, data_dir, work_dir)
     placed = placed_by_caches(yearly_results(space.export_lines(exports)).drop("file_name"), *space.caches())
-    schools = colored(ranked_per_year(placed), by=["school_year"])
+    schools = colored_in_range(ranked_per_year(placed, ranked_total(), *merit_range()))
     space.publish("yearly_maps", **map_files(schools, typed=True, by=["school_year"]))
     return schools.select("school_year", *result_columns(typed=True), "color", "merit_rank")
 
@@ -108,7 +103,7 @@ def yearly_rank_changes(
         "merit_change": F.col("merit_value") - F.col("previous_merit"),
         "places_gained": F.col("previous_rank") - F.col("merit_rank"),
     }
-    ranks = ranked_per_year(results.select(*SCHOOL_YEAR, "merit_value")).drop("ranked_total")
+    ranks = ranked_per_year(results.select(*SCHOOL_YEAR, "merit_value"))
     return ranks.withColumns(before).withColumns(moves)
 
 
@@ -151,5 +146,5 @@ def school_turnover(
     def if_comparable(name: str, step: int) -> Column:
         return F.when(F.array_contains("years", F.col("school_year").cast("long") + step), F.col(name))
 
-    dated = with_totals(materialize(counts), years=F.collect_set(F.col("school_year").cast("long")))
+    dated = stored_with_totals(counts, F.collect_set(F.col("school_year").cast("long")).alias("years"))
     return dated.withColumns({name: if_comparable(name, step) for name, step in steps.items()}).drop("years")

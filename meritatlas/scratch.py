@@ -7,12 +7,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Thread
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from meritatlas.sources.filesystem import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OBSERVATION_WAIT_S = 10.0
 
 # The tables that ``materialize`` has written in the innermost ``discarding_steps`` block.
 _written_steps: ContextVar[list[str]] = ContextVar("written_steps")
@@ -54,6 +57,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def measure(rows: DataFrame, *figures: Column) -> tuple[DataFrame, Row]:
+    """``materialize`` the rows, and take the named aggregates ``figures`` over them in the same pass."""
+    observation, observed = Observation(), {}
+    stored = materialize(rows.observe(observation, *figures))
+    # The figures come by Spark's event queue, which drops events under load. Then they are read from the table.
+    waiting = Thread(target=lambda: observed.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(OBSERVATION_WAIT_S)
+    return stored, Row(**observed) if observed else stored.agg(*figures).first()
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` the rows, and count them in the same pass."""
+    stored, figures = measure(rows, F.count("*").alias("rows"))
+    return stored, figures.rows
+
+
 @contextmanager
 def discarding_steps(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, the tables that ``materialize`` wrote in it.

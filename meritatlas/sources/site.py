@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meritatlas.functions.geo import z_order
 from meritatlas.functions.text import joined
-from meritatlas.scratch import materialize
+from meritatlas.scratch import counted
 from meritatlas.sources import filesystem
 
 # The latitude and longitude at which a map opens, and its zoom level then.
@@ -40,8 +40,8 @@ def write_map_page(
     entries = features.select("latitude", "longitude", F.col("feature").alias("entry"))
     while True:
         _write_entries(entries, f"{path}/level{level}", entries_per_file)
-        files = materialize(listed_files(spark.read.text(f"{path}/level{level}"), level))
-        if files.count() <= entries_per_file:
+        files, listed = counted(listed_files(spark.read.text(f"{path}/level{level}"), level))
+        if listed <= entries_per_file:
             break
         entries = files.select(
             F.col("south").alias("latitude"), F.col("west").alias("longitude"), F.to_json(F.struct("*")).alias("entry")

@@ -110,10 +110,15 @@ def accepted_results(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome") == "accepted").select(*RESULT_COLUMNS)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
-    """All lines of rejected files and the rejected data lines of the others, each with its ``reason``."""
-    reason = F.when(F.col("verdict") != "ok", F.col("verdict")).otherwise(F.col("outcome"))
-    return judged.select(*LINE_COLUMNS, "line", reason.alias("reason")).where(F.col("reason") != "accepted")
+def sorted_out(judged: DataFrame) -> DataFrame:
+    """The accepted lines as typed results, together with the rejected ones, which keep their raw ``line``.
+
+    The ``outcome`` tells them apart. All lines of a rejected file are rejected, with its verdict as their outcome.
+    """
+    outcome = F.when(F.col("verdict") != "ok", F.col("verdict")).otherwise(F.col("outcome"))
+    relevant = judged.where(is_data_line() | (F.col("verdict") != "ok")).withColumn("outcome", outcome)
+    raw_line = F.when(F.col("outcome") != "accepted", F.col("line"))
+    return relevant.select(*RESULT_COLUMNS, raw_line.alias("line"), "outcome")
 
 
 def read_school_results(spark: SparkSession, path: str) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from functools import cached_property, partial
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +23,11 @@ from meritatlas.sources import filesystem
 from meritatlas.sources.tables import no_rows
 
 MARKER = "_COMPLETE"
+PIECE_LIST = "_PIECES"
+MOST_PIECES = 16
 
 Writer = Callable[[str], object]
+Result = TypeVar("Result")
 
 
 class Versions:
@@ -57,18 +62,17 @@ class Versions:
 
     def publish(self, parts: Mapping[str, Writer], number: int | None = None) -> str:
         """Write the named parts side by side as one version, and return its path."""
-        with self.writing(number) as path, ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(copy_context().run, inheritable_thread_target(self.spark)(write), f"{path}/{name}")
-                for name, write in parts.items()
-            ]
-            for write in writes:
-                write.result()
+        with self.writing(number) as path:
+            side_by_side(self.spark, *(partial(write, f"{path}/{name}") for name, write in parts.items()))
         return path
 
 
 class VersionedTable:
-    """A Parquet table that reads as ``initial()`` until its first version is saved."""
+    """A Parquet table that reads as ``initial()`` until its first version is saved.
+
+    Each version lists the folders that make up the table, so adding a few rows need not rewrite it. An instance
+    keeps to the version that it first saw and to its own changes, whatever other jobs save meanwhile.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, initial: Callable[[], DataFrame]) -> None:
         self.spark = spark
@@ -77,14 +81,41 @@ class VersionedTable:
         self.initial = initial
 
     def read(self) -> DataFrame:
-        """The table's columns in its newest complete version."""
-        path = self.versions.current()
-        return self.spark.read.schema(self.schema).parquet(path) if path else self.initial()
+        """The table's own columns. Any others that were stored only describe a change."""
+        paths = [f"{self.versions.folder}/{piece}" for piece in self._pieces]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.initial()
 
     def save(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as the next version and return them from storage.
+        """Replace the table by ``rows``, and return them from storage."""
+        return self._commit([], {"whole": rows})
+
+    def extend(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the table, and return them from storage.
 
-        Columns beyond the table's own describe this change; ``read`` leaves them out.
+        The earlier rows are copied only if they were never saved, or have come to lie in too many folders.
         """
+        if 0 < len(self._pieces) < MOST_PIECES:
+            return self._commit(self._pieces, {"added": rows})
+        return self._commit([], {"whole": self.read(), "added": rows})
+
+    @cached_property
+    def _pieces(self) -> list[str]:
+        version = self.versions.current()
+        return filesystem.read_text(self.spark, f"{version}/{PIECE_LIST}").splitlines() if version else []
+
+    def _commit(self, kept: list[str], new: Mapping[str, DataFrame]) -> DataFrame:
+        """Make a version of the ``kept`` folders and the ``new`` ones, and return the last of them from storage."""
         with self.versions.writing() as path:
-            return write_table(rows, path)
+            writes = (partial(write_table, rows, f"{path}/{name}") for name, rows in new.items())
+            stored = side_by_side(self.spark, *writes)
+            pieces = kept + [f"{posixpath.basename(path)}/{name}" for name in new]
+            filesystem.write_text(self.spark, f"{path}/{PIECE_LIST}", "\n".join(pieces) + "\n")
+        self._pieces = pieces
+        return stored[-1]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions at once, so that their tasks share the cluster, and return their results in order."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritatlas.functions.owners import UNKNOWN
+from meritatlas.operators.frames import union_all
 from meritatlas.scratch import new_folder, write_table
 from meritatlas.sources import filesystem
 from meritatlas.sources.statistics_files import read_lines, read_school_results
@@ -16,6 +17,8 @@ from meritatlas.sources.versions import VersionedTable, Versions, Writer
 
 log = logging.getLogger(__name__)
 
+FILE_SCHEMA = "path string, length bigint, written_at timestamp"
+
 
 class Workspace:
     """A data folder, which is only read, and a work folder for saved caches, landed replies and results.
@@ -31,12 +34,22 @@ class Workspace:
         self.address_cache = self._cache("address_cache")
         self.coord_cache = self._cache("coord_cache")
 
-    def table(self, name: str) -> DataFrame:
-        """An input table, together with the rows that jobs have landed for it in the work folder."""
-        batches = self.landing(name).complete().values()
-        if not batches:
-            return read_table(self.spark, self.data_dir, name)
-        return self._given_or_empty(name).unionByName(self.spark.read.schema(SCHEMAS[name]).parquet(*batches))
+    def table(self, name: str, written_since: Column | None = None) -> DataFrame:
+        """An input table, together with the rows that jobs have landed for it in the work folder.
+
+        With the instant ``written_since``, older files are not opened.
+        """
+        given, landed = self._paths(name)
+        scans = [self.spark.read.schema(SCHEMAS[name]).parquet(*paths) for paths in (given, landed) if paths]
+        if written_since is not None:
+            scans = [scan.where(F.col("_metadata.file_modification_time") >= written_since) for scan in scans]
+        return union_all(scans)
+
+    def files_of(self, name: str) -> DataFrame:
+        """The files that ``table`` would read now, in the shape of ``FILE_SCHEMA``. None of them is opened."""
+        given, landed = self._paths(name)
+        files = self.spark.read.load(given + landed, "binaryFile", recursiveFileLookup=True)
+        return files.select("path", "length", F.col("modificationTime").alias("written_at"))
 
     def table_or_empty(self, name: str) -> DataFrame:
         """Like ``table``, for a job that may be the first to put anything into it."""
@@ -54,7 +67,7 @@ class Workspace:
         return read_lines(self.spark, exports) if exports else self.table("stat_lines")
 
     def caches(self) -> tuple[DataFrame, DataFrame]:
-        """The address cache and the coordinate cache as they stand now."""
+        """The address cache and the coordinate cache."""
         return self.address_cache.read(), self.coord_cache.read()
 
     def landing(self, name: str) -> Versions:
@@ -78,6 +91,11 @@ class Workspace:
         log.info("Wrote %s", path)
         return stored
 
+    def _paths(self, name: str) -> tuple[list[str], list[str]]:
+        """Where a table's given and landed rows lie. Once any have landed, the given ones may be missing."""
+        given, landed = table_path(self.data_dir, name), list(self.landing(name).complete().values())
+        return [given] if not landed or filesystem.exists(self.spark, given) else [], landed
+
     def _cache(self, name: str) -> VersionedTable:
         """A cache reads as its last saved version, else as the given table, else as empty."""
         return VersionedTable(self.spark, f"{self.work_dir}/{name}", SCHEMAS[name], lambda: self._given_or_empty(name))

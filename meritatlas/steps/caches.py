@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meritatlas.functions.geo import listed_point
 from meritatlas.functions.geocoders import cache_key
 from meritatlas.functions.text import empty_to_null, is_filled
-from meritatlas.operators.keyed import lookup
+from meritatlas.operators.keyed import lookup, narrowed_if_few
 
 POINT = ("latitude", "longitude")
 
@@ -28,17 +28,28 @@ def usable_points(coords: DataFrame) -> DataFrame:
     return with_points(coords.where(listed_point(F.col("coords")).isNotNull()))
 
 
+def with_cache_key(schools: DataFrame) -> DataFrame:
+    """Add the ``cache_key`` of each row's place, and make an empty ``address`` null."""
+    address = F.col("address")
+    key = cache_key(address, F.col("municipality"))
+    return schools.withColumns({"address": empty_to_null(address), "cache_key": key})
+
+
 def with_address(schools: DataFrame, addresses: DataFrame, how: str = "left") -> DataFrame:
     """Add each school's cached ``address``, null if absent or empty, and the ``cache_key`` it leads to."""
-    return lookup(schools, addresses, ["school_id"], how).withColumns(
-        {"address": empty_to_null(F.col("address")), "cache_key": cache_key(F.col("address"), F.col("municipality"))}
-    )
+    return with_cache_key(lookup(schools, addresses, ["school_id"], how))
+
 
+def placed_by_caches(
+    schools: DataFrame, addresses: DataFrame, coords: DataFrame, at_most: int | None = None
+) -> DataFrame:
+    """The schools that hit both caches, with address and point. Nothing falls back to the municipality.
 
-def placed_by_caches(schools: DataFrame, addresses: DataFrame, coords: DataFrame) -> DataFrame:
-    """The schools that hit both caches, with address and point. Nothing falls back to the municipality."""
+    ``at_most`` is a bound on the number of schools, if one is known.
+    """
     addressed = with_address(schools, addresses.where(is_filled(F.col("address"))), "inner")
-    return lookup(addressed, usable_points(coords), ["cache_key"], "inner").drop("cache_key")
+    entries = narrowed_if_few(coords, "cache_key", addressed.select("cache_key"), at_most)
+    return lookup(addressed, usable_points(entries), ["cache_key"], "inner").drop("cache_key")
 
 
 def probed(schools: DataFrame, addresses: DataFrame, coords: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from meritatlas.functions.geocoders import Geocoder, answered_point, fallback_queries
 from meritatlas.operators.keyed import latest, lookup, narrowed_if_few
-from meritatlas.scratch import materialize
 from meritatlas.steps.caches import POINT
 
 PLACE = ("address", "municipality")
 CALL_ORDER = ("requested_at", "call_id")
+ANSWER_SCHEMA = (
+    "provider string, query_text string, latitude double, longitude double, call_id bigint, requested_at timestamp"
+)
 
 
 def answered_calls(calls: DataFrame) -> DataFrame:
@@ -25,11 +27,6 @@ def latest_answers(answers: DataFrame) -> DataFrame:
     return latest(answers, ["query_text", "provider"], CALL_ORDER).select(*answers.columns)
 
 
-def gazetteer(calls: DataFrame) -> DataFrame:
-    """One answer per provider and query. Failed attempts, earlier or later, hide none."""
-    return latest_answers(answered_calls(calls))
-
-
 def uncached_places(probes: DataFrame) -> DataFrame:
     """The distinct places, with their ``school_rows``, whose address is settled but whose point is not."""
     waiting = probes.where((F.col("address_state") != "miss") & (F.col("coord_state") == "miss"))
@@ -43,16 +40,26 @@ def with_queries(places: DataFrame, geocoder: Geocoder) -> DataFrame:
     return listed.select(*places.columns, (F.col("_index") + 1).alias("try_order"), "_query.*")
 
 
-def geocoded(places: DataFrame, calls: DataFrame, geocoder: Geocoder) -> DataFrame:
+def answers_about(answers: DataFrame, places: DataFrame, at_most: int, geocoder: Geocoder) -> DataFrame:
+    """Leave out the answers to other places' queries, if there are ``at_most`` a few rows of these places."""
+    queries = with_queries(places.select(*PLACE), geocoder).select("query_text")
+    return narrowed_if_few(answers, "query_text", queries, at_most * len(geocoder.levels))
+
+
+def with_answers(places: DataFrame, answers: DataFrame, geocoder: Geocoder) -> DataFrame:
+    """``with_queries``, and the point of the geocoder's newest answer to each query, if it has given one."""
+    own = answers.where(F.col("provider") == geocoder.name).select("query_text", *POINT, *CALL_ORDER)
+    newest = latest(own, ["query_text"], CALL_ORDER).drop(*CALL_ORDER)
+    return lookup(with_queries(places, geocoder), newest, ["query_text"])
+
+
+def geocoded(places: DataFrame, answers: DataFrame, geocoder: Geocoder) -> DataFrame:
     """Resolve distinct rows of ``address`` and ``municipality`` by the first of their queries with an answer.
 
     Adds ``match_level``, ``queries_tried`` and the point; without any answer, all queries count as tried. All
-    levels are looked up together, so the calls are read once, and if the queries are few, no other call is shuffled.
+    levels are looked up together, so the answers are read once.
     """
-    queries = with_queries(materialize(places), geocoder)
-    own_calls = narrowed_if_few(calls.where(F.col("provider") == geocoder.name), queries, "query_text")
-    known = latest(answered_calls(own_calls), ["query_text"], CALL_ORDER)
-    tried = lookup(queries, known.select("query_text", *POINT), ["query_text"])
+    tried = with_answers(places, answers, geocoder)
     answered_at = F.when(F.col("latitude").isNotNull(), F.col("try_order"))
     levels = F.lit(list(geocoder.levels))
     # The level travels as a number, since text would turn the hash aggregate into a sorting one.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meritatlas.functions.markup import plain_text
 from meritatlas.functions.pages import line_after_label, school_id_in, text_after_label
 from meritatlas.operators.frames import with_costly_column
-from meritatlas.operators.keyed import latest
+from meritatlas.operators.keyed import latest, narrowed_if_few
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -31,14 +31,11 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 
 def with_page_address(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by the ``address`` it shows and the ``method``: ``next_line``, ``pattern`` or ``none``."""
-    method = F.when(F.col("_line").isNotNull(), "next_line").when(F.col("address").isNotNull(), "pattern")
-    return (
-        with_costly_column(pages, "_text", plain_text(F.col("html")))
-        .withColumn("_line", line_after_label(F.col("_text")))
-        .withColumn("address", F.coalesce("_line", text_after_label(F.col("_text"))))
-        .withColumn("method", method.otherwise("none"))
-        .drop("html", "_text", "_line")
-    )
+    text, line = F.col("_text"), F.col("_line")
+    read = with_costly_column(pages, "_text", plain_text(F.col("html"))).withColumn("_line", line_after_label(text))
+    found = with_costly_column(read, "address", F.coalesce(line, text_after_label(text)))
+    method = F.when(line.isNotNull(), "next_line").when(F.col("address").isNotNull(), "pattern").otherwise("none")
+    return found.withColumn("method", method).drop("html", "_text", "_line")
 
 
 def with_fetch_address(fetches: DataFrame) -> DataFrame:
@@ -46,10 +43,16 @@ def with_fetch_address(fetches: DataFrame) -> DataFrame:
     return with_page_address(fetches.withColumn("html", F.when(succeeded(), F.col("html"))))
 
 
-def current_addresses(pages: DataFrame, schools: DataFrame) -> DataFrame:
-    """``address`` and ``fetched_at`` from the newest page of each of the distinct ``schools`` that has one.
+def pages_about(pages: DataFrame, schools: DataFrame, at_most: int) -> DataFrame:
+    """Leave out the fetches of other schools, if there are ``at_most`` a few rows of these."""
+    return narrowed_if_few(pages, school_id_in(F.col("url")), schools.select("school_id"), at_most)
+
+
+def with_current_address(schools: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add ``fetched_at`` and ``address`` from the newest page of each of the distinct ``schools``, if it has one.
 
     Only these pages are converted to text. Older fetches are not tried.
     """
-    wanted = latest_pages(pages).join(schools.select("school_id"), "school_id", "left_semi")
-    return with_page_address(wanted).select("school_id", "address", "fetched_at")
+    # Pages pack so well that Spark would take them for small enough to broadcast.
+    newest = latest_pages(pages).drop("fetch_id").hint("merge")
+    return with_page_address(schools.join(newest, "school_id", "left")).drop("method")

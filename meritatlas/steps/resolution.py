@@ -12,50 +12,40 @@ from pyspark.sql import functions as F
 from meritatlas.functions.geo import coords_list
 from meritatlas.functions.geocoders import Geocoder
 from meritatlas.functions.numbers import percent
-from meritatlas.operators.keyed import earliest, lookup
-from meritatlas.scratch import materialize
-from meritatlas.steps.caches import with_address, with_points
-from meritatlas.steps.geocoding import PLACE, geocoded
-from meritatlas.steps.pages import current_addresses
-from meritatlas.steps.schools import merit_range, rank_order
+from meritatlas.operators.keyed import Probe, earliest, lookup
+from meritatlas.steps.caches import with_cache_key, with_points
+from meritatlas.steps.geocoding import PLACE, answers_about, geocoded
+from meritatlas.steps.pages import pages_about, with_current_address
+from meritatlas.steps.schools import RANK_COLUMNS, merit_range, rank_order
 
 
 def uncached_schools(schools: DataFrame, addresses: DataFrame) -> DataFrame:
     """The best row of each school that the address cache lacks. A remembered failure is not lacking."""
-    best = earliest(schools.select("school_id", "row_id", "merit_value"), ["school_id"], rank_order())
-    return best.join(addresses, "school_id", "left_anti")
+    return _best_per_school(lookup(schools, addresses, ["school_id"], "left_anti"))
 
 
-def first_row_per_key(addressed: DataFrame) -> DataFrame:
-    """The best row of each ``cache_key``. It decides where different places spell the same key."""
-    rows = addressed.select("cache_key", *PLACE, "merit_value", "school_id", "row_id")
-    return earliest(rows, ["cache_key"], rank_order()).select("cache_key", *PLACE, "row_id")
-
-
-def new_addresses(schools: DataFrame, addresses: DataFrame, pages: DataFrame) -> DataFrame:
-    """The entries that the address cache lacks for these schools; null where no page shows an address."""
-    wanted = materialize(uncached_schools(schools, addresses).select("school_id", "row_id"))
-    found = wanted.join(current_addresses(pages, wanted), "school_id", "left")
+def new_addresses(asked: Probe, pages: DataFrame) -> DataFrame:
+    """The entries that the address cache lacked; null where no page shows an address."""
+    found = with_current_address(_best_per_school(asked.misses), pages_about(pages, asked.misses, asked.missed_rows))
     return found.select("school_id", "address", F.col("row_id").alias("asked_by"))
 
 
-def new_coords(addressed: DataFrame, coords: DataFrame, calls: DataFrame, geocoder: Geocoder) -> DataFrame:
-    """The entries that the coordinate cache lacks for these rows; null where no query has an answer."""
-    wanted = first_row_per_key(addressed).join(coords, "cache_key", "left_anti")
-    return geocoded(wanted, calls, geocoder).select(
+def new_coords(asked: Probe, answers: DataFrame, geocoder: Geocoder) -> DataFrame:
+    """The entries that the coordinate cache lacked; null where no query has an answer.
+
+    Where different places spell the same key, that of the best row decides.
+    """
+    wanted = earliest(asked.misses.select("cache_key", *PLACE, *RANK_COLUMNS), ["cache_key"], rank_order())
+    useful = answers_about(answers, asked.misses, asked.missed_rows, geocoder)
+    return geocoded(wanted.select("cache_key", *PLACE, "row_id"), useful, geocoder).select(
         "cache_key",
         coords_list(F.col("latitude"), F.col("longitude")).alias("coords"),
         F.col("row_id").alias("asked_by"),
     )
 
 
-def extended(cache: DataFrame, new_entries: DataFrame) -> DataFrame:
-    """A cache together with its new entries."""
-    return cache.unionByName(new_entries, allowMissingColumns=True)
-
-
-def with_address_outcome(schools: DataFrame, extended_addresses: DataFrame) -> DataFrame:
-    """Add ``address``, ``cache_key``, ``address_is_new`` and ``address_status``.
+def with_address_outcome(schools: DataFrame) -> DataFrame:
+    """Turn each row's address entry into ``address``, ``cache_key``, ``address_is_new`` and ``address_status``.
 
     Only the row that a lookup was made for is ``NEW`` or ``FAILED``; a school's later rows find it ``CACHED``.
     """
@@ -65,14 +55,14 @@ def with_address_outcome(schools: DataFrame, extended_addresses: DataFrame) -> D
         .otherwise("FAILED")
     )
     outcome = {"address_is_new": F.col("asked_by").isNotNull(), "address_status": status}
-    return with_address(schools, extended_addresses).withColumns(outcome).drop("asked_by")
+    return with_cache_key(schools).withColumns(outcome).drop("asked_by")
 
 
-def with_point_outcome(addressed: DataFrame, extended_coords: DataFrame) -> DataFrame:
-    """Add the point, ``point_is_new`` and ``coord_status``, which is ``OK`` or ``FAIL``."""
+def with_point_outcome(schools: DataFrame) -> DataFrame:
+    """Turn each row's coordinate entry into its point, ``point_is_new`` and ``coord_status``: ``OK`` or ``FAIL``."""
     status = F.when(F.col("latitude").isNotNull(), "OK").otherwise("FAIL")
     outcome = {"point_is_new": F.col("asked_by").isNotNull(), "coord_status": status}
-    return lookup(addressed, with_points(extended_coords), ["cache_key"]).withColumns(outcome).drop("asked_by")
+    return with_points(schools).withColumns(outcome).drop("asked_by")
 
 
 def located(outcomes: DataFrame) -> DataFrame:
@@ -81,10 +71,10 @@ def located(outcomes: DataFrame) -> DataFrame:
     return found.withColumn("address", F.coalesce("address", "municipality"))
 
 
-def run_figures(results: DataFrame, outcomes: DataFrame) -> DataFrame:
+def run_figures(outcomes: DataFrame) -> DataFrame:
     """One row about a run. The merit range is that of all processed rows, the mean that of the mapped ones."""
     processed, mapped = F.count("*"), F.count("latitude")
-    figures = outcomes.agg(
+    return outcomes.agg(
         processed.alias("processed"),
         mapped.alias("mapped"),
         percent(mapped, processed).alias("success_pct"),
@@ -94,4 +84,7 @@ def run_figures(results: DataFrame, outcomes: DataFrame) -> DataFrame:
         *merit_range(),
         F.avg(F.when(F.col("latitude").isNotNull(), F.col("merit_value"))).alias("mean_merit"),
     )
-    return figures.select(results.select(F.count("*")).scalar().alias("loaded"), *figures.columns)
+
+
+def _best_per_school(schools: DataFrame) -> DataFrame:
+    return earliest(schools.select(*RANK_COLUMNS), ["school_id"], rank_order())

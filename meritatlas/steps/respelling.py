@@ -35,7 +35,7 @@ def matched_by_spelling(schools: DataFrame, coords: DataFrame, max_edits: int =
     known = materialize(earliest(spellings, ["text", "block"], ["matched_key"]))
     wanted = materialize(_comparable(schools))
 
-    fits = similar_texts(wanted, known, max_edits)
+    fits = similar_texts(wanted.select("block", "text").distinct(), known, max_edits)
     placed = lookup(fits, known.withColumnRenamed("text", "known_text"), ["known_text", "block"])
     best = earliest(placed.drop("known_text"), ["text", "block"], ["edits", "matched_key"])
     return lookup(wanted, best, ["text", "block"], "inner").drop("block", "text")

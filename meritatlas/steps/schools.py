@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritatlas.functions.colors import band_color, band_of, normalized, tier_color
 from meritatlas.functions.numbers import parse_figure
 from meritatlas.functions.text import is_filled
-from meritatlas.operators.frames import with_costly_column, with_totals
-from meritatlas.operators.keyed import lookup
+from meritatlas.operators.frames import stored_with_totals, with_costly_column
 from meritatlas.operators.ordering import with_rank
 from meritatlas.scratch import materialize
 
 SCHOOL_COLUMNS = ("row_id", "school_id", "school_name", "municipality", "owner_type", "merit_value")
+RANK_COLUMNS = ("row_id", "school_id", "merit_value")
 
 # How many schools a list of the best holds unless asked otherwise.
 BEST_SCHOOLS = 100
@@ -57,9 +55,14 @@ def cleaning_figures(results: DataFrame) -> DataFrame:
     )
 
 
-def ranked(schools: DataFrame) -> DataFrame:
-    """Add ``merit_rank``, from 1 without shared places, and ``ranked_total``."""
-    return with_rank(schools, rank_order(), "merit_rank", "ranked_total")
+def ranked_total() -> Column:
+    """The aggregate ``ranked_total``: among how many rows a rank is."""
+    return F.count("*").alias("ranked_total")
+
+
+def ranked(schools: DataFrame, *totals: Column) -> DataFrame:
+    """Add ``merit_rank``, from 1 without shared places, ``ranked_total`` and any other aggregates over all rows."""
+    return with_rank(schools, rank_order(), "merit_rank", ranked_total(), *totals)
 
 
 def best_schools(schools: DataFrame, top_n: int) -> DataFrame:
@@ -75,17 +78,20 @@ def chosen_schools(results: DataFrame, top_n: int | None) -> DataFrame:
     return schools if top_n is None else materialize(best_schools(schools, top_n))
 
 
-def colored(schools: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``normalized``, ``band`` and ``color`` over the merit range of these rows, or of each group ``by``.
+def colored(schools: DataFrame) -> DataFrame:
+    """Store the rows, and add ``normalized``, ``band`` and ``color`` over the range of their merits."""
+    return colored_in_range(stored_with_totals(schools, *merit_range()))
+
+
+def ranked_and_colored(schools: DataFrame, *totals: Column) -> DataFrame:
+    """``ranked`` and ``colored`` in one pass."""
+    return colored_in_range(ranked(schools, *merit_range(), *totals))
+
 
-    The rows are read twice, so costly ones should be stored first.
-    """
-    if by:
-        ranged = lookup(schools, materialize(schools.groupBy(*by).agg(*merit_range())), by)
-    else:
-        ranged = with_totals(schools, min_merit=F.min("merit_value"), max_merit=F.max("merit_value"))
+def colored_in_range(schools: DataFrame) -> DataFrame:
+    """Replace each row's ``min_merit`` and ``max_merit`` by its ``normalized``, ``band`` and ``color`` between them."""
     return (
-        ranged.withColumn("normalized", normalized(F.col("merit_value"), F.col("min_merit"), F.col("max_merit")))
+        schools.withColumn("normalized", normalized(F.col("merit_value"), F.col("min_merit"), F.col("max_merit")))
         .withColumn("band", band_of(F.col("normalized")))
         .withColumn("color", band_color(F.col("band")))
         .drop("min_merit", "max_merit")

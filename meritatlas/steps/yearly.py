@@ -28,10 +28,10 @@ def yearly_results(lines: DataFrame) -> DataFrame:
     return newest_results(accepted_results(judged_lines(lines))).select(*YEARLY_COLUMNS)
 
 
-def ranked_per_year(results: DataFrame) -> DataFrame:
-    """Add ``merit_rank`` and ``ranked_total`` within each school year."""
+def ranked_per_year(results: DataFrame, *totals: Column) -> DataFrame:
+    """Add ``merit_rank`` within each school year, and any aggregates over that year's rows."""
     order = [F.col("merit_value").desc(), "school_id"]
-    return with_group_rank(results, ["school_year"], order, "merit_rank", "ranked_total")
+    return with_group_rank(results, ["school_year"], order, "merit_rank", *totals)
 
 
 def through_the_years() -> WindowSpec:

@@ -9,7 +9,7 @@ from meritatlas.functions.clock import utc_date
 from meritatlas.functions.geocoders import GEOCODERS, answered_point, cost_usd
 from meritatlas.functions.numbers import percent
 from meritatlas.sources.workspace import Workspace
-from meritatlas.steps.geocoding import answered_calls, latest_answers
+from meritatlas.steps.geocoding import ANSWER_SCHEMA, answered_calls, latest_answers
 from meritatlas.streaming.store import LARGE_TABLE, Pace, StreamStore, StreamTable
 
 
@@ -17,12 +17,7 @@ def stream_gazetteer(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Keep the newest answer per geocoder and query as replies land. Failures and late older answers change none."""
     space = Workspace(spark, data_dir, work_dir)
     store = StreamStore(space, "stream_gazetteer")
-    answers = StreamTable(
-        "answers",
-        "provider string, query_text string, latitude double, longitude double, call_id bigint, requested_at timestamp",
-        latest_answers,
-        LARGE_TABLE,
-    )
+    answers = StreamTable("answers", ANSWER_SCHEMA, latest_answers, LARGE_TABLE)
     store.run(answered_calls(pace.read(space, "geocoder_calls")), pace, lambda batch: {answers: batch})
     return store.read(answers).drop("requested_at")
 

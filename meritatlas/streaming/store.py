@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from meritatlas.functions.clock import instant
 from meritatlas.operators.frames import union_all
-from meritatlas.scratch import discarding_steps, materialize
+from meritatlas.scratch import discarding_steps, measure
 from meritatlas.sources.result_files import as_parquet
 from meritatlas.sources.tables import no_rows, stream_table
 from meritatlas.sources.workspace import Workspace
@@ -95,12 +96,10 @@ class StreamStore:
         Copies share their ``time``, so only that span of ``seen`` is read. Unlike in Spark's streaming
         deduplication, copies collapse before the shuffle, and old keys need no room on the executors.
         """
-        arrived = materialize(rows.distinct())
-        if not self._paths(seen):
-            return arrived
-        first, last = arrived.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-        span = F.col(time).between(*(F.timestamp_micros(F.lit(micros).cast("long")) for micros in (first, last)))
-        return arrived.join(self.read(seen).where(span), key, "left_anti")
+        micros = F.unix_micros(time)
+        arrived, span = measure(rows.distinct(), F.min(micros).alias("first"), F.max(micros).alias("last"))
+        earlier = self.read(seen).where(F.col(time).between(instant(span.first), instant(span.last)))
+        return arrived.join(earlier, key, "left_anti")
 
     def _part(self, table: StreamTable, rows: DataFrame, number: int) -> DataFrame:
         """What batch ``number`` stores for a table."""

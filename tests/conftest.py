@@ -59,7 +59,7 @@ def configured(spark, settings):
 @pytest.fixture
 def cluster(spark, monkeypatch):
     """The session as it behaves on large data: nothing is broadcast, and shuffles keep all their partitions."""
-    monkeypatch.setattr("meritatlas.operators.keyed.BROADCAST_BYTES", -1)
+    monkeypatch.setattr("meritatlas.operators.keyed.BROADCAST_KEYS", -1)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with configured(spark, settings):
         yield spark

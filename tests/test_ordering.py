@@ -21,7 +21,7 @@ def rows(cluster, monkeypatch):
 
 def test_rank(rows):
     wanted = rows.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("merit"), "id")))
-    found = ordering.with_rank(rows, [F.desc("merit"), "id"], "rank", "total")
+    found = ordering.with_rank(rows, [F.desc("merit"), "id"], "rank", F.count("*").alias("total"))
     assert_same_rows(found, wanted.withColumn("total", F.lit(3_000)))
     assert found.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 600
 
@@ -31,9 +31,8 @@ def test_group_rank(rows):
     wanted = rows.withColumns(
         {"rank": F.row_number().over(town.orderBy("merit", "id")), "total": F.count("*").over(town)}
     )
-    assert_same_rows(
-        ordering.with_group_rank(rows, ["town"], ["merit", "id"], "rank", "total").select(*wanted.columns), wanted
-    )
+    found = ordering.with_group_rank(rows, ["town"], ["merit", "id"], "rank", F.count("*").alias("total"))
+    assert_same_rows(found, wanted)
 
 
 def test_running_total(rows):
@@ -47,7 +46,9 @@ def test_medians(rows):
     assert_same_rows(found, rows.groupBy("town").agg(F.median("merit").alias("median")))
 
 
-def test_runs_that_span_many_partitions(cluster):
+@pytest.mark.parametrize("stretch_rows", [70, ordering.STRETCH_ROWS])
+def test_runs_that_span_many_partitions(cluster, monkeypatch, stretch_rows):
+    monkeypatch.setattr(ordering, "STRETCH_ROWS", stretch_rows)
     events = cluster.range(1_000).selectExpr(
         "id", "'hot' AS key", "id BETWEEN 400 AND 402 AS value", "id div 10 AS time"
     )
@@ -58,6 +59,13 @@ def test_runs_that_span_many_partitions(cluster):
     ]
 
 
+def test_hot_and_ordinary_keys_get_the_same_runs(rows, monkeypatch):
+    events = rows.selectExpr("id", "town", "nullif(pmod(hash(id, 2), 3), 0) AS value", "id div 100 AS time")
+    with_hot_keys = ordering.runs_of_equal_values(events, "town", "value", "time", "id")
+    monkeypatch.setattr(ordering, "STRETCH_ROWS", 3_000)
+    assert_same_rows(with_hot_keys, ordering.runs_of_equal_values(events, "town", "value", "time", "id"))
+
+
 def test_long_lists_of_the_best_are_cut_from_the_ranking(rows, monkeypatch):
     listed = rows.selectExpr("id AS row_id", "string(id % 7) AS school_id", "merit AS merit_value")
     merged = schools.best_schools(listed, 1_200)

@@ -9,7 +9,7 @@ from meritatlas.operators.graphs import connected_components, follow_chains
 from meritatlas.operators.linkage import with_cluster
 from meritatlas.operators.nearest import nearest_neighbors
 from meritatlas.plans import places
-from tests.support import by_key, metres, rows_of, run_sql, whole_metres, write_schools
+from tests.support import assert_same_rows, by_key, metres, rows_of, run_sql, whole_metres, write_schools
 
 DEGREES_PER_METRE = 180 / np.pi / 6_371_000
 
@@ -121,6 +121,11 @@ def test_a_private_school_without_a_candidate_keeps_its_row(spark, tmp_path):
     assert places.private_vs_nearest_municipal(spark, str(tmp_path)).collect() == [(1, "1", None, None, None)]
 
 
+def test_a_register_too_long_to_send_to_every_task_is_searched(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("meritatlas.steps.centres.LISTED_CENTRES", 1)
+    assert_same_rows(places.misplaced_schools(spark, odd_dir), run_sql(odd_dir, definition("misplaced_schools")))
+
+
 def test_marker_clusters(spark, data_dir):
     rows, points = mapped(data_dir)
     labels = lowest_connected(whole_metres(points, points) <= 100)
@@ -261,15 +266,27 @@ def test_regions_do_not_depend_on_partitioning(spark, request, sample_dir):
     assert by_key(places.school_map_regions(request.getfixturevalue("cluster"), sample_dir), "row_id") == merged
 
 
-def test_components_of_a_path_a_star_and_a_loop(cluster):
+@pytest.mark.parametrize("task_edges", [40, 10_000])
+def test_components_of_a_path_a_star_and_a_loop(cluster, task_edges):
     path, star = [(n, n + 1) for n in range(500)], [(1_000, n) for n in range(1_001, 1_300)]
     edges = cluster.createDataFrame([*path, *star, (2_000, 2_001), (2_001, 2_000), (5, 5)], "a bigint, b bigint")
     members = {}
-    for node, component in connected_components(edges).collect():
+    for node, component in connected_components(edges, task_edges).collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [list(range(501)), list(range(1_000, 1_300)), [2_000, 2_001]]
 
 
+def test_components_of_a_graph_whose_numbers_tell_nothing(cluster):
+    pairs = np.random.default_rng(3).integers(0, 700, (500, 2))
+    linked = np.zeros((700, 700), dtype=bool)
+    linked[pairs[:, 0], pairs[:, 1]] = linked[pairs[:, 1], pairs[:, 0]] = True
+    wanted = lowest_connected(linked)
+    found = dict(connected_components(cluster.createDataFrame(pairs.tolist(), "a bigint, b bigint"), 40).collect())
+    assert found.keys() == set(pairs[pairs[:, 0] != pairs[:, 1]].flat)
+    assert all(wanted[node] == wanted[component] for node, component in found.items())
+    assert len(set(found.values())) == len(set(wanted[list(found)]))
+
+
 def test_long_chains_end_and_loops_do_not(cluster):
     ending = [(n, n + 1) for n in range(300)]
     looping = [(1_000 + n, 1_000 + (n + 1) % 64) for n in range(64)] + [(2_000, 1_000), (3_000, 3_000), (3_001, 3_000)]

@@ -2,20 +2,26 @@
 
 import json
 import os
+import threading
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from meritatlas import scratch
 from meritatlas.definitions import definition
-from meritatlas.plans import caches, map_runs, pages, yearly
+from meritatlas.plans import caches, geocoding, map_runs, pages, yearly
+from meritatlas.plans.shared import known_answers
 from meritatlas.scratch import materialize, shared_folder
+from meritatlas.sources import versions
 from meritatlas.sources.cache_files import ADDRESSES, write_cache_files
 from meritatlas.sources.result_files import as_parquet
 from meritatlas.sources.statistics_files import read_lines
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import with_points
+from tests import odd_tables
 from tests.conftest import configured
 from tests.support import assert_same_rows, by_key, json_lines, part_files, published, rows_of, run_sql, write_tables
 
@@ -30,6 +36,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_figures_are_read_from_the_table_if_their_observation_is_lost(spark, monkeypatch):
+    rows, figures = spark.range(10), [F.count("*").alias("rows"), F.max("id").alias("last")]
+    assert scratch.measure(rows, *figures)[1].asDict() == {"rows": 10, "last": 9}
+    monkeypatch.setattr(scratch, "OBSERVATION_WAIT_S", 0.01)
+    monkeypatch.setattr(Observation, "get", property(lambda observation: threading.Event().wait()))
+    assert scratch.measure(rows, *figures)[1].asDict() == {"rows": 10, "last": 9}
+
+
 def test_a_stop_during_a_save_leaves_the_previous_cache(spark, empty_dir, tmp_path):
     cache = Workspace(spark, empty_dir, str(tmp_path)).address_cache
     entries = spark.range(8).select(F.col("id").cast("string").alias("school_id"), F.lit("old").alias("address"))
@@ -41,6 +55,51 @@ def test_a_stop_during_a_save_leaves_the_previous_cache(spark, empty_dir, tmp_pa
     assert {row.address for row in cache.read().collect()} == {"new"}
 
 
+def entry(spark, school_id):
+    return spark.range(1).select(F.lit(school_id).alias("school_id"), F.lit("Gatan 1").alias("address"))
+
+
+def test_a_saved_cache_is_extended_without_a_rewrite_until_it_has_many_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MOST_PIECES", 4)
+    data_dir = write_tables(tmp_path / "data", address_cache=[{"school_id": "given"}])
+    rewrites = []
+    for school_id in "abcd":
+        Workspace(spark, data_dir, str(tmp_path)).address_cache.extend(entry(spark, school_id))
+        rewrites.append((published(tmp_path, "address_cache") / "whole").exists())
+    assert rewrites == [True, False, False, True]
+    saved = Workspace(spark, str(tmp_path / "no data"), str(tmp_path)).address_cache.read()
+    assert by_key(saved, "school_id").keys() == {"given", *"abcd"}
+
+
+def test_two_runs_that_add_the_same_key_at_once_do_not_double_it(spark, empty_dir, tmp_path):
+    def cache():
+        return Workspace(spark, empty_dir, str(tmp_path)).address_cache
+
+    cache().save(entry(spark, "old"))
+    rivals = [cache(), cache()]
+    assert [rival.read().count() for rival in rivals] == [1, 1]
+    for rival in rivals:
+        rival.extend(entry(spark, "new"))
+    assert by_key(cache().read(), "school_id").keys() == {"old", "new"}
+
+
+def test_the_gazetteer_stands_in_for_the_calls_it_was_built_from(spark, tmp_path):
+    tables = odd_tables.build()
+    whole = write_tables(tmp_path / "whole", **tables)
+    calls = tables.pop("geocoder_calls")
+    data_dir, work_dir = write_tables(tmp_path / "data", **tables, geocoder_calls=calls[::2]), str(tmp_path / "work")
+    first_file = part_files(tmp_path / "data/geocoder_calls.parquet")[0]
+    built = geocoding.build_gazetteer(spark, data_dir, work_dir)
+    assert_same_rows(known_answers(Workspace(spark, data_dir, work_dir)), built)
+
+    # The first calls have expired, and the rest are moved in with an earlier modification time.
+    write_tables(data_dir, geocoder_calls=calls[1::2])
+    first_file.unlink()
+    os.utime(part_files(first_file.parent)[0], (1_000, 1_000))
+    for job in (geocoding.geocode_cascade_primary, geocoding.build_gazetteer, geocoding.geocode_cascade_backup):
+        assert_same_rows(job(spark, data_dir, work_dir), run_sql(whole, definition(job.__name__)))
+
+
 def test_an_output_is_published_with_all_its_parts_or_not_at_all(spark, empty_dir, tmp_path):
     space = Workspace(spark, empty_dir, str(tmp_path))
     first = space.publish("map", rows=as_parquet(spark.range(1)))
@@ -132,9 +191,8 @@ def test_a_folder_of_exports_is_ingested_like_the_table(spark, sample_dir, tmp_p
 
 def test_every_rejected_line_is_quarantined_with_its_reason(spark, odd_dir, tmp_path):
     yearly.ingest_statistics_files(spark, odd_dir, str(tmp_path))
-    quarantine = pq.read_table(
-        published(tmp_path, "ingested") / "quarantine", columns=["file_name", "line_no", "line", "reason"]
-    )
+    rejected = pq.read_table(published(tmp_path, "ingested") / "lines", filters=[("outcome", "!=", "accepted")])
+    quarantine = rejected.select(["file_name", "line_no", "line", "outcome"]).rename_columns({"outcome": "reason"})
     wanted = (
         "SELECT file_name, line_no, line, if(verdict = 'ok', outcome, verdict) AS reason "
         f"FROM ({definition('export_lines')}) WHERE reason <> 'accepted'"
