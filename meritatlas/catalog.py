@@ -7,12 +7,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from meritatlas.plans import caches, geocoding, map_runs, maps, merit, models, pages, places, run_reports, yearly
+from meritatlas.plans import (
+    caches,
+    geocoding,
+    map_runs,
+    maps,
+    merit,
+    models,
+    pages,
+    places,
+    repairs,
+    run_reports,
+    yearly,
+)
 from meritatlas.streaming import geocoder as geocoder_streams
 from meritatlas.streaming import pages as page_streams
 from meritatlas.streaming import results as result_streams
 
-_BATCH = (map_runs, run_reports, merit, maps, caches, pages, geocoding, yearly, places, models)
+_BATCH = (map_runs, run_reports, merit, maps, caches, pages, geocoding, yearly, places, repairs, models)
 _STREAMING = (result_streams, page_streams, geocoder_streams)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

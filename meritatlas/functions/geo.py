@@ -60,9 +60,7 @@ def squared_chord(a: Column, b: Column) -> Column:
 
 def squared_gap(low: Column, high: Column, other_low: Column, other_high: Column) -> Column:
     """The least squared chord between two boxes, each given by its corners."""
-    x, y, z = (
-        F.greatest(low[axis] - other_high[axis], other_low[axis] - high[axis], F.lit(0.0)) for axis in AXES
-    )
+    x, y, z = (F.greatest(low[axis] - other_high[axis], other_low[axis] - high[axis], F.lit(0.0)) for axis in AXES)
     return x * x + y * y + z * z
 
 

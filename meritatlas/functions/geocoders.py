@@ -37,12 +37,24 @@ def cache_key(address: Column, municipality: Column) -> Column:
     return joined(F.coalesce(empty_to_null(address), F.lit(NO_ADDRESS)), "|", spelled(municipality))
 
 
+def place_in_key(key: Column) -> dict[str, Column]:
+    """The ``address``, null if there is none, and the ``municipality`` of a cache key, cut at its last ``|``."""
+    municipality = F.when(key.contains("|"), F.substring_index(key, "|", -1))
+    address = F.left(key, F.length(key) - F.length(municipality) - 1)
+    return {"address": F.nullif(address, F.lit(NO_ADDRESS)), "municipality": municipality}
+
+
+def town_query(municipality: Column) -> Column:
+    """The query for a municipality alone, the last resort of every fallback."""
+    return joined(spelled(municipality), f", {COUNTRY}")
+
+
 def fallback_queries(address: Column, municipality: Column, geocoder: Geocoder) -> Column:
     """The queries to try in order, as structs of ``match_level`` and ``query_text``.
 
     A level whose part of the address is missing is left out.
     """
-    town = joined(spelled(municipality), f", {COUNTRY}")
+    town = town_query(municipality)
     texts = {
         "full": joined(address, ", ", town),
         "address": joined(address, f", {COUNTRY}"),
@@ -50,8 +62,7 @@ def fallback_queries(address: Column, municipality: Column, geocoder: Geocoder)
         "municipality": town,
     }
     queries = (
-        F.struct(F.lit(level).alias("match_level"), texts[level].alias("query_text"))
-        for level in geocoder.levels
+        F.struct(F.lit(level).alias("match_level"), texts[level].alias("query_text")) for level in geocoder.levels
     )
     return F.filter(F.array(*queries), lambda query: query["query_text"].isNotNull())
 

@@ -50,6 +50,6 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle a scan that has fewer splits than the cluster has cores. A large scan stays where it is."""
+    """Shuffle a scan that has too few splits to keep half the cluster busy. A large scan stays where it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= cores / 2 else scan

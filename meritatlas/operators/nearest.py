@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +82,23 @@ def nearest_neighbors(
     return lookup(seekers, shortlists, _POINT).withColumn("neighbors", F.slice(others, 1, count))
 
 
+def nearest_of_few(at: Column, targets: Sequence[Sequence[float]]) -> Column:
+    """The index of the first of a few positions that is nearest to ``at``, in whole metres."""
+    there = np.reshape(targets, (-1, len(AXES))).T
+
+    def nearest(here: pa.Array) -> pa.Array:
+        arcs = _arcs_m(here.field(axis).to_numpy()[:, None] - there[n] for n, axis in enumerate(AXES))
+        return pa.array(np.floor(arcs + 0.5).argmin(axis=1), pa.int32())
+
+    return F.arrow_udf(nearest, "int")(at)
+
+
+def _arcs_m(offsets: Iterable[np.ndarray]) -> np.ndarray:
+    """The great-circle distances between positions that differ by these offsets along the three axes."""
+    chords = np.sqrt(sum(offset**2 for offset in offsets))
+    return np.arcsin(np.minimum(chords / (2 * EARTH_RADIUS_M), 1)) * (2 * EARTH_RADIUS_M)
+
+
 def _shortlist(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """Per point, enough rows that the first ``count`` are among them whichever one group is ruled out."""
     per_group = first_rows(rows, [*_POINT, "group"], order, count).drop("nth")
@@ -144,8 +161,7 @@ def _limits_along_curve(batches: Iterator[pa.RecordBatch], count: int) -> Iterat
 
 def _limits_among(points: pa.Table, targets: pa.Table, samples: np.ndarray, count: int) -> np.ndarray:
     """``_limit_from`` for a batch of points, each with a row of ``samples``: the distances, then the ids."""
-    chords = np.sqrt(sum((targets[axis].to_numpy()[samples] - points[axis].to_numpy()[:, None]) ** 2 for axis in AXES))
-    arcs = np.arcsin(np.minimum(chords / (2 * EARTH_RADIUS_M), 1)) * (2 * EARTH_RADIUS_M)
+    arcs = _arcs_m(targets[axis].to_numpy()[samples] - points[axis].to_numpy()[:, None] for axis in AXES)
     # Rounded up a hair early, so that a limit is never below the distance that Spark measures.
     metres = np.floor(arcs + 0.500001).astype(np.int64)
     ids, groups = (targets[name].to_numpy()[samples] for name in ("id", "group"))

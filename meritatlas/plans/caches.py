@@ -28,7 +28,14 @@ from meritatlas.sources.cache_files import (
 from meritatlas.sources.result_files import as_json, as_parquet
 from meritatlas.sources.versions import side_by_side
 from meritatlas.sources.workspace import Workspace
-from meritatlas.steps.caches import POINT, entry_listing, is_usable_entry, keys_in_use, with_points
+from meritatlas.steps.caches import (
+    POINT,
+    entry_listing,
+    is_usable_entry,
+    keys_in_use,
+    with_points,
+    with_points_replaced,
+)
 from meritatlas.steps.geocoding import PLACE, answers_about, geocoded
 from meritatlas.steps.pages import with_current_address
 from meritatlas.steps.respelling import matched_by_spelling
@@ -170,10 +177,7 @@ def retry_failed_geocodes(spark: SparkSession, data_dir: str, work_dir: str | No
     )
     best = earliest(attempts, ["cache_key"], [~is_found, "preference"])
     retried = materialize(best.select("cache_key", "provider", "match_level", *POINT))
-
-    recovered = retried.select("cache_key", coords_list(*map(F.col, POINT)).alias("recovered"))
-    repaired = coords.join(recovered, "cache_key", "left")
-    space.coord_cache.save(repaired.select("cache_key", F.coalesce("recovered", "coords").alias("coords")))
+    space.coord_cache.save(with_points_replaced(coords, retried))
     return retried
 
 

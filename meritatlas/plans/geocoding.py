@@ -29,8 +29,8 @@ SKETCH_BITS = 14
 def build_gazetteer(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Condense the raw replies, retries and errors included, into a table of one answer per provider and query.
 
-    Failed attempts, earlier or later, hide no answer. From then on, this job and all lookups read the table and only
-    the calls that have landed since, so old files of calls may be deleted.
+    Failed attempts, earlier or later, hide no answer. From then on, this job and the lookups in landed replies read
+    the table and only the calls that have landed since.
     """
     space = Workspace(spark, data_dir, work_dir)
     # Listed before the calls are, so that a file that lands in between is not taken as read.

@@ -9,21 +9,21 @@ from __future__ import annotations
 import logging
 import math
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meritatlas.functions.geocoders import PRIMARY, Geocoder
+from meritatlas.functions.geocoders import PRIMARY, Geocoder, answered_point
 from meritatlas.operators.frames import union_all
 from meritatlas.operators.keyed import lookup
 from meritatlas.operators.ordering import with_rank
-from meritatlas.scratch import counted, materialize
+from meritatlas.scratch import counted, materialize, write_table
 from meritatlas.sources.tables import SCHEMAS, no_rows
 from meritatlas.sources.web import Service, call_geocoder, fetch_pages
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import probed
-from meritatlas.steps.geocoding import PLACE, answered_calls, uncached_places, with_queries
+from meritatlas.steps.geocoding import PLACE, uncached_places, with_queries
 from meritatlas.steps.pages import latest_pages
 from meritatlas.steps.resolution import uncached_schools
 from meritatlas.steps.schools import chosen_schools, rank_order
@@ -32,6 +32,18 @@ log = logging.getLogger(__name__)
 
 # A batch holds as many requests as the service allows in this time.
 BATCH_SECONDS = 60
+# From this size on, a batch without one final reply means that the service is down or refuses the key.
+OUTAGE_REQUESTS = 20
+
+# Which landed rows are a service's final word, be it "not found", as opposed to a failure of the service.
+_IS_FINAL = {
+    "school_pages": "status < 400 OR status IN (404, 410)",
+    "geocoder_calls": "status IN ('OK', 'EMPTY')",
+}
+
+
+class ServiceOutage(RuntimeError):
+    """Stops a run before the caches remember a service's outage as the failures of its schools."""
 
 
 def fetch_pages_live(
@@ -70,26 +82,32 @@ def geocode_live(
     """
     space = Workspace(spark, data_dir, work_dir)
     schools = chosen_schools(space.results(statistics), top_n)
-    pending = with_queries(uncached_places(probed(schools, *space.caches())), geocoder)
-
-    def own_calls() -> DataFrame:
-        return space.table_or_empty("geocoder_calls").where(F.col("provider") == geocoder.name)
+    queries = with_queries(uncached_places(probed(schools, *space.caches())), geocoder)
+    earlier_calls = space.table_or_empty("geocoder_calls").where(F.col("provider") == geocoder.name)
+    pending = _with_replies(queries.withColumn("is_answered", F.lit(None)), earlier_calls)
 
     def send(batch: DataFrame) -> DataFrame:
         return call_geocoder(batch, service, geocoder)
 
     landed = []
     for level in geocoder.levels:
-        pending = materialize(pending)
-        due = pending.where(F.col("match_level") == level)
-        replied = own_calls().where(F.col("status").isin("OK", "EMPTY")).select("query_text").distinct()
-        unasked = due.select("query_text").distinct().join(replied, "query_text", "left_anti")
+        pending, is_due = materialize(pending), F.col("match_level") == level
+        unasked = pending.where(is_due & F.col("is_answered").isNull()).select("query_text").distinct()
         landed.append(_land(space, "geocoder_calls", unasked, ["query_text"], service, send))
-        answered = lookup(due, answered_calls(own_calls()).select("query_text").distinct(), ["query_text"], "left_semi")
-        pending = lookup(pending, answered.select(*PLACE), PLACE, "left_anti")
+        updated = _with_replies(pending, landed[-1])
+        settled = updated.where(is_due & F.col("is_answered")).select(*PLACE)
+        pending = lookup(updated.where(~is_due), settled, PLACE, "left_anti")
     return union_all(landed)
 
 
+def _with_replies(queries: DataFrame, calls: DataFrame) -> DataFrame:
+    """Fill in ``is_answered`` for the queries that these calls got a final reply to, be it a match or none."""
+    final = calls.where(_IS_FINAL["geocoder_calls"])
+    replies = final.groupBy("query_text").agg(F.max(answered_point().isNotNull()).alias("has_point"))
+    replied = lookup(queries, replies, ["query_text"])
+    return replied.withColumn("is_answered", F.coalesce("is_answered", "has_point")).drop("has_point")
+
+
 def _land(
     space: Workspace,
     table: str,
@@ -99,17 +117,25 @@ def _land(
     send: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Send the wanted requests in batches, land each batch's replies, and return them all from storage."""
-    # Stored with their numbers, so that a batch opens only its own part of the queue.
-    queue, total = counted(with_rank(wanted, order, "turn"))
-    size, started, batches = math.ceil(service.requests_per_second * BATCH_SECONDS), time.monotonic(), []
+    queue, total = counted(wanted)
+    size, started, paths = math.ceil(service.requests_per_second * BATCH_SECONDS), time.monotonic(), []
     # Even with nothing to ask, one batch lands, so that later jobs find the table.
-    for done in range(0, max(total, 1), size):
+    for batch in [queue] if total <= size else _batches(queue, order, size):
         with space.landing(table).writing() as path:
-            batch = queue.where(F.col("turn").between(done + 1, done + size))
-            (send(batch) if total else no_rows(space.spark, SCHEMAS[table])).write.parquet(path)
-        batches.append(path)
-        _log_progress(table, min(done + size, total), total, time.monotonic() - started)
-    return space.spark.read.schema(SCHEMAS[table]).parquet(*batches)
+            replies = write_table(send(batch) if total else no_rows(space.spark, SCHEMAS[table]), path)
+        requests = min(size, total - len(paths) * size)
+        if requests >= OUTAGE_REQUESTS and replies.where(_IS_FINAL[table]).isEmpty():
+            raise ServiceOutage(f"All {requests} requests of a batch failed; their replies are in {path}")
+        paths.append(path)
+        _log_progress(table, min(len(paths) * size, total), total, time.monotonic() - started)
+    return space.spark.read.schema(SCHEMAS[table]).parquet(*paths)
+
+
+def _batches(rows: DataFrame, order: Sequence[Column | str], size: int) -> Iterator[DataFrame]:
+    """The rows in batches. They are stored with their numbers, so that a batch reads only its own stretch."""
+    numbered, total = counted(with_rank(rows, order, "turn"))
+    for done in range(0, total, size):
+        yield numbered.where(F.col("turn").between(done + 1, done + size))
 
 
 def _log_progress(table: str, done: int, total: int, elapsed_s: float) -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meritatlas.functions.geo import listed_point
+from meritatlas.functions.geo import coords_list, listed_point
 from meritatlas.functions.geocoders import cache_key
 from meritatlas.functions.text import empty_to_null, is_filled
 from meritatlas.operators.keyed import lookup, narrowed_if_few
@@ -28,6 +28,13 @@ def usable_points(coords: DataFrame) -> DataFrame:
     return with_points(coords.where(listed_point(F.col("coords")).isNotNull()))
 
 
+def with_points_replaced(coords: DataFrame, points: DataFrame) -> DataFrame:
+    """The coordinate cache with the points given for some of its keys. Keys given without a point stay as they are."""
+    replacements = points.select("cache_key", coords_list(*map(F.col, POINT)).alias("replacement"))
+    matched = coords.join(replacements, "cache_key", "left")
+    return matched.select("cache_key", F.coalesce("replacement", "coords").alias("coords"))
+
+
 def with_cache_key(schools: DataFrame) -> DataFrame:
     """Add the ``cache_key`` of each row's place, and make an empty ``address`` null."""
     address = F.col("address")

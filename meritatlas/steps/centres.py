@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritatlas.functions.geo import distance_m, position
+from meritatlas.functions.text import constant
 from meritatlas.operators.keyed import lookup
-from meritatlas.operators.nearest import nearest_neighbors
+from meritatlas.operators.nearest import nearest_neighbors, nearest_of_few
 from meritatlas.operators.ordering import with_rank
 from meritatlas.scratch import materialize
 
@@ -16,6 +17,8 @@ PLAUSIBLE_M = 50_000
 # The most centres that are sent to every task as one list.
 LISTED_CENTRES = 500
 
+_CENTRE = "struct<municipality: string, centre: struct<x: double, y: double, z: double>>"
+
 
 def far_from_centre(points: DataFrame, register: DataFrame, beyond_m: int) -> DataFrame:
     """The rows more than ``beyond_m`` from their registered municipality's ``centre``, with that ``distance_m``."""
@@ -26,20 +29,18 @@ def far_from_centre(points: DataFrame, register: DataFrame, beyond_m: int) -> Da
 
 def with_nearest_centre(points: DataFrame, register: DataFrame) -> DataFrame:
     """Add ``nearest``: the ``distance_m`` and ``municipality`` of the nearest centre. Ties go to the first name."""
-    if register.count() > LISTED_CENTRES:
+    listed = sorted(_centres(register).take(LISTED_CENTRES + 1))
+    if len(listed) > LISTED_CENTRES:
         towns = with_rank(register, ["municipality"], "id").selectExpr(
             "id", "id AS group", "municipality", "centre_lat AS latitude", "centre_lon AS longitude"
         )
         found = nearest_neighbors(materialize(points).withColumn("group", F.lit(0)), towns, 1)
         return found.select(*points.columns, F.get("neighbors", 0).alias("nearest"))
 
-    towns = _centres(register).agg(F.collect_list(F.struct("centre", "municipality"))).scalar()
-    distances = F.transform(
-        "_towns",
-        lambda town: F.struct(distance_m(F.col("_at"), town["centre"]).alias("distance_m"), town["municipality"]),
-    )
-    listed = points.withColumns({"_at": position(), "_towns": towns})
-    return listed.select(*points.columns, F.array_min(distances).alias("nearest"))
+    towns = constant([town.asDict(recursive=True) for town in listed], f"array<{_CENTRE}>")
+    found = points.withColumn("_town", F.get(towns, nearest_of_few(position(), [town.centre for town in listed])))
+    apart = distance_m(position(), F.col("_town.centre")).alias("distance_m")
+    return found.select(*points.columns, F.struct(apart, "_town.municipality").alias("nearest"))
 
 
 def _centres(register: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from meritatlas.functions.geocoders import NO_ADDRESS
+from meritatlas.functions.geocoders import place_in_key
 from meritatlas.functions.text import single_spaced
 from meritatlas.operators.keyed import earliest, lookup
 from meritatlas.operators.similar import similar_texts
 from meritatlas.scratch import materialize
-from meritatlas.steps.caches import POINT, usable_points
+from meritatlas.steps.caches import usable_points
 
 MAX_EDITS = 2
 
@@ -23,15 +23,8 @@ def matched_by_spelling(schools: DataFrame, coords: DataFrame, max_edits: int =
     The municipality and the address's digits must be the same, since another house number is another place. Case,
     spacing and Unicode form cost no edits. The fewest edits win, then the first key.
     """
-    key = F.col("cache_key")
-    municipality = F.substring_index(key, "|", -1)
-    entries = usable_points(coords.where(key.contains("|"))).select(
-        key.alias("matched_key"),
-        *POINT,
-        F.left(key, F.length(key) - F.length(municipality) - 1).alias("address"),
-        municipality.alias("municipality"),
-    )
-    spellings = _comparable(entries.where(F.col("address") != NO_ADDRESS))
+    entries = usable_points(coords).withColumns(place_in_key(F.col("cache_key"))).where(F.col("address").isNotNull())
+    spellings = _comparable(entries.withColumnRenamed("cache_key", "matched_key"))
     known = materialize(earliest(spellings, ["text", "block"], ["matched_key"]))
     wanted = materialize(_comparable(schools))
 

@@ -10,14 +10,14 @@ from meritatlas.functions.geocoders import GEOCODERS, answered_point, cost_usd
 from meritatlas.functions.numbers import percent
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.geocoding import ANSWER_SCHEMA, answered_calls, latest_answers
-from meritatlas.streaming.store import LARGE_TABLE, Pace, StreamStore, StreamTable
+from meritatlas.streaming.store import Pace, StreamStore, StreamTable
 
 
 def stream_gazetteer(spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep the newest answer per geocoder and query as replies land. Failures and late older answers change none."""
     space = Workspace(spark, data_dir, work_dir)
     store = StreamStore(space, "stream_gazetteer")
-    answers = StreamTable("answers", ANSWER_SCHEMA, latest_answers, LARGE_TABLE)
+    answers = StreamTable("answers", ANSWER_SCHEMA, latest_answers, large=True)
     store.run(answered_calls(pace.read(space, "geocoder_calls")), pace, lambda batch: {answers: batch})
     return store.read(answers).drop("requested_at")
 
@@ -28,7 +28,7 @@ def stream_geocoder_spend(
     """Track each geocoder's calls, success rate, cost and running cost per UTC day."""
     space = Workspace(spark, data_dir, work_dir)
     store = StreamStore(space, "stream_geocoder_spend")
-    seen = StreamTable("seen", "call_id bigint, requested_at timestamp", rewrite_every=LARGE_TABLE)
+    seen = StreamTable("seen", "call_id bigint, requested_at timestamp", large=True)
     days = StreamTable("days", "provider string, call_date date, calls bigint, answered bigint", _summed_days)
 
     def changes(batch: DataFrame) -> dict[StreamTable, DataFrame]:

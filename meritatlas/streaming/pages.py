@@ -10,12 +10,12 @@ from meritatlas.operators.frames import on_all_cores
 from meritatlas.operators.keyed import latest
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.pages import FETCH_ORDER, school_fetches, succeeded, with_fetch_address, with_page_address
-from meritatlas.streaming.store import LARGE_TABLE, Pace, StreamStore, StreamTable
+from meritatlas.streaming.store import Pace, StreamStore, StreamTable
 
 # A longer pause between two fetches of a worker ends its run.
 LONGEST_PAUSE = 10 * MINUTE
 
-SEEN_FETCHES = StreamTable("seen", "fetch_id bigint, fetched_at timestamp", rewrite_every=LARGE_TABLE)
+SEEN_FETCHES = StreamTable("seen", "fetch_id bigint, fetched_at timestamp", large=True)
 OUTCOMES = ("with_address", "without_address", "redirected", "failed")
 
 
@@ -33,7 +33,7 @@ def stream_address_cache(
         "cache",
         "school_id string, address string, fetch_id bigint, fetched_at timestamp, is_new boolean",
         lambda entries: latest(entries, ["school_id"], [~F.col("is_new"), *FETCH_ORDER]),
-        LARGE_TABLE,
+        large=True,
         start=given.selectExpr("*", "bigint(null) fetch_id", "timestamp(null) fetched_at", "false is_new"),
     )
 

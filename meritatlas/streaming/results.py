@@ -14,7 +14,7 @@ from meritatlas.steps.caches import placed_by_caches
 from meritatlas.steps.map_data import result_columns
 from meritatlas.steps.schools import BEST_SCHOOLS, best_schools, rank_order, tiered, valid_schools
 from meritatlas.steps.yearly import RESULT_SCHEMA, YEARLY_COLUMNS, newest_results
-from meritatlas.streaming.store import LARGE_TABLE, Pace, StreamStore, StreamTable
+from meritatlas.streaming.store import Pace, StreamStore, StreamTable
 
 
 def stream_mapped_schools(
@@ -55,8 +55,8 @@ def stream_statistics_files(
     """
     space = Workspace(spark, data_dir, work_dir)
     store = StreamStore(space, "stream_statistics_files")
-    results = StreamTable("results", RESULT_SCHEMA, newest_results, LARGE_TABLE)
-    file_headers = StreamTable("headers", "file_name string, header string", lambda rows: rows.distinct(), LARGE_TABLE)
+    results = StreamTable("results", RESULT_SCHEMA, newest_results, large=True)
+    file_headers = StreamTable("headers", "file_name string, header string", lambda rows: rows.distinct(), large=True)
     waiting = StreamTable("waiting", SCHEMAS["stat_lines"], replaced=True)
 
     def changes(batch: DataFrame) -> dict[StreamTable, DataFrame]:

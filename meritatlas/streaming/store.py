@@ -16,13 +16,14 @@ from pyspark.sql.types import StructType
 
 from meritatlas.functions.clock import instant
 from meritatlas.operators.frames import union_all
+from meritatlas.operators.keyed import narrowed_if_few
 from meritatlas.scratch import discarding_steps, measure
 from meritatlas.sources.result_files import as_parquet
 from meritatlas.sources.tables import no_rows, stream_table
 from meritatlas.sources.workspace import Workspace
 
-# How many batches a large table goes between two rewrites.
-LARGE_TABLE = 16
+# How many parts of a large table are merged into one at a time.
+FAN_IN = 16
 
 
 @dataclass(frozen=True)
@@ -51,17 +52,27 @@ class StreamTable:
     """A table that a stream keeps current.
 
     ``merge`` combines stored and incoming rows, and must give the same result however they are grouped into
-    calls. Only every ``rewrite_every``-th batch rewrites the table; the others store just their own rows, which
-    readers merge in. With ``replaced``, a batch's rows take the place of the stored ones instead.
+    calls. Every batch rewrites the table, unless it is ``large``. Then a batch stores just its own rows as a part,
+    which readers merge in, and ``FAN_IN`` parts of one size are merged into one of the next, so a row is rewritten
+    only a few times however long the stream runs. With ``replaced``, a batch's rows take the place of the stored ones.
     """
 
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    rewrite_every: int = 1
+    large: bool = False
     replaced: bool = False
     start: DataFrame | None = None
 
+    def first_batch_in(self, number: int) -> int:
+        """The earliest batch whose rows are in the part that batch ``number`` stores."""
+        if not self.large:
+            return 0
+        batches = 1
+        while (number + 1) % (batches * FAN_IN) == 0:
+            batches *= FAN_IN
+        return number + 1 - batches
+
 
 class StreamStore:
     """The tables of one streaming job."""
@@ -69,6 +80,7 @@ class StreamStore:
     def __init__(self, space: Workspace, job: str) -> None:
         self.spark = space.spark
         self.versions = space.output(job)
+        self.batches = self.versions.complete()
 
     def run(
         self, stream: DataFrame, pace: Pace, changes: Callable[[DataFrame], Mapping[StreamTable, DataFrame]]
@@ -76,18 +88,21 @@ class StreamStore:
         """Apply the ``changes`` of each micro-batch: the incoming rows of every table of the job."""
 
         def apply(batch: DataFrame, number: int) -> None:
-            if number in self.versions.complete():
+            if number in self.batches:
                 return
             with discarding_steps(self.spark):
                 parts = {table.name: self._part(table, rows, number) for table, rows in changes(batch).items()}
-                self.versions.publish({name: as_parquet(rows) for name, rows in parts.items()}, number)
+                writers = {name: as_parquet(rows) for name, rows in parts.items()}
+                self.batches[number] = self.versions.publish(writers, number)
 
         pace.run(stream.writeStream.foreachBatch(apply), self.versions.folder)
 
     def read(self, table: StreamTable) -> DataFrame:
         """The table as of the last complete batch."""
-        paths = self._paths(table)
-        rows = self._stored(table, paths)
+        paths = self._paths(table, since=0)
+        if not paths:
+            return no_rows(self.spark, table.schema) if table.start is None else table.start
+        rows = self.spark.read.schema(table.schema).parquet(*paths)
         return table.merge(rows) if len(paths) > 1 else rows
 
     def first_arrivals(self, rows: DataFrame, seen: StreamTable, key: str, time: str) -> DataFrame:
@@ -97,25 +112,26 @@ class StreamStore:
         deduplication, copies collapse before the shuffle, and old keys need no room on the executors.
         """
         micros = F.unix_micros(time)
-        arrived, span = measure(rows.distinct(), F.min(micros).alias("first"), F.max(micros).alias("last"))
-        earlier = self.read(seen).where(F.col(time).between(instant(span.first), instant(span.last)))
-        return arrived.join(earlier, key, "left_anti")
+        arrived, (first, last, size) = measure(
+            rows.distinct(), F.min(micros).alias("first"), F.max(micros).alias("last"), F.count("*").alias("size")
+        )
+        earlier = self.read(seen).where(F.col(time).between(instant(first), instant(last)))
+        return arrived.join(narrowed_if_few(earlier, key, arrived.select(key), size), key, "left_anti")
 
     def _part(self, table: StreamTable, rows: DataFrame, number: int) -> DataFrame:
         """What batch ``number`` stores for a table."""
         columns = StructType.fromDDL(table.schema).names
         sources = [rows.select(*columns)]
-        if number % table.rewrite_every == 0 and not table.replaced:
-            sources.append(self._stored(table, self._paths(table)))
+        if table.start is not None and not self.batches:
+            sources.append(table.start)
+        if not table.replaced and (paths := self._paths(table, since=table.first_batch_in(number))):
+            sources.append(self.spark.read.schema(table.schema).parquet(*paths))
         return table.merge(union_all(sources)).select(*columns)
 
-    def _paths(self, table: StreamTable) -> list[str]:
-        """The table's last rewrite and the batches since."""
-        batches = self.versions.complete()
-        rewritten = max(batches, default=0) // table.rewrite_every * table.rewrite_every
-        return [f"{path}/{table.name}" for number, path in batches.items() if number >= rewritten]
-
-    def _stored(self, table: StreamTable, paths: list[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(table.schema).parquet(*paths)
-        return no_rows(self.spark, table.schema) if table.start is None else table.start
+    def _paths(self, table: StreamTable, since: int) -> list[str]:
+        """The parts that together hold the table's rows from batch ``since`` on."""
+        paths, number = [], max(self.batches, default=-1)
+        while number >= since:
+            paths.append(f"{self.batches[number]}/{table.name}")
+            number = table.first_batch_in(number) - 1
+        return paths

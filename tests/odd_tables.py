@@ -65,6 +65,12 @@ URLS = [
     "https://schools.example/unit#x?schoolUnitID={}",
     "https://schools.example/unit?schoolUnitID=&schoolUnitID={}",
 ]
+FILE_WITH_NUMBER_IDS = {
+    "file_id": -1,
+    "kind": "address",
+    "saved_at": at(1),
+    "body": json.dumps({**{f"{number}.0": f"Gatan {number}" for number in range(60, 75)}, "061": None}),
+}
 
 
 def build(seed=1):
@@ -83,7 +89,7 @@ def build(seed=1):
             {"cache_key": key, "coords": pick.choice([*POINTS, *POINTS, *NOT_POINTS, [float("nan"), 1.0]])}
             for key in pick.sample(keys, len(keys) * 2 // 3)
         ],
-        "cache_files": [_cache_file(pick, file_id, keys) for file_id in range(60)],
+        "cache_files": [*(_cache_file(pick, file_id, keys) for file_id in range(60)), FILE_WITH_NUMBER_IDS],
         "municipalities": [
             {"municipality": "Lund", "county": "Söder", "centre_lat": 55.7, "centre_lon": 13.2},
             {"municipality": "Ystad", "county": "Söder", "centre_lat": 55.43, "centre_lon": 13.82},
@@ -182,9 +188,7 @@ def _cache_file(pick, file_id, keys):
     entries.append((entries[0][0], entries[1][1]))
     escaped = pick.random() < 0.5
     body = "{\n" + ",\n".join(json.dumps({key: value}, ensure_ascii=escaped)[1:-1] for key, value in entries) + "\n}"
-    broken = [
-        None, "", "{}", "null", body[:-1], body[:40], body + "x", body + body, body + "]", f"[{body}]", "{'a': null}"
-    ]
-    return {
-        "file_id": file_id, "kind": kind, "saved_at": at(pick.randrange(3)), "body": pick.choice([body] * 16 + broken)
-    }
+    empty = [None, "", "{}", "null"]
+    broken = [body[:-1], body[:40], body + "x", body + body, body + "]", f"[{body}]", "{'a': null}"]
+    bodies = [body] * 16 + empty + broken
+    return {"file_id": file_id, "kind": kind, "saved_at": at(pick.randrange(3)), "body": pick.choice(bodies)}

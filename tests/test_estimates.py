@@ -141,9 +141,8 @@ def test_the_preview_is_unbiased_and_ignores_row_order(spark, request, tmp_path)
 def test_imputation_beats_the_line_on_the_pass_rate(spark, sample_dir, tmp_path):
     found = models.impute_missing_merit(spark, sample_dir, str(tmp_path)).toPandas()
     known = defined(sample_dir, "listed_rows").merge(found[["row_id", "estimated_merit"]]).dropna(subset="merit_value")
-    assert report(tmp_path, "merit_imputation")["held_out_rmse"] == pytest.approx(
-        rmse(known.estimated_merit, known.merit_value)
-    )
+    reported = report(tmp_path, "merit_imputation")["held_out_rmse"]
+    assert reported == pytest.approx(rmse(known.estimated_merit, known.merit_value))
     both = known.dropna(subset="passed")
     line = np.polyval(np.polyfit(both.passed, both.merit_value, 1), both.passed)
     assert rmse(both.estimated_merit, both.merit_value) < 0.9 * rmse(line, both.merit_value)
@@ -160,9 +159,8 @@ def test_owner_types_are_told_apart(spark, sample_dir, tmp_path):
 def test_every_row_gets_an_estimate_in_range(spark, data_dir):
     listed = by_key(run_sql(data_dir, definition("listed_rows")), "row_id")
     imputed = by_key(models.impute_missing_merit(spark, data_dir), "row_id")
-    assert {
-        key: row["merit_value"] for key, row in imputed.items()
-    } == {key: row["merit_value"] for key, row in listed.items()}
+    assert imputed.keys() == listed.keys()
+    assert all(imputed[key]["merit_value"] == row["merit_value"] for key, row in listed.items())
     assert all(0 <= row["estimated_merit"] <= 340 for row in imputed.values())
 
     labels = {"Enskild": True, "Kommunal": False}

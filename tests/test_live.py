@@ -56,9 +56,8 @@ def test_only_unknown_pages_are_fetched_and_every_outcome_lands(spark, tmp_path)
         (PAGE_URL.format(4), 404, None, "gone"),
         (PAGE_URL.format(5), 200, None, "Adress: Torget 1"),
     ]
-    assert sorted(
-        row.url[-1] for row in live.fetch_pages_live(spark, data_dir, data_dir, site=site).collect()
-    ) == list("234")
+    fetched_again = live.fetch_pages_live(spark, data_dir, data_dir, site=site).collect()
+    assert sorted(row.url[-1] for row in fetched_again) == list("234")
 
 
 def test_the_whole_cluster_keeps_to_the_rate_and_the_best_go_first(spark, tmp_path, monkeypatch):
@@ -89,14 +88,12 @@ def test_the_fallback_sends_each_needed_query_once(spark, tmp_path):
     service = Service(GEOCODER_URL, 8, get=answering(replies, primary_reply(status="ZERO_RESULTS")))
 
     def sent():
-        return sorted(
-            live.geocode_live(spark, data_dir, data_dir, service=service).select("query_text", "status").collect()
-        )
+        calls = live.geocode_live(spark, data_dir, data_dir, service=service)
+        return sorted(calls.select("query_text", "status").collect())
 
     failed = [("B 2, Lund, Sweden", "ERROR"), ("B 2, Sweden", "THROTTLED"), ("C 3, Sweden", "TIMEOUT")]
-    assert sent() == sorted(
-        [("A 1, Lund, Sweden", "OK"), ("C 3, Lund, Sweden", "EMPTY"), ("Lund, Sweden", "OK"), *failed]
-    )
+    final = [("A 1, Lund, Sweden", "OK"), ("C 3, Lund, Sweden", "EMPTY"), ("Lund, Sweden", "OK")]
+    assert sent() == sorted(final + failed)
     assert sent() == failed
 
 
@@ -111,6 +108,18 @@ def test_the_backup_geocoder_gets_two_attempts_and_the_first_word(spark, tmp_pat
     assert calls[-1].place == (55.7, 13.2)
 
 
+def test_a_refused_key_stops_the_job_and_its_queries_are_sent_again_later(spark, tmp_path):
+    addresses = [{"school_id": str(n), "address": f"Gatan {n}"} for n in range(live.OUTAGE_REQUESTS)]
+    data_dir = write_tables(tmp_path, school_results=schools(len(addresses)), address_cache=addresses)
+
+    def geocode(reply):
+        return live.geocode_live(spark, data_dir, data_dir, service=Service(GEOCODER_URL, 16, get=answering({}, reply)))
+
+    with pytest.raises(live.ServiceOutage):
+        geocode(primary_reply(status="REQUEST_DENIED"))
+    assert geocode(primary_reply((55.1, 13.1))).count() == len(addresses)
+
+
 def test_one_command_goes_from_bare_statistics_to_a_map(spark, tmp_path, monkeypatch):
     replies = {
         "0": Reply(200, "<dt>Adress</dt>\n<dd>&Ouml;stra torget 1</dd>"),

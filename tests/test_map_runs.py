@@ -154,9 +154,8 @@ def test_map_only_commands_leave_the_caches_alone(spark, small_dir, tmp_path, wo
     wanted = sum(ranks[row_id]["merit_rank"] <= (top_n or len(ranks)) for row_id in placed)
     folder = published(tmp_path, output)
     assert [path.name for path in tmp_path.iterdir()] == [output]
-    assert report(folder)["mapped"] == len(csv_rows(folder / "schools")) == len(
-        json_lines(folder / "merit_layer")
-    ) == wanted
+    assert report(folder)["mapped"] == wanted
+    assert len(csv_rows(folder / "schools")) == len(json_lines(folder / "merit_layer")) == wanted
 
 
 def test_any_job_runs_by_name_with_its_own_options(spark, small_dir, tmp_path):
@@ -172,9 +171,8 @@ def test_the_typed_map_has_types_in_its_csv_layers_and_legend(spark, odd_dir, tm
     assert list(csv_rows(folder / "schools")[0]) == [*CSV_HEADER[:5], "school_type", *CSV_HEADER[5:]]
     for layer, sizes in (("merit_layer", {"diamond": 8, "circle": 6}), ("ranked_layer", {"diamond": 10, "circle": 8})):
         styles = [feature["properties"] for feature in json_lines(folder / layer)]
-        assert {
-            (style["shape"], style["radius"], style["color"]) for style in styles
-        } == {(*size, "black") for size in sizes.items()}
+        assert {(style["shape"], style["radius"]) for style in styles} == set(sizes.items())
+        assert {style["color"] for style in styles} == {"black"}
     counts = {(band["private_schools"], band["municipal_schools"]) for band in json_lines(folder / "legend")}
     assert counts == {(totals.private_total, totals.municipal_total)}
 
@@ -218,9 +216,8 @@ def test_each_zoom_level_can_be_read_alone(spark, odd_dir, tmp_path):
     maps.map_tile_pyramid(spark, odd_dir, str(tmp_path))
     mapped = run_sql(odd_dir, definition("cache_only_run")).num_rows
     for zoom in range(5, 13):
-        assert sum(
-            pq.read_table(published(tmp_path, "tile_pyramid") / f"tiles/zoom={zoom}")["schools"].to_pylist()
-        ) == mapped
+        tiles = pq.read_table(published(tmp_path, "tile_pyramid") / f"tiles/zoom={zoom}")
+        assert sum(tiles["schools"].to_pylist()) == mapped
 
 
 def test_a_new_csv_export_replaces_the_earlier_one_whole(spark, sample_dir, odd_dir, tmp_path):

@@ -10,7 +10,7 @@ from meritatlas.definitions import definition
 from meritatlas.sources.versions import Versions
 from meritatlas.streaming.geocoder import stream_gazetteer
 from meritatlas.streaming.pages import stream_crawl_runs
-from meritatlas.streaming.store import LARGE_TABLE, Pace
+from meritatlas.streaming.store import FAN_IN, Pace, StreamTable
 from tests import odd_tables
 from tests.support import assert_same_rows, at, published, run_sql, write_tables
 
@@ -59,10 +59,17 @@ def test_a_stop_in_the_middle_of_a_batch(spark, odd_dir, tmp_path, monkeypatch,
 
 
 def test_a_large_table_is_rewritten_only_now_and_then(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "data", LARGE_TABLE + 2, geocoder_calls=odd_tables.build()["geocoder_calls"])
+    data_dir = write_tables(tmp_path / "data", FAN_IN + 2, geocoder_calls=odd_tables.build()["geocoder_calls"])
     answers = stream_gazetteer(spark, data_dir, str(tmp_path / "work"), FILE_BY_FILE)
     assert_same_rows(answers, run_sql(data_dir, definition("stream_gazetteer")))
-    assert len({file.split("/")[-3] for file in answers.inputFiles()}) == 2
+    batches_read = {int(file.split("/")[-3][1:7]) for file in answers.inputFiles()}
+    assert batches_read == {FAN_IN - 1, FAN_IN, FAN_IN + 1}
+
+
+def test_a_long_stream_rewrites_each_batch_once_per_level():
+    table = StreamTable("large", "id bigint", large=True)
+    written = sum(number + 1 - table.first_batch_in(number) for number in range(FAN_IN**3))
+    assert written <= 4 * FAN_IN**3 and table.first_batch_in(FAN_IN**3 - 1) == 0
 
 
 def test_a_late_fetch_merges_two_stored_runs(spark, tmp_path):
