@@ -23,6 +23,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     over many tasks. It can split only when both sides are shuffled for the join itself. The null-safe
     condition sees to that, where a plain one would reuse the partitioning of a freshly aggregated table.
 
+    It goes by compressed bytes, and so overlooks a hot key whose rows are equal in all the columns that are read.
+    Aggregate such rows before the join.
+
     A small table that derives from a large one is best materialized first. Spark then knows its size in time to
     leave ``rows`` where they are.
     """

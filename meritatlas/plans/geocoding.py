@@ -10,13 +10,13 @@ from meritatlas.functions.geo import distance_m, position
 from meritatlas.functions.geocoders import BACKUP, GEOCODERS, PRIMARY, Geocoder, term_of
 from meritatlas.operators.frames import union_all
 from meritatlas.operators.keyed import lookup
-from meritatlas.plans.shared import known_answers, probed_schools
+from meritatlas.plans.shared import known_answers
 from meritatlas.scratch import materialize
 from meritatlas.sources.result_files import as_parquet
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import POINT, with_address
 from meritatlas.steps.geocoding import ANSWER_SCHEMA, PLACE, geocoded, latest_answers, uncached_places, with_queries
-from meritatlas.steps.schools import valid_schools
+from meritatlas.steps.schools import tallied, valid_schools
 
 # Two answers this close count as the same place.
 AGREEMENT_M = 1_000
@@ -41,7 +41,8 @@ def build_gazetteer(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 def geocode_worklist(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """List each geocoder's queries, in order, for every known address that the coordinate cache lacks."""
-    places = uncached_places(probed_schools(Workspace(spark, data_dir, work_dir)))
+    space = Workspace(spark, data_dir, work_dir)
+    places = uncached_places(valid_schools(space.results()), *space.caches())
     queries = union_all(
         with_queries(places, geocoder).withColumn("provider", F.lit(name)) for name, geocoder in GEOCODERS.items()
     )
@@ -128,5 +129,5 @@ def frequent_geocoder_queries(spark: SparkSession, data_dir: str, work_dir: str
 
 
 def _cascade(space: Workspace, geocoder: Geocoder) -> DataFrame:
-    places = with_address(valid_schools(space.results()), space.address_cache.read()).select(*PLACE).distinct()
-    return geocoded(places, known_answers(space), geocoder)
+    addressed = with_address(tallied(valid_schools(space.results())), space.address_cache.read())
+    return geocoded(addressed.select(*PLACE).distinct(), known_answers(space), geocoder)

@@ -22,7 +22,6 @@ from meritatlas.scratch import counted, materialize, write_table
 from meritatlas.sources.tables import SCHEMAS, no_rows
 from meritatlas.sources.web import Service, call_geocoder, fetch_pages
 from meritatlas.sources.workspace import Workspace
-from meritatlas.steps.caches import probed
 from meritatlas.steps.geocoding import PLACE, uncached_places, with_queries
 from meritatlas.steps.pages import latest_pages
 from meritatlas.steps.resolution import uncached_schools
@@ -82,7 +81,7 @@ def geocode_live(
     """
     space = Workspace(spark, data_dir, work_dir)
     schools = chosen_schools(space.results(statistics), top_n)
-    queries = with_queries(uncached_places(probed(schools, *space.caches())), geocoder)
+    queries = with_queries(uncached_places(schools, *space.caches()), geocoder)
     earlier_calls = space.table_or_empty("geocoder_calls").where(F.col("provider") == geocoder.name)
     pending = _with_replies(queries.withColumn("is_answered", F.lit(None)), earlier_calls)
 

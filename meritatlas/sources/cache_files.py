@@ -17,6 +17,11 @@ from meritatlas.operators.keyed import latest
 
 ENTRIES_PER_FILE = 100_000
 
+# A JSON string, a key with its text, list or plain value, and a text that is one object of such members and no more.
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+MEMBER = rf'({STRING})\s*+:\s*+({STRING}|\[[^\[\]"]*+\]|[\w.+-]++)'
+WHOLE_OBJECT = rf'\A\s*+\{{\s*+(?:{MEMBER}\s*+(?:,\s*+(?=")|(?=\}})))*+\}}\s*+\z'
+
 
 @dataclass(frozen=True)
 class CacheKind:
@@ -44,9 +49,9 @@ def read_cache_files(spark: SparkSession, path: str, kind: CacheKind) -> DataFra
 
 def all_entries(files: DataFrame, kind: CacheKind) -> DataFrame:
     """Every entry of the readable files as it stands, with ``file_id``, ``saved_at`` and its place ``nth``."""
-    return files.where(F.col("kind") == kind.name).select(
-        "file_id", "saved_at", F.posexplode(_parsed(F.col("body"), kind)).alias("nth", kind.key, kind.value)
-    )
+    own = files.where(F.col("kind") == kind.name)
+    entries = own.select("file_id", "saved_at", F.posexplode(_parsed(F.col("body"), kind)).alias("nth", "entry"))
+    return entries.select("file_id", "saved_at", "nth", "entry.*")
 
 
 def newest_entries(files: DataFrame, kind: CacheKind) -> DataFrame:
@@ -64,7 +69,7 @@ def newest_entries(files: DataFrame, kind: CacheKind) -> DataFrame:
 def judged_files(files: DataFrame, kind: CacheKind) -> DataFrame:
     """Each file's number of ``entries`` and its ``verdict``: ``ok``, ``no_body`` or ``not_a_json_object``."""
     counted = files.where(F.col("kind") == kind.name).withColumn(
-        "entries", F.array_size(F.map_keys(_parsed(F.col("body"), kind))).cast("long")
+        "entries", F.array_size(_parsed(F.col("body"), kind)).cast("long")
     )
     verdict = (
         F.when(F.col("entries").isNotNull(), "ok")
@@ -90,17 +95,10 @@ def write_cache_files(cache: DataFrame, path: str, kind: CacheKind, entries_per_
 def _parsed(body: Column, kind: CacheKind) -> Column:
     """The entries of a body in their order, repeated keys included; null unless it is one whole JSON object.
 
-    Spark stops reading after the first value and would accept anything behind it. So the body is read as the
-    first element of a list, and the list must end with the seal that was put there.
+    Read as a map, a body would be accepted with anything behind its end, and refused for one very long key. So its
+    outline is checked first, and its members are read as a list of records.
     """
-    seal = F.hex(F.xxhash64(body))
-    parsed = F.from_json(
-        joined("[", body, ',{"', seal, '":null}]'),
-        f"array<map<string,{kind.value_type}>>",
-        {"allowSingleQuotes": "false"},
-    )
-
-    def is_sealed(objects: Column) -> Column:
-        return (F.array_size(objects) == 2) & F.array_contains(F.map_keys(F.get(objects, 1)), seal)
-
-    return F.get(F.flatten(F.filter(F.array(parsed), is_sealed)), 0)
+    members = F.regexp_extract(body, r"(?s)\{(.*)\}", 1)
+    records = F.regexp_replace(members, MEMBER, f'{{"{kind.key}":$1,"{kind.value}":$2}}')
+    schema = f"array<struct<{kind.key}: string, {kind.value}: {kind.value_type}>>"
+    return F.when(body.rlike(WHOLE_OBJECT), F.from_json(joined("[", records, "]"), schema))

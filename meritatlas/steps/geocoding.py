@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from meritatlas.functions.geocoders import Geocoder, answered_point, fallback_queries
 from meritatlas.operators.keyed import latest, lookup, narrowed_if_few
-from meritatlas.steps.caches import POINT
+from meritatlas.steps.caches import POINT, probed
+from meritatlas.steps.schools import tallied
 
 PLACE = ("address", "municipality")
 CALL_ORDER = ("requested_at", "call_id")
@@ -27,10 +28,11 @@ def latest_answers(answers: DataFrame) -> DataFrame:
     return latest(answers, ["query_text", "provider"], CALL_ORDER).select(*answers.columns)
 
 
-def uncached_places(probes: DataFrame) -> DataFrame:
+def uncached_places(schools: DataFrame, addresses: DataFrame, coords: DataFrame) -> DataFrame:
     """The distinct places, with their ``school_rows``, whose address is settled but whose point is not."""
+    probes = probed(tallied(schools), addresses, coords)
     waiting = probes.where((F.col("address_state") != "miss") & (F.col("coord_state") == "miss"))
-    return waiting.groupBy(*PLACE).agg(F.count("*").alias("school_rows"))
+    return waiting.groupBy(*PLACE).agg(F.sum("rows").alias("school_rows"))
 
 
 def with_queries(places: DataFrame, geocoder: Geocoder) -> DataFrame:

@@ -23,7 +23,17 @@ from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import with_points
 from tests import odd_tables
 from tests.conftest import configured
-from tests.support import assert_same_rows, by_key, json_lines, part_files, published, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    json_lines,
+    part_files,
+    published,
+    rows_of,
+    run_sql,
+    write_schools,
+    write_tables,
+)
 
 
 def test_intermediate_tables_lie_in_the_configured_shared_folder(spark):
@@ -156,6 +166,11 @@ def test_every_exported_cache_file_is_one_plain_json_object(spark, request, tmp_
     assert sorted(entry for text in texts for entry in json.loads(text).items()) == sorted(cache.collect())
 
 
+def test_an_address_as_long_as_a_whole_page_survives_the_export(spark, tmp_path):
+    data_dir = write_schools(tmp_path, [{"address": 'Torget "1": {a}, ' * 6_000, "point": (60.0, 15.0)}])
+    assert_same_rows(caches.export_cache_files(spark, data_dir), run_sql(data_dir, definition("export_cache_files")))
+
+
 def test_json_caches_of_a_single_machine_become_the_caches(spark, tmp_path):
     (tmp_path / "addresses.json").write_text(json.dumps({"123.0": "Ö-vägen 1", "124": None}, indent=2))
     (tmp_path / "coords.json").write_text(json.dumps({"Ö-vägen 1|Lund": [55.7, 13.2], "None|Lund": None}, indent=2))
