@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -22,6 +23,8 @@ from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.schools import BEST_SCHOOLS
 from meritatlas.streaming.store import Pace
 
+log = logging.getLogger(__name__)
+
 Job = Callable[..., DataFrame]
 
 PAGES_PER_SECOND = 5.0
@@ -39,8 +42,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a parsed command, and remove its intermediate tables afterwards."""
+    started = time.monotonic()
     with discarding_steps(spark):
         arguments.handle(spark, arguments)
+    log.info("Done in %.1f s", time.monotonic() - started)
 
 
 def build_parser() -> argparse.ArgumentParser:

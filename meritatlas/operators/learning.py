@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meritatlas.operators.keyed import lookup
 from meritatlas.operators.ordering import with_rank
+from meritatlas.scratch import measure
 
 WEIGHT_DECIMALS = 7
 
@@ -58,7 +59,7 @@ def cross_fitted_bayes(rows: DataFrame, folds: int, smoothing: float) -> DataFra
         F.array(*(F.count_if(side & (fold != index)) for index in range(folds))).alias(name)
         for name, side in (("yes", label), ("no", ~label))
     ]
-    overall = rows.agg(*tallies).first()
+    rows, overall = measure(rows, *tallies)
     prior = F.get(F.lit([(yes + 1) / (yes + no + 2) for yes, no in zip(overall.yes, overall.no)]), fold)
     prior_odds = F.log(prior / (1 - prior))
 

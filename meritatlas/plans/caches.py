@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meritatlas.concurrency import side_by_side
 from meritatlas.functions.geo import coords_list, listed_point
 from meritatlas.functions.geocoders import BACKUP, PRIMARY
 from meritatlas.functions.text import is_filled
@@ -26,7 +27,6 @@ from meritatlas.sources.cache_files import (
     write_cache_files,
 )
 from meritatlas.sources.result_files import as_json, as_parquet
-from meritatlas.sources.versions import side_by_side
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import (
     POINT,

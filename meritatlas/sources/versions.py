@@ -9,15 +9,12 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import copy_context
 from functools import cached_property, partial
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from meritatlas.concurrency import side_by_side
 from meritatlas.scratch import write_table
 from meritatlas.sources import filesystem
 from meritatlas.sources.tables import no_rows
@@ -27,7 +24,6 @@ PIECE_LIST = "_PIECES"
 MOST_PIECES = 16
 
 Writer = Callable[[str], object]
-Result = TypeVar("Result")
 
 
 class Versions:
@@ -112,10 +108,3 @@ class VersionedTable:
             filesystem.write_text(self.spark, f"{path}/{PIECE_LIST}", "\n".join(pieces) + "\n")
         self._pieces = pieces
         return stored[-1]
-
-
-def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run independent actions at once, so that their tasks share the cluster, and return their results in order."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
