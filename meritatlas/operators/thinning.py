@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meritatlas.functions.geo import AXES, chord_limit, cube_of, position
 from meritatlas.operators.frames import spread, union_all
 from meritatlas.operators.grid import join_nearby, tight_side, with_cubes_around
-from meritatlas.operators.keyed import first_rows
+from meritatlas.operators.keyed import first_rows, lookup
 from meritatlas.scratch import counted, materialize
 
 POINTS_PER_CUBE = 8
@@ -29,6 +29,8 @@ MARGIN_SPACINGS = 5
 TILE_GROWTH = 8
 TILE_POINTS = 100_000
 
+_POINT = ("latitude", "longitude")
+
 
 def with_keeper(points: DataFrame, rank: str, spacing_m: int) -> DataFrame:
     """Add ``keeper``: the best ``rank`` among the kept points at most ``spacing_m`` metres away.
@@ -36,15 +38,16 @@ def with_keeper(points: DataFrame, rank: str, spacing_m: int) -> DataFrame:
     A kept point is its own keeper. Ranks are unique, lowest first; the rows have ``latitude`` and ``longitude``,
     and are read twice.
     """
-    placed = points.withColumn("at", position())
-    kept = _kept_points(placed.groupBy("at").agg(F.min(rank).alias("keeper")), spacing_m)
-    return join_nearby(placed, kept, spacing_m).groupBy(*points.columns).agg(F.min("keeper").alias("keeper"))
+    spots, size = counted(points.groupBy(*_POINT).agg(F.min(rank).alias("keeper")).withColumn("at", position()))
+    kept = _kept_points(spots.select("at", "keeper"), size, spacing_m)
+    keepers = join_nearby(spots.drop("keeper"), kept, spacing_m).groupBy(*_POINT).agg(F.min("keeper").alias("keeper"))
+    return lookup(points, keepers, _POINT)
 
 
-def _kept_points(candidates: DataFrame, spacing_m: int) -> DataFrame:
+def _kept_points(candidates: DataFrame, left: int, spacing_m: int) -> DataFrame:
+    """Which of the stored candidates are kept; ``left`` is their number."""
     reach = chord_limit(spacing_m)
     tile_side, kept = TILE_SPACINGS * reach, [candidates.limit(0)]
-    candidates, left = counted(candidates)
     while left:
         if left <= TILE_POINTS or _busiest_tile(candidates, tile_side * TILE_GROWTH) <= TILE_POINTS:
             tile_side *= TILE_GROWTH
