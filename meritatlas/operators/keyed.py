@@ -8,12 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meritatlas.operators.frames import shuffle_partitions
 from meritatlas.scratch import measure
 
 # A key with at most this many rows on one side of a join makes only so many pairs per row of the other.
 FEW_ROWS = 8
 # The most keys that are sent to every executor. They travel as 8-byte hashes, however long they are.
 BROADCAST_KEYS = 1_000_000
+# The most keys that can count as hot. Their entries are sent to every executor.
+HOT_KEYS = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -24,7 +27,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     condition sees to that, where a plain one would reuse the partitioning of a freshly aggregated table.
 
     It goes by compressed bytes, and so overlooks a hot key whose rows are equal in all the columns that are read.
-    Aggregate such rows before the join.
+    Aggregate such rows before the join, or use ``balanced_lookup``.
 
     A small table that derives from a large one is best materialized first. Spark then knows its size in time to
     leave ``rows`` where they are.
@@ -34,6 +37,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def balanced_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup`` that never shuffles the rows of a hot key, whatever the session's settings: its entry comes to them.
+
+    Reads both sides more than once, so they should be cheap.
+    """
+    is_hot = hot_keys(rows, keys)
+    hot = lookup(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how)
+    return hot.unionByName(lookup(rows.where(~is_hot), table, keys, how))
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for every key with over half a shuffle partition's share of the rows.
+
+    One pass of a frequent-items sketch finds them. It may take in some rarer keys, but never more than ``HOT_KEYS``.
+    """
+    typed = ", ".join(f"CAST({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    share = 1 / min(2 * shuffle_partitions(rows), HOT_KEYS)
+    (hashes,) = rows.selectExpr(f"xxhash64({typed}) AS hash").freqItems(["hash"], share).first()
+    return F.expr(f"xxhash64({typed}) IN ({', '.join(f'{value}L' for value in hashes)})") if hashes else F.lit(False)
+
+
 def narrowed_if_few(rows: DataFrame, key: Column | str, wanted: DataFrame, at_most: int | None) -> DataFrame:
     """Spare a later join or aggregate the rows whose ``key`` is not in the one column of ``wanted``.
 

@@ -6,13 +6,14 @@ tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meritatlas.functions.text import constant
-from meritatlas.operators.frames import stored_with_totals
+from meritatlas.operators.frames import shuffle_partitions, stored_with_totals
 from meritatlas.operators.keyed import lookup
 from meritatlas.scratch import counted, materialize
 
@@ -54,13 +55,21 @@ def with_group_rank(
 
 
 def with_running_total(
-    ranked: DataFrame, group: Sequence[str], rank: str, amount: Column, running: str, total: str
+    ranked: DataFrame,
+    group: Sequence[str],
+    rank: str,
+    amount: Column,
+    running: str,
+    total: str,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Sum ``amount`` per group in the order of an overall ``rank``: up to each row, and in ``total``.
 
-    Windows cover one stretch of ranks each, and the sums of the earlier stretches are added afterwards.
+    Windows cover one stretch of ranks each, and the sums of the earlier stretches are added afterwards. If the
+    ``row_count`` is known, stretches are made short enough for every task to get several.
     """
-    rows = ranked.withColumn("_stretch", F.floor(F.col(rank) / STRETCH_ROWS))
+    stretch = min(STRETCH_ROWS, math.ceil(row_count / (4 * shuffle_partitions(ranked)))) if row_count else STRETCH_ROWS
+    rows = ranked.withColumn("_stretch", F.floor(F.col(rank) / stretch))
     keys = [*group, "_stretch"]
     whole = Window.partitionBy(*group)
     sums = rows.groupBy(*keys).agg(F.sum(amount).alias("_sum"))

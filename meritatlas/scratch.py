@@ -39,6 +39,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/meritatlas-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_step(spark: SparkSession) -> str:
+    """An unused path for an intermediate table, which the enclosing ``discarding_steps`` block will remove."""
+    path = new_folder(spark, "step")
+    _written_steps.get([]).append(path)
+    return path
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to a new folder and return what was stored."""
     rows.write.parquet(path)
@@ -51,10 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table, unlike an RDD checkpoint, lets later steps read single columns and tells the optimizer
     its true size, so that size estimates do not compound in loops.
     """
-    path = new_folder(rows.sparkSession, "step")
-    stored = write_table(rows, path)
-    _written_steps.get([]).append(path)
-    return stored
+    return write_table(rows, new_step(rows.sparkSession))
 
 
 def measure(rows: DataFrame, *figures: Column) -> tuple[DataFrame, Row]:
