@@ -21,11 +21,12 @@ from meritatlas.plans import (
     yearly,
 )
 from meritatlas.streaming import geocoder as geocoder_streams
+from meritatlas.streaming import live_map
 from meritatlas.streaming import pages as page_streams
 from meritatlas.streaming import results as result_streams
 
 _BATCH = (map_runs, run_reports, merit, maps, caches, pages, geocoding, yearly, places, repairs, models)
-_STREAMING = (result_streams, page_streams, geocoder_streams)
+_STREAMING = (result_streams, page_streams, geocoder_streams, live_map)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

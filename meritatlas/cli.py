@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meritatlas.catalog import JOBS
 from meritatlas.functions.geocoders import BACKUP, PRIMARY, Geocoder
 from meritatlas.plans import map_runs
-from meritatlas.plans.caches import refresh_address_cache
+from meritatlas.plans.caches import export_cache_files, refresh_address_cache, upsert_caches
 from meritatlas.plans.live import fetch_pages_live, geocode_live
 from meritatlas.scratch import discarding_steps
 from meritatlas.session import build_session
@@ -81,6 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_map_options(command: argparse.ArgumentParser, from_caches: Job, top_n: int | None = None) -> None:
     command.add_argument("--statistics", help="semicolon export to read in place of the school_results table")
+    command.add_argument("--cache-dir", help="folder of JSON caches to load first; lookups are saved as JSON again")
     about_top = f"handle only the N best schools (default: {top_n or 'all'})"
     command.add_argument("--top", type=int, default=top_n, metavar="N", help=about_top)
     command.set_defaults(handle=_draw_map, from_caches=from_caches)
@@ -117,7 +118,10 @@ def _own_parameters(job: Job) -> list[inspect.Parameter]:
 
 
 def _draw_map(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    scope = (spark, arguments.data_dir, arguments.work_dir, arguments.statistics, arguments.top)
+    folders = (spark, arguments.data_dir, arguments.work_dir)
+    scope = (*folders, arguments.statistics, arguments.top)
+    if arguments.cache_dir:
+        upsert_caches(*folders, cache_dir=arguments.cache_dir)
     if arguments.map_only:
         arguments.from_caches(*scope, pages=True)
         return
@@ -127,6 +131,8 @@ def _draw_map(spark: SparkSession, arguments: argparse.Namespace) -> None:
         refresh_address_cache(*scope)
         geocode_live(*scope, service=_geocoder_service(arguments), geocoder=arguments.geocoder)
     arguments.with_lookups(*scope, pages=True)
+    if arguments.cache_dir:
+        export_cache_files(*folders)
 
 
 def _geocoder_service(arguments: argparse.Namespace) -> Service:

@@ -17,6 +17,8 @@ MARKUP = (
     r"|(script|style)(?=[\s/>])[^>]*+.*?(?:</\1(?=[\s/>])[^>]*+>?|\z)"
     r"|[a-z/!?][^>]*+>?)"
 )
+# Only text of this shape is looked up among the named entities.
+ENTITY_NAME = r"\A[A-Za-z][A-Za-z0-9]{1,31}\z"
 
 
 def plain_text(page: Column) -> Column:
@@ -31,7 +33,7 @@ def decode_entities(text: Column) -> Column:
     def decode(piece: Column, index: Column) -> Column:
         end = F.instr(piece, ";")
         name = F.substr(piece, F.lit(1), end - 1)
-        character = F.coalesce(_numbered_character(name), entities[name])
+        character = F.when(name.rlike(ENTITY_NAME), entities[name]).otherwise(_numbered_character(name))
         decoded = F.concat(character, F.substr(piece, end + 1))
         return F.when(index == 0, piece).otherwise(F.coalesce(decoded, joined("&", piece)))
 

@@ -44,6 +44,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark expects the rows to be small enough to broadcast. Nothing is computed."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return limit >= 0 and int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle by ``keys`` for work that costs far more than its bytes suggest, so tasks are not merged."""
     return rows.repartition(shuffle_partitions(rows), *keys)

@@ -1,4 +1,4 @@
-"""Geometric medians on the globe, in a fixed number of passes instead of one per step of the search.
+"""Geometric medians on the globe, in a few passes instead of one per step of the search.
 
 A group's points are merged into cubes that grow with their distance from a first guess. That leaves a summary
 of bounded size whose mean distances differ from the true ones only in the second order, and a task searches it
@@ -16,26 +16,26 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from meritatlas.functions.geo import AXES, EARTH_RADIUS_M, arc_m, cube_of, per_axis, position, squared_chord
 from meritatlas.operators.frames import spread, union_all
-from meritatlas.operators.keyed import lookup
+from meritatlas.operators.keyed import balanced_lookup
 from meritatlas.scratch import materialize, measure
 
 # How far a median's mean distance may lie above the floor: a share of it, plus metres.
 RELATIVE_SLACK = 0.0005
 ABSOLUTE_SLACK_M = 0.5
-# A cube's least distance from the guess, in cube widths, for each pass. The last is within the slack by itself.
-FINENESS = (16, 64)
+# A cube's least distance from the guess, in cube widths, for each pass. The second should always suffice.
+FINENESS = (16, 64, 256, 1_024)
 
 _STEP_LENGTHS = 2.0 ** np.arange(-12, 25)
-_MOST_STEPS = 200
 _EXTRA_STARTS = 24
 
 
-def geometric_medians(points: DataFrame, key: str) -> DataFrame:
+def geometric_medians(points: DataFrame, key: str, weight: str) -> DataFrame:
     """Per ``key``: its number of ``points``, the point with the least mean distance to them, and that mean.
 
-    Rows and medians have ``latitude`` and ``longitude``; ``mean_distance_m`` is measured on all the rows.
+    A row stands for ``weight`` points. Rows and medians have ``latitude`` and ``longitude``; ``mean_distance_m`` is
+    measured on all the rows. A median that cannot be proven good is never returned: that raises ``ArithmeticError``.
     """
-    spots = materialize(points.groupBy(key, position().alias("at")).agg(F.count("*").alias("weight")))
+    spots = materialize(points.groupBy(key, position().alias("at")).agg(F.sum(weight).alias("weight")))
     guesses = spots.groupBy(key).agg(per_axis(lambda axis: F.percentile_approx(f"at.{axis}", 0.5, 100)).alias("guess"))
     solution = StructType(
         [spots.schema[key], *(StructField(name, DoubleType()) for name in ("latitude", "longitude", "floor_m"))]
@@ -44,10 +44,10 @@ def geometric_medians(points: DataFrame, key: str) -> DataFrame:
 
     settled = []
     for fineness in FINENESS:
-        summary = _summary(lookup(spots, guesses, [key], "inner"), key, fineness)
+        summary = _summary(balanced_lookup(spots, guesses, [key], "inner"), key, fineness)
         medians = spread(summary, key).groupBy(key).applyInArrow(lambda cubes: _solve(cubes, key), solution)
         distances = (
-            lookup(spots, medians, [key], "inner")
+            balanced_lookup(spots, materialize(medians), [key], "inner")
             .groupBy(*medians.columns)
             .agg(
                 F.sum("weight").alias("points"),
@@ -55,11 +55,11 @@ def geometric_medians(points: DataFrame, key: str) -> DataFrame:
             )
         )
         measured, tally = measure(distances, F.count_if(~is_proven).alias("unproven"))
-        if fineness == FINENESS[-1] or not tally.unproven:
-            break
         settled.append(measured.where(is_proven))
+        if not tally.unproven:
+            return union_all(settled).select(key, "points", "latitude", "longitude", "mean_distance_m")
         guesses = measured.where(~is_proven).select(key, position().alias("guess"))
-    return union_all([*settled, measured]).select(key, "points", "latitude", "longitude", "mean_distance_m")
+    raise ArithmeticError(f"The medians of {tally.unproven} groups could not be proven, as for {guesses.first()[key]}")
 
 
 def _weighted_mean(value: Column) -> Column:
@@ -105,7 +105,7 @@ def _descend(here: np.ndarray, spots: np.ndarray, weights: np.ndarray) -> tuple[
     """Weiszfeld's iteration on the unit sphere, trying longer steps so that flat valleys are crossed quickly."""
     angles = _angles(here[None], spots)[0]
     earlier = before = here
-    for _ in range(_MOST_STEPS):
+    while True:
         apart = angles > 1e-12
         if not apart.any():
             break

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meritatlas.operators.keyed import lookup
+from meritatlas.operators.keyed import balanced_lookup, lookup
 from meritatlas.scratch import counted, materialize, measure
 
 # About how many edges one task contracts in a pass.
@@ -58,14 +58,14 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         if size <= task_edges:
             break
         for end in ("a", "b"):
-            led = lookup(edges, leaders.withColumnRenamed("node", end), [end])
+            led = balanced_lookup(edges, leaders.withColumnRenamed("node", end), [end], costly=end == "b")
             edges = led.withColumn(end, F.col("component")).drop("component")
         edges, size = counted(_simple(edges))
 
     labels = contractions.pop() if contractions else edges.toDF("node", "component")
     for leaders in reversed(contractions):
-        merged = lookup(leaders, labels.toDF("component", "merged_into"), ["component"])
-        labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
+        merged = balanced_lookup(leaders, labels.toDF("component", "merged_into"), ["component"])
+        labels = materialize(merged.select("node", F.coalesce("merged_into", "component").alias("component")))
     return labels
 
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meritatlas.operators.frames import shuffle_partitions
+from meritatlas.operators.frames import is_small, shuffle_partitions
 from meritatlas.scratch import measure
 
 # A key with at most this many rows on one side of a join makes only so many pairs per row of the other.
@@ -37,11 +37,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def balanced_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """``lookup`` that never shuffles the rows of a hot key, whatever the session's settings: its entry comes to them.
+def balanced_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", costly: bool = False
+) -> DataFrame:
+    """``lookup`` that never shuffles the rows of a hot key, whatever the skew settings: its entry comes to them.
 
-    Reads both sides more than once, so they should be cheap.
+    Unless a side is small enough for Spark to broadcast, both are read more than once, so rows that are ``costly``
+    to compute are stored first.
     """
+    if is_small(table) or is_small(rows):
+        return lookup(rows, table, keys, how)
+    rows = materialize(rows) if costly else rows
     is_hot = hot_keys(rows, keys)
     hot = lookup(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how)
     return hot.unionByName(lookup(rows.where(~is_hot), table, keys, how))
@@ -79,17 +85,17 @@ class Probe(NamedTuple):
 
     def completed(self, entries: DataFrame) -> DataFrame:
         """All rows, with the columns of the new ``entries`` on the misses."""
-        return self.hits.unionByName(lookup(self.misses, entries, [self.key]), allowMissingColumns=True)
+        return self.hits.unionByName(balanced_lookup(self.misses, entries, [self.key]), allowMissingColumns=True)
 
 
-def probe(rows: DataFrame, table: DataFrame, key: str, at_most: int | None = None) -> Probe:
+def probe(rows: DataFrame, table: DataFrame, key: str, at_most: int | None = None, costly: bool = False) -> Probe:
     """Join ``rows`` to a table once, so that only its misses take part in whatever fills its gaps.
 
     If there are known to be ``at_most`` a few rows, the table is only scanned and not shuffled.
     """
     entries = narrowed_if_few(table, key, rows.select(key), at_most).withColumn("_found", F.lit(True))
     is_miss = F.col("_found").isNull()
-    stored, figures = measure(lookup(rows, entries, [key]), F.count_if(is_miss).alias("misses"))
+    stored, figures = measure(balanced_lookup(rows, entries, [key], costly=costly), F.count_if(is_miss).alias("misses"))
     hits, misses = stored.where(~is_miss).drop("_found"), stored.where(is_miss).select(*rows.columns)
     return Probe(key, hits, misses, figures.misses)
 

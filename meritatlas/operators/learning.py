@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meritatlas.operators.keyed import lookup
+from meritatlas.operators.keyed import balanced_lookup
 from meritatlas.operators.ordering import with_rank
 from meritatlas.scratch import measure
 
@@ -69,7 +69,7 @@ def cross_fitted_bayes(rows: DataFrame, folds: int, smoothing: float) -> DataFra
     odds = F.log((F.get("yes", fold) + smoothing * prior) / (F.get("no", fold) + smoothing * (1 - prior)))
     # Summed in whole millionths, so that the order of the traits cannot change the result.
     millionths = F.zeroifnull(F.sum(F.rint((odds - prior_odds) * 1e6)))
-    weighed = lookup(shown, counts, ["trait"]).groupBy(*own_columns).agg((millionths / 1e6).alias("evidence"))
+    weighed = balanced_lookup(shown, counts, ["trait"]).groupBy(*own_columns).agg((millionths / 1e6).alias("evidence"))
     return weighed.select(*own_columns, (1 / (1 + F.exp(-prior_odds - F.col("evidence")))).alias("probability"))
 
 

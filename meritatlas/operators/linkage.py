@@ -14,7 +14,7 @@ from meritatlas.functions.geo import chord_limit, cube_of, position, squared_cho
 from meritatlas.operators.frames import union_all
 from meritatlas.operators.graphs import connected_components
 from meritatlas.operators.grid import FINEST_SIDE_M, SUBDIVISION, bounding_box, tight_side, with_cubes_around
-from meritatlas.operators.keyed import first_rows, lookup
+from meritatlas.operators.keyed import balanced_lookup, first_rows, lookup
 from meritatlas.scratch import materialize, measure
 
 # How many points of a cube are tried before it is split.
@@ -34,7 +34,7 @@ def with_cluster(points: DataFrame, link_m: int, samples: int = SAMPLES) -> Data
     components = connected_components(_linked_cubes(spots, cubes, side, chord_limit(link_m), samples))
     labels = lookup(cubes.select("summary.cube", "summary.node"), components, ["node"])
     clusters = labels.select("cube", F.coalesce("component", "node").alias("cluster"))
-    return lookup(points.withColumn("cube", cube_of(position(), side)), clusters, ["cube"]).drop("cube")
+    return balanced_lookup(points.withColumn("cube", cube_of(position(), side)), clusters, ["cube"]).drop("cube")
 
 
 def _linked_cubes(spots: DataFrame, cubes: DataFrame, side: float, reach: float, samples: int) -> DataFrame:
@@ -53,17 +53,26 @@ def _linked_cubes(spots: DataFrame, cubes: DataFrame, side: float, reach: float,
         judged, tally = measure(verdicts, F.count_if(~F.col("is_linked")).alias("in_doubt"))
         links.append(judged.where("is_linked").select("a", "b"))
         undecided = judged.where(~F.col("is_linked")).join(links[-1], ["a", "b"], "left_anti")
-        if not tally.in_doubt or side < FINEST_SIDE_M or undecided.isEmpty():
+        if not tally.in_doubt or undecided.isEmpty():
             return union_all(links)
 
         open_cubes = undecided.select(F.explode(F.array("l", "r")).alias("open"))
         spots = materialize(spots.join(open_cubes, cube_of(F.col("at"), side) == F.col("open"), "left_semi"))
+        if side < FINEST_SIDE_M:
+            return union_all([*links, _linked_directly(undecided, spots, side, reach)])
         finer = _summaries(spots, side / SUBDIVISION, samples)
         parts = materialize(finer.select(cube_of(F.col("summary.low"), side).alias("whole"), "summary"))
         pairs = undecided.join(parts.toDF("l", "left"), "l").join(parts.toDF("r", "right"), "r")
         side /= SUBDIVISION
 
 
+def _linked_directly(undecided: DataFrame, spots: DataFrame, side: float, reach: float) -> DataFrame:
+    """Decide the pairs of cubes ``l``, ``r`` that are too small to split, by the few positions they have room for."""
+    ends = spots.select(cube_of(F.col("at"), side), "at").distinct()
+    compared = undecided.join(ends.toDF("l", "here"), "l").join(ends.toDF("r", "there"), "r")
+    return compared.where(squared_chord(F.col("here"), F.col("there")) < reach**2).select("a", "b").distinct()
+
+
 def _summaries(spots: DataFrame, side: float, samples: int) -> DataFrame:
     """One ``summary`` per occupied cube: the cube, its ``node``, its number of spots, their box and a few of them.
 

@@ -31,7 +31,7 @@ from meritatlas.functions.geo import (
 )
 from meritatlas.operators.frames import union_all
 from meritatlas.operators.grid import FINEST_SIDE_M, SUBDIVISION, bounding_box, with_cubes_around
-from meritatlas.operators.keyed import crowded_keys, first_rows, lookup
+from meritatlas.operators.keyed import balanced_lookup, crowded_keys, first_rows, narrowed_if_few
 from meritatlas.scratch import counted, materialize, measure
 
 # The most comparisons that one cube may cost before it is split.
@@ -62,9 +62,10 @@ def nearest_neighbors(
 
     found = []
     while True:
-        probes, grids = measure(probes, F.collect_set("side").alias("sides"))
+        probes, grids = measure(probes, F.collect_set("side").alias("sides"), F.count("*").alias("probes"))
         stock = pool.drop(*_POINT).withColumn("side", F.explode(F.lit(grids.sides).cast("array<double>")))
         stock = stock.withColumn("cube", cube_of(F.col("there"), F.col("side")))
+        stock = narrowed_if_few(stock, F.struct(*_CUBE), probes.select(F.struct(*_CUBE).alias("cube")), grids.probes)
         splittable = probes.where(F.col("side") > FINEST_SIDE_M)
         crowded, to_split = counted(crowded_keys(splittable, stock, _CUBE, pair_budget))
         if not to_split:
@@ -79,7 +80,7 @@ def nearest_neighbors(
         .agg(F.sort_array(F.collect_list(F.struct("distance_m", *details))).alias("neighbors"))
     )
     others = F.filter(F.coalesce("neighbors", F.array()), lambda neighbor: neighbor["group"] != F.col("group"))
-    return lookup(seekers, shortlists, _POINT).withColumn("neighbors", F.slice(others, 1, count))
+    return balanced_lookup(seekers, shortlists, _POINT).withColumn("neighbors", F.slice(others, 1, count))
 
 
 def nearest_of_few(at: Column, targets: Sequence[Sequence[float]]) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meritatlas.functions.text import constant
 from meritatlas.operators.frames import shuffle_partitions, stored_with_totals
-from meritatlas.operators.keyed import lookup
+from meritatlas.operators.keyed import balanced_lookup, lookup
 from meritatlas.scratch import counted, materialize
 
 # The most rows that one window holds. Larger groups are cut into stretches of this size, or sorted across tasks.
@@ -51,7 +51,15 @@ def with_group_rank(
     """Number each group's rows from 1 in ``order``, and add the named aggregates ``totals`` over the group."""
     placed = with_rank(rows, [*group, *order], rank)
     starts = materialize(placed.groupBy(*group).agg(F.min(rank).alias("_start"), *totals))
-    return lookup(placed, starts, group).withColumn(rank, F.col(rank) - F.col("_start") + 1).drop("_start")
+    return balanced_lookup(placed, starts, group).withColumn(rank, F.col(rank) - F.col("_start") + 1).drop("_start")
+
+
+def in_rank_order(ranked: DataFrame, rank: str, total: str, group: Sequence[str] = ()) -> DataFrame:
+    """Each group's rows in the order of their ``rank`` out of ``total``, which tells their task without sampling."""
+    tasks = shuffle_partitions(ranked)
+    stretch = F.greatest(F.lit(STRETCH_ROWS), F.ceil(F.col(total) / tasks))
+    task = F.floor((F.col(rank) - 1) / stretch).cast("int")
+    return ranked.repartitionById(tasks, task).sortWithinPartitions(*group, rank)
 
 
 def with_running_total(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meritatlas.functions.geo import AXES, chord_limit, cube_of, position
 from meritatlas.operators.frames import spread, union_all
 from meritatlas.operators.grid import join_nearby, tight_side, with_cubes_around
-from meritatlas.operators.keyed import first_rows, lookup
+from meritatlas.operators.keyed import balanced_lookup, first_rows
 from meritatlas.scratch import counted, materialize
 
 POINTS_PER_CUBE = 8
@@ -41,7 +41,7 @@ def with_keeper(points: DataFrame, rank: str, spacing_m: int) -> DataFrame:
     spots, size = counted(points.groupBy(*_POINT).agg(F.min(rank).alias("keeper")).withColumn("at", position()))
     kept = _kept_points(spots.select("at", "keeper"), size, spacing_m)
     keepers = join_nearby(spots.drop("keeper"), kept, spacing_m).groupBy(*_POINT).agg(F.min("keeper").alias("keeper"))
-    return lookup(points, keepers, _POINT)
+    return balanced_lookup(points, keepers, _POINT)
 
 
 def _kept_points(candidates: DataFrame, left: int, spacing_m: int) -> DataFrame:

@@ -24,6 +24,7 @@ from meritatlas.sources.cache_files import (
     judged_files,
     newest_entries,
     read_cache_files,
+    rejected_files,
     write_cache_files,
 )
 from meritatlas.sources.result_files import as_json, as_parquet
@@ -69,8 +70,8 @@ def import_address_cache_files(
 ) -> DataFrame:
     """Turn saved JSON address caches into one table in which the newest entry wins, even a failure.
 
-    Reads the file or folder ``address_files``, or else the ``cache_files`` table. Unreadable files are listed
-    beside the table and stop nothing.
+    Reads the file or folder ``address_files``, or else the ``cache_files`` table. Ids that were saved as numbers get
+    their eight digits back. Unreadable files are listed beside the table and stop nothing.
     """
     return _import(Workspace(spark, data_dir, work_dir), ADDRESSES, address_files)
 
@@ -89,8 +90,7 @@ def import_coord_cache_files(
 
 def cache_file_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Tell for every saved cache file whether it can be imported, and how many entries it holds."""
-    files = Workspace(spark, data_dir, work_dir).table("cache_files")
-    return union_all(judged_files(files, kind) for kind in (ADDRESSES, COORDS))
+    return judged_files(Workspace(spark, data_dir, work_dir).table("cache_files"))
 
 
 def upsert_caches(
@@ -99,17 +99,21 @@ def upsert_caches(
     work_dir: str | None = None,
     address_files: str | None = None,
     coord_files: str | None = None,
+    cache_dir: str | None = None,
 ) -> DataFrame:
     """Merge saved JSON caches into both caches and save them. An imported entry wins, even a failure.
 
-    Reads the files or folders named, or the ``cache_files`` table if neither is. Returns what was stored, each entry
-    marked ``inserted``, ``updated``, ``unchanged`` or ``kept``.
+    Reads the files or folders named, or the ``cache_files`` table if none is. ``cache_dir`` holds files of both kinds,
+    with ``address`` or ``coord`` in their names. Rejected files are listed in ``cache_import`` and stop nothing.
+    Returns what was stored, each entry marked ``inserted``, ``updated``, ``unchanged`` or ``kept``.
     """
     space = Workspace(spark, data_dir, work_dir)
-    files = _saved_files(space, {ADDRESSES: address_files, COORDS: coord_files})
+    files = _saved_files(space, {ADDRESSES: address_files, COORDS: coord_files, None: cache_dir})
     addresses = _upserted(space.address_cache.read(), files, ADDRESSES, lambda text: text)
     coords = _upserted(space.coord_cache.read(), files, COORDS, listed_point)
-    return entry_listing(*_save_both(space, addresses, coords))
+    report = partial(space.publish, "cache_import", rejected_files=as_json(rejected_files(files)))
+    saved, _ = side_by_side(spark, partial(_save_both, space, addresses, coords), report)
+    return entry_listing(*saved)
 
 
 def export_cache_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -229,15 +233,15 @@ def _save_both(space: Workspace, addresses: DataFrame, coords: DataFrame) -> lis
     return side_by_side(space.spark, *saves)
 
 
-def _saved_files(space: Workspace, paths: dict[CacheKind, str | None]) -> DataFrame:
+def _saved_files(space: Workspace, paths: dict[CacheKind | None, str | None]) -> DataFrame:
     named = [read_cache_files(space.spark, path, kind) for kind, path in paths.items() if path]
-    return union_all(named) if named else space.table("cache_files")
+    return union_all(named) if named else space.table_or_empty("cache_files")
 
 
 def _import(space: Workspace, kind: CacheKind, path: str | None) -> DataFrame:
     files = _saved_files(space, {kind: path})
     entries = newest_entries(files, kind)
-    rejected = judged_files(files, kind).where(F.col("verdict") != "ok").drop("entries")
+    rejected = rejected_files(files.where(F.col("kind") == kind.name))
     folder = space.publish(f"{kind.name}_import", entries=as_parquet(entries), rejected_files=as_json(rejected))
     return space.spark.read.schema(entries.schema).parquet(f"{folder}/entries")
 

@@ -13,9 +13,10 @@ from meritatlas.operators.keyed import lookup
 from meritatlas.plans.shared import known_answers
 from meritatlas.scratch import materialize
 from meritatlas.sources.result_files import as_parquet
+from meritatlas.sources.streamed import ANSWERS
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import POINT, with_address
-from meritatlas.steps.geocoding import ANSWER_SCHEMA, PLACE, geocoded, latest_answers, uncached_places, with_queries
+from meritatlas.steps.geocoding import PLACE, geocoded, uncached_places, with_queries
 from meritatlas.steps.schools import tallied, valid_schools
 
 # Two answers this close count as the same place.
@@ -35,8 +36,8 @@ def build_gazetteer(spark: SparkSession, data_dir: str, work_dir: str | None = N
     space = Workspace(spark, data_dir, work_dir)
     # Listed before the calls are, so that a file that lands in between is not taken as read.
     files = space.files_of("geocoder_calls")
-    space.publish("gazetteer", answers=as_parquet(latest_answers(known_answers(space))), files=as_parquet(files))
-    return space.output("gazetteer").read_part("answers", ANSWER_SCHEMA)
+    space.publish("gazetteer", answers=as_parquet(ANSWERS.merge(known_answers(space))), files=as_parquet(files))
+    return space.output("gazetteer").read_part("answers", ANSWERS.schema)
 
 
 def geocode_worklist(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -61,7 +62,7 @@ def geocode_cascade_backup(spark: SparkSession, data_dir: str, work_dir: str | N
 
 def geocoder_disagreement(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Compare the two geocoders' answers query by query, to judge whether the free one would do."""
-    answers = latest_answers(known_answers(Workspace(spark, data_dir, work_dir)))
+    answers = ANSWERS.merge(known_answers(Workspace(spark, data_dir, work_dir)))
     sides = answers.groupBy("query_text").pivot("provider", list(GEOCODERS)).agg(*(F.max(c).alias(c) for c in POINT))
     apart = distance_m(*(position(f"{name}_latitude", f"{name}_longitude") for name in GEOCODERS))
     verdict = (

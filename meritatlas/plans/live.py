@@ -2,6 +2,9 @@
 
 They land the replies in the work folder, where the batch jobs read them together with the tables of the data
 folder. Replies are landed batch by batch, so a stop loses one batch at most, and a rerun asks only for the rest.
+
+A key stays out of the caches until a service has given its final word on it. So an outage, however few requests it
+hits, is never remembered as a school's own failure.
 """
 
 from __future__ import annotations
@@ -16,14 +19,15 @@ from pyspark.sql import functions as F
 
 from meritatlas.functions.geocoders import PRIMARY, Geocoder, answered_point
 from meritatlas.operators.frames import union_all
-from meritatlas.operators.keyed import lookup
+from meritatlas.operators.keyed import balanced_lookup, lookup
 from meritatlas.operators.ordering import with_rank
 from meritatlas.scratch import counted, materialize, write_table
 from meritatlas.sources.tables import SCHEMAS, no_rows
 from meritatlas.sources.web import Service, call_geocoder, fetch_pages
 from meritatlas.sources.workspace import Workspace
+from meritatlas.steps.caches import with_cache_key
 from meritatlas.steps.geocoding import PLACE, uncached_places, with_queries
-from meritatlas.steps.pages import latest_pages
+from meritatlas.steps.pages import latest_pages, school_fetches
 from meritatlas.steps.resolution import uncached_schools
 from meritatlas.steps.schools import chosen_schools, rank_order
 
@@ -31,18 +35,16 @@ log = logging.getLogger(__name__)
 
 # A batch holds as many requests as the service allows in this time.
 BATCH_SECONDS = 60
-# From this size on, a batch without one final reply means that the service is down or refuses the key.
-OUTAGE_REQUESTS = 20
 
 # Which landed rows are a service's final word, be it "not found", as opposed to a failure of the service.
 _IS_FINAL = {
-    "school_pages": "status < 400 OR status IN (404, 410)",
+    "school_pages": "status IN (200, 404, 410)",
     "geocoder_calls": "status IN ('OK', 'EMPTY')",
 }
 
 
 class ServiceOutage(RuntimeError):
-    """Stops a run before the caches remember a service's outage as the failures of its schools."""
+    """Stops a run when a geocoder refuses the key, since no further request would fare better."""
 
 
 def fetch_pages_live(
@@ -56,12 +58,22 @@ def fetch_pages_live(
 ) -> DataFrame:
     """Fetch the pages of the schools that have neither a cache entry nor a landed page, best merit first.
 
-    Returns the new fetches, failures included.
+    Returns the new fetches, failures and the hops of redirects included.
     """
     space = Workspace(spark, data_dir, work_dir)
-    uncached = uncached_schools(chosen_schools(space.results(statistics), top_n), space.address_cache.read())
-    wanted = uncached.join(latest_pages(space.table_or_empty("school_pages")), "school_id", "left_anti")
-    return _land(space, "school_pages", wanted, rank_order(), site, lambda batch: fetch_pages(batch, site))
+    schools = chosen_schools(space.results(statistics), top_n)
+    uncached = uncached_schools(schools, space.address_cache.saved())
+    wanted = materialize(uncached.join(latest_pages(space.table_or_empty("school_pages")), "school_id", "left_anti"))
+    space.address_cache.note_lookups(wanted, unsettled=wanted)
+    fetches = _land(space, "school_pages", wanted, rank_order(), site, lambda batch: fetch_pages(batch, site))
+
+    unsettled = materialize(wanted.join(school_fetches(fetches.where(_IS_FINAL["school_pages"])), "school_id", "anti"))
+    space.address_cache.note_lookups(wanted, unsettled)
+    # Until its page has come, a school is placed by its municipality, which no geocoder has been asked about for it.
+    homeless = balanced_lookup(schools, unsettled.select("school_id"), ["school_id"], "left_semi")
+    towns = with_cache_key(homeless.withColumn("address", F.lit("")))
+    space.coord_cache.note_lookups(towns, unsettled=towns)
+    return fetches
 
 
 def geocode_live(
@@ -81,21 +93,25 @@ def geocode_live(
     """
     space = Workspace(spark, data_dir, work_dir)
     schools = chosen_schools(space.results(statistics), top_n)
-    queries = with_queries(uncached_places(schools, *space.caches()), geocoder)
+    places = materialize(with_cache_key(uncached_places(schools, *space.caches())))
+    space.coord_cache.note_lookups(places, unsettled=places)
+    queries = with_queries(places, geocoder)
     earlier_calls = space.table_or_empty("geocoder_calls").where(F.col("provider") == geocoder.name)
     pending = _with_replies(queries.withColumn("is_answered", F.lit(None)), earlier_calls)
 
     def send(batch: DataFrame) -> DataFrame:
         return call_geocoder(batch, service, geocoder)
 
-    landed = []
+    landed, unsettled = [], []
     for level in geocoder.levels:
         pending, is_due = materialize(pending), F.col("match_level") == level
         unasked = pending.where(is_due & F.col("is_answered").isNull()).select("query_text").distinct()
         landed.append(_land(space, "geocoder_calls", unasked, ["query_text"], service, send))
         updated = _with_replies(pending, landed[-1])
+        unsettled.append(updated.where(is_due & F.col("is_answered").isNull()))
         settled = updated.where(is_due & F.col("is_answered")).select(*PLACE)
         pending = lookup(updated.where(~is_due), settled, PLACE, "left_anti")
+    space.coord_cache.note_lookups(places, union_all(unsettled))
     return union_all(landed)
 
 
@@ -118,13 +134,14 @@ def _land(
     """Send the wanted requests in batches, land each batch's replies, and return them all from storage."""
     queue, total = counted(wanted)
     size, started, paths = math.ceil(service.requests_per_second * BATCH_SECONDS), time.monotonic(), []
+    landing = space.landing(table)
+    first_number = max(landing.complete(), default=0) + 1
     # Even with nothing to ask, one batch lands, so that later jobs find the table.
-    for batch in [queue] if total <= size else _batches(queue, order, size):
-        with space.landing(table).writing() as path:
+    for number, batch in enumerate([queue] if total <= size else _batches(queue, order, size), first_number):
+        with landing.writing(number) as path:
             replies = write_table(send(batch) if total else no_rows(space.spark, SCHEMAS[table]), path)
-        requests = min(size, total - len(paths) * size)
-        if requests >= OUTAGE_REQUESTS and replies.where(_IS_FINAL[table]).isEmpty():
-            raise ServiceOutage(f"All {requests} requests of a batch failed; their replies are in {path}")
+        if not replies.where(F.col("status").cast("string") == "REFUSED").isEmpty():
+            raise ServiceOutage(f"The service refuses our requests; its replies are in {path}")
         paths.append(path)
         _log_progress(table, min(len(paths) * size, total), total, time.monotonic() - started)
     return space.spark.read.schema(SCHEMAS[table]).parquet(*paths)

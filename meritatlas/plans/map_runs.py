@@ -7,22 +7,37 @@ published as a browsable page.
 
 from __future__ import annotations
 
+import time
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meritatlas.concurrency import side_by_side
+from meritatlas.functions.geo import distance_m, position
 from meritatlas.functions.geocoders import BACKUP, PRIMARY
 from meritatlas.functions.owners import is_municipal, is_private, type_label
-from meritatlas.operators.keyed import lookup
+from meritatlas.operators.frames import with_totals
+from meritatlas.operators.keyed import balanced_lookup
+from meritatlas.plans.caches import export_cache_files, stale_cached_addresses, upsert_caches
 from meritatlas.plans.shared import bare_schools, mapped_schools, resolve, resolve_addresses, resolve_points
-from meritatlas.scratch import materialize
-from meritatlas.sources.result_files import as_report
+from meritatlas.scratch import materialize, write_table
+from meritatlas.sources.result_files import as_report, log_report, write_report
 from meritatlas.sources.versions import Writer
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import POINT, cache_sizes
 from meritatlas.steps.map_data import map_files, map_totals, result_columns, tier_map_files
 from meritatlas.steps.markers import merit_markers, tier_markers
-from meritatlas.steps.resolution import located, run_figures
-from meritatlas.steps.schools import BEST_SCHOOLS, chosen_schools, cleaning_figures, ranked, ranked_and_colored, tiered
+from meritatlas.steps.resolution import located, outcome_log, run_figures
+from meritatlas.steps.schools import (
+    BEST_SCHOOLS,
+    chosen_schools,
+    cleaning_figures,
+    colored_in_range,
+    ranked,
+    ranked_and_colored,
+    tiered,
+)
 
 
 def full_extraction_run(
@@ -36,17 +51,57 @@ def full_extraction_run(
     """The main job: place every school through the caches, landed pages and primary geocoder replies.
 
     Saves both caches with their new entries, failures included, and publishes the CSV, both marker layers, the
-    legend and the run statistics. A school without an address is placed in its municipality.
+    legend, every school's outcome and a timed report. A school without an address is placed in its municipality.
     """
-    space = Workspace(spark, data_dir, work_dir)
-    results = space.results(statistics)
-    outcomes = resolve(space, chosen_schools(results, top_n).drop("owner_type"), PRIMARY, save=True, at_most=top_n)
-    schools = ranked_and_colored(located(outcomes).select("row_id", *result_columns()))
-    report = as_report("Full run", cleaning_figures(results), run_figures(outcomes))
-    space.publish("merit_map", **map_files(schools, pages=pages), report=report)
+    schools, _ = _full_run(Workspace(spark, data_dir, work_dir), statistics, top_n, pages)
     return schools.select("row_id", *result_columns(), "color")
 
 
+def run_with_cache_files(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    statistics: str | None = None,
+    top_n: int | None = None,
+    pages: bool = False,
+    cache_dir: str | None = None,
+) -> DataFrame:
+    """Load the saved JSON caches, run the main job and save both caches as JSON again, all in one go.
+
+    The files are those in ``cache_dir``, such as an earlier run's ``cache_export``, or else the ``cache_files`` table.
+    Returns the outcome that the run published for each school, with the color of its marker if it has one.
+    """
+    space = Workspace(spark, data_dir, work_dir)
+    upsert_caches(spark, data_dir, space.work_dir, cache_dir=cache_dir)
+    _, outcomes = _full_run(space, statistics, top_n, pages)
+    export_cache_files(spark, data_dir, space.work_dir)
+    return outcomes
+
+
+def relocate_moved_schools(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Renew the cached addresses that the newest pages contradict, redraw the map and tell how their markers moved.
+
+    A marker has ``moved`` or is the ``same``, is newly ``placed``, ``lost`` or still ``unplaced``. The old point never
+    stands in for an address that cannot be found.
+    """
+    space = Workspace(spark, data_dir, work_dir)
+    stale = materialize(stale_cached_addresses(spark, data_dir, space.work_dir).select("school_id", "page_address"))
+    affected = balanced_lookup(resolve(space, bare_schools(space)), stale, ["school_id"], "left_semi", costly=True)
+    before = materialize(affected.select("row_id", F.col("address").alias("old_address"), position().alias("was_at")))
+    renewed = space.address_cache.read().join(stale, "school_id", "left")
+    space.address_cache.save(renewed.select("school_id", F.coalesce("page_address", "address").alias("address")))
+    _, after = _full_run(space)
+
+    had_point, has_point = F.col("was_at.x").isNotNull(), F.col("latitude").isNotNull()
+    moved_m = F.when(had_point & has_point, distance_m(F.col("was_at"), position()))
+    change = F.when(moved_m > 0, "moved").when(moved_m == 0, "same").when(has_point, "placed").when(had_point, "lost")
+    return before.join(after, "row_id").select(
+        *("row_id", "school_id", "old_address", F.col("address").alias("new_address"), *POINT),
+        moved_m.alias("moved_m"),
+        change.otherwise("unplaced").alias("marker_change"),
+    )
+
+
 def cache_only_run(
     spark: SparkSession,
     data_dir: str,
@@ -104,14 +159,14 @@ def backup_best_schools_run(
     """Place the best schools with the free backup geocoder, and color them by fixed thresholds.
 
     Only these schools are looked up, and one that gets no point is not replaced. Saves the same caches as the
-    main job, and publishes the CSV, the marker layer and the run statistics.
+    main job, and publishes the CSV, the marker layer, every school's outcome and a timed report.
     """
     space = Workspace(spark, data_dir, work_dir)
     results = space.results(statistics)
     outcomes = resolve(space, chosen_schools(results, top_n).drop("owner_type"), BACKUP, save=True, at_most=top_n)
     schools = tiered(located(outcomes))
-    report = as_report("Backup run", cleaning_figures(results), run_figures(outcomes))
-    space.publish("best_schools_map", **tier_map_files(schools, pages), report=report)
+    figures = cleaning_figures(results), run_figures(outcomes)
+    _publish_run(space, "best_schools_map", tier_map_files(schools, pages), outcome_log(outcomes), *figures)
     return schools.select("row_id", *result_columns(), "color")
 
 
@@ -149,11 +204,40 @@ def resume_interrupted_run(
     traced = resolve(second, bare_schools(second), save=True)
     for what, key, entries in (("address", "school_id", early_addresses), ("point", "cache_key", early_points)):
         origin = F.when(F.col(f"{what}_is_new"), "after_restart").when(F.col("asked_by").isNotNull(), "before_stop")
-        marked = lookup(traced, entries.select(key, "asked_by"), [key])
+        marked = balanced_lookup(traced, entries.select(key, "asked_by"), [key], costly=True)
         traced = marked.withColumn(f"{what}_origin", origin.otherwise("cache")).drop("asked_by")
     result = traced.select("row_id", "school_id", "address", *POINT, "address_origin", "point_origin")
     return second.publish_table("resumed_run", result)
 
 
+def _full_run(
+    space: Workspace, statistics: str | None = None, top_n: int | None = None, pages: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Do the main job's work, and return the schools on its map and the published outcomes of all."""
+    results = space.results(statistics)
+    outcomes = resolve(space, chosen_schools(results, top_n).drop("owner_type"), PRIMARY, save=True, at_most=top_n)
+    schools = ranked_and_colored(located(outcomes).select("row_id", *result_columns()))
+    shown = F.when(F.col("latitude").isNotNull(), F.col("merit_value"))
+    tinted = colored_in_range(with_totals(outcomes, F.min(shown).alias("min_merit"), F.max(shown).alias("max_merit")))
+    log = outcome_log(tinted, F.when(shown.isNotNull(), F.col("color")).alias("color"))
+    figures = cleaning_figures(results), run_figures(outcomes)
+    return schools, _publish_run(space, "merit_map", map_files(schools, pages=pages), log, *figures)
+
+
+def _publish_run(
+    space: Workspace, name: str, files: dict[str, Writer], outcomes: DataFrame, *figures: DataFrame
+) -> DataFrame:
+    """Publish a map with its outcomes and, last of all, its report. Returns the outcomes from storage."""
+    with space.output(name).writing() as path:
+        report, stored, *_ = side_by_side(
+            space.spark,
+            partial(log_report, path, *figures),
+            partial(write_table, outcomes, f"{path}/outcomes"),
+            *(partial(write, f"{path}/{part}") for part, write in files.items()),
+        )
+        write_report(space.spark, f"{path}/report", {**report, "elapsed_s": time.monotonic() - space.opened_at})
+    return stored
+
+
 def _cache_report(space: Workspace, schools: DataFrame) -> Writer:
     return as_report("Map from the caches", cache_sizes(*space.caches()), map_totals(schools))

@@ -10,8 +10,8 @@ from meritatlas.functions.geo import mercator_tile
 from meritatlas.operators.breaks import band_by_breaks, natural_breaks
 from meritatlas.operators.frames import union_all
 from meritatlas.operators.ordering import with_group_rank
-from meritatlas.plans.shared import mapped_schools
-from meritatlas.scratch import materialize
+from meritatlas.plans.shared import mapped_schools, mapped_tallies
+from meritatlas.scratch import materialize, measure
 from meritatlas.sources.result_files import as_csv, as_lines, as_parquet, read_csv
 from meritatlas.sources.site import OPENING_ZOOM, listed_files
 from meritatlas.sources.workspace import Workspace
@@ -21,6 +21,8 @@ from meritatlas.steps.markers import merit_markers, ranked_markers, with_feature
 from meritatlas.steps.schools import RANK_COLUMNS, colored, rank_order, ranked, ranked_and_colored
 
 DEEPEST_ZOOM = 12
+# Chance alone puts one area in twenty so many standard errors from the mean.
+NOTABLE_Z = 1.96
 
 
 def map_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -30,13 +32,13 @@ def map_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 def map_legend(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Build the legend: ten equally wide merit ranges with their colors and numbers of schools."""
-    merits = mapped_schools(Workspace(spark, data_dir, work_dir)).select("merit_value")
-    return legend(colored(merits)).select("band", "color", "range_start", "range_end", "schools")
+    bands = legend(colored(_merit_counts(Workspace(spark, data_dir, work_dir))), weight=F.col("count"))
+    return bands.select("band", "color", "range_start", "range_end", "schools")
 
 
 def natural_break_bands(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit the ten bands to the distribution of merits, since equal widths crowd most schools into a few colors."""
-    counts = materialize(mapped_schools(Workspace(spark, data_dir, work_dir)).groupBy("merit_value").count())
+    counts = materialize(_merit_counts(Workspace(spark, data_dir, work_dir)))
     merit, rows = F.col("merit_value"), F.col("count")
     band = band_by_breaks(merit, natural_breaks(counts, "merit_value", "count", BANDS))
     return (
@@ -102,6 +104,35 @@ def map_tile_pyramid(spark: SparkSession, data_dir: str, work_dir: str | None =
     return spark.read.schema(tiles.schema).parquet(f"{path}/tiles").select(*tiles.columns)
 
 
+def merit_hot_spots(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Find the map tiles around which high or low merit gathers more than chance would explain.
+
+    The ``z_score`` is Getis and Ord's statistic for the block of a tile and the eight that touch it. It is null if the
+    block holds all schools, or if all merits are equal.
+    """
+    merit, names = F.col("merit_value"), ("tile_x", "tile_y")
+    tile = dict(zip(names, mercator_tile(F.col("latitude"), F.col("longitude"), DEEPEST_ZOOM)))
+    schools, overall = measure(
+        mapped_schools(Workspace(spark, data_dir, work_dir)).withColumns(tile).select(*names, merit),
+        F.count("*").alias("schools"),
+        F.avg(merit).alias("mean"),
+        F.when(F.min(merit) < F.max(merit), F.stddev_pop(merit)).alias("deviation"),
+    )
+    tiles = schools.groupBy(*names).agg(F.count("*").alias("rows"), F.sum(merit - overall.mean).alias("excess"))
+    around = tiles.withColumn("east", F.explode(F.lit([-1, 0, 1]))).withColumn("south", F.explode(F.lit([-1, 0, 1])))
+    blocks = around.groupBy(F.expr("tile_x + east AS tile_x"), F.expr("tile_y + south AS tile_y")).agg(
+        F.sum(F.when(F.expr("east = 0 AND south = 0"), F.col("rows"))).alias("schools"),
+        F.sum("rows").alias("block_schools"),
+        (F.sum("excess") / F.sum("rows")).alias("excess"),
+    )
+    size = F.col("block_schools")
+    error = overall.deviation * F.sqrt(F.try_divide((overall.schools - size) / size, F.lit(overall.schools - 1)))
+    z_score = F.try_divide("excess", error)
+    spot = F.when(z_score >= NOTABLE_Z, "hot").when(z_score <= -NOTABLE_Z, "cold").otherwise("none")
+    scores = {"block_mean": F.col("excess") + overall.mean, "z_score": z_score, "spot": spot}
+    return blocks.dropna(subset="schools").withColumns(scores).drop("excess")
+
+
 def map_preview_sample(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, one_in: int = 10, seed: int = 0
 ) -> DataFrame:
@@ -129,3 +160,7 @@ def publish_interactive_maps(spark: SparkSession, data_dir: str, work_dir: str |
         listed_files(spark.read.text(f"{path}/{name}/level0"), 0).select(F.lit(name).alias("page"), "*").drop("level")
         for name in pages
     )
+
+
+def _merit_counts(space: Workspace) -> DataFrame:
+    return mapped_tallies(space, "merit_value").groupBy("merit_value").agg(F.sum("rows").alias("count"))

@@ -10,7 +10,7 @@ from meritatlas.functions.numbers import parse_figure
 from meritatlas.functions.owners import MUNICIPAL, PRIVATE, is_municipal, is_private
 from meritatlas.functions.text import is_filled
 from meritatlas.operators.frames import with_totals
-from meritatlas.operators.keyed import lookup
+from meritatlas.operators.keyed import balanced_lookup, lookup
 from meritatlas.operators.ordering import exact_medians, with_running_total
 from meritatlas.scratch import materialize
 from meritatlas.sources.result_files import log_report
@@ -129,4 +129,4 @@ def approx_merit_deciles(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 
 def _with_county(space: Workspace, schools: DataFrame) -> DataFrame:
-    return lookup(schools, space.table("municipalities").select("municipality", "county"), ["municipality"])
+    return balanced_lookup(schools, space.table("municipalities").select("municipality", "county"), ["municipality"])

@@ -12,9 +12,9 @@ from meritatlas.operators.graphs import follow_chains
 from meritatlas.operators.keyed import latest, lookup
 from meritatlas.operators.ordering import runs_of_equal_values, with_rank
 from meritatlas.scratch import counted, materialize
+from meritatlas.sources.tables import FETCH_ORDER
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.pages import (
-    FETCH_ORDER,
     latest_pages,
     pages_about,
     school_fetches,

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from meritatlas.functions.owners import is_municipal, is_private
 from meritatlas.operators.geomedian import geometric_medians
-from meritatlas.operators.keyed import lookup
+from meritatlas.operators.keyed import balanced_lookup
 from meritatlas.operators.kmeans import with_centre
 from meritatlas.operators.linkage import with_cluster
 from meritatlas.operators.nearest import nearest_neighbors
 from meritatlas.operators.thinning import with_keeper
-from meritatlas.plans.shared import mapped_schools
+from meritatlas.plans.shared import mapped_schools, mapped_tallies
 from meritatlas.scratch import materialize
 from meritatlas.sources.site import MAP_CENTRE
 from meritatlas.sources.workspace import Workspace
@@ -77,7 +77,7 @@ def marker_clusters(spark: SparkSession, data_dir: str, work_dir: str | None = N
         F.count("*").alias("cluster_size"),
         F.avg("merit_value").alias("cluster_merit"),
     )
-    return lookup(clustered.select("row_id", "school_id", "cluster"), campuses, ["cluster"]).drop("cluster")
+    return balanced_lookup(clustered.select("row_id", "school_id", "cluster"), campuses, ["cluster"]).drop("cluster")
 
 
 def declutter_rank_labels(
@@ -88,15 +88,15 @@ def declutter_rank_labels(
     labels = ranked(schools.select(*RANK_COLUMNS, *POINT)).select("row_id", "merit_rank", *POINT)
     keepers = labels.select(F.col("merit_rank").alias("keeper"), F.col("row_id").alias("keeper_row_id"))
     is_shown = F.col("keeper") == F.col("merit_rank")
-    return lookup(with_keeper(labels, "merit_rank", spacing_m), keepers, ["keeper"]).select(
+    return balanced_lookup(with_keeper(labels, "merit_rank", spacing_m), keepers, ["keeper"], costly=True).select(
         "row_id", "merit_rank", is_shown.alias("shown"), F.when(~is_shown, F.col("keeper_row_id")).alias("hidden_by")
     )
 
 
 def municipality_median_points(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Find the geometric median of each municipality's schools: a fallback position that wrong points barely move."""
-    schools = mapped_schools(Workspace(spark, data_dir, work_dir)).where(F.col("municipality").isNotNull())
-    return geometric_medians(schools, "municipality").withColumnRenamed("points", "schools")
+    schools = mapped_tallies(Workspace(spark, data_dir, work_dir)).where(F.col("municipality").isNotNull())
+    return geometric_medians(schools, "municipality", "rows").withColumnRenamed("points", "schools")
 
 
 def school_map_regions(spark: SparkSession, data_dir: str, work_dir: str | None = None, count: int = 20) -> DataFrame:
@@ -106,8 +106,9 @@ def school_map_regions(spark: SparkSession, data_dir: str, work_dir: str | None
     """
     schools = materialize(mapped_schools(Workspace(spark, data_dir, work_dir)).select("row_id", *POINT))
     centred = with_centre(schools, count, east_scale=math.cos(math.radians(MAP_CENTRE[0])))
-    names = centred.groupBy("centre").agg(F.min("row_id").alias("region_id"))
-    return lookup(centred, names, ["centre"]).select("row_id", *POINT, "region_id", "centre_lat", "centre_lon")
+    # One row for each of the ``count`` regions.
+    names = F.broadcast(centred.groupBy("centre").agg(F.min("row_id").alias("region_id")))
+    return centred.join(names, "centre").select("row_id", *POINT, "region_id", "centre_lat", "centre_lon")
 
 
 def _searchable(space: Workspace) -> DataFrame:

@@ -9,10 +9,10 @@ from meritatlas.functions.geo import distance_m, position, valid_point
 from meritatlas.functions.geocoders import GEOCODERS, place_in_key, town_query
 from meritatlas.functions.text import single_spaced
 from meritatlas.operators.frames import union_all
-from meritatlas.operators.keyed import earliest, latest, lookup, narrowed_if_few
-from meritatlas.plans.shared import bare_schools, known_answers, mapped_schools
+from meritatlas.operators.keyed import balanced_lookup, earliest, latest, lookup, narrowed_if_few
+from meritatlas.plans.shared import bare_schools, known_answers, resolve
 from meritatlas.scratch import counted, materialize
-from meritatlas.sources.cache_files import ADDRESSES, newest_entries, read_cache_files
+from meritatlas.sources.cache_files import ADDRESSES, SAVE_ORDER, address_entries, read_cache_files
 from meritatlas.sources.statistics_files import accepted_results, judged_lines
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import POINT, usable_points, with_points_replaced
@@ -21,8 +21,6 @@ from meritatlas.steps.geocoding import answered_calls, answers_about, with_answe
 from meritatlas.steps.schools import listed_schools, merit_range, valid_schools
 from meritatlas.steps.yearly import RELEASE_ORDER
 
-ID_DIGITS = 8
-
 
 def repeated_schools(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """List the schools that the statistics hold more than once, since every repeat takes a rank and a marker.
@@ -45,19 +43,20 @@ def repeated_schools(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def town_level_markers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """List the mapped schools that stand on their municipality's fallback point rather than at their address.
+    """List the schools that a full run puts on their municipality's fallback point rather than at their address.
 
     The coordinate cache does not say which query gave a point, and a run counts these schools as found. A fallback
     point is one that a geocoder ever gave for the municipality alone, or that is cached for it without an address.
     """
     space = Workspace(spark, data_dir, work_dir)
     query = town_query(F.col("municipality")).alias("query_text")
-    markers = mapped_schools(space).select("row_id", "school_id", "municipality", "address", *POINT, query)
+    found = resolve(space, bare_schools(space)).where(F.col("latitude").isNotNull())
+    markers = found.select("row_id", "school_id", "municipality", "address", *POINT, query)
     towns, size = counted(valid_schools(space.results()).select(query).distinct())
     answered = narrowed_if_few(answered_calls(space.table("geocoder_calls")), "query_text", towns, size)
     cached = _cached_places(space).where(F.col("address").isNull() & F.col("municipality").isNotNull())
     fallbacks = materialize(answered.select("query_text", *POINT).union(cached.select(query, *POINT)).distinct())
-    return lookup(markers, fallbacks, ["query_text", *POINT], "left_semi").drop("query_text")
+    return balanced_lookup(markers, fallbacks, ["query_text", *POINT], "left_semi", costly=True).drop("query_text")
 
 
 def repair_municipality_names(
@@ -124,17 +123,18 @@ def restore_school_ids(
 ) -> DataFrame:
     """Give the ids in saved JSON address caches their lost leading zeros back, and add those entries to the cache.
 
-    An id that was saved as a number matches no school. Its entry is ``restored`` if a listed school has the padded id
-    and the cache lacks it; otherwise it is ``already_cached`` or ``unlisted``.
+    Unlike ``upsert_caches``, this touches only ids that were ever saved as numbers, and replaces nothing. The newest
+    entry in any spelling is ``restored`` if a listed school has the id and the cache lacks it; otherwise it is
+    ``already_cached`` or ``unlisted``.
     """
     space = Workspace(spark, data_dir, work_dir)
     files = read_cache_files(spark, address_files, ADDRESSES) if address_files else space.table("cache_files")
-    short = newest_entries(files, ADDRESSES).where(F.col("school_id").rlike(rf"\A\d{{1,{ID_DIGITS - 1}}}\z"))
-    padded = short.withColumns({"saved_id": F.col("school_id"), "school_id": F.lpad("school_id", ID_DIGITS, "0")})
+    was_short = F.max(F.col("saved_id") != F.col("school_id")).alias("was_short")
+    spellings = address_entries(files).where(F.col("school_id").startswith("0"))
+    entries = latest(spellings, ["school_id"], SAVE_ORDER, was_short).where("was_short")
 
     listed = listed_schools(space.results()).select("school_id", F.lit(True).alias("is_listed")).distinct()
     cached = space.address_cache.read().select("school_id", F.lit(True).alias("is_cached"))
-    entries = latest(padded, ["school_id"], ["saved_at", "file_id", "saved_id"])
     for ids in (listed, cached):
         entries = entries.join(ids.where(F.col("school_id").startswith("0")), "school_id", "left")
 

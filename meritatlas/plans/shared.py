@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from meritatlas.functions.clock import instant
 from meritatlas.functions.geocoders import PRIMARY, Geocoder
+from meritatlas.operators.frames import union_all
 from meritatlas.operators.keyed import probe
-from meritatlas.sources.workspace import FILE_SCHEMA, Workspace
+from meritatlas.sources.streamed import ANSWERS, CALL_FILES
+from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import placed_by_caches, probed
-from meritatlas.steps.geocoding import ANSWER_SCHEMA, answered_calls
+from meritatlas.steps.geocoding import answered_calls
 from meritatlas.steps.resolution import new_addresses, new_coords, with_address_outcome, with_point_outcome
-from meritatlas.steps.schools import chosen_schools, valid_schools
+from meritatlas.steps.schools import chosen_schools, tallied, valid_schools
 
 
 class Resolved(NamedTuple):
@@ -29,6 +31,11 @@ def mapped_schools(space: Workspace, statistics: str | None = None, top_n: int |
     return placed_by_caches(chosen_schools(space.results(statistics), top_n), *space.caches(), top_n)
 
 
+def mapped_tallies(space: Workspace, *more_columns: str) -> DataFrame:
+    """``mapped_schools`` for a job that only counts: rows equal in these columns come as one, with ``rows``."""
+    return placed_by_caches(tallied(valid_schools(space.results()), *more_columns), *space.caches())
+
+
 def probed_schools(space: Workspace) -> DataFrame:
     """All valid rows with what each cache knows of them."""
     return probed(valid_schools(space.results()), *space.caches())
@@ -42,15 +49,17 @@ def bare_schools(space: Workspace, statistics: str | None = None, top_n: int | N
 def known_answers(space: Workspace) -> DataFrame:
     """The geocoders' answers, the newest to each query among them.
 
-    Once ``build_gazetteer`` has stored its table, that stands in for all the files of calls that it was built from.
+    A gazetteer that ``build_gazetteer`` or a stream has stored stands in for the files of calls it was built from.
     """
-    stored = space.output("gazetteer")
-    if not stored.current():
+    built, tables = space.output("gazetteer"), (ANSWERS, CALL_FILES)
+    gazetteers = [[store.unmerged(table) for table in tables] for store in space.streams_keeping(ANSWERS)]
+    if built.current():
+        gazetteers.append([built.read_part(table.name, table.schema) for table in tables])
+    if not gazetteers:
         return answered_calls(space.table("geocoder_calls"))
-    unread = space.files_of("geocoder_calls").subtract(stored.read_part("files", FILE_SCHEMA))
-    oldest_unread = unread.agg(F.unix_micros(F.min("written_at"))).first()[0]
-    recent = space.table("geocoder_calls", written_since=instant(oldest_unread))
-    return stored.read_part("answers", ANSWER_SCHEMA).unionByName(answered_calls(recent))
+    answers, files = map(union_all, zip(*gazetteers))
+    oldest_unread = space.files_of("geocoder_calls").subtract(files).agg(F.unix_micros(F.min("written_at"))).first()[0]
+    return answers.unionByName(answered_calls(space.table("geocoder_calls", written_since=instant(oldest_unread))))
 
 
 def resolve_addresses(space: Workspace, schools: DataFrame, save: bool = False, at_most: int | None = None) -> Resolved:
@@ -66,7 +75,7 @@ def resolve_points(
     space: Workspace, addressed: DataFrame, geocoder: Geocoder = PRIMARY, save: bool = False, at_most: int | None = None
 ) -> Resolved:
     """Give every school of ``resolve_addresses`` its point, from the cache or else from the landed replies."""
-    asked = probe(addressed, space.coord_cache.read(), "cache_key", at_most)
+    asked = probe(addressed, space.coord_cache.read(), "cache_key", at_most, costly=True)
     entries = new_coords(asked, known_answers(space), geocoder)
     if save:
         entries = space.coord_cache.extend(entries)

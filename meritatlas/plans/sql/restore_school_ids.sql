@@ -1,8 +1,7 @@
--- uses: import_address_cache_files
-SELECT padded AS school_id, school_id AS saved_id, address,
-    CASE WHEN padded IN (SELECT school_id FROM address_cache) THEN 'already_cached'
-        WHEN padded IN (SELECT school_id FROM school_results) THEN 'restored'
+-- uses: saved_entries
+SELECT entry_key AS school_id, saved_key AS saved_id, value ->> '$' AS address,
+    CASE WHEN entry_key IN (SELECT school_id FROM address_cache) THEN 'already_cached'
+        WHEN entry_key IN (SELECT school_id FROM school_results) THEN 'restored'
         ELSE 'unlisted' END AS outcome
-FROM (SELECT *, lpad(school_id, 8, '0') AS padded FROM import_address_cache_files) saved
-WHERE regexp_full_match(saved.school_id, '[0-9]{1,7}')
-QUALIFY row_number() OVER (PARTITION BY padded ORDER BY saved_at DESC, file_id DESC, saved.school_id DESC) = 1
+FROM saved_entries
+WHERE kind = 'address' AND entry_key IN (SELECT entry_key FROM saved_spellings WHERE saved_key <> entry_key)

@@ -1,11 +1,5 @@
--- uses: cache_file_audit
+-- uses: saved_spellings
 -- The winning entry of each key among the readable cache files.
-SELECT kind, if(kind = 'address', regexp_replace(key, '\.0$', ''), key) AS entry_key, value, file_id, saved_at
-FROM (
-    SELECT *, unnest(json_keys(body)) AS key, unnest(json_extract(body, '$.*')) AS value,
-        generate_subscripts(json_keys(body), 1) AS place
-    FROM (
-        SELECT a.*, if(verdict = 'ok', body, '{}') AS body FROM cache_files JOIN cache_file_audit a USING (file_id)
-    )
-)
+SELECT kind, entry_key, saved_key, value, file_id, saved_at
+FROM saved_spellings
 QUALIFY row_number() OVER (PARTITION BY kind, entry_key ORDER BY saved_at DESC, file_id DESC, place DESC) = 1

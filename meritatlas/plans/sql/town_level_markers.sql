@@ -1,6 +1,6 @@
--- uses: mapped_rows, answered_calls, cached_places
+-- uses: run_points, answered_calls, cached_places
 SELECT row_id, school_id, municipality, address, latitude, longitude
-FROM mapped_rows s
+FROM (FROM run_points WHERE provider = 'primary') s
 WHERE EXISTS (
     FROM answered_calls a
     WHERE a.query_text = coalesce(s.municipality, 'nan') || ', Sweden'

@@ -11,18 +11,31 @@ from pyspark.sql import functions as F
 from meritatlas.functions.owners import UNKNOWN
 from meritatlas.operators.frames import stored_with_totals
 from meritatlas.operators.keyed import lookup
+from meritatlas.scratch import materialize
 from meritatlas.sources.result_files import as_parquet
-from meritatlas.sources.statistics_files import accepted_results, is_data_line, judged_lines, sorted_out, usable_files
+from meritatlas.sources.statistics_files import (
+    HEADER_SCHEMA,
+    accepted_results,
+    headers,
+    is_data_line,
+    judged_lines,
+    sorted_out,
+)
+from meritatlas.sources.tables import SCHEMAS
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import placed_by_caches
 from meritatlas.steps.map_data import map_files, result_columns
 from meritatlas.steps.schools import colored_in_range, merit_range, ranked_total
 from meritatlas.steps.yearly import (
+    LEDGER_SCHEMA,
+    RELEASE_ORDER,
     RESULT_SCHEMA,
     SCHOOL_YEAR,
     YEARLY_COLUMNS,
     in_adjacent_year,
+    ledger_with,
     newest_results,
+    not_in_ledger,
     ranked_per_year,
     through_the_years,
     yearly_results,
@@ -64,18 +77,28 @@ def merge_yearly_results(
 ) -> DataFrame:
     """Merge exports and late corrections into a stored table with one result per school and year.
 
-    The names of the merged files are stored with it, so a file that is offered again is not even parsed.
+    A line is known by its file's name and release time and by its number. So one that is offered again counts once,
+    while a late line and a file released anew under its name are taken up. Lines wait for their header if they come
+    before it.
     """
     space = Workspace(spark, data_dir, work_dir)
-    stored = space.output("yearly_results")
-    merged_files = stored.read_part("files", "file_name string")
+    stored, offered = space.output("yearly_results"), space.export_lines(exports)
+    merged = stored.read_part("merged", LEDGER_SCHEMA)
     earlier = stored.read_part("results", f"{RESULT_SCHEMA}, versions bigint")
 
-    lines = lookup(space.export_lines(exports), merged_files, ["file_name"], "left_anti")
-    incoming = accepted_results(judged_lines(lines)).withColumn("versions", F.lit(1))
-    results = newest_results(earlier.unionByName(incoming), F.sum("versions").alias("versions"))
-    files = merged_files.unionByName(usable_files(lines))
-    space.publish("yearly_results", results=as_parquet(results), files=as_parquet(files))
+    arrived = headers(offered)
+    known = materialize(arrived.union(stored.read_part("headers", HEADER_SCHEMA).join(arrived, "file_name", "anti")))
+    waited = stored.read_part("waiting", SCHEMAS["stat_lines"]).join(offered, list(RELEASE_ORDER), "anti")
+    lines = materialize(sorted_out(judged_lines(not_in_ledger(offered, merged).unionByName(waited), known)))
+
+    incoming = accepted_results(lines).withColumn("versions", F.lit(1))
+    space.publish(
+        "yearly_results",
+        results=as_parquet(newest_results(earlier.unionByName(incoming), F.sum("versions").alias("versions"))),
+        merged=as_parquet(ledger_with(merged, incoming)),
+        headers=as_parquet(known),
+        waiting=as_parquet(lines.where(is_data_line() & (F.col("outcome") == "no_header")).select(*offered.columns)),
+    )
     return stored.read_part("results", f"{RESULT_SCHEMA}, versions bigint").select(*YEARLY_COLUMNS, "versions")
 
 
@@ -148,3 +171,43 @@ def school_turnover(
 
     dated = stored_with_totals(counts, F.collect_set(F.col("school_year").cast("long")).alias("years"))
     return dated.withColumns({name: if_comparable(name, step) for name, step in steps.items()}).drop("years")
+
+
+def merit_inequality_by_year(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, exports: str | None = None
+) -> DataFrame:
+    """Measure each year's gaps in merit, and their shares between counties, between municipalities and within them.
+
+    The Gini coefficient follows from the ranks, so no two schools are compared. It is null unless the mean is
+    positive, and the shares are null if all merits are equal.
+    """
+    space = Workspace(spark, data_dir, work_dir)
+    results = yearly_results(space.export_lines(exports)).select(*SCHOOL_YEAR, "municipality", "merit_value")
+    merit, excess, schools = F.col("merit_value"), F.col("excess"), F.col("schools")
+    mean = F.when(F.min(merit) < F.max(merit), F.avg(merit)).otherwise(F.min(merit)).alias("mean")
+    ranks = ranked_per_year(results, ranked_total(), mean).withColumn("excess", merit - F.col("mean"))
+
+    year = ("school_year", "mean")
+    towns = ranks.groupBy(*year, "municipality").agg(
+        F.count("*").alias("schools"),
+        F.sum(excess).alias("excess"),
+        F.sum(excess**2).alias("of_schools"),
+        F.sum((F.col("ranked_total") + 1 - 2 * F.col("merit_rank")) * excess).alias("gaps"),
+    )
+
+    def summed(groups: DataFrame, between: str, *keys: str) -> DataFrame:
+        """Add up groups, with the part of the squared deviations that their means explain."""
+        parts = groups.withColumn(between, excess**2 / schools)
+        amounts = parts.drop(*year, "municipality", "county").columns
+        return parts.groupBy(*year, *keys).agg(*(F.sum(name).alias(name) for name in amounts))
+
+    in_counties = lookup(towns, space.table("municipalities").select("municipality", "county"), ["municipality"])
+    return summed(summed(in_counties, "of_towns", "county"), "of_counties").selectExpr(
+        "school_year",
+        "schools",
+        "of_schools / schools AS merit_variance",
+        "if(mean > 0, gaps / schools / schools / mean, NULL) AS gini",
+        "try_divide(of_counties, of_schools) AS county_share",
+        "try_divide(of_towns - of_counties, of_schools) AS municipality_share",
+        "try_divide(of_schools - of_towns, of_schools) AS within_share",
+    )

@@ -13,35 +13,47 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritatlas.functions.text import joined
+from meritatlas.operators.frames import with_costly_column
 from meritatlas.operators.keyed import latest
 
 ENTRIES_PER_FILE = 100_000
+# A school id has so many digits. One that was saved as a number has lost its leading zeros.
+ID_DIGITS = 8
+SAVE_ORDER = ("saved_at", "file_id", "nth")
 
-# A JSON string, a key with its text, list or plain value, and a text that is one object of such members and no more.
-STRING = r'"(?:[^"\\]++|\\.)*+"'
-MEMBER = rf'({STRING})\s*+:\s*+({STRING}|\[[^\[\]"]*+\]|[\w.+-]++)'
-WHOLE_OBJECT = rf'\A\s*+\{{\s*+(?:{MEMBER}\s*+(?:,\s*+(?=")|(?=\}})))*+\}}\s*+\z'
+# JSON's grammar, with the non-finite numbers that Python writes. Spark reads no numeral of over 1,000 characters.
+SPACE = r"[ \t\n\r]*+"
+STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+NUMBER = r"-?(?:0|[1-9]\d{0,400}+)(?:\.\d{1,400}+)?(?:[eE][+-]?\d{1,100}+)?|NaN|-?Infinity"
+NUMBER_LIST = rf"\[{SPACE}(?:(?:{NUMBER}|null){SPACE}(?:,{SPACE}(?!\])|(?=\])))*+\]"
 
 
 @dataclass(frozen=True)
 class CacheKind:
-    """One of the two caches: its name in files and reports, and its columns."""
+    """One of the two caches: its name in files and reports, its columns, and the JSON form of its values."""
 
     name: str
     key: str
     value: str
     value_type: str
+    value_form: str
 
 
-ADDRESSES = CacheKind("address", "school_id", "address", "string")
-COORDS = CacheKind("coord", "cache_key", "coords", "array<double>")
+ADDRESSES = CacheKind("address", "school_id", "address", "string", STRING)
+COORDS = CacheKind("coord", "cache_key", "coords", "array<double>", NUMBER_LIST)
+KINDS = (ADDRESSES, COORDS)
 
 
-def read_cache_files(spark: SparkSession, path: str, kind: CacheKind) -> DataFrame:
-    """A JSON file, or a folder of them, shaped like the ``cache_files`` table."""
-    return spark.read.text(path, wholetext=True).select(
+def read_cache_files(spark: SparkSession, path: str, kind: CacheKind | None = None) -> DataFrame:
+    """A JSON file, or a folder of them, shaped like the ``cache_files`` table.
+
+    Unless the ``kind`` is given, a file's name or else that of its folder must hold ``address`` or ``coord``.
+    """
+    names = "|".join(each.name for each in KINDS)
+    named = F.regexp_extract(F.lower(F.substring_index("_metadata.file_path", "/", -2)), f".*({names})", 1)
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.lit(kind.name).alias("kind"),
+        (F.lit(kind.name) if kind else named).alias("kind"),
         F.col("_metadata.file_modification_time").alias("saved_at"),
         F.col("value").alias("body"),
     )
@@ -54,31 +66,43 @@ def all_entries(files: DataFrame, kind: CacheKind) -> DataFrame:
     return entries.select("file_id", "saved_at", "nth", "entry.*")
 
 
-def newest_entries(files: DataFrame, kind: CacheKind) -> DataFrame:
-    """Each key's last entry in the newest readable file that has it, with ``file_id`` and ``saved_at``.
+def address_entries(files: DataFrame) -> DataFrame:
+    """``all_entries`` of the address files, with ids that were saved as numbers repaired.
 
-    A school id that was saved as a float loses its trailing ``.0``.
+    ``saved_id`` is the key less one trailing ``.0``, and ``school_id`` is that with its leading zeros back.
     """
-    entries = all_entries(files, kind)
-    if kind == ADDRESSES:
-        entries = entries.withColumn(kind.key, F.regexp_replace(kind.key, r"\.0\z", ""))
-    newest = latest(entries, [kind.key], ["saved_at", "file_id", "nth"])
-    return newest.select(kind.key, kind.value, "file_id", "saved_at")
+    saved_id = F.regexp_replace("school_id", r"\.0\z", "")
+    padded = F.when(saved_id.rlike(rf"\A\d{{1,{ID_DIGITS}}}\z"), F.lpad(saved_id, ID_DIGITS, "0"))
+    return all_entries(files, ADDRESSES).withColumns({"saved_id": saved_id, "school_id": padded.otherwise(saved_id)})
 
 
-def judged_files(files: DataFrame, kind: CacheKind) -> DataFrame:
-    """Each file's number of ``entries`` and its ``verdict``: ``ok``, ``no_body`` or ``not_a_json_object``."""
-    counted = files.where(F.col("kind") == kind.name).withColumn(
-        "entries", F.array_size(_parsed(F.col("body"), kind)).cast("long")
-    )
+def newest_entries(files: DataFrame, kind: CacheKind) -> DataFrame:
+    """Each key's last entry in the newest readable file that has it in any spelling, with its file's id and time."""
+    entries = address_entries(files) if kind == ADDRESSES else all_entries(files, kind)
+    return latest(entries.drop("saved_id"), [kind.key], SAVE_ORDER).select(kind.key, kind.value, "file_id", "saved_at")
+
+
+def judged_files(files: DataFrame) -> DataFrame:
+    """Each file's number of ``entries`` and its ``verdict``.
+
+    That is ``ok``, ``unknown_kind``, ``no_body``, or ``not_a_json_object`` with values of its cache's form.
+    """
+    sizes = (F.when(F.col("kind") == kind.name, F.array_size(_parsed(F.col("body"), kind))) for kind in KINDS)
     verdict = (
         F.when(F.col("entries").isNotNull(), "ok")
+        .when(~F.col("kind").isin(*(kind.name for kind in KINDS)), "unknown_kind")
         .when(F.col("body").isNull(), "no_body")
         .otherwise("not_a_json_object")
     )
+    counted = with_costly_column(files, "entries", F.coalesce(*sizes).cast("long"))
     return counted.select("file_id", "kind", "saved_at", verdict.alias("verdict"), "entries")
 
 
+def rejected_files(files: DataFrame) -> DataFrame:
+    """The files that add nothing to a cache, each with its ``verdict``."""
+    return judged_files(files).where(F.col("verdict") != "ok").drop("entries")
+
+
 def write_cache_files(cache: DataFrame, path: str, kind: CacheKind, entries_per_file: int = ENTRIES_PER_FILE) -> None:
     """Write a cache as files of one JSON object each, with every key in exactly one of them."""
     files = max(1, math.ceil(cache.count() / entries_per_file))
@@ -95,10 +119,12 @@ def write_cache_files(cache: DataFrame, path: str, kind: CacheKind, entries_per_
 def _parsed(body: Column, kind: CacheKind) -> Column:
     """The entries of a body in their order, repeated keys included; null unless it is one whole JSON object.
 
-    Read as a map, a body would be accepted with anything behind its end, and refused for one very long key. So its
-    outline is checked first, and its members are read as a list of records.
+    Read as a map, a body would be accepted with anything behind its end, refused for one very long key, and a broken
+    value would pass for a null. So it is held to the grammar first, and its members are read as a list of records.
     """
+    member = rf"({STRING}){SPACE}:{SPACE}({kind.value_form}|null)"
+    whole = rf'\A{SPACE}\{{{SPACE}(?:{member}{SPACE}(?:,{SPACE}(?=")|(?=\}})))*+\}}{SPACE}\z'
     members = F.regexp_extract(body, r"(?s)\{(.*)\}", 1)
-    records = F.regexp_replace(members, MEMBER, f'{{"{kind.key}":$1,"{kind.value}":$2}}')
+    records = F.regexp_replace(members, member, f'{{"{kind.key}":$1,"{kind.value}":$2}}')
     schema = f"array<struct<{kind.key}: string, {kind.value}: {kind.value_type}>>"
-    return F.when(body.rlike(WHOLE_OBJECT), F.from_json(joined("[", records, "]"), schema))
+    return F.when(body.rlike(whole), F.from_json(joined("[", records, "]"), schema))

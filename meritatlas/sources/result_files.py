@@ -47,12 +47,12 @@ def as_lines(rows: DataFrame, text: str, by: Sequence[str] = ()) -> Writer:
 
 def as_report(title: str, *figures: DataFrame) -> Writer:
     """The columns of one-row tables as a single JSON file, and as a line in the log."""
+    return lambda path: write_report(figures[0].sparkSession, path, log_report(title, *figures))
 
-    def write(path: str) -> None:
-        text = json.dumps(log_report(title, *figures), indent=2)
-        filesystem.write_text(figures[0].sparkSession, f"{path}.json", text + "\n")
 
-    return write
+def write_report(spark: SparkSession, path: str, report: dict[str, object]) -> None:
+    """Write figures to the JSON file whose name is ``path`` with its extension added."""
+    filesystem.write_text(spark, f"{path}.json", json.dumps(report, indent=2) + "\n")
 
 
 def log_report(title: str, *figures: DataFrame) -> dict[str, object]:

@@ -14,11 +14,12 @@ from meritatlas.functions.numbers import parse_figure
 from meritatlas.functions.owners import UNKNOWN
 from meritatlas.functions.text import empty_to_null
 from meritatlas.operators.frames import with_costly_column
-from meritatlas.operators.keyed import lookup
+from meritatlas.operators.keyed import balanced_lookup, lookup
 from meritatlas.operators.ordering import with_rank
 from meritatlas.scratch import materialize
 
 HEADER_LINE = 6
+HEADER_SCHEMA = "file_name string, header string"
 
 # The header name of each column in the exports.
 HEADER_NAMES = {
@@ -71,11 +72,6 @@ def headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == HEADER_LINE).select("file_name", F.col("line").alias("header"))
 
 
-def usable_files(lines: DataFrame) -> DataFrame:
-    """The names of the files whose header has all required columns."""
-    return _layouts(headers(lines)).where(F.col("verdict") == "ok").select("file_name")
-
-
 def is_data_line() -> Column:
     """Whether a line follows the header and is not empty."""
     return (F.col("line_no") > HEADER_LINE) & (F.col("line") != "")
@@ -89,7 +85,7 @@ def judged_lines(lines: DataFrame, file_headers: DataFrame | None = None) -> Dat
     ``lines`` unless they are given.
     """
     layouts = materialize(_layouts(headers(lines) if file_headers is None else file_headers))
-    laid_out = lookup(lines, layouts, ["file_name"]).fillna({"verdict": "no_header"})
+    laid_out = balanced_lookup(lines, layouts, ["file_name"]).fillna({"verdict": "no_header"})
     readable = is_data_line() & (F.col("verdict") == "ok")
     split = with_costly_column(laid_out, "fields", F.when(readable, raw_fields(F.col("line"))))
     fields = {name: empty_to_null(unquoted(F.get("fields", F.col("places")[name]))) for name in HEADER_NAMES}

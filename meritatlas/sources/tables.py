@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "school_results": (
@@ -26,6 +27,16 @@ SCHEMAS = {
     "cache_files": "file_id bigint, kind string, saved_at timestamp, body string",
     "municipalities": "municipality string, county string, centre_lat double, centre_lon double",
 }
+# The tables that the live jobs land rows for, and the order in time of their rows.
+LANDED = ("school_pages", "geocoder_calls")
+FETCH_ORDER = ("fetched_at", "fetch_id")
+CALL_ORDER = ("requested_at", "call_id")
+
+# A stored gazetteer: its answers, and the files of calls that it was built from.
+ANSWER_SCHEMA = (
+    "provider string, query_text string, latitude double, longitude double, call_id bigint, requested_at timestamp"
+)
+FILE_SCHEMA = "path string, length bigint, written_at timestamp"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,11 +49,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """Read a table as a stream of its files, with its stated schema."""
-    # A plain path would have to be a folder; a pattern matches a single file as well.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+def file_of_row() -> Column:
+    """The file that a scanned row comes from, as the struct ``file`` in the shape of ``FILE_SCHEMA``."""
+    facts = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return facts.cast(StructType.fromDDL(FILE_SCHEMA)).alias("file")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

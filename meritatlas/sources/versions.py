@@ -11,10 +11,12 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cached_property, partial
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meritatlas.concurrency import side_by_side
+from meritatlas.operators.frames import union_all
 from meritatlas.scratch import write_table
 from meritatlas.sources import filesystem
 from meritatlas.sources.tables import no_rows
@@ -64,22 +66,26 @@ class Versions:
 
 
 class VersionedTable:
-    """A Parquet table that reads as ``initial()`` until its first version is saved.
+    """A Parquet table that starts as the one at the path ``given``, or as empty if there is none.
 
-    Each version lists the folders that make up the table, so adding a few rows need not rewrite it. An instance
-    keeps to the version that it first saw and to its own changes, whatever other jobs save meanwhile.
+    Each version lists the folders that make up the table, the given one among them, so adding a few rows never
+    rewrites it. An instance keeps to the version that it first saw and to its own changes, whatever other jobs save
+    meanwhile.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, initial: Callable[[], DataFrame]) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: str, given: str | None = None) -> None:
         self.spark = spark
         self.versions = Versions(spark, folder)
         self.schema = schema
-        self.initial = initial
+        self.given = given
+        self.base: DataFrame | None = None
 
     def read(self) -> DataFrame:
         """The table's own columns. Any others that were stored only describe a change."""
-        paths = [f"{self.versions.folder}/{piece}" for piece in self._pieces]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.initial()
+        given = [piece for piece in self._pieces if urlsplit(piece).scheme]
+        saved = [f"{self.versions.folder}/{piece}" for piece in self._pieces if piece not in given]
+        scans = [self.spark.read.schema(self.schema).parquet(*paths) for paths in (given, saved) if paths]
+        return union_all(scans) if scans else no_rows(self.spark, self.schema)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Replace the table by ``rows``, and return them from storage."""
@@ -88,16 +94,26 @@ class VersionedTable:
     def extend(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return them from storage.
 
-        The earlier rows are copied only if they were never saved, or have come to lie in too many folders.
+        Earlier additions are copied into one folder once there are too many of them. The first folder never is.
         """
-        if 0 < len(self._pieces) < MOST_PIECES:
+        if len(self._pieces) < MOST_PIECES:
             return self._commit(self._pieces, {"added": rows})
-        return self._commit([], {"whole": self.read(), "added": rows})
+        additions = (f"{self.versions.folder}/{piece}" for piece in self._pieces[1:])
+        merged = self.spark.read.schema(self.schema).parquet(*additions)
+        return self._commit(self._pieces[:1], {"merged": merged, "added": rows})
+
+    def overlay(self, base: DataFrame, rows: DataFrame) -> None:
+        """Replace the table by ``base`` and ``rows``. The base of the call before is not written again."""
+        is_stored = base is self.base
+        self._commit(self._pieces[:is_stored], {"added": rows} if is_stored else {"whole": base, "added": rows})
+        self.base = base
 
     @cached_property
     def _pieces(self) -> list[str]:
-        version = self.versions.current()
-        return filesystem.read_text(self.spark, f"{version}/{PIECE_LIST}").splitlines() if version else []
+        """The given table by its full URI, and the saved folders by their paths within this table's own."""
+        if version := self.versions.current():
+            return filesystem.read_text(self.spark, f"{version}/{PIECE_LIST}").splitlines()
+        return filesystem.matching(self.spark, self.given) if self.given else []
 
     def _commit(self, kept: list[str], new: Mapping[str, DataFrame]) -> DataFrame:
         """Make a version of the ``kept`` folders and the ``new`` ones, and return the last of them from storage."""

@@ -1,8 +1,8 @@
 """Paced requests from the executors to the school site and the geocoders.
 
-Requests go out in a fixed number of lanes, one task each, and every lane keeps to its share of the service's
-rate. So the limit holds for the cluster as a whole, whatever its size. A task that is run again repeats its
-requests, so speculative execution should be off for these jobs.
+Requests go out in lanes, one task each and no more than the cluster can run at once, and every lane keeps to its
+share of the service's rate. So the limit holds for the cluster as a whole, whatever its size. A task that is run again
+repeats its requests, so speculative execution should be off for these jobs.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ from __future__ import annotations
 import http.client
 import json
 import math
+import threading
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -29,6 +31,13 @@ from meritatlas.sources.tables import SCHEMAS
 
 USER_AGENT = "meritatlas"
 MOST_LANES = 1_000
+MOST_REDIRECTS = 10
+REDIRECTS = (301, 302, 303, 307, 308)
+# A failed call's status, by the HTTP status or by the one in the body. Any other is an error.
+FAILURES = {
+    **dict.fromkeys([429, "OVER_QUERY_LIMIT"], "THROTTLED"),
+    **dict.fromkeys([401, 403, "REQUEST_DENIED"], "REFUSED"),
+}
 
 
 class Reply(NamedTuple):
@@ -66,9 +75,13 @@ class Service:
             raise ValueError("A service needs a URL with {} in it and a positive rate")
 
     @property
-    def lanes(self) -> int:
-        """How many tasks it takes to reach the rate while each waits for its replies."""
-        return min(MOST_LANES, math.ceil(self.requests_per_second * self.usual_reply_s))
+    def open_requests(self) -> int:
+        """How many requests must be under way at once to reach the rate."""
+        return math.ceil(self.requests_per_second * self.usual_reply_s)
+
+    def url_for(self, text: str) -> str:
+        """The URL that asks about a school id or a query."""
+        return self.url.replace("{}", urllib.parse.quote(text, safe=""))
 
 
 class Exchange(NamedTuple):
@@ -78,49 +91,69 @@ class Exchange(NamedTuple):
     url: str
     sent_micros: int
     lane: int
-    elapsed_ms: int | None
-    reply: Reply | None
-    error: Exception | None
+    elapsed_ms: int | None = None
+    reply: Reply | None = None
+    error: Exception | None = None
+
+    @property
+    def target(self) -> str | None:
+        """The URL that the reply redirects to, if it does."""
+        if self.reply and self.reply.status in REDIRECTS and self.reply.location:
+            return urllib.parse.urljoin(self.url, self.reply.location)
+        return None
 
 
 class Lane:
-    """Sends one task's requests, evenly spaced."""
+    """Sends one task's requests, evenly spaced, from any number of threads."""
 
-    def __init__(self, service: Service, number: int) -> None:
+    def __init__(self, service: Service, number: int, lanes: int) -> None:
         self.service = service
         self.number = number
-        self.interval_s = service.lanes / service.requests_per_second
+        self.interval_s = lanes / service.requests_per_second
         # A lane waits before its first request too, as an earlier batch or task may only just have ended.
         self.next_turn = time.monotonic() + self.interval_s + number / service.requests_per_second
         self.last_micros = 0
-
-    def send(self, text: str) -> Exchange:
-        """Wait for the lane's turn, and request the service's URL for ``text``."""
-        time.sleep(max(0.0, self.next_turn - time.monotonic()))
-        started = time.monotonic()
-        self.next_turn = started + self.interval_s
-        self.last_micros = max(time.time_ns() // 1_000, self.last_micros + 1)
-        url = self.service.url.replace("{}", urllib.parse.quote(text, safe=""))
-        request = (self.last_micros * MOST_LANES + self.number, url, self.last_micros, self.number)
+        self.lock = threading.Lock()
+
+    def send(self, url: str) -> Exchange:
+        """Wait for the lane's turn, and request the URL. The microsecond before it stays free, for ``follow``."""
+        with self.lock:
+            time.sleep(max(0.0, self.next_turn - time.monotonic()))
+            started = time.monotonic()
+            self.next_turn = started + self.interval_s
+            self.last_micros = max(time.time_ns() // 1_000, self.last_micros + 2)
+            sent = Exchange(self.last_micros * MOST_LANES + self.number, url, self.last_micros, self.number)
         try:
             reply = self.service.get(url, self.service.timeout_s)
-        except (OSError, http.client.HTTPException) as error:
-            return Exchange(*request, None, None, error)
+        except (OSError, ValueError, http.client.HTTPException) as error:
+            return sent._replace(error=error)
+        elapsed_ms = round((time.monotonic() - started) * 1_000)
         if reply.status == http.client.TOO_MANY_REQUESTS:
-            self.next_turn += self.interval_s
-        return Exchange(*request, round((time.monotonic() - started) * 1_000), reply, None)
+            with self.lock:
+                self.next_turn += self.interval_s
+        return sent._replace(elapsed_ms=elapsed_ms, reply=reply)
+
+    def follow(self, url: str) -> list[Exchange]:
+        """Request the URL and those it redirects to. Several hops come after one exchange for the whole way."""
+        hops = [self.send(url)]
+        while hops[-1].target and len(hops) <= MOST_REDIRECTS:
+            hops.append(self.send(hops[-1].target))
+        whole = hops[-1]._replace(id=hops[0].id - MOST_LANES, url=url, sent_micros=hops[0].sent_micros - 1)
+        return [whole, *hops] if len(hops) > 1 else hops
 
 
 def fetch_pages(schools: DataFrame, site: Service) -> DataFrame:
-    """Fetch the page of each ``school_id``, as rows of ``school_pages``. Every action on the result fetches again."""
+    """Fetch the page of each ``school_id``, as rows of ``school_pages``. Every action on the result fetches again.
+
+    Each hop of a redirect is a row, and the page at its end counts for the school that was asked about too.
+    """
 
     def fetch(lane: Lane, school_id: str) -> Iterator[dict]:
-        sent = lane.send(school_id)
-        row = {"fetch_id": sent.id, "url": sent.url, "fetched_at": sent.sent_micros, "worker_id": sent.lane}
-        if reply := sent.reply:
-            target = reply.location and urllib.parse.urljoin(sent.url, reply.location)
-            row |= {"status": reply.status, "elapsed_ms": sent.elapsed_ms, "redirect_url": target, "html": reply.body}
-        yield row
+        for sent in lane.follow(site.url_for(school_id)):
+            row = {"fetch_id": sent.id, "url": sent.url, "fetched_at": sent.sent_micros, "worker_id": sent.lane}
+            if sent.reply:
+                row |= {"status": sent.reply.status, "html": sent.reply.body}
+            yield row | {"elapsed_ms": sent.elapsed_ms, "redirect_url": sent.target}
 
     return _in_lanes(schools.select("school_id"), site, fetch, SCHEMAS["school_pages"])
 
@@ -133,7 +166,7 @@ def call_geocoder(queries: DataFrame, service: Service, geocoder: Geocoder) -> D
 
     def ask(lane: Lane, query: str) -> Iterator[dict]:
         for _ in range(geocoder.attempts):
-            sent = lane.send(query)
+            sent = lane.send(service.url_for(query))
             outcome = _call_outcome(sent, geocoder)
             yield outcome | {
                 "call_id": sent.id,
@@ -155,14 +188,16 @@ def _in_lanes(
     """The rows that ``handle`` makes of each value of a single text column."""
     schema = StructType.fromDDL(table)
     arrow_schema = to_arrow_schema(schema)
+    lanes = min(service.open_requests, texts.sparkSession.sparkContext.defaultParallelism, MOST_LANES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lane = Lane(service, TaskContext.get().partitionId())
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                yield pa.RecordBatch.from_pylist(list(handle(lane, text)), arrow_schema)
+        lane = Lane(service, TaskContext.get().partitionId(), lanes)
+        with ThreadPoolExecutor(math.ceil(service.open_requests / lanes)) as pool:
+            for batch in batches:
+                for rows in pool.map(lambda text: list(handle(lane, text)), batch.column(0).to_pylist()):
+                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return texts.repartition(service.lanes).mapInArrow(run, schema)
+    return texts.repartition(lanes).mapInArrow(run, schema)
 
 
 def _call_outcome(sent: Exchange, geocoder: Geocoder) -> dict:
@@ -170,7 +205,7 @@ def _call_outcome(sent: Exchange, geocoder: Geocoder) -> dict:
     if sent.reply is None:
         return {"status": "TIMEOUT" if isinstance(sent.error, TimeoutError) else "ERROR"}
     if sent.reply.status != http.client.OK:
-        return {"status": "THROTTLED" if sent.reply.status == http.client.TOO_MANY_REQUESTS else "ERROR"}
+        return {"status": FAILURES.get(sent.reply.status, "ERROR")}
     try:
         return (_primary_outcome if geocoder.name == PRIMARY.name else _backup_outcome)(json.loads(sent.reply.body))
     except (ValueError, LookupError, TypeError):
@@ -180,7 +215,7 @@ def _call_outcome(sent: Exchange, geocoder: Geocoder) -> dict:
 def _primary_outcome(body: dict) -> dict:
     """Reads ``{"status": ..., "results": [{"geometry": {"location": {"lat": ..., "lng": ...}}}]}``."""
     if body["status"] not in ("OK", "ZERO_RESULTS"):
-        return {"status": "THROTTLED" if body["status"] == "OVER_QUERY_LIMIT" else "ERROR"}
+        return {"status": FAILURES.get(body["status"], "ERROR")}
     places = (match["geometry"]["location"] for match in body["results"])
     results = [{"geometry": {"location": {"lat": float(at["lat"]), "lng": float(at["lng"])}}} for at in places]
     return {"status": "OK" if results else "EMPTY", "results": results}

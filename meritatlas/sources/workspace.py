@@ -3,21 +3,59 @@
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritatlas.functions.owners import UNKNOWN
 from meritatlas.operators.frames import union_all
-from meritatlas.scratch import new_folder, write_table
+from meritatlas.scratch import materialize, new_folder, write_table
 from meritatlas.sources import filesystem
+from meritatlas.sources.result_files import as_parquet
 from meritatlas.sources.statistics_files import read_lines, read_school_results
-from meritatlas.sources.tables import SCHEMAS, no_rows, read_table, table_path
+from meritatlas.sources.streamed import ADDRESSES, KEPT_BY, StreamedTables, StreamTable
+from meritatlas.sources.tables import LANDED, SCHEMAS, file_of_row, no_rows, table_path
 from meritatlas.sources.versions import VersionedTable, Versions, Writer
 
 log = logging.getLogger(__name__)
 
-FILE_SCHEMA = "path string, length bigint, written_at timestamp"
+
+class Cache(VersionedTable):
+    """One of the two caches. Its saved entries are final, failures included."""
+
+    def __init__(self, space: Workspace, name: str, key: str, streamed: StreamTable | None = None) -> None:
+        super().__init__(space.spark, f"{space.work_dir}/{name}", SCHEMAS[name], table_path(space.data_dir, name))
+        self.key = key
+        self._space, self._streamed, self._unsettled = space, streamed, space.output(f"unsettled/{name}")
+
+    def read(self) -> DataFrame:
+        """The saved entries, and for other keys whatever streams have found so far."""
+        saved, stores = self.saved(), self._space.streams_keeping(self._streamed) if self._streamed else []
+        if not stores:
+            return saved
+        found = self._streamed.merge(union_all(store.unmerged(self._streamed) for store in stores))
+        return saved.unionByName(found.select(*saved.columns).join(saved, self.key, "left_anti"))
+
+    def saved(self) -> DataFrame:
+        """The last saved version, else the data folder's table, else no rows."""
+        return super().read()
+
+    def extend(self, rows: DataFrame) -> DataFrame:
+        """Save the new entries, but for those of unsettled keys, and return them all from storage."""
+        if not self._unsettled.current():
+            return super().extend(rows)
+        rows = materialize(rows)
+        super().extend(rows.join(self._unsettled_keys(), self.key, "left_anti"))
+        return rows
+
+    def note_lookups(self, asked: DataFrame, unsettled: DataFrame) -> None:
+        """Record which of the keys that a service was ``asked`` about have no final reply, and so no entry yet."""
+        keys = self._unsettled_keys().subtract(asked.select(self.key)).union(unsettled.select(self.key))
+        self._unsettled.publish({"keys": as_parquet(keys.distinct())})
+
+    def _unsettled_keys(self) -> DataFrame:
+        return self._unsettled.read_part("keys", f"{self.key} string")
 
 
 class Workspace:
@@ -28,11 +66,12 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None) -> None:
+        self.opened_at = time.monotonic()
         self.spark = spark
         self.data_dir = data_dir
         self.work_dir = work_dir or new_folder(spark, "work")
-        self.address_cache = self._cache("address_cache")
-        self.coord_cache = self._cache("coord_cache")
+        self.address_cache = Cache(self, "address_cache", "school_id", ADDRESSES)
+        self.coord_cache = Cache(self, "coord_cache", "cache_key")
 
     def table(self, name: str, written_since: Column | None = None) -> DataFrame:
         """An input table, together with the rows that jobs have landed for it in the work folder.
@@ -49,11 +88,25 @@ class Workspace:
         """The files that ``table`` would read now, in the shape of ``FILE_SCHEMA``. None of them is opened."""
         given, landed = self._paths(name)
         files = self.spark.read.load(given + landed, "binaryFile", recursiveFileLookup=True)
-        return files.select("path", "length", F.col("modificationTime").alias("written_at"))
+        return files.select(file_of_row()).select("file.*")
 
     def table_or_empty(self, name: str) -> DataFrame:
         """Like ``table``, for a job that may be the first to put anything into it."""
-        return self.table(name) if self.landing(name).current() else self._given_or_empty(name)
+        is_there = self.landing(name).current() or filesystem.exists(self.spark, table_path(self.data_dir, name))
+        return self.table(name) if is_there else no_rows(self.spark, SCHEMAS[name])
+
+    def stream(self, name: str, files_per_batch: int, *more_columns: Column) -> DataFrame:
+        """``table`` as a stream of its files."""
+        # A plain path would have to be a folder; a pattern matches a single file as well, or nothing yet.
+        patterns = [table_path(self.data_dir, f"{{{name}}}")]
+        if name in LANDED:
+            patterns.append(f"{self.landing(name).folder}/v*/part-*")
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+        return union_all(reader.parquet(pattern).select("*", *more_columns) for pattern in patterns)
+
+    def streams_keeping(self, table: StreamTable) -> list[StreamedTables]:
+        """The tables of the streams that keep this one and have run on this work folder."""
+        return [store for job in KEPT_BY[table] if (store := StreamedTables(self.output(job))).batches]
 
     def results(self, statistics: str | None = None) -> DataFrame:
         """This year's statistics: the semicolon file ``statistics`` if given, else the table."""
@@ -95,12 +148,3 @@ class Workspace:
         """Where a table's given and landed rows lie. Once any have landed, the given ones may be missing."""
         given, landed = table_path(self.data_dir, name), list(self.landing(name).complete().values())
         return [given] if not landed or filesystem.exists(self.spark, given) else [], landed
-
-    def _cache(self, name: str) -> VersionedTable:
-        """A cache reads as its last saved version, else as the given table, else as empty."""
-        return VersionedTable(self.spark, f"{self.work_dir}/{name}", SCHEMAS[name], lambda: self._given_or_empty(name))
-
-    def _given_or_empty(self, name: str) -> DataFrame:
-        if filesystem.exists(self.spark, table_path(self.data_dir, name)):
-            return read_table(self.spark, self.data_dir, name)
-        return no_rows(self.spark, SCHEMAS[name])

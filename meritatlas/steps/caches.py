@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meritatlas.functions.geo import coords_list, listed_point
 from meritatlas.functions.geocoders import cache_key
 from meritatlas.functions.text import empty_to_null, is_filled
-from meritatlas.operators.keyed import lookup, narrowed_if_few
+from meritatlas.operators.keyed import balanced_lookup, narrowed_if_few
 
 POINT = ("latitude", "longitude")
 
@@ -44,7 +44,7 @@ def with_cache_key(schools: DataFrame) -> DataFrame:
 
 def with_address(schools: DataFrame, addresses: DataFrame, how: str = "left") -> DataFrame:
     """Add each school's cached ``address``, null if absent or empty, and the ``cache_key`` it leads to."""
-    return with_cache_key(lookup(schools, addresses, ["school_id"], how))
+    return with_cache_key(balanced_lookup(schools, addresses, ["school_id"], how))
 
 
 def placed_by_caches(
@@ -54,16 +54,17 @@ def placed_by_caches(
 
     ``at_most`` is a bound on the number of schools, if one is known.
     """
-    addressed = with_address(schools, addresses.where(is_filled(F.col("address"))), "inner")
+    own_addresses = narrowed_if_few(addresses, "school_id", schools.select("school_id"), at_most)
+    addressed = with_address(schools, own_addresses.where(is_filled(F.col("address"))), "inner")
     entries = narrowed_if_few(coords, "cache_key", addressed.select("cache_key"), at_most)
-    return lookup(addressed, usable_points(entries), ["cache_key"], "inner").drop("cache_key")
+    return balanced_lookup(addressed, usable_points(entries), ["cache_key"], "inner", costly=True).drop("cache_key")
 
 
 def probed(schools: DataFrame, addresses: DataFrame, coords: DataFrame) -> DataFrame:
     """All schools with ``address``, ``cache_key``, and the ``address_state`` and ``coord_state`` of their keys."""
     address_states = addresses.withColumn("address_state", _state(is_filled(F.col("address"))))
     coord_states = coords.select("cache_key", _state(listed_point(F.col("coords")).isNotNull()).alias("coord_state"))
-    looked_up = lookup(with_address(schools, address_states), coord_states, ["cache_key"])
+    looked_up = balanced_lookup(with_address(schools, address_states), coord_states, ["cache_key"], costly=True)
     return looked_up.fillna("miss", ["address_state", "coord_state"])
 
 

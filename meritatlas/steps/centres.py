@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meritatlas.functions.geo import distance_m, position
 from meritatlas.functions.text import constant
-from meritatlas.operators.keyed import lookup
+from meritatlas.operators.keyed import balanced_lookup
 from meritatlas.operators.nearest import nearest_neighbors, nearest_of_few
 from meritatlas.operators.ordering import with_rank
 from meritatlas.scratch import materialize
@@ -22,7 +22,7 @@ _CENTRE = "struct<municipality: string, centre: struct<x: double, y: double, z:
 
 def far_from_centre(points: DataFrame, register: DataFrame, beyond_m: int) -> DataFrame:
     """The rows more than ``beyond_m`` from their registered municipality's ``centre``, with that ``distance_m``."""
-    centred = lookup(points, _centres(register), ["municipality"], "inner")
+    centred = balanced_lookup(points, _centres(register), ["municipality"], "inner", costly=True)
     measured = centred.withColumn("distance_m", distance_m(position(), F.col("centre")))
     return measured.where(F.col("distance_m") > beyond_m)
 

@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritatlas.functions.geocoders import Geocoder, answered_point, fallback_queries
-from meritatlas.operators.keyed import latest, lookup, narrowed_if_few
+from meritatlas.operators.keyed import balanced_lookup, latest, narrowed_if_few
+from meritatlas.sources.tables import CALL_ORDER
 from meritatlas.steps.caches import POINT, probed
 from meritatlas.steps.schools import tallied
 
 PLACE = ("address", "municipality")
-CALL_ORDER = ("requested_at", "call_id")
-ANSWER_SCHEMA = (
-    "provider string, query_text string, latitude double, longitude double, call_id bigint, requested_at timestamp"
-)
 
 
 def answered_calls(calls: DataFrame) -> DataFrame:
@@ -23,11 +20,6 @@ def answered_calls(calls: DataFrame) -> DataFrame:
     return answered.select("provider", "query_text", "point.*", "call_id", "requested_at")
 
 
-def latest_answers(answers: DataFrame) -> DataFrame:
-    """The newest of each provider's answers to each query."""
-    return latest(answers, ["query_text", "provider"], CALL_ORDER).select(*answers.columns)
-
-
 def uncached_places(schools: DataFrame, addresses: DataFrame, coords: DataFrame) -> DataFrame:
     """The distinct places, with their ``school_rows``, whose address is settled but whose point is not."""
     probes = probed(tallied(schools), addresses, coords)
@@ -52,7 +44,7 @@ def with_answers(places: DataFrame, answers: DataFrame, geocoder: Geocoder) -> D
     """``with_queries``, and the point of the geocoder's newest answer to each query, if it has given one."""
     own = answers.where(F.col("provider") == geocoder.name).select("query_text", *POINT, *CALL_ORDER)
     newest = latest(own, ["query_text"], CALL_ORDER).drop(*CALL_ORDER)
-    return lookup(with_queries(places, geocoder), newest, ["query_text"])
+    return balanced_lookup(with_queries(places, geocoder), newest, ["query_text"], costly=True)
 
 
 def geocoded(places: DataFrame, answers: DataFrame, geocoder: Geocoder) -> DataFrame:

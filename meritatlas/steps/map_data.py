@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meritatlas.functions.colors import BANDS, band_color
 from meritatlas.functions.owners import is_municipal, is_private
+from meritatlas.operators.ordering import in_rank_order
 from meritatlas.sources.result_files import as_csv, as_json, as_lines
 from meritatlas.sources.site import write_map_page
 from meritatlas.sources.versions import Writer
@@ -39,12 +40,18 @@ def map_totals(schools: DataFrame) -> DataFrame:
     )
 
 
-def legend(schools: DataFrame, typed: bool = False, by: Sequence[str] = ()) -> DataFrame:
-    """All ten bands of a map of colored schools, or of each map ``by``, with the map's totals on every row."""
-    band_sizes = F.array(*(F.count_if(F.col("band") == band) for band in range(BANDS)))
-    maps = schools.groupBy(*by).agg(
-        band_sizes.alias("sizes"), F.count("*").alias("mapped"), *merit_range(), *(type_counts() if typed else [])
-    )
+def legend(schools: DataFrame, typed: bool = False, by: Sequence[str] = (), weight: Column | int = 1) -> DataFrame:
+    """All ten bands of a map of colored schools, or of each map ``by``, with the map's totals on every row.
+
+    In the bands and in ``mapped``, a row counts as ``weight`` schools.
+    """
+
+    def counted_if(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, weight)))
+
+    band_sizes = F.array(*(counted_if(F.col("band") == band) for band in range(BANDS))).alias("sizes")
+    totals = counted_if(F.lit(True)).alias("mapped"), *merit_range(), *(type_counts() if typed else [])
+    maps = schools.groupBy(*by).agg(band_sizes, *totals)
 
     def edge(band: Column) -> Column:
         return F.col("min_merit") + (F.col("max_merit") - F.col("min_merit")) * (band / BANDS)
@@ -82,8 +89,9 @@ def map_files(
     schools: DataFrame, typed: bool = False, by: Sequence[str] = (), pages: bool = False
 ) -> dict[str, Writer]:
     """The files of a map of ranked, colored schools: the CSV, best merit first, both layers and the legend."""
+    in_order = in_rank_order(schools, "merit_rank", "ranked_total", by)
     return {
-        "schools": as_csv(schools.orderBy(*by, "merit_rank").select(*by, *result_columns(typed)), by),
+        "schools": as_csv(in_order.select(*by, *result_columns(typed)), by),
         "merit_layer": as_layer(merit_markers(schools, typed), by),
         "ranked_layer": as_layer(ranked_markers(schools, typed), by),
         "legend": as_json(legend(schools, typed, by), by),

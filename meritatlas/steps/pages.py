@@ -9,8 +9,8 @@ from meritatlas.functions.markup import plain_text
 from meritatlas.functions.pages import line_after_label, school_id_in, text_after_label
 from meritatlas.operators.frames import with_costly_column
 from meritatlas.operators.keyed import latest, narrowed_if_few
-
-FETCH_ORDER = ("fetched_at", "fetch_id")
+from meritatlas.scratch import counted
+from meritatlas.sources.tables import FETCH_ORDER
 
 
 def succeeded() -> Column:
@@ -56,3 +56,15 @@ def with_current_address(schools: DataFrame, pages: DataFrame) -> DataFrame:
     # Pages pack so well that Spark would take them for small enough to broadcast.
     newest = latest_pages(pages).drop("fetch_id").hint("merge")
     return with_page_address(schools.join(newest, "school_id", "left")).drop("method")
+
+
+def uncached_addresses(pages: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The newest successful fetch and its ``address`` for each school in these pages that the cache lacks.
+
+    A failed fetch only makes its school known. Without a time, it loses to every successful one.
+    """
+    if_successful = (F.when(succeeded(), F.col(name)).alias(name) for name in (*FETCH_ORDER, "html"))
+    fetches = school_fetches(pages).select("school_id", *if_successful)
+    newest, size = counted(latest(fetches, ["school_id"], FETCH_ORDER))
+    cached = narrowed_if_few(addresses, "school_id", newest.select("school_id"), size)
+    return with_page_address(newest.join(cached, "school_id", "left_anti")).drop("method")

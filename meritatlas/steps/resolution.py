@@ -6,14 +6,14 @@ Each missing key is looked up once, for the best-ranked row that needs it. The n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritatlas.functions.geo import coords_list
 from meritatlas.functions.geocoders import Geocoder
 from meritatlas.functions.numbers import percent
-from meritatlas.operators.keyed import Probe, earliest, lookup
-from meritatlas.steps.caches import with_cache_key, with_points
+from meritatlas.operators.keyed import Probe, balanced_lookup, earliest
+from meritatlas.steps.caches import POINT, with_cache_key, with_points
 from meritatlas.steps.geocoding import PLACE, answers_about, geocoded
 from meritatlas.steps.pages import pages_about, with_current_address
 from meritatlas.steps.schools import RANK_COLUMNS, merit_range, rank_order
@@ -21,7 +21,7 @@ from meritatlas.steps.schools import RANK_COLUMNS, merit_range, rank_order
 
 def uncached_schools(schools: DataFrame, addresses: DataFrame) -> DataFrame:
     """The best row of each school that the address cache lacks. A remembered failure is not lacking."""
-    return _best_per_school(lookup(schools, addresses, ["school_id"], "left_anti"))
+    return _best_per_school(balanced_lookup(schools, addresses, ["school_id"], "left_anti"))
 
 
 def new_addresses(asked: Probe, pages: DataFrame) -> DataFrame:
@@ -41,6 +41,7 @@ def new_coords(asked: Probe, answers: DataFrame, geocoder: Geocoder) -> DataFram
         "cache_key",
         coords_list(F.col("latitude"), F.col("longitude")).alias("coords"),
         F.col("row_id").alias("asked_by"),
+        "match_level",
     )
 
 
@@ -71,6 +72,12 @@ def located(outcomes: DataFrame) -> DataFrame:
     return found.withColumn("address", F.coalesce("address", "municipality"))
 
 
+def outcome_log(outcomes: DataFrame, *more_columns: Column) -> DataFrame:
+    """What a run publishes of each row's lookups."""
+    found = ("address", "address_status", "cache_key", "coord_status", *POINT)
+    return outcomes.select("row_id", "school_id", *found, *more_columns)
+
+
 def run_figures(outcomes: DataFrame) -> DataFrame:
     """One row about a run. The merit range is that of all processed rows, the mean that of the mapped ones."""
     processed, mapped = F.count("*"), F.count("latitude")

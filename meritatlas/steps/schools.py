@@ -42,12 +42,12 @@ def valid_schools(results: DataFrame, *more_columns: Column | str) -> DataFrame:
     return listed_schools(results).where(F.col("merit_value").isNotNull()).select(*SCHOOL_COLUMNS, *more_columns)
 
 
-def tallied(schools: DataFrame) -> DataFrame:
-    """One row per school and municipality, with its number of ``rows``.
+def tallied(schools: DataFrame, *more_columns: str) -> DataFrame:
+    """One row per school, municipality and any further columns, with its number of ``rows``.
 
     A job that only counts rows looks these up, so that a school listed very often is looked up once.
     """
-    return schools.groupBy("school_id", "municipality").agg(F.count("*").alias("rows"))
+    return schools.groupBy("school_id", "municipality", *more_columns).agg(F.count("*").alias("rows"))
 
 
 def cleaning_figures(results: DataFrame) -> DataFrame:

@@ -16,6 +16,10 @@ RESULT_SCHEMA = (
     "merit_value double, file_name string, published_at timestamp, line_no bigint"
 )
 YEARLY_COLUMNS = (*SCHOOL_YEAR, "school_name", "municipality", "owner_type", "merit_value", "file_name")
+# A ledger holds a set of lines: for each block of 64 line numbers in a release, one bit per line.
+LEDGER_SCHEMA = "file_name string, published_at timestamp, block bigint, bits bigint"
+
+_BLOCK = ["file_name", "published_at", "block"]
 
 
 def newest_results(results: DataFrame, *totals: Column) -> DataFrame:
@@ -28,6 +32,18 @@ def yearly_results(lines: DataFrame) -> DataFrame:
     return newest_results(accepted_results(judged_lines(lines))).select(*YEARLY_COLUMNS)
 
 
+def ledger_with(ledger: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ledger with these lines entered."""
+    entered = lines.selectExpr("file_name", "published_at", "line_no >> 6 AS block", "1L << (line_no & 63) AS bits")
+    return ledger.unionByName(entered).groupBy(*_BLOCK).agg(F.bit_or("bits").alias("bits"))
+
+
+def not_in_ledger(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The lines that the ledger lacks."""
+    blocks = lines.withColumn("block", F.expr("line_no >> 6")).join(ledger, _BLOCK, "left")
+    return blocks.where("bits IS NULL OR getbit(bits, line_no & 63) = 0").select(*lines.columns)
+
+
 def ranked_per_year(results: DataFrame, *totals: Column) -> DataFrame:
     """Add ``merit_rank`` within each school year, and any aggregates over that year's rows."""
     order = [F.col("merit_value").desc(), "school_id"]

@@ -8,18 +8,23 @@ from pyspark.sql import functions as F
 from meritatlas.functions.clock import utc_date
 from meritatlas.functions.geocoders import GEOCODERS, answered_point, cost_usd
 from meritatlas.functions.numbers import percent
+from meritatlas.sources.streamed import ANSWERS, CALL_FILES, StreamTable
+from meritatlas.sources.tables import file_of_row
 from meritatlas.sources.workspace import Workspace
-from meritatlas.steps.geocoding import ANSWER_SCHEMA, answered_calls, latest_answers
-from meritatlas.streaming.store import Pace, StreamStore, StreamTable
+from meritatlas.steps.geocoding import answered_calls
+from meritatlas.streaming.store import Pace, StreamStore
 
 
 def stream_gazetteer(spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Keep the newest answer per geocoder and query as replies land. Failures and late older answers change none."""
+    """Keep the newest answer per geocoder and query as replies land. Failures and late older answers change none.
+
+    The lookups of jobs that share the work folder read this table in place of the calls it has taken in.
+    """
     space = Workspace(spark, data_dir, work_dir)
     store = StreamStore(space, "stream_gazetteer")
-    answers = StreamTable("answers", ANSWER_SCHEMA, latest_answers, large=True)
-    store.run(answered_calls(pace.read(space, "geocoder_calls")), pace, lambda batch: {answers: batch})
-    return store.read(answers).drop("requested_at")
+    calls = pace.read(space, "geocoder_calls", file_of_row())
+    store.run(calls, pace, lambda batch: {ANSWERS: answered_calls(batch), CALL_FILES: batch.select("file.*")})
+    return store.read(ANSWERS).drop("requested_at")
 
 
 def stream_geocoder_spend(

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from meritatlas.functions.clock import HOUR, MINUTE, SECOND, micros_between, period_start
 from meritatlas.operators.frames import on_all_cores
-from meritatlas.operators.keyed import latest
+from meritatlas.sources.streamed import ADDRESSES, StreamTable
+from meritatlas.sources.tables import FETCH_ORDER
 from meritatlas.sources.workspace import Workspace
-from meritatlas.steps.pages import FETCH_ORDER, school_fetches, succeeded, with_fetch_address, with_page_address
-from meritatlas.streaming.store import Pace, StreamStore, StreamTable
+from meritatlas.steps.pages import succeeded, uncached_addresses, with_fetch_address
+from meritatlas.streaming.store import Pace, StreamStore
 
 # A longer pause between two fetches of a worker ends its run.
 LONGEST_PAUSE = 10 * MINUTE
@@ -24,27 +25,14 @@ def stream_address_cache(
 ) -> DataFrame:
     """Extend the address cache from pages as they land, failures included.
 
-    The starting entries never change. Every other school follows its newest successful fetch.
+    The saved entries never change. Every other school follows its newest successful fetch, and the jobs that share
+    the work folder see it from the next batch on.
     """
     space = Workspace(spark, data_dir, work_dir)
-    store = StreamStore(space, "stream_address_cache")
-    given = space.address_cache.read()
-    cache = StreamTable(
-        "cache",
-        "school_id string, address string, fetch_id bigint, fetched_at timestamp, is_new boolean",
-        lambda entries: latest(entries, ["school_id"], [~F.col("is_new"), *FETCH_ORDER]),
-        large=True,
-        start=given.selectExpr("*", "bigint(null) fetch_id", "timestamp(null) fetched_at", "false is_new"),
-    )
-
-    def changes(batch: DataFrame) -> dict[StreamTable, DataFrame]:
-        uncached = latest(batch, ["school_id"], FETCH_ORDER).join(given, "school_id", "left_anti")
-        return {cache: with_page_address(uncached).withColumn("is_new", F.lit(True))}
-
-    # A failed fetch only makes its school known. Without a time, it loses to every successful one.
-    if_successful = (F.when(succeeded(), F.col(name)).alias(name) for name in (*FETCH_ORDER, "html"))
-    store.run(school_fetches(pace.read(space, "school_pages")).select("school_id", *if_successful), pace, changes)
-    return store.read(cache).drop("fetched_at")
+    store, given = StreamStore(space, "stream_address_cache"), space.address_cache.saved()
+    store.run(pace.read(space, "school_pages"), pace, lambda batch: {ADDRESSES: uncached_addresses(batch, given)})
+    found = store.read(ADDRESSES).join(given, "school_id", "left_anti").drop("fetched_at")
+    return given.selectExpr("*", "bigint(null) fetch_id", "false is_new").union(found.selectExpr("*", "true"))
 
 
 def stream_fetch_health(

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meritatlas.operators.keyed import lookup
-from meritatlas.scratch import materialize
-from meritatlas.sources.statistics_files import accepted_results, headers, is_data_line, judged_lines
+from meritatlas.operators.keyed import balanced_lookup
+from meritatlas.scratch import counted, materialize
+from meritatlas.sources.statistics_files import HEADER_SCHEMA, accepted_results, headers, is_data_line, judged_lines
+from meritatlas.sources.streamed import StreamTable
 from meritatlas.sources.tables import SCHEMAS
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import placed_by_caches
-from meritatlas.steps.map_data import result_columns
 from meritatlas.steps.schools import BEST_SCHOOLS, best_schools, rank_order, tiered, valid_schools
 from meritatlas.steps.yearly import RESULT_SCHEMA, YEARLY_COLUMNS, newest_results
-from meritatlas.streaming.store import Pace, StreamStore, StreamTable
+from meritatlas.streaming.store import Pace, StreamStore
 
 
 def stream_mapped_schools(
@@ -22,14 +22,23 @@ def stream_mapped_schools(
 ) -> DataFrame:
     """Append each arriving school that the caches can place to a marker table.
 
-    Colors go by fixed thresholds, so a stored row never has to change.
+    Colors go by fixed thresholds, so a stored row never has to change. A small batch only scans the caches.
     """
     space = Workspace(spark, data_dir, work_dir)
-    schools = placed_by_caches(valid_schools(pace.read(space, "school_results")), *space.caches())
-    markers = tiered(schools).select("row_id", *result_columns(), "color")
-    folder = f"{space.work_dir}/stream_mapped_schools"
-    pace.run(markers.writeStream.format("parquet").option("path", f"{folder}/markers"), folder)
-    return spark.read.schema(markers.schema).parquet(f"{folder}/markers")
+    store, caches = StreamStore(space, "stream_mapped_schools"), space.caches()
+    markers = StreamTable(
+        "markers",
+        "row_id bigint, school_id string, school_name string, municipality string, address string, "
+        "merit_value double, latitude double, longitude double, color string",
+        large=True,
+    )
+
+    def changes(batch: DataFrame) -> dict[StreamTable, DataFrame]:
+        schools, size = counted(valid_schools(batch))
+        return {markers: tiered(placed_by_caches(schools, *caches, at_most=size))}
+
+    store.run(pace.read(space, "school_results"), pace, changes)
+    return store.read(markers)
 
 
 def stream_best_schools(
@@ -56,7 +65,7 @@ def stream_statistics_files(
     space = Workspace(spark, data_dir, work_dir)
     store = StreamStore(space, "stream_statistics_files")
     results = StreamTable("results", RESULT_SCHEMA, newest_results, large=True)
-    file_headers = StreamTable("headers", "file_name string, header string", lambda rows: rows.distinct(), large=True)
+    file_headers = StreamTable("headers", HEADER_SCHEMA, lambda rows: rows.distinct(), large=True)
     waiting = StreamTable("waiting", SCHEMAS["stat_lines"], replaced=True)
 
     def changes(batch: DataFrame) -> dict[StreamTable, DataFrame]:
@@ -66,7 +75,7 @@ def stream_statistics_files(
         return {
             results: accepted_results(judged_lines(lines, known)),
             file_headers: arrived,
-            waiting: lookup(lines, known, ["file_name"], "left_anti"),
+            waiting: balanced_lookup(lines, known, ["file_name"], "left_anti"),
         }
 
     store.run(pace.read(space, "stat_lines"), pace, changes)

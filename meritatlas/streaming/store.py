@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -19,12 +19,9 @@ from meritatlas.operators.frames import union_all
 from meritatlas.operators.keyed import narrowed_if_few
 from meritatlas.scratch import discarding_steps, measure
 from meritatlas.sources.result_files import as_parquet
-from meritatlas.sources.tables import no_rows, stream_table
+from meritatlas.sources.streamed import StreamedTables, StreamTable
 from meritatlas.sources.workspace import Workspace
 
-# How many parts of a large table are merged into one at a time.
-FAN_IN = 16
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -33,9 +30,9 @@ class Pace:
     files_per_batch: int = 1_000
     every: str | None = None
 
-    def read(self, space: Workspace, table: str) -> DataFrame:
-        """An input table as a stream."""
-        return stream_table(space.spark, space.data_dir, table, self.files_per_batch)
+    def read(self, space: Workspace, table: str, *more_columns: Column) -> DataFrame:
+        """An input table as a stream, with the rows that the live jobs land for it."""
+        return space.stream(table, self.files_per_batch, *more_columns)
 
     def run(self, writer: DataStreamWriter, folder: str) -> None:
         """Start a stream that keeps its progress in ``folder``, and wait for its end."""
@@ -47,43 +44,18 @@ class Pace:
             query.stop()
 
 
-@dataclass(frozen=True, eq=False)
-class StreamTable:
-    """A table that a stream keeps current.
-
-    ``merge`` combines stored and incoming rows, and must give the same result however they are grouped into
-    calls. Every batch rewrites the table, unless it is ``large``. Then a batch stores just its own rows as a part,
-    which readers merge in, and ``FAN_IN`` parts of one size are merged into one of the next, so a row is rewritten
-    only a few times however long the stream runs. With ``replaced``, a batch's rows take the place of the stored ones.
-    """
-
-    name: str
-    schema: str
-    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    large: bool = False
-    replaced: bool = False
-    start: DataFrame | None = None
-
-    def first_batch_in(self, number: int) -> int:
-        """The earliest batch whose rows are in the part that batch ``number`` stores."""
-        if not self.large:
-            return 0
-        batches = 1
-        while (number + 1) % (batches * FAN_IN) == 0:
-            batches *= FAN_IN
-        return number + 1 - batches
-
-
-class StreamStore:
-    """The tables of one streaming job."""
+class StreamStore(StreamedTables):
+    """The tables of one streaming job, for the job itself."""
 
     def __init__(self, space: Workspace, job: str) -> None:
-        self.spark = space.spark
-        self.versions = space.output(job)
-        self.batches = self.versions.complete()
+        super().__init__(space.output(job))
 
     def run(
-        self, stream: DataFrame, pace: Pace, changes: Callable[[DataFrame], Mapping[StreamTable, DataFrame]]
+        self,
+        stream: DataFrame,
+        pace: Pace,
+        changes: Callable[[DataFrame], Mapping[StreamTable, DataFrame]],
+        afterwards: Callable[[], object] = lambda: None,
     ) -> None:
         """Apply the ``changes`` of each micro-batch: the incoming rows of every table of the job."""
 
@@ -94,17 +66,10 @@ class StreamStore:
                 parts = {table.name: self._part(table, rows, number) for table, rows in changes(batch).items()}
                 writers = {name: as_parquet(rows) for name, rows in parts.items()}
                 self.batches[number] = self.versions.publish(writers, number)
+                afterwards()
 
         pace.run(stream.writeStream.foreachBatch(apply), self.versions.folder)
 
-    def read(self, table: StreamTable) -> DataFrame:
-        """The table as of the last complete batch."""
-        paths = self._paths(table, since=0)
-        if not paths:
-            return no_rows(self.spark, table.schema) if table.start is None else table.start
-        rows = self.spark.read.schema(table.schema).parquet(*paths)
-        return table.merge(rows) if len(paths) > 1 else rows
-
     def first_arrivals(self, rows: DataFrame, seen: StreamTable, key: str, time: str) -> DataFrame:
         """The rows whose ``key`` no earlier batch has added to ``seen``, once each.
 
@@ -122,16 +87,8 @@ class StreamStore:
         """What batch ``number`` stores for a table."""
         columns = StructType.fromDDL(table.schema).names
         sources = [rows.select(*columns)]
-        if table.start is not None and not self.batches:
+        if table.start is not None and not self.batches and not table.replaced:
             sources.append(table.start)
         if not table.replaced and (paths := self._paths(table, since=table.first_batch_in(number))):
             sources.append(self.spark.read.schema(table.schema).parquet(*paths))
         return table.merge(union_all(sources)).select(*columns)
-
-    def _paths(self, table: StreamTable, since: int) -> list[str]:
-        """The parts that together hold the table's rows from batch ``since`` on."""
-        paths, number = [], max(self.batches, default=-1)
-        while number >= since:
-            paths.append(f"{self.batches[number]}/{table.name}")
-            number = table.first_batch_in(number) - 1
-        return paths

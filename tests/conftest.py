@@ -7,6 +7,17 @@ from meritatlas.session import build_session
 from tests import odd_tables
 from tests.support import write_tables
 
+UNREAD_EVENTS = [
+    *(f"SparkListener{name}" for name in ("JobStart", "StageSubmitted", "StageCompleted", "TaskStart")),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
+
+def samples(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +29,13 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        # Only the plans and the ends of tasks are read.
+        "spark.eventLog.excludedPatterns": ",".join(UNREAD_EVENTS),
+        "spark.eventLog.includeTaskMetricsAccumulators": "false",
         # Far from UTC and off the full hour, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -29,12 +47,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return samples("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ import glob
 import json
 import math
 import os
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -119,6 +120,23 @@ def assert_same_rows(actual, expected):
             assert same, f"{name} differs:\n{found}\n{wanted}"
 
 
+@contextmanager
+def logged_events(spark, kind):
+    """Gives a list that, once the block has ended, holds the events of this kind that Spark logged during it."""
+    (log,), events = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*"), []
+    flush = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
+    with log.open("rb") as lines:
+        flush(120_000)
+        lines.seek(0, os.SEEK_END)
+        yield events
+        flush(120_000)
+        events += (json.loads(line) for line in lines if kind.encode() in line[:100] and line.endswith(b"\n"))
+
+
+def task_figures(tasks, group, name):
+    return [task["Task Metrics"][group][name] for task in tasks if "Task Metrics" in task]
+
+
 def published(work_dir, name):
     """The newest complete version of an output."""
     return Path(sorted(glob.glob(f"{work_dir}/{name}/v*/_COMPLETE"))[-1]).parent

@@ -3,6 +3,8 @@
 import io
 import json
 import socket
+import time
+from contextlib import nullcontext
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,8 +14,10 @@ import pytest
 
 from meritatlas import cli
 from meritatlas.functions.geocoders import BACKUP
-from meritatlas.plans import live
-from meritatlas.sources.web import Reply, Service, http_get
+from meritatlas.plans import caches, live, map_runs, pages
+from meritatlas.sources.web import Reply, Service, fetch_pages, http_get
+from meritatlas.sources.workspace import Workspace
+from meritatlas.streaming.pages import stream_crawl_runs
 from tests.support import at, json_lines, published, rows_of, write_tables
 
 PAGE_URL = "https://schools.example/unit?schoolUnitID={}"
@@ -49,15 +53,30 @@ def test_only_unknown_pages_are_fetched_and_every_outcome_lands(spark, tmp_path)
     replies = {"2": Reply(301, location="?schoolUnitID=5"), "3": TimeoutError(), "4": Reply(404, "gone")}
     site = Service(PAGE_URL, 10, get=answering(replies, Reply(200, "Adress: Torget 1")))
 
-    fetches = live.fetch_pages_live(spark, data_dir, data_dir, site=site).orderBy("url")
+    fetches = live.fetch_pages_live(spark, data_dir, data_dir, site=site).orderBy("url", "fetch_id")
     assert fetches.select("url", "status", "redirect_url", "html").collect() == [
+        (PAGE_URL.format(2), 200, None, "Adress: Torget 1"),
         (PAGE_URL.format(2), 301, PAGE_URL.format(5), ""),
         (PAGE_URL.format(3), None, None, None),
         (PAGE_URL.format(4), 404, None, "gone"),
-        (PAGE_URL.format(5), 200, None, "Adress: Torget 1"),
+        *[(PAGE_URL.format(5), 200, None, "Adress: Torget 1")] * 2,
     ]
     fetched_again = live.fetch_pages_live(spark, data_dir, data_dir, site=site).collect()
-    assert sorted(row.url[-1] for row in fetched_again) == list("234")
+    assert sorted(row.url[-1] for row in fetched_again) == list("34")
+
+    caches.refresh_address_cache(spark, data_dir, data_dir)
+    saved = {"0": None, "1": None, "2": "Torget 1", "4": None, "5": "Torget 1"}
+    assert dict(Workspace(spark, data_dir, data_dir).address_cache.read().collect()) == saved
+    assert pages.resolve_page_redirects(spark, data_dir, data_dir).collect() == [("2", "5", 1, False, "Torget 1")]
+    assert stream_crawl_runs(spark, data_dir, data_dir).groupBy().sum("fetches").first()[0] == 1 + 6 + 2
+
+
+def test_slow_replies_and_few_cores_still_reach_half_the_rate(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    site = Service(PAGE_URL, 50, get=lambda url, timeout_s: time.sleep(0.3) or Reply(200))
+    fetches = fetch_pages(spark.range(300).selectExpr("string(id) AS school_id"), site).collect()
+    times = sorted(fetch.fetched_at.timestamp() for fetch in fetches)
+    assert 25 <= len(times) / (times[-1] - times[0]) <= 51
 
 
 def test_the_whole_cluster_keeps_to_the_rate_and_the_best_go_first(spark, tmp_path, monkeypatch):
@@ -108,16 +127,21 @@ def test_the_backup_geocoder_gets_two_attempts_and_the_first_word(spark, tmp_pat
     assert calls[-1].place == (55.7, 13.2)
 
 
-def test_a_refused_key_stops_the_job_and_its_queries_are_sent_again_later(spark, tmp_path):
-    addresses = [{"school_id": str(n), "address": f"Gatan {n}"} for n in range(live.OUTAGE_REQUESTS)]
-    data_dir = write_tables(tmp_path, school_results=schools(len(addresses)), address_cache=addresses)
+@pytest.mark.parametrize(("count", "status"), [(1, "REQUEST_DENIED"), (19, "UNKNOWN_ERROR"), (20, "REQUEST_DENIED")])
+def test_no_outage_is_remembered_as_a_failure(spark, tmp_path, count, status):
+    addresses = [{"school_id": str(n), "address": f"Gatan {n}"} for n in range(count)]
+    data_dir = write_tables(tmp_path, school_results=schools(count), address_cache=addresses, school_pages=[])
 
     def geocode(reply):
-        return live.geocode_live(spark, data_dir, data_dir, service=Service(GEOCODER_URL, 16, get=answering({}, reply)))
-
-    with pytest.raises(live.ServiceOutage):
-        geocode(primary_reply(status="REQUEST_DENIED"))
-    assert geocode(primary_reply((55.1, 13.1))).count() == len(addresses)
+        return live.geocode_live(spark, data_dir, data_dir, service=Service(GEOCODER_URL, 50, get=answering({}, reply)))
+
+    with pytest.raises(live.ServiceOutage) if status == "REQUEST_DENIED" else nullcontext():
+        geocode(primary_reply(status=status))
+    assert map_runs.full_extraction_run(spark, data_dir, data_dir).isEmpty()
+    assert Workspace(spark, data_dir, data_dir).coord_cache.read().isEmpty()
+    assert geocode(primary_reply((55.1, 13.1))).count() == count
+    assert map_runs.full_extraction_run(spark, data_dir, data_dir).count() == count
+    assert Workspace(spark, data_dir, data_dir).coord_cache.read().count() == count
 
 
 def test_one_command_goes_from_bare_statistics_to_a_map(spark, tmp_path, monkeypatch):

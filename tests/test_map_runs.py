@@ -17,6 +17,7 @@ from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import with_points
 from tests.support import (
     assert_same_rows,
+    at,
     by_key,
     json_lines,
     part_files,
@@ -65,6 +66,9 @@ def test_the_full_run_publishes_the_map_and_saves_both_caches(cluster, odd_dir,
     figures, wanted = report(folder), rows_of(run_sql(odd_dir, definition("run_statistics")))[0]
     assert {name: figures[name] for name in wanted} == pytest.approx(wanted)
     assert figures["no_id"] + figures["no_merit"] + figures["processed"] == figures["loaded"]
+    assert figures["elapsed_s"] > 0
+    logged = run_sql(odd_dir, definition("run_outcome_log"))
+    assert_same_rows(pq.read_table(folder / "outcomes").select(logged.column_names), logged)
 
     addresses, coords = Workspace(cluster, odd_dir, str(tmp_path)).caches()
     assert_same_rows(addresses, run_sql(odd_dir, definition("refresh_address_cache")).drop("is_new"))
@@ -92,6 +96,59 @@ def test_the_backup_run_looks_up_only_its_own_schools(spark, sample_dir, tmp_pat
     )
     assert saved.keys() - given.keys() == best - given.keys() != set()
     assert report(published(tmp_path, "best_schools_map"))["processed"] == 30
+    written = sum(pq.read_metadata(file).num_rows for file in part_files(tmp_path / "address_cache"))
+    assert written == len(saved) - len(given)
+
+
+def test_a_run_with_cache_files_starts_from_them_and_a_rerun_needs_only_its_own(spark, small_dir, tmp_path):
+    merged = rows_of(run_sql(small_dir, definition("upsert_caches")))
+    entries = {name: [entry for entry in merged if entry["cache_name"] == name] for name in ("address", "coord")}
+    start = write_tables(
+        tmp_path / "start",
+        **copied(small_dir, "school_results", "school_pages", "geocoder_calls"),
+        address_cache=[{"school_id": entry["entry_key"], "address": entry["address"]} for entry in entries["address"]],
+        coord_cache=[
+            {"cache_key": entry["entry_key"], "coords": [entry["latitude"], entry["longitude"]]}
+            for entry in entries["coord"]
+        ],
+    )
+    first = map_runs.run_with_cache_files(spark, small_dir, str(tmp_path / "work"))
+    assert_same_rows(first.drop("cache_key", "color"), run_sql(start, definition("run_outcome_log")))
+    colors = run_sql(start, definition("full_extraction_run")).select(["row_id", "color"])
+    assert_same_rows(first.select("row_id", "color").dropna(), colors)
+
+    bare = write_tables(tmp_path / "bare", **copied(small_dir, "school_results"), school_pages=[], geocoder_calls=[])
+    saved = published(tmp_path / "work", "cache_export")
+    command(spark, "map", "--data-dir", bare, "--work-dir", tmp_path / "again", "--cache-dir", saved)
+    second = pq.read_table(published(tmp_path / "again", "merit_map") / "outcomes")
+    assert_same_rows(second, first.withColumn("address_status", F.lit("CACHED")))
+    saved_again = part_files(published(tmp_path / "again", "cache_export"))
+    assert [file.read_bytes() for file in saved_again] == [file.read_bytes() for file in part_files(saved)]
+
+
+def test_moved_schools_are_relocated_once(spark, tmp_path):
+    moves = {"a": ("Old", "New"), "b": ("Old", "Beside"), "c": (None, "New"), "d": ("Old", "Nowhere")}
+    moves |= {"e": ("", "Nowhere"), "f": ("Old", "Old")}
+    points = {"Old": [60.0, 15.0], "New": [61.0, 15.0], "Beside": [60.000001, 15.0]}
+    fetch = {"fetch_id": 1, "fetched_at": at(0), "status": 200}
+    data_dir = write_tables(
+        tmp_path,
+        school_results=[{"row_id": n, "school_id": key, "merit_raw": "200"} for n, key in enumerate("abcdefa")],
+        address_cache=[{"school_id": key, "address": old} for key, (old, _) in moves.items()],
+        coord_cache=[{"cache_key": f"{address}|nan", "coords": point} for address, point in points.items()],
+        school_pages=[{**fetch, "url": f"?schoolUnitID={key}", "html": f"Adress: {moves[key][1]}"} for key in moves],
+        geocoder_calls=[],
+    )
+    assert sorted(map_runs.relocate_moved_schools(spark, data_dir, data_dir).collect()) == [
+        (0, "a", "Old", "New", 61.0, 15.0, 111_195, "moved"),
+        (1, "b", "Old", "Beside", 60.000001, 15.0, 0, "same"),
+        (2, "c", None, "New", 61.0, 15.0, None, "placed"),
+        (3, "d", "Old", "Nowhere", None, None, None, "lost"),
+        (4, "e", None, "Nowhere", None, None, None, "unplaced"),
+        (6, "a", "Old", "New", 61.0, 15.0, 111_195, "moved"),
+    ]
+    assert [row["school_id"] for row in csv_rows(published(tmp_path, "merit_map") / "schools")] == list("aabcf")
+    assert map_runs.relocate_moved_schools(spark, data_dir, data_dir).isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -126,7 +183,7 @@ def test_the_command_line_maps_a_semicolon_file(spark, small_dir, tmp_path):
     command(spark, "map", "--data-dir", small_dir, "--work-dir", tmp_path / "table")
     from_file, from_table = (published(tmp_path / name, "merit_map") for name in ("file", "table"))
     assert csv_rows(from_file / "schools") == csv_rows(from_table / "schools") != []
-    assert report(from_file) == pytest.approx(report(from_table))
+    assert report(from_file) | {"elapsed_s": 0} == pytest.approx(report(from_table) | {"elapsed_s": 0})
     assert (from_file / "merit_page/index.html").exists() and (from_file / "ranked_page/index.html").exists()
     assert filesystem.matching(spark, f"{shared_folder(spark)}/*/step-*") == steps
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from meritatlas.definitions import definition
-from meritatlas.operators import thinning
+from meritatlas.operators import geomedian, linkage, thinning
 from meritatlas.operators.graphs import connected_components, follow_chains
 from meritatlas.operators.linkage import with_cluster
 from meritatlas.operators.nearest import nearest_neighbors
@@ -142,7 +142,9 @@ def test_marker_clusters(spark, data_dir):
             assert found[member["row_id"]] == {"row_id": member["row_id"], "school_id": member["school_id"], **campus}
 
 
-def test_heaps_that_only_just_touch_are_linked_by_splitting_their_cubes(cluster):
+@pytest.mark.parametrize("finest_side_m", [linkage.FINEST_SIDE_M, 1_000])
+def test_heaps_that_only_just_touch_are_linked_by_splitting_or_directly(cluster, monkeypatch, finest_side_m):
+    monkeypatch.setattr(linkage, "FINEST_SIDE_M", finest_side_m)
     random = np.random.default_rng(2)
     points = np.vstack([blob(random, centre, 4, 40) for centre in chain(117, 30)])
     wanted = lowest_connected(whole_metres(points, points) <= 100)
@@ -210,6 +212,12 @@ def test_municipality_median_points(spark, data_dir):
     assert_good_medians(spark, data_dir)
 
 
+def test_a_median_that_cannot_be_proven_is_not_returned(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(geomedian, "ABSOLUTE_SLACK_M", -1)
+    with pytest.raises(ArithmeticError, match="Ort"):
+        places.municipality_median_points(spark, write_schools(tmp_path, [{"point": (60.0, 15.0)}]))
+
+
 def test_median_points_of_hard_groups(cluster, tmp_path):
     random = np.random.default_rng(3)
     groups = [

@@ -41,7 +41,9 @@ def test_any_fallback_point_of_its_own_town_marks_a_school(spark, tmp_path):
     write_schools(tmp_path, schools)
     calls = answers(("backup", "Ort", NEAR), ("backup", "Ort", (60.0, 15.0)), ("primary", "Gatan 3, Ort", FAR))
     write_tables(tmp_path, geocoder_calls=calls, coord_cache=[{"cache_key": "None|Ort", "coords": NEARER}])
-    assert by_key(repairs.town_level_markers(spark, str(tmp_path)), "row_id").keys() == {1, 2}
+    without_address = {"row_id": 5, "school_id": "unknown", "municipality": "Ort", "merit_raw": "200"}
+    write_tables(tmp_path, school_results=[without_address], school_pages=[])
+    assert by_key(repairs.town_level_markers(spark, str(tmp_path)), "row_id").keys() == {1, 2, 5}
 
 
 def test_a_municipality_is_repaired_by_spelling_before_history(spark, tmp_path):
@@ -97,3 +99,14 @@ def test_a_restored_id_puts_its_school_on_the_map(spark, tmp_path):
     assert outcomes() == ["restored", "already_cached", "unlisted"]
     assert outcomes() == ["already_cached", "already_cached", "unlisted"]
     assert by_key(map_runs.cache_only_run(spark, data_dir, str(tmp_path)), "row_id").keys() == {1}
+
+
+def test_the_newer_of_two_spellings_of_an_id_wins(spark, tmp_path):
+    bodies = ['{"1.0": "Old 1", "00000002": "Old 2", "00000003": "Sound 3"}', '{"00000001": "New 1", "2.0": "New 2"}']
+    data_dir = write_tables(
+        tmp_path,
+        school_results=[{"row_id": n, "school_id": f"{n:08d}"} for n in (1, 2, 3)],
+        cache_files=[{"file_id": -n, "kind": "address", "saved_at": at(n), "body": bodies[n]} for n in (0, 1)],
+    )
+    restored = repairs.restore_school_ids(spark, data_dir).select("school_id", "address")
+    assert sorted(restored.collect()) == [("00000001", "New 1"), ("00000002", "New 2")]

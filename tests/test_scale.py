@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from meritatlas.operators.keyed import first_rows, latest, lookup
+from meritatlas.operators.keyed import balanced_lookup, first_rows, latest, lookup
 from meritatlas.plans import geocoding, maps, pages, yearly
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.pages import latest_pages
 from meritatlas.steps.schools import best_schools, valid_schools
 from tests.conftest import configured
+from tests.support import assert_same_rows, logged_events, task_figures
 
 
 @pytest.fixture
@@ -45,6 +46,16 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_table(cluster, ske
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti", "left_semi"])
+def test_a_balanced_lookup_never_shuffles_hot_rows_even_if_they_are_equal(cluster, how):
+    rows = cluster.range(0, 9_000, numPartitions=8).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 7 END AS key")
+    table = cluster.range(0, 9_000, 2).selectExpr("nullif(int(id), 0) AS key", "id AS value")
+    with logged_events(cluster, "TaskEnd") as tasks:
+        joined = balanced_lookup(rows, table, ["key"], how).toArrow()
+    assert max(task_figures(tasks, "Shuffle Read Metrics", "Total Records Read")) < 1_500
+    assert_same_rows(joined, lookup(rows, table, ["key"], how))
+
+
 def test_choices_per_key_are_made_before_the_shuffle_too(skewed, plan_of):
     assert "partial_max_by" in plan_of(latest(skewed, ["key"], ["id"]))
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(first_rows(skewed, ["key"], ["id"], 3)))

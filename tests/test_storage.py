@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 import threading
 from types import SimpleNamespace
 
@@ -18,13 +19,14 @@ from meritatlas.scratch import materialize, shared_folder
 from meritatlas.sources import versions
 from meritatlas.sources.cache_files import ADDRESSES, write_cache_files
 from meritatlas.sources.result_files import as_parquet
-from meritatlas.sources.statistics_files import read_lines
+from meritatlas.sources.statistics_files import HEADER_NAMES, REQUIRED, read_lines
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import with_points
 from tests import odd_tables
 from tests.conftest import configured
 from tests.support import (
     assert_same_rows,
+    at,
     by_key,
     json_lines,
     part_files,
@@ -69,14 +71,15 @@ def entry(spark, school_id):
     return spark.range(1).select(F.lit(school_id).alias("school_id"), F.lit("Gatan 1").alias("address"))
 
 
-def test_a_saved_cache_is_extended_without_a_rewrite_until_it_has_many_pieces(spark, tmp_path, monkeypatch):
+def test_extending_a_cache_copies_only_its_additions_and_only_when_they_are_many(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "MOST_PIECES", 4)
     data_dir = write_tables(tmp_path / "data", address_cache=[{"school_id": "given"}])
-    rewrites = []
+    written = []
     for school_id in "abcd":
         Workspace(spark, data_dir, str(tmp_path)).address_cache.extend(entry(spark, school_id))
-        rewrites.append((published(tmp_path, "address_cache") / "whole").exists())
-    assert rewrites == [True, False, False, True]
+        files = part_files(published(tmp_path, "address_cache"))
+        written.append("".join(sorted(row["school_id"] for file in files for row in rows_of(pq.read_table(file)))))
+    assert written == ["a", "b", "c", "abcd"]
     saved = Workspace(spark, str(tmp_path / "no data"), str(tmp_path)).address_cache.read()
     assert by_key(saved, "school_id").keys() == {"given", *"abcd"}
 
@@ -157,6 +160,43 @@ def test_an_import_reports_its_rejected_files(spark, odd_dir, tmp_path):
     }
 
 
+def test_damaged_cache_files_are_judged_as_python_judges_them(spark, tmp_path):
+    def entries_in(kind, body):
+        def is_value(value):
+            if kind == "address" or type(value) is not list:
+                return value is None or kind == "address" and type(value) is str
+            return all(number is None or type(number) in (int, float) for number in value)
+
+        try:
+            pairs = json.loads(body, object_pairs_hook=tuple)
+        except ValueError:
+            return None
+        return len(pairs) if type(pairs) is tuple and all(is_value(value) for _, value in pairs) else None
+
+    # The damage is made up for the test.
+    sound = {
+        "address": '{"1": "Gata \\u00f6 \\"1\\"\\n", "1": null,\n "2": ""}',
+        "coord": '{"a|b": [59.25, -1.8e+1], "c": null, "d": [], "e": [0, NaN, null]}',
+    }
+    pick, files = random.Random(0), []
+    for file_id, (kind, body) in enumerate(pick.choices(list(sound.items()), k=4_000)):
+        for place in pick.choices(range(len(body)), k=pick.randrange(3)):
+            body = body[:place] + pick.choice([*'"\\,:[]{}.-+e0u \n\x0cå', ""]) + body[place + pick.randrange(2) :]
+        files.append({"file_id": file_id, "kind": kind, "saved_at": at(0), "body": body})
+    audit = by_key(caches.cache_file_audit(spark, write_tables(tmp_path, cache_files=files)), "file_id")
+    assert [file for file in files if audit[file["file_id"]]["entries"] != entries_in(file["kind"], file["body"])] == []
+
+
+def test_a_broken_value_never_replaces_a_good_entry(spark, tmp_path):
+    bodies = [("coord", '{"g":[1.0,2.0],"h":[59.,18.0]}'), ("coord", '{"h":[59.1,abc]}'), ("coord", '{"h":"59"}')]
+    bodies += [("address", '{"h":"b\\u00"}'), ("Address", "{}")]
+    files = [{"file_id": n, "kind": kind, "saved_at": at(0), "body": body} for n, (kind, body) in enumerate(bodies)]
+    data_dir = write_tables(tmp_path, cache_files=files, coord_cache=[{"cache_key": "h", "coords": [60.0, 15.0]}])
+    assert caches.upsert_caches(spark, data_dir, data_dir).collect() == [("coord", "h", None, 60.0, 15.0, "kept")]
+    rejected = json_lines(published(tmp_path, "cache_import") / "rejected_files")
+    assert [file["verdict"] for file in rejected] == [*["not_a_json_object"] * 4, "unknown_kind"]
+
+
 @pytest.mark.parametrize(("tables", "entries_per_file"), [("odd_dir", 1_000), ("odd_dir", 1), ("empty_dir", 10)])
 def test_every_exported_cache_file_is_one_plain_json_object(spark, request, tmp_path, tables, entries_per_file):
     cache = Workspace(spark, request.getfixturevalue(tables)).address_cache.read()
@@ -174,7 +214,7 @@ def test_an_address_as_long_as_a_whole_page_survives_the_export(spark, tmp_path)
 def test_json_caches_of_a_single_machine_become_the_caches(spark, tmp_path):
     (tmp_path / "addresses.json").write_text(json.dumps({"123.0": "Ö-vägen 1", "124": None}, indent=2))
     (tmp_path / "coords.json").write_text(json.dumps({"Ö-vägen 1|Lund": [55.7, 13.2], "None|Lund": None}, indent=2))
-    school = {"row_id": 1, "school_id": "123", "municipality": "Lund", "merit_raw": "250,5"}
+    school = {"row_id": 1, "school_id": "00000123", "municipality": "Lund", "merit_raw": "250,5"}
     folders = write_tables(tmp_path / "data", school_results=[school]), str(tmp_path / "work")
     assert caches.upsert_caches(spark, *folders, address_files=str(tmp_path / "addresses.json")).count() == 2
     assert caches.upsert_caches(spark, *folders, coord_files=str(tmp_path / "coords.json")).count() == 4
@@ -228,6 +268,24 @@ def test_files_merge_in_any_order_and_only_once(spark, odd_dir, tmp_path):
             assert_same_rows(merged, run_sql(odd_dir, definition("merge_yearly_results")))
 
 
+def test_lines_merge_the_same_in_any_split(spark, odd_dir, tmp_path):
+    lines = rows_of(run_sql(odd_dir, "SELECT * FROM stat_lines ORDER BY file_name, line_no"))
+    random.Random(0).shuffle(lines)
+    for delivery in range(3):
+        data_dir = write_tables(tmp_path / str(delivery), stat_lines=lines[:30] + lines[30 + delivery :: 3])
+        merged = yearly.merge_yearly_results(spark, data_dir, str(tmp_path / "work"))
+    assert_same_rows(merged, run_sql(odd_dir, definition("merge_yearly_results")))
+
+
+def test_an_export_released_again_under_its_name_is_taken_up(spark, tmp_path):
+    export, header = tmp_path / "2024.csv", ";".join(HEADER_NAMES[name] for name in REQUIRED)
+    for released, lines in ((1_000, "a;;;200"), (2_000, "a;;;250\nb;;;100"), (2_000, "a;;;250\nb;;;100")):
+        export.write_text("\n" * 5 + f"{header}\n{lines}", "utf-8")
+        os.utime(export, (released, released))
+        merged = yearly.merge_yearly_results(spark, str(tmp_path), str(tmp_path / "work"), str(export))
+    assert sorted(merged.select("school_id", "merit_value", "versions").collect()) == [("a", 250, 2), ("b", 100, 1)]
+
+
 def test_each_year_gets_its_own_map_files(spark, odd_dir, tmp_path):
     sizes = yearly.yearly_maps_from_files(spark, odd_dir, str(tmp_path)).groupBy("school_year").count().collect()
     folder = published(tmp_path, "yearly_maps")

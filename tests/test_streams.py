@@ -7,12 +7,14 @@ from pyspark.errors import StreamingQueryException
 
 from meritatlas.catalog import JOBS
 from meritatlas.definitions import definition
+from meritatlas.sources.streamed import FAN_IN, StreamTable
 from meritatlas.sources.versions import Versions
 from meritatlas.streaming.geocoder import stream_gazetteer
 from meritatlas.streaming.pages import stream_crawl_runs
-from meritatlas.streaming.store import FAN_IN, Pace, StreamTable
+from meritatlas.streaming.store import Pace
 from tests import odd_tables
-from tests.support import assert_same_rows, at, published, run_sql, write_tables
+from tests.conftest import configured
+from tests.support import assert_same_rows, at, logged_events, published, run_sql, task_figures, write_tables
 
 SOURCES = {
     "stream_address_cache": "school_pages",
@@ -81,3 +83,36 @@ def test_a_late_fetch_merges_two_stored_runs(spark, tmp_path):
 
     assert runs_after(0, 600, 1_800, 2_400.000001) == [2, 1, 1]
     assert runs_after(1_200, 600) == [4, 1]
+
+
+def test_the_live_map_equals_a_full_run_whenever_it_has_caught_up(spark, tmp_path):
+    tables = odd_tables.build(seed=2)
+    pages, calls = tables.pop("school_pages"), tables.pop("geocoder_calls")
+    data_dir = write_tables(tmp_path / "data", **tables)
+    for fetched, answered in (([], calls[::2]), (pages[::2], []), (pages[1::2], calls[1::2]), ([], [])):
+        write_tables(data_dir, bool(fetched or answered), school_pages=fetched, geocoder_calls=answered)
+        markers = JOBS["stream_live_map"](spark, data_dir, str(tmp_path / "work"))
+        assert_same_rows(markers, run_sql(data_dir, definition("stream_live_map")))
+
+
+@pytest.mark.parametrize("streams", [["stream_address_cache", "stream_gazetteer"], ["stream_live_map"]])
+def test_a_map_job_needs_no_page_or_reply_that_streams_have_taken_in(spark, odd_dir, tmp_path, streams):
+    for name in streams:
+        JOBS[name](spark, odd_dir, str(tmp_path / "work"))
+    bare = write_tables(tmp_path / "bare", **{**odd_tables.build(), "school_pages": [], "geocoder_calls": []})
+    mapped = JOBS["full_extraction_run"](spark, bare, str(tmp_path / "work"))
+    assert_same_rows(mapped, run_sql(odd_dir, definition("full_extraction_run")))
+
+
+@pytest.mark.parametrize("name", ["stream_address_cache", "stream_mapped_schools"])
+def test_a_small_batch_shuffles_no_whole_cache(spark, tmp_path, name):
+    data_dir = write_tables(
+        tmp_path,
+        school_results=[{"row_id": 1, "school_id": "1", "merit_raw": "200"}],
+        school_pages=[{"fetch_id": 1, "url": "?schoolUnitID=new", "fetched_at": at(0), "status": 200}],
+        address_cache=[{"school_id": str(n), "address": f"Gatan {n}"} for n in range(1_000)],
+        coord_cache=[{"cache_key": f"Gatan {n}|nan", "coords": [60.0, 15.0]} for n in range(1_000)],
+    )
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), logged_events(spark, "TaskEnd") as tasks:
+        JOBS[name](spark, data_dir)
+    assert 0 < sum(task_figures(tasks, "Shuffle Write Metrics", "Shuffle Records Written")) < 50
