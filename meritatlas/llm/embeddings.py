@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritatlas.llm.linking import Forest, first_in_group, join_shards, shard_count
+from meritatlas.llm.rows import drawn
 from meritatlas.operators.keyed import balanced_lookup
 from meritatlas.scratch import materialize, measure
 
@@ -65,7 +66,7 @@ def group_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, shard_valu
         F.avg(F.when(F.col("digest").isNotNull(), F.col("length"))).alias("length"),
     )
     cells = shard_count(vectors.sparkSession, totals.usable, math.ceil(shard_values / (totals.length or 1)))
-    pivots = _pivots(given.where(usable), min(cells, MAX_PIVOTS), min_cosine)
+    pivots = _pivots(drawn(given.where(usable), totals.usable, min(cells, MAX_PIVOTS), "vec_id", "vector"), min_cosine)
 
     distinct = given.where(usable).groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
     points = materialize(
@@ -97,11 +98,13 @@ def _digest(vector: Column) -> Column:
     return F.array(F.xxhash64(vector), F.xxhash64(F.size(vector), vector))
 
 
-def _pivots(usable: DataFrame, count: int, min_cosine: float) -> np.ndarray:
-    """Unit vectors drawn from the data, less near copies of each other, which would only cut a group apart."""
-    drawn = usable.orderBy(F.xxhash64("vec_id", "vector")).limit(count).toArrow()["vector"].combine_chunks()
-    pivots = np.zeros((len(drawn), drawn.value_lengths().to_numpy().max(initial=0)))
-    for rows, units in _by_length(drawn):
+def _pivots(sample: DataFrame, min_cosine: float) -> np.ndarray:
+    """The sample's unit vectors, less near copies of each other, which would only cut a group apart."""
+    vectors = sample.toArrow()["vector"].combine_chunks()
+    if not len(vectors):
+        return np.ones((1, 1))
+    pivots = np.zeros((len(vectors), vectors.value_lengths().to_numpy().max()))
+    for rows, units in _by_length(vectors):
         pivots[rows, : units.shape[1]] = units
     return pivots[~np.tril(pivots @ pivots.T >= min_cosine, -1).any(axis=1)]
 

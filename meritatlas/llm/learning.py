@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritatlas.functions.text import constant
-from meritatlas.scratch import materialize
+from meritatlas.llm.rows import drawn
+from meritatlas.scratch import counted, materialize
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -23,9 +24,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, value: Column, at_most:
     A ``label`` other than 0 or 1 counts as none. An id with both takes 1, and one with several rows the least value.
     """
     known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    present = known.join(docs.select("doc_id").distinct(), "doc_id")
-    drawn = materialize(present.orderBy(F.xxhash64("doc_id")).limit(at_most))
-    rows = docs.select("doc_id", value.alias("value")).join(F.broadcast(drawn), "doc_id")
+    present, size = counted(known.join(docs.select("doc_id").distinct(), "doc_id"))
+    sample = materialize(drawn(present, size, at_most, "doc_id"))
+    rows = docs.select("doc_id", value.alias("value")).join(F.broadcast(sample), "doc_id")
     return rows.groupBy("doc_id", "label").agg(F.min("value").alias("value"))
 
 

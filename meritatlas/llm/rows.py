@@ -28,3 +28,12 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a costly struct as columns. It is computed once per row, whatever filters follow."""
     computed = rows.select(F.struct("*").alias("row"), F.inline(F.array(result)))
     return unwrapped(computed, *computed.columns[1:])
+
+
+def drawn(rows: DataFrame, size: int, count: int, *keys: str) -> DataFrame:
+    """At most ``count`` of the ``size`` rows: those with the lowest hash of their ``keys``.
+
+    Only hashes that stand a chance are ranked, or every task would send ``count`` rows to the one that merges them.
+    """
+    lot, share = F.xxhash64(*keys), (2 * count + 100) / max(size, 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(count)

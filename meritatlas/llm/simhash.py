@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritatlas.llm.linking import Forest, first_in_group, join_shards, shard_count
-from meritatlas.llm.rows import numbered, unwrapped
+from meritatlas.llm.rows import drawn, numbered, unwrapped
 from meritatlas.llm.texts import per_text, shingle_hashes
 from meritatlas.operators.keyed import balanced_lookup
 from meritatlas.scratch import counted, materialize
@@ -60,9 +60,9 @@ def group_fingerprints(
     """Group rows whose ``fingerprint`` is linked by steps of at most ``max_distance`` bits.
 
     Adds ``component_id``, the smallest ``doc_id`` of the group (null if it has none), and ``kept``, which is true on
-    exactly one row per group, even if rows or ids are repeated: one with that id.
+    exactly one row per group, even if rows or ids are repeated: one with that id. A null fingerprint counts as 0.
     """
-    stored, _ = numbered(rows, doc_id=F.col("doc_id"), node=F.col("fingerprint"))
+    stored, _ = numbered(rows, doc_id=F.col("doc_id"), node=F.zeroifnull("fingerprint"))
     grouped = balanced_lookup(stored, materialize(_first_rows(stored, max_distance, shard_size)), ["node"])
     verdicts = {"component_id": F.col("first.doc_id"), "kept": F.col("first.serial") == F.col("serial")}
     return unwrapped(grouped.withColumns(verdicts), *verdicts)
@@ -99,7 +99,7 @@ def _first_rows(stored: DataFrame, reach: int, shard_size: int) -> DataFrame:
 def _edges(nodes: DataFrame, size: int, reach: int, shard_size: int) -> DataFrame:
     """Edges ``a``, ``b`` that connect exactly those fingerprints which the pairs within ``reach`` connect."""
     wanted = shard_count(nodes.sparkSession, size, shard_size)
-    sample = nodes.orderBy(F.xxhash64("node")).limit(SAMPLE_PER_SHARD * wanted).toArrow()
+    sample = drawn(nodes, size, SAMPLE_PER_SHARD * wanted, "node").toArrow()
     leaves = count()
     top = _grow(_points(sample), max(1, len(sample) // wanted), leaves)
     placed = nodes.mapInArrow(partial(_deal, top, reach), "shard bigint, visiting boolean, node bigint")
