@@ -288,7 +288,8 @@ def test_page_text(check):
         "kept<style>never closed": "kept",
         "<p></p>": "",
     }
-    pages = [fetch(n, "a", 0, html) for n, html in enumerate(texts)] * 2 + [fetch(8, "a", 0), fetch(9, "a", 0, "x", 404)]
+    pages = [fetch(n, "a", 0, html) for n, html in enumerate(texts)] * 2
+    pages += [fetch(8, "a", 0), fetch(9, "a", 0, "x", 404)]
     check("page_text", list(enumerate(texts.values())), {"school_pages": pages})
 
 
