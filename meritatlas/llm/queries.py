@@ -21,12 +21,13 @@ from meritatlas.llm.encoding import tokenizer_path
 from meritatlas.llm.learning import is_held_out
 from meritatlas.llm.texts import word_count
 from meritatlas.operators.frames import on_all_cores
+from meritatlas.scratch import new_step
 from meritatlas.sources.tables import table_path
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 16
-SHARD_DIMENSIONS = ("source", "lang", "size")
+SHARD_DIMENSIONS = ("source", "lang", "n_chars")
 # Repeated over the sources in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXIC_FROM = 0.5
@@ -80,14 +81,21 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the documents to 16 shards with equal numbers of rows, each compact in source, language and size."""
+    """Write the documents as 16 equally long shards, each compact in source, language and length.
+
+    Lists what the files hold, with each text's size and checksum.
+    """
+    assigned = sharding.assign_shards(_table(spark, data_dir, "documents"), SHARD_DIMENSIONS, SHARDS)
     text = F.coalesce("text", F.lit("")).cast("binary")
-    described = _table(spark, data_dir, "documents").select(
-        "doc_id", "source", "lang", (F.length(text).cast("bigint") + 1).alias("size"), F.crc32(text).alias("text_crc32")
-    )
-    return sharding.assign_shards(described, SHARD_DIMENSIONS, SHARDS).select(
-        *("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot"),
-        *(F.lit(None).cast("int").alias("grown_shard"), "curve_index"),
+    return sharding.write_shards(assigned, new_step(spark)).select(
+        "doc_id",
+        (F.length(text).cast("bigint") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve_index",
     )
 
 

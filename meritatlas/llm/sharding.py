@@ -1,20 +1,23 @@
 """Shards that are compact in several metadata columns at once, so that a filter on any of them skips most files.
 
 Each column is quantised, rows are sorted along a Hilbert curve through the resulting grid, and the order is cut into
-equally long runs. Only built-in DataFrame functions are used.
+equally long runs. The grid and the cuts are worked out from the metadata alone, so whole rows are read and shuffled
+once. Only built-in DataFrame functions are used.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritatlas.functions.text import constant
-from meritatlas.llm.rows import numbered, unwrapped
+from meritatlas.llm.rows import unwrapped, wrapped
+from meritatlas.operators.frames import shuffle_partitions, with_costly_column
 from meritatlas.operators.ordering import with_rank, with_running_total
+from meritatlas.scratch import materialize
 
 # Each column is quantised into 2 to the power of this many cells.
 BITS = 8
@@ -26,25 +29,33 @@ def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits:
     """Add ``curve_index``, ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard, along the curve).
 
     The ``dimensions`` name columns of any sortable type, in which null comes first. The shards' numbers of rows are at
-    most one apart, so some stay empty if there are too few rows. Rows in one grid cell go by ``doc_id``; a cell, or
-    the copies of a repeated row, may be cut in two.
+    most one apart, so some stay empty if there are too few rows. Rows in one grid cell go by a hash of their
+    ``doc_id``; a cell, or the copies of a repeated row, may be cut in two. ``docs`` is read more than once.
     """
-    axes = [f"axis_{number}" for number in range(len(dimensions))]
-    stored, rows = numbered(docs, doc_id=F.col("doc_id"), **dict(zip(axes, map(F.col, dimensions))))
-    on_curve = stored.select("row", "doc_id", "serial", hilbert_index(_cells(stored, axes, bits), bits).alias("index"))
-    ranked = with_rank(on_curve, ["index", "doc_id", "serial"], "rank")
-    cut = ranked.withColumn("shard", F.expr(f"CAST((rank - 1) * {shards} DIV {max(rows, 1)} AS INT)"))
-    slot = F.expr(f"rank - 1 - (shard * {rows}L + {shards - 1}) DIV {shards}")
-    return unwrapped(cut.withColumns({"curve_index": F.col("index"), "slot": slot}), "curve_index", "shard", "slot")
-
+    axes = {f"axis_{number}": F.col(name) for number, name in enumerate(dimensions)}
+    rows = wrapped(docs, lot=F.xxhash64("doc_id"), **axes)
+    indexed = with_costly_column(rows, "curve_index", hilbert_index(_cells(rows, list(axes), bits), bits))
+    placed = indexed.withColumn("place", F.col("curve_index") + F.col("lot") / 2.0**64)
+
+    tasks = shuffle_partitions(docs)
+    task, sizes = _stretches(materialize(placed.select("place")), tasks)
+    in_order = placed.withColumn("task", task).repartitionById(tasks, "task").sortWithinPartitions("curve_index", "lot")
+    # The low 33 bits of Spark's row id count the rows of a task.
+    rank = constant([0, *accumulate(sizes)], "array<bigint>")[F.col("task")] + F.monotonically_increasing_id() % 2**33
+    ranked = in_order.withColumn("rank", rank)
+    cut = ranked.withColumn("shard", F.expr(f"CAST(rank * {shards} DIV {max(sum(sizes), 1)} AS INT)"))
+    slot = F.expr(f"rank - (shard * {sum(sizes)}L + {shards - 1}) DIV {shards}")
+    return unwrapped(cut.withColumn("slot", slot), "curve_index", "shard", "slot")
+
+
+def write_shards(assigned: DataFrame, path: str) -> DataFrame:
+    """Write one Parquet folder per shard under the new ``path``, each file in curve order, and read them back."""
+    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return assigned.sparkSession.read.schema(assigned.schema).parquet(path)
 
-def write_shards(assigned: DataFrame, dimensions: Sequence[str], path: str) -> DataFrame:
-    """Write one Parquet folder per shard under the new ``path``, each file in curve order.
 
-    Returns the manifest: each ``file`` with its ``shard``, its ``rows`` and the ``min`` and ``max`` of each dimension.
-    """
-    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-    written = assigned.sparkSession.read.schema(assigned.schema).parquet(path)
+def manifest(written: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Each ``file`` of ``write_shards`` with its ``shard``, its ``rows`` and its ``extent`` in each dimension."""
     extents = (F.struct(F.min(name).alias("min"), F.max(name).alias("max")).alias(name) for name in dimensions)
     file = written.metadataColumn("_metadata")["file_path"].alias("file")
     return written.groupBy(file, "shard").agg(F.count("*").alias("rows"), F.struct(*extents).alias("extent"))
@@ -88,9 +99,18 @@ def _transitions(dimensions: int) -> tuple[list[int], list[int]]:
     return digits, successors
 
 
-def _cells(stored: DataFrame, axes: Sequence[str], bits: int) -> list[Column]:
+def _stretches(places: DataFrame, tasks: int) -> tuple[Column, list[int]]:
+    """The task of each ``place``, so that all get a stretch of about the same size, and their exact sizes."""
+    shares = constant([task / tasks for task in range(tasks)], "array<double>")
+    floors = places.agg(F.percentile_approx("place", shares, 100 * tasks)).first()[0] or []
+    task = _last_not_above(constant(floors, "array<double>"), F.col("place"), tasks.bit_length())
+    sizes = dict(places.groupBy(task).count().collect())
+    return task, [sizes.get(number, 0) for number in range(tasks)]
+
+
+def _cells(rows: DataFrame, axes: Sequence[str], bits: int) -> list[Column]:
     """Each axis's cell, by the exact rank of its value among all rows, so that skewed values fill the grid too."""
-    counts = stored.groupingSets([[axis] for axis in axes], *axes).agg(
+    counts = rows.groupingSets([[axis] for axis in axes], *axes).agg(
         F.grouping_id().alias("set"), F.count("*").alias("rows")
     )
     ranked = with_rank(counts, ["set", *axes], "rank")
@@ -110,6 +130,9 @@ def _cells(stored: DataFrame, axes: Sequence[str], bits: int) -> list[Column]:
 
 
 def _last_not_above(floors: Column, value: Column, bits: int) -> Column:
-    """Binary search in a sorted array that may end in nulls; 0 if the value is null."""
-    steps = F.lit([2**level for level in reversed(range(bits))])
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(floors[at + step] <= value, at + step).otherwise(at))
+    """Binary search in a sorted array of at most ``2 ** bits`` values, which may end in nulls; 0 for a null value."""
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(floors, at + step) <= value, at + step).otherwise(at)
+
+    return F.aggregate(F.lit([2**level for level in reversed(range(bits))]), F.lit(0), advance)

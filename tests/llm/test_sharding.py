@@ -7,7 +7,8 @@ from itertools import groupby, pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from meritatlas.llm.sharding import assign_shards, hilbert_index, write_shards
+from meritatlas.llm.sharding import assign_shards, hilbert_index, manifest, write_shards
+from tests.conftest import configured
 from tests.llm.support import ODD_ROWS, assert_passed_on, bag, frame
 from tests.support import rows_of
 
@@ -37,12 +38,19 @@ def test_a_filter_on_either_skewed_column_skips_most_shards(cluster, tmp_path):
     assigned = assign_shards(frame(cluster, rows, "doc_id bigint, url string, size double"), ["url", "size"], 16)
     assert_runs_along_the_curve(rows_of(assigned), 16)
 
-    manifest = write_shards(assigned, ["url", "size"], str(tmp_path / "shards")).collect()
+    files = manifest(write_shards(assigned, str(tmp_path / "shards")), ["url", "size"]).collect()
     for name, value in (("url", "https://host.example/150"), ("size", 1.3)):
-        assert len({file.shard for file in manifest if file.extent[name].min <= value <= file.extent[name].max}) <= 8
+        assert len({file.shard for file in files if file.extent[name].min <= value <= file.extent[name].max}) <= 8
     assert sorted(cluster.read.parquet(str(tmp_path / "shards")).select("doc_id", "url", "size").collect()) == rows
 
 
+def test_neither_the_layout_nor_a_later_filter_changes_the_slots(cluster):
+    docs = frame(cluster, [(n, n % 5) for n in range(500)], "doc_id bigint, size int")
+    wanted = sorted(row for row in assign_shards(docs, ["size"], 3).collect() if row.doc_id % 7 == 0)
+    with configured(cluster, {"spark.sql.shuffle.partitions": "3"}):
+        assert sorted(assign_shards(docs.repartition(5), ["size"], 3).where("doc_id % 7 = 0").collect()) == wanted
+
+
 def test_one_repeated_row_is_spread_over_all_shards(cluster):
     copies = frame(cluster, [(1, None)] * 100, "doc_id bigint, lang string")
     assert_runs_along_the_curve(rows_of(assign_shards(copies, ["lang"], 7)), 7)
