@@ -157,5 +157,5 @@ def _by_group_size(rows: DataFrame, group: Sequence[str], small: Method, large:
     large_groups, found = counted(sizes.where(F.col("_rows") > STRETCH_ROWS))
     if not found:
         return small(rows)
-    of_small, of_large = (lookup(rows, large_groups, group, how) for how in ("left_anti", "left_semi"))
+    of_small, of_large = (balanced_lookup(rows, large_groups, group, how) for how in ("left_anti", "left_semi"))
     return small(of_small).unionByName(large(of_large))

@@ -123,7 +123,7 @@ def assert_same_rows(actual, expected):
 @contextmanager
 def logged_events(spark, kind):
     """Gives a list that, once the block has ended, holds the events of this kind that Spark logged during it."""
-    (log,), events = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*"), []
+    (log,), events = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*"), []
     flush = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
     with log.open("rb") as lines:
         flush(120_000)
