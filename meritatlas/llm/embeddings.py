@@ -56,6 +56,7 @@ def group_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, shard_valu
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither do
     vectors of different lengths. Repeated rows link with each other. A null id never names a group that has another.
+    An empty table gives no rows.
     """
     vector = F.col("vector")
     usable = F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)

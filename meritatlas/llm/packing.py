@@ -42,6 +42,7 @@ def cut_pieces(
 
     Returns just ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens`` and ``ids``:
     little-endian unsigned integers of ``id_bytes`` each. A null or empty text is one piece that holds the end id.
+    A repeated row is cut once per copy, a null id stays null, and an empty table has no pieces.
     """
     encode = shared_encoder(docs.sparkSession, tokenizer_file)
 
@@ -69,7 +70,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
     Equally long pieces are ranked by a hash of ``doc_id`` and ``start``, so neighbors in the corpus are scattered and
-    reruns agree. A ``length`` that is null or not between 1 and ``capacity`` is an error.
+    reruns agree. A ``length`` that is null or not between 1 and ``capacity`` is an error. Repeated pieces each get a
+    place, columns of the two names are replaced, and an empty table stays empty.
     """
     stored, _ = numbered(pieces, length=F.col("length"), lot=F.xxhash64("doc_id", "start"))
     histogram = dict(stored.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())

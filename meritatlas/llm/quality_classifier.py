@@ -70,6 +70,8 @@ def score_quality(
 
     Returns one row per document with just ``doc_id``, the calibrated chances ``text_score``, ``metadata_score`` and
     ``score`` that it is good, and ``kept`` (``score`` is at least one half). Without any label, all scores are 0.5.
+    A null text scores as an empty one, and a long one is read whole. Repeated rows get equal scores, further columns
+    of ``docs`` are ignored, and an empty table gives no rows.
     """
     features = _features(docs, metadata)
     drawn = labelled_sample(features, labels, F.struct(*_PUPILS), max_labels)

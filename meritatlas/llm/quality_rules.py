@@ -61,7 +61,8 @@ def apply_rules(
     - ``n_lines`` that hold a word; of these, ``n_dup_lines`` equal an earlier one, ``n_bullet_lines`` start with a
       bullet and ``n_ellipsis_lines`` end in an ellipsis
 
-    A null or empty text has 0 of everything, and a ratio of nothing is 0. A value right on a bound passes.
+    A null or empty text has 0 of everything, and a ratio of nothing is 0. A value right on a bound passes. Texts of
+    any length and repeated rows are judged alike, columns of these names are replaced, and an empty table stays empty.
     """
 
     def verdict(counts: Column) -> Column:

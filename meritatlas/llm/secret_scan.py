@@ -54,7 +54,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each match, lead included, by start and then by rule.
 
     Positions count code points from 0, and ends are exclusive. Each rule finds its leftmost longest matches that do
-    not overlap; matches of different rules may. A null, empty or clean text has an empty list.
+    not overlap; matches of different rules may. A null, empty or clean text has an empty list. Texts of any length
+    and repeated rows are scanned alike, a column ``secrets`` is replaced, and an empty table stays empty.
     """
     scanner = _scanner(rules)
 
@@ -74,7 +75,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = MASK) -> DataFrame:
     """Replace every secret in ``text`` by the ``mask``, overlapping ones by a single one. Leads stay readable.
 
-    A null or clean text stays as it is.
+    A null, empty or clean text stays as it is, and so do the number of rows and all other columns.
     """
     scanner = _scanner(rules)
 

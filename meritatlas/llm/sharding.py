@@ -30,7 +30,8 @@ def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits:
 
     The ``dimensions`` name columns of any sortable type, in which null comes first. The shards' numbers of rows are at
     most one apart, so some stay empty if there are too few rows. Rows in one grid cell go by a hash of their
-    ``doc_id``; a cell, or the copies of a repeated row, may be cut in two. ``docs`` is read more than once.
+    ``doc_id``; a cell, or the copies of a repeated row, may be cut in two. Texts play no part. Columns of the three
+    names are replaced, and an empty table stays empty. ``docs`` is read more than once.
     """
     axes = {f"axis_{number}": F.col(name) for number, name in enumerate(dimensions)}
     rows = wrapped(docs, lot=F.xxhash64("doc_id"), **axes)

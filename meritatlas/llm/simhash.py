@@ -61,6 +61,7 @@ def group_fingerprints(
 
     Adds ``component_id``, the smallest ``doc_id`` of the group (null if it has none), and ``kept``, which is true on
     exactly one row per group, even if rows or ids are repeated: one with that id. A null fingerprint counts as 0.
+    Columns of those two names are replaced, and an empty table stays empty.
     """
     stored, _ = numbered(rows, doc_id=F.col("doc_id"), node=F.zeroifnull("fingerprint"))
     grouped = balanced_lookup(stored, materialize(_first_rows(stored, max_distance, shard_size)), ["node"])
@@ -71,7 +72,10 @@ def group_fingerprints(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The documents that ``group_fingerprints`` keeps, unchanged. Null and wordless texts form one group."""
+    """The documents that ``group_fingerprints`` keeps, with all their columns unchanged whatever their names.
+
+    Null and wordless texts form one group, as do the copies of a repeated row. An empty table stays empty.
+    """
     stored, _ = numbered(docs, doc_id=F.col("doc_id"), node=fingerprint(shingle_words))
     firsts = _first_rows(stored, max_distance, SHARD_FINGERPRINTS)
     kept = firsts.where(F.col("node") == F.col("first.node")).select("first.serial")

@@ -8,7 +8,8 @@ one that holds most of its characters and the first on a tie. A token that touch
 
 Every function adds ``n_tokens``, ``n_crossing`` (tokens that reach beyond the section they went to), ``n_outside`` and
 ``sections``, a list of ``name``, ``start``, ``end`` and ``tokens``. Positions count code points from 0, and ends are
-exclusive. A null or empty text has no tokens.
+exclusive. A null or empty text has no tokens. Texts of any length and repeated rows are counted alike, columns of the
+four names are replaced, and an empty table stays empty.
 """
 
 from __future__ import annotations

@@ -53,7 +53,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the documents whose ``doc_id`` has a ``label``, 1 for toxic.
 
-    Document frequencies are counted over all documents.
+    Document frequencies are counted over all documents. A null label counts as none, and an id with both as toxic.
     """
     examples = _without_copies(labelled_sample(docs, labels, whole_text(), max_examples))
     vocabulary = _telling_terms(examples)
@@ -81,6 +81,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Each entry has a ``doc_id``, the ``cosine``, how many equal ``examples`` it stands for and how many of those are
     ``toxic``. Equally near examples always go in the same order, so equal texts get equal scores. A null or empty text
     scores like any other without a telling term. If the model has seen no toxic example, every score is 0.
+    Texts of any length are read whole, columns of the two names are replaced, and an empty table stays empty.
     """
 
     def judge(texts: pa.Array) -> pa.Array:

@@ -2,26 +2,13 @@
 
 import random
 import re
-from collections import Counter
 
 from meritatlas.llm.quality_rules import THRESHOLDS, Threshold, apply_rules
-from tests.llm.support import ODD_ROWS, assert_passed_on, documents, prose, with_clashing_columns, words_of
+from tests.llm.plain import plain_counts
+from tests.llm.support import ODD_ROWS, assert_passed_on, documents, prose, with_clashing_columns
 from tests.support import rows_of
 
 
-def plain_counts(text):
-    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
-    runs = list(zip(words, words[1:], words[2:]))
-    seen = Counter(runs)
-    return {
-        "n_words": len(words),
-        "word_chars": sum(map(len, words)),
-        "n_symbols": len(re.findall(r"[#*$%&|<>]", text or "")),
-        "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, run in enumerate(runs) if seen[run] > 1 for step in range(3)}),
-    }
-
-
 def test_counts_of_random_and_odd_texts(spark):
     pick, signs = random.Random(0), ["a ", "b ", "A\t", "#", "å", "\n", "\r\n"]
     texts = ["".join(pick.choices(signs, k=pick.randrange(40))) for _ in range(500)]

@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from meritatlas.llm import queries
+from tests.llm.plain import assert_runs_along_the_curve, load, plain_counts, plain_fingerprint, plain_secrets
 from tests.llm.support import (
     ODD_ROWS,
     assert_passed_on,
@@ -23,11 +24,6 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.llm.test_quality_rules import plain_counts
-from tests.llm.test_secret_scan import plain_secrets
-from tests.llm.test_sharding import assert_runs_along_the_curve
-from tests.llm.test_simhash import plain_fingerprint
-from tests.llm.test_tokens import load
 from tests.support import by_key, rows_of
 
 QUERIES = [

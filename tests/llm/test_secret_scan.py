@@ -8,6 +8,7 @@ import pytest
 
 from meritatlas.llm.automaton import matcher, start_finder
 from meritatlas.llm.secret_scan import RULES, find_secrets, mask_secrets
+from tests.llm.plain import plain_secrets
 from tests.llm.support import ODD_ROWS, assert_passed_on, bag, documents
 from tests.support import rows_of
 
@@ -18,15 +19,6 @@ FRAGMENTS = [
 ]
 
 
-def plain_secrets(text):
-    found = []
-    for number, rule in enumerate(RULES):
-        flags = re.ASCII | (re.IGNORECASE if rule.ignore_case else 0)
-        matches = re.finditer(f"(?:{rule.lead})(?P<secret>{rule.secret})", text or "", flags)
-        found += [(match.start(), number, match.end()) for match in matches if len(match["secret"]) >= rule.min_bytes]
-    return [{"kind": RULES[number].kind, "start": start, "end": end} for start, number, end in sorted(found)]
-
-
 def random_pattern(pick, depth):
     def part():
         body = f"({random_pattern(pick, depth - 1)})" if depth and pick.random() < 0.3 else pick.choice(atoms)

@@ -9,17 +9,11 @@ from pyspark.sql import functions as F
 
 from meritatlas.llm.sharding import assign_shards, hilbert_index, manifest, write_shards
 from tests.conftest import configured
+from tests.llm.plain import assert_runs_along_the_curve
 from tests.llm.support import ODD_ROWS, assert_passed_on, bag, frame
 from tests.support import rows_of
 
 
-def assert_runs_along_the_curve(rows, shards):
-    rows = sorted(rows, key=lambda row: (row["shard"], row["slot"]))
-    sizes = [sum(row["shard"] == shard for row in rows) for shard in range(shards)]
-    assert max(sizes) - min(sizes) <= 1 and [row["slot"] for row in rows] == [n for size in sizes for n in range(size)]
-    assert all(row["curve_index"] <= following["curve_index"] for row, following in pairwise(rows))
-
-
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 3), (2, 4), (3, 3), (4, 2), (6, 2)])
 def test_the_curve_fills_each_cube_in_unit_steps_before_it_leaves(spark, dimensions, bits):
     names = "abcdef"[:dimensions]

@@ -7,19 +7,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer, normalizers
+from tokenizers import normalizers
 
 from meritatlas.llm import packing, token_counts
 from meritatlas.llm.encoding import Encoder, tokenizer_path
 from meritatlas.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
+from tests.llm.plain import load
 from tests.llm.support import ODD_ROWS, ODD_TEXTS, assert_passed_on, documents, frame, prose, with_clashing_columns
 from tests.support import rows_of
 
 
-def load(name):
-    return Tokenizer.from_file(tokenizer_path(name))
-
-
 def assert_encodes_like(tokenizer, encoder, texts):
     tokens, origin = encoder.encode(pa.array(texts)), 0
     for text, start, end in zip(texts, tokens.bounds, tokens.bounds[1:]):
