@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences. This module belongs to ``meritatlas.llm``.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns they were given. Null and empty texts, repeated rows and empty tables are treated as the stage's
-operator describes, and further columns are passed on untouched whatever their names.
+return the columns they were given. Further columns are passed on untouched whatever their names, every text is read
+whole, a repeated row counts as a document of its own, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -24,7 +24,10 @@ ID_BYTES = 2
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are likelier toxic than not, by the labelled ones among them."""
+    """Drop the documents that are likelier toxic than not, by the labelled ones among them.
+
+    A null or empty text is judged like any without a telling word, repeated rows alike, and a tie at 0.5 is dropped.
+    """
     model = toxicity.fit_toxicity(docs, training_labels(spark, sf_dir, "toxic"))
     scored = toxicity.score_toxicity(wrapped(docs, text=F.col("text")), model)
     return unwrapped(scored.where(F.col("score") < TOXIC_FROM))
@@ -36,21 +39,30 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in every text, and bring ``n_chars`` up to date where a text has changed."""
+    """Mask the credentials in every text, and bring ``n_chars`` up to date where a text has changed.
+
+    No row is dropped, and a null, empty or clean text stays as it is.
+    """
     masked = secret_scan.mask_secrets(wrapped(docs, text=F.col("text")))
     updated = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
     return unwrapped(masked.withColumn("row", F.when(F.expr("text != row.text"), updated).otherwise(F.col("row"))))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document not at all, once or twice, so that the sources' words meet their weights."""
+    """Take each document not at all, once or twice, so that the sources' words meet their weights.
+
+    A null source is a source of its own. A text without words adds nothing to any, and is left out.
+    """
     rows = wrapped(docs, doc_id=F.col("doc_id"))
     planned = mixing.plan_mix(rows, word_count(F.col("row.text")), F.array("row.source"), SOURCE_WEIGHTS)
     return unwrapped(mixing.take_mix(planned))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its 16-bit ``ids`` and its place in a sequence of 2,048 tokens."""
+    """One row per piece of a document, with its 16-bit ``ids`` and its place in a sequence of 2,048 tokens.
+
+    A document that the mix took twice is packed twice, a long one is cut, and a null or empty one is just its end id.
+    """
     return packing.pack(packing.cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER), id_bytes=ID_BYTES))
 
 
