@@ -19,8 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritatlas.llm.flow import Edge, cheapest_flow
-from meritatlas.llm.rows import numbered, unwrapped
+from meritatlas.llm.rows import ROW_KEY, identified, unwrapped
+from meritatlas.operators.keyed import lookup
 from meritatlas.operators.ordering import with_rank, with_running_total
+from meritatlas.scratch import counted
 
 BUDGET = 1.5
 MAX_PASSES = 2
@@ -65,19 +67,20 @@ def plan_mix(
     names = F.sort_array(F.array_distinct(sources.cast("array<string>")))
     pattern = F.when(F.size(names) > 0, F.to_json(names)).otherwise("[null]")
     lot = F.xxhash64(F.lit(seed), "doc_id")
-    stored, rows = numbered(docs, pattern=pattern, size=F.greatest(size.cast("bigint"), F.lit(0)), lot=lot)
+    whole = identified(docs, pattern=pattern, size=F.greatest(size.cast("bigint"), F.lit(0)), lot=lot)
+    stored, rows = counted(whole.drop("row"))
 
     supplies = dict(stored.groupBy("pattern").agg(F.sum("size")).limit(MAX_PATTERNS + 1).collect())
     if len(supplies) > MAX_PATTERNS:
         raise ValueError(f"There are more than {MAX_PATTERNS} different sets of sources; use coarser sources")
     plan = docs.sparkSession.createDataFrame(_stretches(supplies, weights, budget, max_passes))
 
-    ranked = with_rank(stored.drop("row"), ["pattern", "lot", "size", "serial"], "rank")
+    ranked = with_rank(stored, ["pattern", "lot", "size", "serial"], "rank")
     lined_up = with_running_total(ranked, ["pattern"], "rank", F.col("size"), "upto", "supply", rows)
     planned = lined_up.join(F.broadcast(plan), "pattern")
-    shares = planned.select("serial", F.transform("stretches", _share).alias("shares"))
+    shares = planned.select(*ROW_KEY, F.transform("stretches", _share).alias("shares"))
     copies = F.aggregate("shares.copies", F.expr("0L"), lambda so_far, more: so_far + more)
-    return unwrapped(stored.join(shares, "serial").withColumn("copies", copies), "copies", "shares")
+    return unwrapped(lookup(whole, shares, ROW_KEY, "inner").withColumn("copies", copies), "copies", "shares")
 
 
 def take_mix(planned: DataFrame) -> DataFrame:

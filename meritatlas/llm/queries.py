@@ -21,7 +21,7 @@ from meritatlas.llm.encoding import tokenizer_path
 from meritatlas.llm.learning import is_held_out
 from meritatlas.llm.texts import word_count
 from meritatlas.operators.frames import on_all_cores
-from meritatlas.scratch import new_step
+from meritatlas.scratch import materialize, new_step
 from meritatlas.sources.tables import table_path
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -131,7 +131,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to one and a half times the corpus, and tell how many words that takes of each document."""
     sized = _table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return mixing.plan_mix(sized, F.col("size"), F.array("source"), SOURCE_WEIGHTS).selectExpr(
+    return mixing.plan_mix(materialize(sized), F.col("size"), F.array("source"), SOURCE_WEIGHTS).selectExpr(
         "doc_id", "size", "shares[0].source_size AS source_size", "shares[0].target AS target", "copies * size AS taken"
     )
 

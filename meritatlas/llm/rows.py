@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meritatlas.scratch import counted
+from meritatlas.operators.keyed import balanced_lookup
+from meritatlas.scratch import counted, materialize
+
+ROW_KEY = ("doc_id", "serial")
 
 
 def wrapped(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -24,6 +27,19 @@ def numbered(rows: DataFrame, **columns: Column) -> tuple[DataFrame, int]:
     return counted(wrapped(rows, **columns).withColumn("serial", F.monotonically_increasing_id()))
 
 
+def identified(docs: DataFrame, **columns: Column) -> DataFrame:
+    """The ``wrapped`` documents with a ``ROW_KEY`` that is the same on every read, so that a verdict finds its row.
+
+    Only rows that share their id are stored for that, and get a ``serial`` of their own.
+    """
+    rows = wrapped(docs, doc_id=F.col("doc_id"), serial=F.expr("0L"), **columns)
+    shared, found = counted(docs.groupBy("doc_id").count().where(F.col("count") > 1))
+    if not found:
+        return rows
+    alone, sharing = (balanced_lookup(rows, shared, ["doc_id"], how) for how in ("left_anti", "left_semi"))
+    return alone.unionByName(materialize(sharing.withColumn("serial", F.monotonically_increasing_id())))
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a costly struct as columns. It is computed once per row, whatever filters follow."""
     computed = rows.select(F.struct("*").alias("row"), F.inline(F.array(result)))

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritatlas.llm.linking import Forest, first_in_group, join_shards, shard_count
-from meritatlas.llm.rows import drawn, numbered, unwrapped
+from meritatlas.llm.rows import ROW_KEY, drawn, identified, numbered, unwrapped
 from meritatlas.llm.texts import per_text, shingle_hashes
-from meritatlas.operators.keyed import balanced_lookup
+from meritatlas.operators.keyed import balanced_lookup, lookup
 from meritatlas.scratch import counted, materialize
 
 SHINGLE_WORDS = 3
@@ -76,10 +76,10 @@ def drop_near_duplicates(
 
     Null and wordless texts form one group, as do the copies of a repeated row. An empty table stays empty.
     """
-    stored, _ = numbered(docs, doc_id=F.col("doc_id"), node=fingerprint(shingle_words))
-    firsts = _first_rows(stored, max_distance, SHARD_FINGERPRINTS)
-    kept = firsts.where(F.col("node") == F.col("first.node")).select("first.serial")
-    return unwrapped(stored.join(kept, "serial", "left_semi"))
+    rows = identified(docs, node=fingerprint(shingle_words))
+    firsts = _first_rows(rows, max_distance, SHARD_FINGERPRINTS)
+    kept = materialize(firsts.where(F.col("node") == F.col("first.node")).select("first.*").select(*ROW_KEY))
+    return unwrapped(lookup(rows.drop("node"), kept, ROW_KEY, "left_semi"))
 
 
 class _Branch(NamedTuple):
@@ -91,10 +91,10 @@ class _Branch(NamedTuple):
     outer: _Branch | int
 
 
-def _first_rows(stored: DataFrame, reach: int, shard_size: int) -> DataFrame:
+def _first_rows(rows: DataFrame, reach: int, shard_size: int) -> DataFrame:
     """For each distinct fingerprint (``node``), the ``first`` row of its group. Copies are searched only once."""
     row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "node", "serial")
-    nodes, size = counted(stored.groupBy("node").agg(F.min(row).alias("first")))
+    nodes, size = counted(rows.groupBy("node").agg(F.min(row).alias("first")))
     linked = first_in_group(nodes, _edges(nodes.select("node"), size, reach, shard_size))
     both = nodes.join(linked.withColumnRenamed("first", "reached"), "node", "left")
     return both.select("node", F.coalesce("reached", "first").alias("first"))
