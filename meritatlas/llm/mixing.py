@@ -14,15 +14,15 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import cycle, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritatlas.llm.flow import Edge, cheapest_flow
-from meritatlas.llm.rows import ROW_KEY, identified, unwrapped
+from meritatlas.llm.rows import ROW_KEY, identified, lined_up, unwrapped
 from meritatlas.operators.keyed import lookup
-from meritatlas.operators.ordering import with_rank, with_running_total
-from meritatlas.scratch import counted
+from meritatlas.scratch import materialize
 
 BUDGET = 1.5
 MAX_PASSES = 2
@@ -68,16 +68,14 @@ def plan_mix(
     pattern = F.when(F.size(names) > 0, F.to_json(names)).otherwise("[null]")
     lot = F.xxhash64(F.lit(seed), "doc_id")
     whole = identified(docs, pattern=pattern, size=F.greatest(size.cast("bigint"), F.lit(0)), lot=lot)
-    stored, rows = counted(whole.drop("row"))
+    stored = materialize(whole.drop("row"))
 
     supplies = dict(stored.groupBy("pattern").agg(F.sum("size")).limit(MAX_PATTERNS + 1).collect())
     if len(supplies) > MAX_PATTERNS:
         raise ValueError(f"There are more than {MAX_PATTERNS} different sets of sources; use coarser sources")
     plan = docs.sparkSession.createDataFrame(_stretches(supplies, weights, budget, max_passes))
 
-    ranked = with_rank(stored, ["pattern", "lot", "size", "serial"], "rank")
-    lined_up = with_running_total(ranked, ["pattern"], "rank", F.col("size"), "upto", "supply", rows)
-    planned = lined_up.join(F.broadcast(plan), "pattern")
+    planned = lined_up(stored, "pattern", "lot", "size", "serial").join(F.broadcast(plan), "pattern")
     shares = planned.select(*ROW_KEY, F.transform("stretches", _share).alias("shares"))
     copies = F.aggregate("shares.copies", F.expr("0L"), lambda so_far, more: so_far + more)
     return unwrapped(lookup(whole, shares, ROW_KEY, "inner").withColumn("copies", copies), "copies", "shares")
@@ -117,7 +115,7 @@ def route(
 
 
 def _stretches(supplies: Mapping[str, int], weights: Weights, budget: float, max_passes: int) -> pa.Table:
-    """For each ``pattern``, given as JSON, the ``stretches`` of its line that its sources take."""
+    """For each ``pattern``, given as JSON, its ``origin`` on the line, its ``supply`` and its sources' stretches."""
     patterns = {text: tuple(json.loads(text)) for text in sorted(supplies)}
     sizes = Counter()
     for text, pattern in patterns.items():
@@ -133,14 +131,16 @@ def _stretches(supplies: Mapping[str, int], weights: Weights, budget: float, max
             start, end = end, end + flows[pattern, source]
             line.append((source, sizes[source], float(targets[source]), start, end))
         lines.append(line)
-    return pa.table({"pattern": pa.array(patterns, pa.string()), "stretches": pa.array(lines, pa.list_(_STRETCH))})
+    supply = np.array([supplies[text] for text in patterns], np.int64)
+    columns = [pa.array(patterns, pa.string()), supply.cumsum() - supply, supply, pa.array(lines, pa.list_(_STRETCH))]
+    return pa.table(columns, ["pattern", "origin", "supply", "stretches"])
 
 
 def _share(stretch: Column) -> Column:
     """A source takes a document in each pass in which the document's middle lies in the source's stretch."""
 
     def passes_before(place: Column) -> Column:
-        doubled_middle, doubled_pass = 2 * F.col("upto") - F.col("size"), 2 * F.col("supply")
+        doubled_middle, doubled_pass = 2 * (F.col("upto") - F.col("origin")) - F.col("size"), 2 * F.col("supply")
         return F.call_function("div", 2 * place - doubled_middle + doubled_pass - 1, doubled_pass)
 
     copies = F.when(F.col("size") > 0, passes_before(stretch["end"]) - passes_before(stretch["start"])).otherwise(0)

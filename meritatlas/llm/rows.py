@@ -1,11 +1,16 @@
-"""Carrying a caller's columns through an operator, out of the way of the operator's own."""
+"""Carrying a caller's columns through an operator, out of the way of its own; drawing rows, and lining them up."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meritatlas.functions.text import constant
+from meritatlas.operators.frames import shuffle_partitions
 from meritatlas.operators.keyed import balanced_lookup
+from meritatlas.operators.ordering import with_rank
 from meritatlas.scratch import counted, materialize
 
 ROW_KEY = ("doc_id", "serial")
@@ -53,3 +58,17 @@ def drawn(rows: DataFrame, size: int, count: int, *keys: str) -> DataFrame:
     """
     lot, share = F.xxhash64(*keys), (2 * count + 100) / max(size, 1)
     return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(count)
+
+
+def lined_up(rows: DataFrame, *order: str) -> DataFrame:
+    """Lay the rows end to end by their ``size``, and add the place ``upto`` which each reaches and the ``total``.
+
+    The line is cut into a few equal parts per task, whatever the rows' keys. One sum per part tells where it starts.
+    """
+    parts = 4 * shuffle_partitions(rows)
+    ranked = with_rank(rows, order, "rank", F.count("*").alias("ranks"), F.sum("size").alias("total"))
+    cut = ranked.withColumn("part", F.expr(f"CAST((rank - 1) * {parts} DIV ranks AS INT)"))
+    sums = dict(cut.groupBy("part").sum("size").collect())
+    starts = constant([*accumulate((sums.get(part, 0) for part in range(parts)), initial=0)], "array<bigint>")
+    so_far = Window.partitionBy("part").orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return cut.select(*rows.columns, (starts[F.col("part")] + F.sum("size").over(so_far)).alias("upto"), "total")
