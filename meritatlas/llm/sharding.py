@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritatlas.functions.text import constant
-from meritatlas.llm.rows import unwrapped, wrapped
+from meritatlas.llm.rows import lined_up, unwrapped, wrapped
 from meritatlas.operators.frames import shuffle_partitions, with_costly_column
-from meritatlas.operators.ordering import with_rank, with_running_total
 from meritatlas.scratch import materialize
 
 # Each column is quantised into 2 to the power of this many cells.
@@ -112,12 +111,12 @@ def _stretches(places: DataFrame, tasks: int) -> tuple[Column, list[int]]:
 def _cells(rows: DataFrame, axes: Sequence[str], bits: int) -> list[Column]:
     """Each axis's cell, by the exact rank of its value among all rows, so that skewed values fill the grid too."""
     counts = rows.groupingSets([[axis] for axis in axes], *axes).agg(
-        F.grouping_id().alias("set"), F.count("*").alias("rows")
+        F.grouping_id().alias("set"), F.count("*").alias("size")
     )
-    ranked = with_rank(counts, ["set", *axes], "rank")
-    summed = with_running_total(ranked, ["set"], "rank", F.col("rows"), "upto", "total")
-    cell = F.expr(f"(2 * upto - rows) * {2**bits} DIV (2 * total)").alias("cell")
-    filled = summed.groupBy(cell).agg(*(F.min(axis).alias(axis) for axis in axes)).collect()
+    # The axes follow one another on the line, and each is as long as there are rows.
+    length = f"(total DIV {len(axes)})"
+    cell = F.expr(f"(2 * ((upto - size) % {length}) + size) * {2**bits} DIV (2 * {length})").alias("cell")
+    filled = lined_up(counts, "set", *axes).groupBy(cell).agg(*(F.min(axis).alias(axis) for axis in axes)).collect()
 
     def on_axis(axis: str) -> Column:
         # The lowest value in each cell or, for an empty one, in the next that has any.
