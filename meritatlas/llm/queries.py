@@ -85,7 +85,8 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lists what the files hold, with each text's size and checksum.
     """
-    assigned = sharding.assign_shards(_table(spark, data_dir, "documents"), SHARD_DIMENSIONS, SHARDS)
+    docs = _table(spark, data_dir, "documents")
+    assigned = sharding.assign_shards(docs, SHARD_DIMENSIONS, SHARDS, bulk=F.col("n_chars"))
     text = F.coalesce("text", F.lit("")).cast("binary")
     return sharding.write_shards(assigned, new_step(spark)).select(
         "doc_id",

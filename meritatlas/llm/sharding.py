@@ -22,23 +22,30 @@ from meritatlas.scratch import materialize
 BITS = 8
 # The curve's transition table has n * 4 ** n entries for n columns.
 MAX_DIMENSIONS = 6
+# The curve is measured in so many parts per task, which are then dealt out by their bulk.
+PARTS_PER_TASK = 16
 
 
-def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits: int = BITS) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, dimensions: Sequence[str], shards: int, bits: int = BITS, bulk: Column | int = 1
+) -> DataFrame:
     """Add ``curve_index``, ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard, along the curve).
 
     The ``dimensions`` name columns of any sortable type, in which null comes first. The shards' numbers of rows are at
     most one apart, so some stay empty if there are too few rows. Rows in one grid cell go by a hash of their
     ``doc_id``; a cell, or the copies of a repeated row, may be cut in two. Texts play no part. Columns of the three
     names are replaced, and an empty table stays empty. ``docs`` is read more than once.
+
+    The curve may bring the longest texts together. A cheap estimate of each row's ``bulk`` then keeps the tasks even;
+    it has no effect on the result.
     """
     axes = {f"axis_{number}": F.col(name) for number, name in enumerate(dimensions)}
-    rows = wrapped(docs, lot=F.xxhash64("doc_id"), **axes)
+    rows = wrapped(docs, lot=F.xxhash64("doc_id"), bulk=F.greatest(F.lit(bulk).cast("bigint"), F.lit(1)), **axes)
     indexed = with_costly_column(rows, "curve_index", hilbert_index(_cells(rows, list(axes), bits), bits))
     placed = indexed.withColumn("place", F.col("curve_index") + F.col("lot") / 2.0**64)
 
     tasks = shuffle_partitions(docs)
-    task, sizes = _stretches(materialize(placed.select("place")), tasks)
+    task, sizes = _stretches(materialize(placed.select("place", "bulk")), tasks)
     in_order = placed.withColumn("task", task).repartitionById(tasks, "task").sortWithinPartitions("curve_index", "lot")
     # The low 33 bits of Spark's row id count the rows of a task.
     rank = constant([0, *accumulate(sizes)], "array<bigint>")[F.col("task")] + F.monotonically_increasing_id() % 2**33
@@ -100,12 +107,19 @@ def _transitions(dimensions: int) -> tuple[list[int], list[int]]:
 
 
 def _stretches(places: DataFrame, tasks: int) -> tuple[Column, list[int]]:
-    """The task of each ``place``, so that all get a stretch of about the same size, and their exact sizes."""
-    shares = constant([task / tasks for task in range(tasks)], "array<double>")
-    floors = places.agg(F.percentile_approx("place", shares, 100 * tasks)).first()[0] or []
-    task = _last_not_above(constant(floors, "array<double>"), F.col("place"), tasks.bit_length())
-    sizes = dict(places.groupBy(task).count().collect())
-    return task, [sizes.get(number, 0) for number in range(tasks)]
+    """The task of each ``place``, so that all get a stretch of about the same ``bulk``, and their numbers of rows."""
+    parts = PARTS_PER_TASK * tasks
+    shares = constant([part / parts for part in range(parts)], "array<double>")
+    floors = places.agg(F.percentile_approx("place", shares, 4 * parts)).first()[0] or []
+    part = _last_not_above(constant(floors, "array<double>"), F.col("place"), parts.bit_length())
+    totals = sorted(places.groupBy(part).agg(F.count("*"), F.sum("bulk").alias("bulk")).collect())
+
+    owners, sizes, before, whole = [0] * parts, [0] * tasks, 0, sum(total.bulk for total in totals)
+    for number, rows, bulk in totals:
+        owners[number] = before * tasks // whole
+        sizes[owners[number]] += rows
+        before += bulk
+    return constant(owners, "array<int>")[part], sizes
 
 
 def _cells(rows: DataFrame, axes: Sequence[str], bits: int) -> list[Column]:

@@ -38,11 +38,14 @@ def test_a_filter_on_either_skewed_column_skips_most_shards(cluster, tmp_path):
     assert sorted(cluster.read.parquet(str(tmp_path / "shards")).select("doc_id", "url", "size").collect()) == rows
 
 
-def test_neither_the_layout_nor_a_later_filter_changes_the_slots(cluster):
+def test_even_tasks_another_layout_and_a_later_filter_leave_the_slots_alone(cluster):
     docs = frame(cluster, [(n, n % 5) for n in range(500)], "doc_id bigint, size int")
     wanted = sorted(row for row in assign_shards(docs, ["size"], 3).collect() if row.doc_id % 7 == 0)
     with configured(cluster, {"spark.sql.shuffle.partitions": "3"}):
-        assert sorted(assign_shards(docs.repartition(5), ["size"], 3).where("doc_id % 7 = 0").collect()) == wanted
+        weighed = assign_shards(docs.repartition(5), ["size"], 3, bulk=F.col("size") ** 3)
+        assert sorted(weighed.where("doc_id % 7 = 0").collect()) == wanted
+        loads = [load for _, load in weighed.groupBy(F.spark_partition_id()).agg(F.sum(F.col("size") ** 3)).collect()]
+    assert len(loads) == 3 and max(loads) < 1.3 * min(loads)
 
 
 def test_one_repeated_row_is_spread_over_all_shards(cluster):
