@@ -62,7 +62,8 @@ def plan_mix(
 
     A null or empty array stands for the null source. A null or negative size counts as 0, and such a document is never
     taken. Reruns with one ``seed`` agree, except on which of the rows that are equal in id, size and sources is taken.
-    Columns named ``copies`` or ``shares`` are replaced, and an empty table stays empty.
+    Columns named ``copies`` or ``shares`` are replaced, and an empty table stays empty. ``docs`` is read more than
+    once, so it should be cheap.
     """
     names = F.sort_array(F.array_distinct(sources.cast("array<string>")))
     pattern = F.when(F.size(names) > 0, F.to_json(names)).otherwise("[null]")

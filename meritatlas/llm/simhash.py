@@ -75,6 +75,7 @@ def drop_near_duplicates(
     """The documents that ``group_fingerprints`` keeps, with all their columns unchanged whatever their names.
 
     Null and wordless texts form one group, as do the copies of a repeated row. An empty table stays empty.
+    ``docs`` is read more than once, so it should be cheap.
     """
     rows = identified(docs, node=fingerprint(shingle_words))
     firsts = _first_rows(rows, max_distance, SHARD_FINGERPRINTS)
