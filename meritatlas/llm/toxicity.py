@@ -2,13 +2,15 @@
 
 Over all words, the nearest text would be one on the same topic, since a few words make a text toxic. So the vocabulary
 is narrowed to the terms that go with the label (Yang and Pedersen, 1997), and all other words count as one more term.
+A term is a word or, where that tells more, a stem, which also covers inflections that no example shows.
 The neighbors vote by the inverse of their distance, and the vote is calibrated by leaving each example out in turn.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +29,8 @@ NEIGHBORS = 5
 # The most labelled documents that are drawn as examples, and the most terms. Together they bound the model's size.
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 5_000
+# The lengths that a stem may have.
+STEM_LETTERS = range(3, 9)
 # Added to every cosine distance, so that an equal example does not get an infinite vote.
 NEAREST_DISTANCE = 0.05
 # Two examples count as copies if they share one of their smallest hashes of runs of words.
@@ -119,21 +123,48 @@ def _telling_terms(examples: DataFrame) -> pa.Array:
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
             terms = terms_of(part["text"])
-            rows, codes, _ = pair_counts(terms.row, terms.code)
-            toxic = np.bincount(codes[part["label"].to_numpy()[rows] == 1], minlength=len(terms.spellings))
-            yield pa.record_batch({"term": terms.spellings, "toxic": toxic, "clean": np.bincount(codes) - toxic})
+            rows, words, _ = pair_counts(terms.row, terms.code)
+            forms = pa.concat_arrays(_forms(terms.spellings)).dictionary_encode()
+            of_words = forms.indices.to_numpy().reshape(len(STEM_LETTERS) + 1, -1)[:, words]
+            rows, codes, _ = pair_counts(np.tile(rows, len(of_words)), of_words.ravel())
+            toxic = np.bincount(codes[part["label"].to_numpy()[rows] == 1], minlength=len(forms.dictionary))
+            yield pa.record_batch({"term": forms.dictionary, "toxic": toxic, "clean": np.bincount(codes) - toxic})
 
     classes = dict(examples.groupBy("label").count().collect())
     all_toxic, all_clean, toxic, clean = classes.get(1, 0), classes.get(0, 0), F.col("toxic"), F.col("clean")
     partial = examples.select("label", "text").mapInArrow(count_in_task, "term string, toxic bigint, clean bigint")
     counts = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    # Stems stand or fall with their words, so only the words count as separate chances.
+    is_word = F.col("term").endswith(" ")
     candidates, tested = measure(
-        counts.where((toxic > 1) & (toxic * all_clean > clean * all_toxic)), F.count("*").alias("terms")
+        counts.where((toxic > 1) & (toxic * all_clean > clean * all_toxic)), F.count_if(is_word).alias("words")
     )
     without = _entropy(all_toxic - toxic, all_clean - clean)
     gain = _entropy(F.lit(all_toxic), F.lit(all_clean)) - _entropy(toxic, clean) - without
-    telling = candidates.where(gain > math.log(1 + 10 * tested.terms)).orderBy(gain.desc(), "term").limit(MAX_TERMS)
-    return pa.array([row.term for row in telling.collect()], pa.string())
+    telling = candidates.where(gain > math.log(1 + 10 * tested.words))
+    best = telling.orderBy(gain.desc(), F.length("term").desc(), "term").limit(MAX_TERMS * (len(STEM_LETTERS) + 1))
+    return pa.array(islice(_disjoint(row.term for row in best.collect()), MAX_TERMS), pa.string())
+
+
+def _forms(words: pa.Array) -> list[pa.Array]:
+    """The terms that may stand for each word: the word closed by a space, and the stems that leave it an ending."""
+    closed, lengths = pc.binary_join_element_wise(words.cast(pa.string()), "", " "), pc.utf8_length(words)
+
+    def stems(letters: int) -> pa.Array:
+        return pc.if_else(pc.greater(lengths, letters), pc.utf8_slice_codeunits(closed, 0, letters), closed)
+
+    return [closed, *map(stems, STEM_LETTERS)]
+
+
+def _disjoint(terms: Iterable[str]) -> Iterator[str]:
+    """The terms that share no word with an earlier one that was taken."""
+    taken, broader = set(), set()
+    for term in terms:
+        stems = {term[:letters] for letters in STEM_LETTERS if letters < len(term.rstrip())}
+        if term not in broader and taken.isdisjoint(stems):
+            taken.add(term)
+            broader |= stems
+            yield term
 
 
 def _entropy(toxic: Column, clean: Column) -> Column:
@@ -148,7 +179,8 @@ def _entropy(toxic: Column, clean: Column) -> Column:
 def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows, terms and counts. The term after the vocabulary's last counts a text's other words, and its end."""
     terms = terms_of(texts)
-    numbers = pc.index_in(terms.spellings, vocabulary).fill_null(-1).to_numpy()[terms.code]
+    matches = (pc.index_in(form, vocabulary) for form in _forms(terms.spellings))
+    numbers = pc.coalesce(*matches).fill_null(-1).to_numpy()[terms.code]
     known, everyone = numbers >= 0, np.arange(len(texts))
     others = np.full(len(texts), len(vocabulary))
     rows, numbers, counts = pair_counts(np.append(terms.row[known], everyone), np.append(numbers[known], others))

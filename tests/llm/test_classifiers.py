@@ -16,6 +16,7 @@ from meritatlas.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.support import (
     INSULTS,
     ODD_ROWS,
+    SYLLABLES,
     assert_passed_on,
     bag,
     documents,
@@ -77,7 +78,7 @@ def toxicity_model(spark):
 
 
 def test_unseen_toxic_texts_are_caught_with_toxic_examples_as_evidence(spark, toxicity_model):
-    assert sorted(toxicity_model.vocabulary.to_pylist()) == sorted(INSULTS)
+    assert sorted(toxicity_model.vocabulary.to_pylist()) == sorted(f"{word} " for word in INSULTS)
     pick = random.Random(1)
     texts = [(insulting if n % 2 else prose)(pick, pick.randrange(10, 400)) for n in range(201)]
     texts.append(prose(pick, 30_000) + " " + "!! ".join(INSULTS).upper())
@@ -86,6 +87,18 @@ def test_unseen_toxic_texts_are_caught_with_toxic_examples_as_evidence(spark, to
         assert {example["doc_id"] % 5 == 0 for example in row["evidence"]} == {row["doc_id"] % 2 == 1}
 
 
+def test_a_stem_catches_an_unseen_inflection_but_not_the_harmless_word_it_spells(spark):
+    pick = random.Random(3)
+    # The insults are made up for the test: "grob" with any ending is one, and without an ending it is harmless.
+    endings = ["".join(pick.choices(SYLLABLES, k=3)) if n % 5 == 0 else "" for n in range(300)]
+    docs = documents(spark, [(n, f"{prose(pick, 60)} grob{ending}") for n, ending in enumerate(endings)])
+    model = fit_toxicity(docs, frame(spark, [(n, int(n % 5 == 0)) for n in range(300)], LABELS))
+    assert model.vocabulary.to_pylist() == ["grob"]
+
+    unseen = documents(spark, enumerate(f"{prose(pick, 60)} {word}" for word in ("grob", "Grobwicht!", "ungrobig")))
+    assert {row.doc_id for row in score_toxicity(unseen, model).where("score >= 0.5").collect()} == {1}
+
+
 def test_odd_rows_are_not_toxic(odd_docs, toxicity_model):
     found = rows_of(score_toxicity(odd_docs, toxicity_model))
     assert bag(found, "doc_id", "text") == Counter(ODD_ROWS) and all(0 < row["score"] < 0.1 for row in found)
