@@ -4,32 +4,37 @@ Documents with the same set of sources form a pattern. A minimum-cost flow route
 quotas. Each further part of a pattern costs more than the one before, so shared documents go where they spare the most
 repetition. A pattern's documents then lie end to end in a seeded order, once per pass, and each source takes its
 stretch of that line.
+
+Sources that share no document, directly or through others, form separate networks, which are solved side by side in
+tasks. Neither sources nor patterns pass through the submitting process.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import cycle, pairwise
+from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from meritatlas.functions.text import constant
 from meritatlas.llm.flow import Edge, cheapest_flow
 from meritatlas.llm.rows import ROW_KEY, identified, lined_up, unwrapped
-from meritatlas.operators.keyed import lookup
-from meritatlas.scratch import materialize
+from meritatlas.operators.graphs import connected_components
+from meritatlas.operators.keyed import balanced_lookup, lookup
+from meritatlas.operators.ordering import with_rank
+from meritatlas.scratch import materialize, measure
 
 BUDGET = 1.5
 MAX_PASSES = 2
 # The cost of a pattern's words rises this many times in each pass over it.
 COST_STEPS = 4
-# The flow is solved in one process, and its result is sent to every executor. More patterns are an error.
-MAX_PATTERNS = 200_000
+# One task solves a network of overlapping sources. One with more pairs of pattern and source than this is an error.
+MAX_NETWORK = 1_000_000
 
 Source = str | None
 Pattern = tuple[Source, ...]
@@ -38,6 +43,7 @@ Weights = Mapping[Source, float] | Sequence[float]
 _STRETCH = pa.struct(
     {"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "start": pa.int64(), "end": pa.int64()}
 )
+_PLAN = pa.schema({"pattern": pa.string(), "origin": pa.int64(), "supply": pa.int64(), "stretches": pa.list_(_STRETCH)})
 
 
 def plan_mix(
@@ -70,13 +76,20 @@ def plan_mix(
     lot = F.xxhash64(F.lit(seed), "doc_id")
     whole = identified(docs, pattern=pattern, size=F.greatest(size.cast("bigint"), F.lit(0)), lot=lot)
     stored = materialize(whole.drop("row"))
-
-    supplies = dict(stored.groupBy("pattern").agg(F.sum("size")).limit(MAX_PATTERNS + 1).collect())
-    if len(supplies) > MAX_PATTERNS:
-        raise ValueError(f"There are more than {MAX_PATTERNS} different sets of sources; use coarser sources")
-    plan = docs.sparkSession.createDataFrame(_stretches(supplies, weights, budget, max_passes))
-
-    planned = lined_up(stored, "pattern", "lot", "size", "serial").join(F.broadcast(plan), "pattern")
+    line = materialize(lined_up(stored, "pattern", "lot", "size", "serial").drop("lot", "total"))
+
+    patterns = line.groupBy("pattern").agg(F.sum("size").alias("supply"), F.expr("min(upto - size)").alias("origin"))
+    members, totals = measure(
+        patterns.withColumn("source", F.explode(_sources_of_pattern())),
+        F.expr("zeroifnull(max(origin + supply))").alias("size"),
+        F.count_if(F.size(_sources_of_pattern()) > 1).alias("shared"),
+    )
+    sizes = members.groupBy("source").agg(F.sum("supply").alias("source_size"))
+    targets = source_targets(sizes, weights, Fraction(budget) * totals.size, max_passes)
+    networks = _with_network(balanced_lookup(members, targets, ["source"]), overlapping=totals.shared > 0)
+    plan = networks.groupBy("network").applyInArrow(lambda rows: _stretches(rows, max_passes), from_arrow_schema(_PLAN))
+
+    planned = balanced_lookup(line, materialize(plan), ["pattern"], "inner")
     shares = planned.select(*ROW_KEY, F.transform("stretches", _share).alias("shares"))
     copies = F.aggregate("shares.copies", F.expr("0L"), lambda so_far, more: so_far + more)
     return unwrapped(lookup(whole, shares, ROW_KEY, "inner").withColumn("copies", copies), "copies", "shares")
@@ -88,18 +101,21 @@ def take_mix(planned: DataFrame) -> DataFrame:
     return repeated.drop("copies", "shares")
 
 
-def source_targets(
-    sizes: Mapping[Source, int], weights: Weights, total: Fraction, max_passes: int
-) -> dict[Source, Fraction]:
-    """Share the ``total`` by weight. Sources are served in the order in which they run out, so once is enough."""
-    if not isinstance(weights, Mapping):
-        weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle(weights)))
-    weighed = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
-    targets, weight_left = dict.fromkeys(sizes, Fraction(0)), sum(weighed.values())
-    for source in sorted(weighed, key=lambda source: sizes[source] / weighed[source]):
-        targets[source] = min(Fraction(max_passes * sizes[source]), total * weighed[source] / weight_left)
-        total, weight_left = total - targets[source], weight_left - weighed[source]
-    return targets
+def source_targets(sizes: DataFrame, weights: Weights, total: Fraction, max_passes: int) -> DataFrame:
+    """Give each ``source`` with its ``source_size`` a ``target``: its share of the ``total`` by weight.
+
+    The level, in words per unit of weight, rises until no more sources run out. Each step takes one sum per weight.
+    """
+    weighed, most, level = _with_weight(sizes, weights), F.col("source_size") * max_passes, 0.0
+    while True:
+        ran_out = most <= F.col("weight") * level
+        tallies = F.count_if(~ran_out).alias("open"), F.sum(F.when(ran_out, most).otherwise(0)).alias("given")
+        classes = weighed.where(F.col("weight") > 0).groupBy("weight").agg(*tallies).collect()
+        open_weight = sum(Fraction(each.weight) * each.open for each in classes)
+        raised = float((total - sum(each.given for each in classes)) / open_weight) if open_weight else level
+        if raised <= level:
+            return weighed.select("source", "source_size", F.least(most, F.col("weight") * level).alias("target"))
+        level = raised
 
 
 def route(
@@ -115,26 +131,52 @@ def route(
     return {(gift.tail, gift.head): amount for gift, amount in zip(gifts, cheapest_flow(edges, origin, sink))}
 
 
-def _stretches(supplies: Mapping[str, int], weights: Weights, budget: float, max_passes: int) -> pa.Table:
-    """For each ``pattern``, given as JSON, its ``origin`` on the line, its ``supply`` and its sources' stretches."""
-    patterns = {text: tuple(json.loads(text)) for text in sorted(supplies)}
-    sizes = Counter()
-    for text, pattern in patterns.items():
-        sizes.update(dict.fromkeys(pattern, supplies[text]))
-    targets = source_targets(sizes, weights, Fraction(budget) * sum(supplies.values()), max_passes)
-    quotas = {source: round(target) for source, target in targets.items()}
-    flows = route({pattern: supplies[text] for text, pattern in patterns.items()}, quotas, max_passes)
-
-    lines = []
-    for pattern in patterns.values():
-        line, end = [], 0
-        for source in pattern:
-            start, end = end, end + flows[pattern, source]
-            line.append((source, sizes[source], float(targets[source]), start, end))
-        lines.append(line)
-    supply = np.array([supplies[text] for text in patterns], np.int64)
-    columns = [pa.array(patterns, pa.string()), supply.cumsum() - supply, supply, pa.array(lines, pa.list_(_STRETCH))]
-    return pa.table(columns, ["pattern", "origin", "supply", "stretches"])
+def _sources_of_pattern() -> Column:
+    return F.from_json("pattern", "array<string>")
+
+
+def _with_weight(sources: DataFrame, weights: Weights) -> DataFrame:
+    """Store the sources with their ``weight``, which is never negative."""
+    named = isinstance(weights, Mapping)
+    values = [max(float(weight), 0.0) for weight in (weights.values() if named else weights or [0])]
+    if named:
+        given = pa.table({"source": pa.array(list(weights), pa.string()), "weight": pa.array(values, pa.float64())})
+        return materialize(lookup(sources, sources.sparkSession.createDataFrame(given), ["source"]).fillna(0, "weight"))
+    ranked = with_rank(sources, [F.asc_nulls_last("source")], "rank")
+    return ranked.withColumn("weight", constant(values, "array<double>")[(F.col("rank") - 1) % len(values)])
+
+
+def _with_network(members: DataFrame, overlapping: bool) -> DataFrame:
+    """Name the ``network`` of each pattern and source. Two sources with one hash are merely solved together."""
+    named = members.withColumn("network", F.xxhash64("source"))
+    if not overlapping:
+        return named
+    edges = members.select(F.xxhash64("source").alias("a"), F.xxhash64(_sources_of_pattern()[0]).alias("b"))
+    joined = balanced_lookup(named, connected_components(edges).toDF("network", "whole"), ["network"], costly=True)
+    merged = materialize(joined.withColumn("network", F.coalesce("whole", "network")).drop("whole"))
+    if not merged.groupBy("network").count().where(F.col("count") > MAX_NETWORK).isEmpty():
+        raise ValueError(f"Some sources overlap in more than {MAX_NETWORK} ways; use coarser sources")
+    return merged
+
+
+def _stretches(network: pa.Table, max_passes: int) -> pa.Table:
+    """For each ``pattern`` of a network, its ``origin`` on the line, its ``supply`` and its sources' stretches."""
+    members = network.sort_by([("pattern", "ascending"), ("source", "ascending")]).to_pylist()
+    by_text = defaultdict(list)
+    for member in members:
+        by_text[member["pattern"]].append(member)
+    patterns = {tuple(member["source"] for member in own): own for own in by_text.values()}
+    supplies = {pattern: own[0]["supply"] for pattern, own in patterns.items()}
+    flows = route(supplies, {member["source"]: round(member["target"]) for member in members}, max_passes)
+
+    plan = []
+    for pattern, own in patterns.items():
+        stretches, end = [], 0
+        for member in own:
+            start, end = end, end + flows[pattern, member["source"]]
+            stretches.append((member["source"], member["source_size"], member["target"], start, end))
+        plan.append({**own[0], "stretches": stretches})
+    return pa.Table.from_pylist(plan, _PLAN)
 
 
 def _share(stretch: Column) -> Column:

@@ -5,8 +5,10 @@ from collections import Counter
 from fractions import Fraction
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
+from meritatlas.llm import mixing
 from meritatlas.llm.flow import Edge, cheapest_flow
 from meritatlas.llm.mixing import plan_mix, route, source_targets, take_mix
 from meritatlas.llm.texts import word_count
@@ -14,10 +16,15 @@ from tests.llm.support import ODD_ROWS, assert_passed_on, bag, frame, words_of
 from tests.support import rows_of
 
 
-def test_the_excess_of_small_sources_is_shared_until_none_is_left():
-    sizes = {None: 1_000, "b": 100, "a": 10, "Z": 200}
-    assert source_targets(sizes, (5, 2, 1), Fraction(1_020), 2) == {"Z": 400, "a": 20, "b": 100, None: 500}
-    assert source_targets(sizes, {"a": 1, "b": 0}, Fraction(1_020), 2) == {"Z": 0, "a": 20, "b": 0, None: 0}
+def test_the_excess_of_small_sources_is_shared_until_none_is_left(spark):
+    sizes = frame(spark, {None: 1_000, "b": 100, "a": 10, "Z": 200}.items(), "source string, source_size bigint")
+
+    def targets(weights):
+        return dict(source_targets(sizes, weights, Fraction(1_020), 2).drop("source_size").collect())
+
+    assert targets((5, 2, 1)) == {"Z": 400, "a": 20, "b": 100, None: 500}
+    assert targets({"a": 1, "b": 0}) == {"Z": 0, "a": 20, "b": 0, None: 0}
+    assert targets({None: 1, "a": 1, "b": -1}) == {"Z": 0, "a": 20, "b": 0, None: 1_000}
 
 
 def test_no_flow_is_larger_or_cheaper():
@@ -63,6 +70,19 @@ def test_overlapping_sources_meet_their_targets_in_any_layout(cluster):
     assert again == bag(found, "doc_id", "copies") != reseeded
 
 
+def test_only_sources_that_overlap_must_fit_in_one_task(cluster, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_NETWORK", 4)
+    docs = cluster.range(3_000).selectExpr("id AS doc_id", "id DIV 3 * 2 AS left", "left + 1 AS right")
+    in_pairs = F.expr("array(array(left), array(left, right), array(right))[doc_id % 3]")
+    planned = plan_mix(docs, F.lit(10), in_pairs, {str(n): 1 + n % 2 for n in range(2_000)}, budget=1)
+    taken = planned.select(F.inline("shares")).groupBy("source").sum("copies")
+    assert dict(taken.collect()) == {str(n): 1 + n % 2 for n in range(2_000)}
+    assert planned.where("copies = 1").count() == 3_000
+
+    with pytest.raises(ValueError, match="overlap"):
+        plan_mix(docs, F.lit(10), F.expr("array(left, left + 2)"), [1])
+
+
 def test_odd_rows(odd_docs):
     sources = F.when(F.col("source") == "a", F.array("source")).when(F.col("source") == "b", F.array())
     found = rows_of(plan_mix(odd_docs, word_count(F.col("text")), sources, [1], budget=2))
