@@ -1,8 +1,9 @@
 """Near-duplicate vectors by an exact range join in the metric of angles.
 
 Every vector lives in the cell of its nearest pivot. If it has a partner within the angle ``reach`` in another cell,
-the triangle inequality puts that cell's pivot at most ``2 * reach`` farther away than its own, so it visits just those
-cells. Cells are then joined independently, and crowded ones are cut into several shards.
+the triangle inequality puts that cell's pivot at most ``2 * reach`` farther away than its own, and the border between
+the two cells within ``reach``. It visits just the cells that pass both tests. Cells are then joined independently, and
+crowded ones are cut into several shards.
 
 The bounds prune well where vectors form clusters. Where they fill many dimensions evenly, no exact bound can, and the
 join becomes a comparison of all shards with each other, still in bounded memory and without listing pairs.
@@ -176,20 +177,32 @@ def _deal(
             for cell in reachable:
                 first_shard[cell.pivot], shards[cell.pivot] = cell.first_shard, cell.shards
             home = first_shard[own_pivot] + points["lot"].to_numpy() % shards[own_pivot]
-            farthest = angles[np.arange(len(points)), own_pivot] + 2 * reach + SLACK
+            near = _near_cells(angles, pivots, own_pivot, reach)
 
             for cell in reachable:
                 angle = angles[:, cell.pivot]
                 for shard in range(cell.first_shard, cell.first_shard + cell.shards):
                     # Of two shards only one visits the other. Parity picks which, so all get as many visitors.
                     invited = (home < shard) == ((home + shard) % 2 == 0)
-                    sent = np.flatnonzero((home == shard) | invited & (angle <= farthest))
+                    sent = np.flatnonzero((home == shard) | invited & near[:, cell.pivot])
                     if len(sent):
                         place = [np.full(len(sent), shard), home[sent] != shard, angle[sent]]
                         names = [*payload.schema.names, "shard", "visiting", "angle"]
                         yield pa.record_batch([*payload.take(sent).columns, *place], names)
 
 
+def _near_cells(angles: np.ndarray, pivots: np.ndarray, own_pivot: np.ndarray, reach: float) -> np.ndarray:
+    """For each vector and pivot, whether that pivot's cell may hold a partner.
+
+    The border of two cells is the plane halfway between their pivots. The sine of a vector's angle to it is the lead
+    of its own pivot in cosine, divided by the chord between the two.
+    """
+    own = angles[np.arange(len(angles)), own_pivot, None]
+    chords = np.sqrt(np.maximum(2 - 2 * pivots[own_pivot] @ pivots.T, 0))
+    at_border = np.cos(own) - np.cos(angles) <= chords * math.sin(min(reach, math.pi / 2)) + SLACK
+    return at_border & (angles <= own + 2 * reach + SLACK)
+
+
 class _Side:
     """Vectors in ascending angle to their shard's pivot, and the links found for them so far."""
 

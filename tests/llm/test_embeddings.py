@@ -40,6 +40,24 @@ def test_the_triangle_bound_keeps_vectors_from_far_cells():
     assert pa.Table.from_batches(dealt)["visiting"].to_pylist() == [False] * 60
 
 
+@pytest.mark.parametrize(("length", "min_cosine"), [(2, 0.9), (3, 0.99), (8, 0.9), (3, 0.2), (3, -0.5)])
+def test_no_cell_with_a_partner_is_passed_over(length, min_cosine):
+    units = embeddings._units(pa.array(clustered(4, 1_500, length, 100, 0.3).tolist()))
+    angles = embeddings._angles(units, units[:20])
+    own_pivot = angles.argmin(axis=1)
+    near = embeddings._near_cells(angles, units[:20], own_pivot, math.acos(min_cosine))
+    seekers, partners = np.nonzero(units @ units.T >= min_cosine)
+    assert near[seekers, own_pivot[partners]].all()
+
+
+def test_the_border_prunes_loose_clusters_that_the_pivots_alone_cannot():
+    own_pivot, pivots, reach = np.arange(2_000) % 32, np.eye(64)[:32], math.acos(0.9)
+    loose = pivots[own_pivot] + np.random.default_rng(5).normal(scale=0.11, size=(2_000, 64))
+    angles = embeddings._angles(embeddings._units(pa.array(loose.tolist())), pivots)
+    assert (angles <= angles.min(axis=1, keepdims=True) + 2 * reach).mean() > 0.6
+    assert embeddings._near_cells(angles, pivots, own_pivot, reach).mean() < 0.15
+
+
 def test_odd_vectors(spark):
     above, below = ([cosine, side * math.sqrt(1 - cosine**2)] for cosine, side in ((0.9 + 1e-12, 1), (0.9 - 1e-12, -1)))
     unusable = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, None], [math.nan, 1.0], [math.inf, 0.0]]
