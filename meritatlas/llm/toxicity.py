@@ -60,7 +60,7 @@ def fit_toxicity(
     Document frequencies are counted over all documents. A null label counts as none, and an id with both as toxic.
     """
     examples = _without_copies(labelled_sample(docs, labels, whole_text(), max_examples))
-    vocabulary = _telling_terms(examples)
+    vocabulary = _vocabulary(examples)
     idf = _inverse_frequencies(docs, vocabulary)
 
     def count_terms(texts: pa.Array) -> pa.Array:
@@ -117,33 +117,55 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return stored.join(F.broadcast(materialize(wins)), "doc_id").where(F.col("count") == F.size("sketch"))
 
 
-def _telling_terms(examples: DataFrame) -> pa.Array:
-    """The terms that are so much more common in toxic examples that chance would hardly bring up one among all."""
+def _vocabulary(examples: DataFrame) -> pa.Array:
+    """The telling terms, sought again and again among the toxic examples that hold none so far.
+
+    The insults of a rare language stand out only once those of the common ones are accounted for.
+    """
+    toxic, clean = (examples.where(F.col("label") == label).select("text") for label in (1, 0))
+    in_clean, all_clean = materialize(_holders(clean, "clean")), clean.count()
+    vocabulary, chances = pa.array([], pa.string()), 1
+    while all_toxic := toxic.count():
+        counts = _holders(toxic, "toxic").where(F.col("toxic") > 1).join(in_clean, "term", "left").fillna(0)
+        # Stems stand or fall with their words, so only words count as chances. Later searches keep the bar as high.
+        words = F.count_if(F.col("term").endswith(" ")).alias("words")
+        candidates, tested = measure(counts.where(F.col("toxic") * all_clean > F.col("clean") * all_toxic), words)
+        chances = max(chances, tested.words)
+        terms = [*vocabulary.to_pylist(), *_telling_terms(candidates, all_toxic, all_clean, chances)]
+        known, vocabulary = len(vocabulary), pa.array(islice(_disjoint(terms), MAX_TERMS), pa.string())
+        if len(vocabulary) == known:
+            break
+        toxic = materialize(toxic.where(_holds_none_of(vocabulary)))
+    return vocabulary
+
+
+def _holders(texts: DataFrame, name: str) -> DataFrame:
+    """For each ``term``, how many of the texts hold it."""
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-            terms = terms_of(part["text"])
+        for terms in (terms_of(batch["text"][rows]) for batch in batches for rows in slices(batch["text"])):
             rows, words, _ = pair_counts(terms.row, terms.code)
             forms = pa.concat_arrays(_forms(terms.spellings)).dictionary_encode()
             of_words = forms.indices.to_numpy().reshape(len(STEM_LETTERS) + 1, -1)[:, words]
-            rows, codes, _ = pair_counts(np.tile(rows, len(of_words)), of_words.ravel())
-            toxic = np.bincount(codes[part["label"].to_numpy()[rows] == 1], minlength=len(forms.dictionary))
-            yield pa.record_batch({"term": forms.dictionary, "toxic": toxic, "clean": np.bincount(codes) - toxic})
-
-    classes = dict(examples.groupBy("label").count().collect())
-    all_toxic, all_clean, toxic, clean = classes.get(1, 0), classes.get(0, 0), F.col("toxic"), F.col("clean")
-    partial = examples.select("label", "text").mapInArrow(count_in_task, "term string, toxic bigint, clean bigint")
-    counts = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    # Stems stand or fall with their words, so only the words count as separate chances.
-    is_word = F.col("term").endswith(" ")
-    candidates, tested = measure(
-        counts.where((toxic > 1) & (toxic * all_clean > clean * all_toxic)), F.count_if(is_word).alias("words")
-    )
+            _, codes, _ = pair_counts(np.tile(rows, len(of_words)), of_words.ravel())
+            yield pa.record_batch({"term": forms.dictionary, "holders": np.bincount(codes)})
+
+    partial = texts.mapInArrow(count_in_task, "term string, holders bigint")
+    return partial.groupBy("term").agg(F.sum("holders").alias(name))
+
+
+def _holds_none_of(vocabulary: pa.Array) -> Column:
+    return per_text(lambda texts: pa.array(np.bincount(_term_counts(texts, vocabulary)[0]) == 1), "boolean")
+
+
+def _telling_terms(candidates: DataFrame, all_toxic: int, all_clean: int, chances: int) -> list[str]:
+    """The terms so much more common in toxic examples that so many ``chances`` would hardly yield one, best first."""
+    toxic, clean = F.col("toxic"), F.col("clean")
     without = _entropy(all_toxic - toxic, all_clean - clean)
     gain = _entropy(F.lit(all_toxic), F.lit(all_clean)) - _entropy(toxic, clean) - without
-    telling = candidates.where(gain > math.log(1 + 10 * tested.words))
+    telling = candidates.where(gain > math.log(10 * chances))
     best = telling.orderBy(gain.desc(), F.length("term").desc(), "term").limit(MAX_TERMS * (len(STEM_LETTERS) + 1))
-    return pa.array(islice(_disjoint(row.term for row in best.collect()), MAX_TERMS), pa.string())
+    return [row.term for row in best.collect()]
 
 
 def _forms(words: pa.Array) -> list[pa.Array]:

@@ -99,6 +99,13 @@ def test_a_stem_catches_an_unseen_inflection_but_not_the_harmless_word_it_spells
     assert {row.doc_id for row in score_toxicity(unseen, model).where("score >= 0.5").collect()} == {1}
 
 
+def test_a_rare_insult_is_learned_beside_a_common_one(spark):
+    pick, insults = random.Random(4), [INSULTS[0]] * 150 + [INSULTS[1]] * 4 + [""] * 150
+    docs = documents(spark, enumerate(f"{prose(pick, 60)} {insult}" for insult in insults))
+    model = fit_toxicity(docs, frame(spark, enumerate(int(bool(insult)) for insult in insults), LABELS))
+    assert model.vocabulary.to_pylist() == [f"{insult} " for insult in INSULTS[:2]]
+
+
 def test_odd_rows_are_not_toxic(odd_docs, toxicity_model):
     found = rows_of(score_toxicity(odd_docs, toxicity_model))
     assert bag(found, "doc_id", "text") == Counter(ODD_ROWS) and all(0 < row["score"] < 0.1 for row in found)
