@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meritatlas.operators.keyed import balanced_lookup, lookup
+from meritatlas.operators.keyed import balanced_lookup
 from meritatlas.scratch import counted, materialize, measure
 
 # About how many edges one task contracts in a pass.
@@ -24,18 +24,19 @@ def follow_chains(links: DataFrame) -> DataFrame:
     leads into a loop has not ended, and has neither target nor hops.
 
     Each pass lets a node take over the path of its target, which doubles the length covered. If no chain ends in
-    a pass, there is none of that length, and so no longer one.
+    a pass, there is none of that length, and so no longer one. Chains that have ended look nothing up.
     """
     paths, open_paths = counted(links.selectExpr("node", "target", "1L AS hops", "false AS ended"))
     while open_paths:
         onward = paths.select(F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("onward"))
-        doubled = lookup(paths, onward, ["target"]).select(
+        doubled = balanced_lookup(paths.where(~F.col("ended")), onward, ["target"]).select(
             "node",
             F.coalesce("onward.target", "target").alias("target"),
             (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
             F.coalesce("onward.ended", F.lit(True)).alias("ended"),
         )
-        paths, left = measure(doubled, F.count_if(~F.col("ended")).alias("open_paths"))
+        all_paths = paths.where("ended").unionByName(doubled)
+        paths, left = measure(all_paths, F.count_if(~F.col("ended")).alias("open_paths"))
         if left.open_paths == open_paths:
             break
         open_paths = left.open_paths

@@ -9,7 +9,7 @@ from meritatlas.functions.markup import plain_text
 from meritatlas.functions.pages import school_id_in
 from meritatlas.operators.frames import on_all_cores
 from meritatlas.operators.graphs import follow_chains
-from meritatlas.operators.keyed import latest, lookup
+from meritatlas.operators.keyed import balanced_lookup, latest
 from meritatlas.operators.ordering import runs_of_equal_values, with_rank
 from meritatlas.scratch import counted, materialize
 from meritatlas.sources.tables import FETCH_ORDER
@@ -78,8 +78,8 @@ def resolve_page_redirects(spark: SparkSession, data_dir: str, work_dir: str | N
     links = latest(replies, ["node"], FETCH_ORDER).where(F.col("target").isNotNull())
     chains = follow_chains(links).withColumnRenamed("target", "school_id")
     ends, size = counted(chains.where("ended").select("school_id").distinct())
-    addresses = with_current_address(ends, pages_about(pages, ends, size))
-    return lookup(chains, addresses, ["school_id"]).select(
+    addresses = materialize(with_current_address(ends, pages_about(pages, ends, size)))
+    return balanced_lookup(chains, addresses, ["school_id"]).select(
         F.col("node").alias("school_id"),
         F.col("school_id").alias("final_id"),
         F.col("hops").cast("int"),

@@ -9,7 +9,7 @@ from meritatlas.functions.geo import distance_m, position, valid_point
 from meritatlas.functions.geocoders import GEOCODERS, place_in_key, town_query
 from meritatlas.functions.text import single_spaced
 from meritatlas.operators.frames import union_all
-from meritatlas.operators.keyed import balanced_lookup, earliest, latest, lookup, narrowed_if_few
+from meritatlas.operators.keyed import balanced_lookup, earliest, latest, narrowed_if_few
 from meritatlas.plans.shared import bare_schools, known_answers, resolve
 from meritatlas.scratch import counted, materialize
 from meritatlas.sources.cache_files import ADDRESSES, SAVE_ORDER, address_entries, read_cache_files
@@ -70,16 +70,20 @@ def repair_municipality_names(
     space = Workspace(spark, data_dir, work_dir)
     names = space.table("municipalities").select("municipality")
     spelling = F.lower(single_spaced(F.col("municipality"))).alias("spelling")
-    unknown, size = counted(lookup(bare_schools(space), names, ["municipality"], "left_anti").select("*", spelling))
+    unregistered = balanced_lookup(bare_schools(space), names, ["municipality"], "left_anti")
+    unknown, size = counted(unregistered.select("*", spelling))
 
     spellings = names.groupBy(spelling).agg(F.min("municipality").alias("by_spelling"))
-    listings = lookup(accepted_results(judged_lines(space.export_lines(exports))), names, ["municipality"], "left_semi")
+    order = ["school_year", *RELEASE_ORDER]
+    listings = accepted_results(judged_lines(space.export_lines(exports))).select("school_id", "municipality", *order)
     own_listings = narrowed_if_few(listings, "school_id", unknown.select("school_id"), size)
-    history = latest(own_listings, ["school_id"], ["school_year", *RELEASE_ORDER])
-    last_known = history.select("school_id", F.col("municipality").alias("by_history"))
+    history = balanced_lookup(own_listings, names, ["municipality"], "left_semi", costly=True)
+    newest = latest(history, ["school_id"], order)
+    last_known = materialize(newest.select("school_id", F.col("municipality").alias("by_history")))
+    respelled = balanced_lookup(unknown, spellings, ["spelling"])
 
     method = F.when(F.col("by_spelling").isNotNull(), "spelling").when(F.col("by_history").isNotNull(), "history")
-    return lookup(lookup(unknown, spellings, ["spelling"]), last_known, ["school_id"]).select(
+    return balanced_lookup(respelled, last_known, ["school_id"], costly=True).select(
         "row_id",
         "school_id",
         "municipality",

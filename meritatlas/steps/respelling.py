@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 
 from meritatlas.functions.geocoders import place_in_key
 from meritatlas.functions.text import single_spaced
-from meritatlas.operators.keyed import earliest, lookup
+from meritatlas.operators.keyed import balanced_lookup, earliest, lookup
 from meritatlas.operators.similar import similar_texts
 from meritatlas.scratch import materialize
 from meritatlas.steps.caches import usable_points
@@ -30,8 +30,8 @@ def matched_by_spelling(schools: DataFrame, coords: DataFrame, max_edits: int =
 
     fits = similar_texts(wanted.select("block", "text").distinct(), known, max_edits)
     placed = lookup(fits, known.withColumnRenamed("text", "known_text"), ["known_text", "block"])
-    best = earliest(placed.drop("known_text"), ["text", "block"], ["edits", "matched_key"])
-    return lookup(wanted, best, ["text", "block"], "inner").drop("block", "text")
+    best = materialize(earliest(placed.drop("known_text"), ["text", "block"], ["edits", "matched_key"]))
+    return balanced_lookup(wanted, best, ["text", "block"], "inner").drop("block", "text")
 
 
 def _comparable(places: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from threading import Event, Thread
 
 import duckdb
 import numpy as np
@@ -133,6 +134,33 @@ def logged_events(spark, kind):
         events += (json.loads(line) for line in lines if kind.encode() in line[:100] and line.endswith(b"\n"))
 
 
+@contextmanager
+def losing_shuffles(spark):
+    """Whenever a new shuffle has its first file, lose all shuffle files, as if their machine had gone away.
+
+    Fails unless that made Spark repeat a stage.
+    """
+    context, finished = spark.sparkContext._jsc.sc(), Event()
+    outputs, host = context.env().mapOutputTracker(), context.env().blockManager().blockManagerId().host()
+
+    def watch(newest):
+        while not finished.wait(0.01):
+            for shuffle in range(newest + 1, newest + 12):
+                if outputs.getNumAvailableOutputs(shuffle):
+                    context.dagScheduler().workerRemoved("worker", host, "lost for the test")
+                    newest = shuffle
+
+    watcher = Thread(target=watch, args=[context.newShuffleId()])
+    watcher.start()
+    try:
+        with logged_events(spark, "TaskEnd") as tasks:
+            yield
+    finally:
+        finished.set()
+        watcher.join()
+    assert any(task["Stage Attempt ID"] for task in tasks)
+
+
 def task_figures(tasks, group, name):
     return [task["Task Metrics"][group][name] for task in tasks if "Task Metrics" in task]
 

@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from meritatlas.operators.graphs import follow_chains
 from meritatlas.operators.keyed import balanced_lookup, first_rows, latest, lookup
-from meritatlas.plans import geocoding, maps, pages, yearly
+from meritatlas.plans import geocoding, map_runs, maps, pages, yearly
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.pages import latest_pages
 from meritatlas.steps.schools import best_schools, valid_schools
 from tests.conftest import configured
-from tests.support import assert_same_rows, logged_events, task_figures
+from tests.support import assert_same_rows, logged_events, losing_shuffles, task_figures
 
 
 @pytest.fixture
@@ -56,6 +57,20 @@ def test_a_balanced_lookup_never_shuffles_hot_rows_even_if_they_are_equal(cluste
     assert_same_rows(joined, lookup(rows, table, ["key"], how))
 
 
+def test_chains_that_all_lead_to_one_node_are_followed_by_many_tasks(cluster):
+    links = cluster.range(1, 9_001, numPartitions=8).selectExpr("id AS node", "least(id - 1, 1) AS target")
+    with logged_events(cluster, "TaskEnd") as tasks:
+        chains = follow_chains(links).collect()
+    assert max(task_figures(tasks, "Shuffle Read Metrics", "Total Records Read")) < 3_000
+    assert sorted(chains) == [(node, 0, min(node, 2), True) for node in range(1, 9_001)]
+
+
+def test_lost_shuffle_files_change_nothing_in_the_main_job(spark, small_dir):
+    with losing_shuffles(spark):
+        disturbed = map_runs.full_extraction_run(spark, small_dir).toArrow()
+    assert_same_rows(disturbed, map_runs.full_extraction_run(spark, small_dir))
+
+
 def test_choices_per_key_are_made_before_the_shuffle_too(skewed, plan_of):
     assert "partial_max_by" in plan_of(latest(skewed, ["key"], ["id"]))
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(first_rows(skewed, ["key"], ["id"], 3)))
