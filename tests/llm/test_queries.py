@@ -24,7 +24,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import by_key, rows_of
+from tests.support import by_key, losing_shuffles, rows_of
 
 QUERIES = [
     queries.embedding_groups,
@@ -58,6 +58,13 @@ def test_empty_tables(spark, small_dir, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("query", [queries.embedding_groups, queries.shard_assignment, corpus_pipeline.run])
+def test_lost_shuffle_files_change_nothing(spark, small_dir, query):
+    undisturbed = Counter(query(spark, small_dir).collect())
+    with losing_shuffles(spark):
+        assert Counter(query(spark, small_dir).collect()) == undisturbed
+
+
 def test_secret_report(spark, sample_dir, sample):
     found = by_key(queries.secret_report(spark, sample_dir), "doc_id")
     assert found.keys() == sample.keys() and any(row["spans"] for row in found.values())
