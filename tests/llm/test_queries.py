@@ -59,10 +59,14 @@ def test_empty_tables(spark, small_dir, tmp_path, query):
 
 
 @pytest.mark.parametrize("query", [queries.embedding_groups, queries.shard_assignment, corpus_pipeline.run])
-def test_lost_shuffle_files_change_nothing(spark, small_dir, query):
-    undisturbed = Counter(query(spark, small_dir).collect())
+def test_lost_shuffle_files_change_nothing(spark, small_dir, tmp_path, query):
+    # With many files, a stage is still under way when its first output is lost.
+    for name in ("documents.parquet", "embeddings.parquet", "labels.parquet"):
+        table = pq.read_table(f"{small_dir}/{name}")
+        pq.write_to_dataset(table, tmp_path / name, max_rows_per_file=len(table) // 8 + 1, row_group_size=1)
+    undisturbed = Counter(query(spark, str(tmp_path)).collect())
     with losing_shuffles(spark):
-        assert Counter(query(spark, small_dir).collect()) == undisturbed
+        assert Counter(query(spark, str(tmp_path)).collect()) == undisturbed
 
 
 def test_secret_report(spark, sample_dir, sample):
