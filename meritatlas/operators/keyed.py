@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meritatlas.operators.frames import is_small, shuffle_partitions
-from meritatlas.scratch import materialize, measure
+from meritatlas.scratch import counted, materialize, measure
 
 # A key with at most this many rows on one side of a join makes only so many pairs per row of the other.
 FEW_ROWS = 8
@@ -76,7 +76,7 @@ def narrowed_if_few(rows: DataFrame, key: Column | str, wanted: DataFrame, at_mo
 
 
 class Probe(NamedTuple):
-    """Stored rows, split by whether a table has their ``key``. The ``hits`` carry the table's columns."""
+    """Rows split by whether a table has their ``key``. The ``hits`` carry its columns; the ``misses`` are stored."""
 
     key: str
     hits: DataFrame
@@ -100,6 +100,12 @@ def probe(rows: DataFrame, table: DataFrame, key: str, at_most: int | None = Non
     return Probe(key, hits, misses, figures.misses)
 
 
+def probe_misses(rows: DataFrame, table: DataFrame, key: str) -> Probe:
+    """``probe`` for cheap rows whose hits are read only once, and so need not be stored."""
+    misses, missed_rows = counted(balanced_lookup(rows, table.select(key), [key], "left_anti"))
+    return Probe(key, balanced_lookup(rows, table, [key], "inner"), misses, missed_rows)
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *totals: Column) -> DataFrame:
     """Each key's last row in ascending ``order``, with optional aggregates over all its rows."""
     return _one_per_key(rows, keys, F.max_by(_values(rows, keys), F.struct(*order)), totals)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from meritatlas.functions.geocoders import PRIMARY, cost_usd
 from meritatlas.functions.text import joined
-from meritatlas.operators.keyed import earliest
+from meritatlas.operators.keyed import earliest, probe_misses
 from meritatlas.plans.shared import bare_schools, known_answers, resolve, resolve_addresses
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.caches import POINT
 from meritatlas.steps.geocoding import PLACE, geocoded
-from meritatlas.steps.resolution import located, run_figures
+from meritatlas.steps.resolution import located, new_addresses, run_figures_by_key, with_address_outcome
 from meritatlas.steps.schools import RANK_COLUMNS, merit_range, rank_order
 
 
@@ -25,7 +25,9 @@ def run_outcome_log(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def run_statistics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Sum a run up in one row: rows loaded, processed and mapped, cache hits, failures and merits."""
     space = Workspace(spark, data_dir, work_dir)
-    figures = run_figures(_outcomes(space))
+    asked = probe_misses(bare_schools(space), space.address_cache.read(), "school_id")
+    addressed = with_address_outcome(asked.completed(new_addresses(asked, space.table("school_pages"))))
+    figures = run_figures_by_key(addressed, space.coord_cache.read(), known_answers(space), PRIMARY)
     return figures.select(space.results().select(F.count("*")).scalar().alias("loaded"), *figures.columns)
 
 

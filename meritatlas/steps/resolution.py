@@ -13,6 +13,7 @@ from meritatlas.functions.geo import coords_list
 from meritatlas.functions.geocoders import Geocoder
 from meritatlas.functions.numbers import percent
 from meritatlas.operators.keyed import Probe, balanced_lookup, earliest
+from meritatlas.scratch import counted
 from meritatlas.steps.caches import POINT, with_cache_key, with_points
 from meritatlas.steps.geocoding import PLACE, answers_about, geocoded
 from meritatlas.steps.pages import pages_about, with_current_address
@@ -93,5 +94,45 @@ def run_figures(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def run_figures_by_key(addressed: DataFrame, coords: DataFrame, answers: DataFrame, geocoder: Geocoder) -> DataFrame:
+    """``run_figures`` for the rows of ``with_address_outcome``, without giving each of them its point.
+
+    Rows are summed per key before the cache is asked, so no key is hot. The keys that it knows are then summed into
+    two rows, with and without a point, and only the missing ones are stored one by one.
+    """
+    counts = {
+        "processed": F.lit(1),
+        "cache_hits": (F.col("address_status") == "CACHED").cast("int"),
+        "failed_addresses": F.col("address").isNull().cast("int"),
+    }
+    merits = {"merit_sum": F.sum, "min_merit": F.min, "max_merit": F.max}
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in counts]
+    totals += [total(name).alias(name) for name, total in merits.items()]
+    rows = addressed.withColumns({**counts, **dict.fromkeys(merits, F.col("merit_value"))})
+    places = rows.select("cache_key", *PLACE, *RANK_COLUMNS, *counts, *merits)
+
+    has_point, is_miss = F.col("latitude").isNotNull(), F.col("cached_point").isNull()
+    cached = with_points(coords).select("cache_key", has_point.alias("cached_point"))
+    keys = earliest(places, ["cache_key"], rank_order(), *totals).join(cached, "cache_key", "left")
+    pooled = keys.withColumn("cache_key", F.when(is_miss, F.col("cache_key")))
+    stored, size = counted(earliest(pooled, ["cache_key", "cached_point"], rank_order(), *totals))
+    asked = Probe("cache_key", stored.where(~is_miss), stored.where(is_miss), size)
+
+    def of_mapped(name: str) -> Column:
+        return F.sum(F.when(F.coalesce("cached_point", has_point), F.col(name)))
+
+    outcomes = with_points(asked.completed(new_coords(asked, answers, geocoder)))
+    mean = of_mapped("merit_sum") / of_mapped("processed")
+    return outcomes.agg(*totals, F.zeroifnull(of_mapped("processed")).alias("mapped"), mean.alias("mean_merit")).select(
+        "processed",
+        "mapped",
+        percent(F.col("mapped"), F.col("processed")).alias("success_pct"),
+        "cache_hits",
+        "failed_addresses",
+        (F.col("processed") - F.col("mapped")).alias("failed_geocoding"),
+        *("min_merit", "max_merit", "mean_merit"),
+    )
+
+
 def _best_per_school(schools: DataFrame) -> DataFrame:
     return earliest(schools.select(*RANK_COLUMNS), ["school_id"], rank_order())
