@@ -19,6 +19,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 2 << 20
 HASH_SEED = 42
 
+# Once these characters have become spaces, a byte alone tells whether it is part of a term.
+_SEPARATOR_BEYOND_ASCII = r"[^\x00-\x7F\pL\pM\pN]"
+_IS_TERM_BYTE = bytes(byte > 0x7F or chr(byte).isalnum() for byte in range(256))
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """The text with null as empty, and with the replacement character for bytes that are not UTF-8."""
@@ -80,19 +84,24 @@ class Terms(NamedTuple):
     spellings: pa.Array
 
 
+def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-case runs of letters and digits of all texts end to end, and the bounds of each text in them."""
+    data, bounds = utf8(pc.replace_substring_regex(pc.utf8_lower(texts), _SEPARATOR_BEYOND_ASCII, " "))
+    inside = np.frombuffer(data.tobytes().translate(_IS_TERM_BYTE), bool)
+    continues = np.append(False, inside)
+    continues[bounds] = False
+    opens = inside & ~continues[:-1]
+    letters = data[inside]
+    offsets = np.append(np.flatnonzero(opens[inside]), len(letters))
+    terms = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(letters))
+    return terms, np.searchsorted(np.flatnonzero(opens), bounds)
+
+
 def terms_of(texts: pa.Array) -> Terms:
-    """Split texts into lower-case runs of letters and digits. Each distinct word is looked at only once."""
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    parts = pc.split_pattern_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pM\pN]+")
-    is_term = pc.not_equal(parts.flatten(), "")
-    terms = parts.flatten().filter(is_term).dictionary_encode()
-    terms_in_word = np.bincount(pc.list_parent_indices(parts).filter(is_term).to_numpy(), minlength=len(parts))
-
-    word = coded.indices.to_numpy()
-    counts = terms_in_word[word]
-    codes = terms.indices.to_numpy()[ranges(bounds_of(terms_in_word)[word], counts)]
-    return Terms(np.repeat(pc.list_parent_indices(words).to_numpy(), counts), codes, terms.dictionary)
+    """``split_terms``, with a code for each distinct term."""
+    terms, bounds = split_terms(texts)
+    coded = terms.dictionary_encode()
+    return Terms(np.repeat(np.arange(len(texts)), np.diff(bounds)), coded.indices.to_numpy(), coded.dictionary)
 
 
 def pair_counts(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

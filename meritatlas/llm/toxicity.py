@@ -22,7 +22,17 @@ from pyspark.sql import functions as F
 from meritatlas.llm.block_max import BlockMaxIndex, SparseRows, build_index
 from meritatlas.llm.learning import Logistic, fit_calibration, labelled_sample
 from meritatlas.llm.rows import with_fields
-from meritatlas.llm.texts import bounds_of, pair_counts, per_text, shingle_hashes, slices, terms_of, whole_text
+from meritatlas.llm.texts import (
+    bounds_of,
+    pair_counts,
+    per_text,
+    shingle_hashes,
+    slices,
+    split_terms,
+    terms_of,
+    utf8,
+    whole_text,
+)
 from meritatlas.scratch import materialize, measure
 
 NEIGHBORS = 5
@@ -200,16 +210,25 @@ def _entropy(toxic: Column, clean: Column) -> Column:
 
 def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows, terms and counts. The term after the vocabulary's last counts a text's other words, and its end."""
-    terms = terms_of(texts)
-    matches = (pc.index_in(form, vocabulary) for form in _forms(terms.spellings))
-    numbers = pc.coalesce(*matches).fill_null(-1).to_numpy()[terms.code]
-    known, everyone = numbers >= 0, np.arange(len(texts))
+    words, bounds = split_terms(texts)
+    likely = np.flatnonzero(np.isin(_heads(words), _heads(pc.utf8_rtrim(vocabulary, " ")), kind="table"))
+    coded = words.take(likely).dictionary_encode()
+    matches = (pc.index_in(form, vocabulary) for form in _forms(coded.dictionary))
+    numbers = pc.coalesce(*matches).fill_null(-1).to_numpy()[coded.indices.to_numpy()]
+    owners, everyone = np.searchsorted(bounds, likely[numbers >= 0], "right") - 1, np.arange(len(texts))
     others = np.full(len(texts), len(vocabulary))
-    rows, numbers, counts = pair_counts(np.append(terms.row[known], everyone), np.append(numbers[known], others))
-    counts[numbers == len(vocabulary)] += np.bincount(terms.row[~known], minlength=len(texts))
+    rows, numbers, counts = pair_counts(np.append(owners, everyone), np.append(numbers[numbers >= 0], others))
+    counts[numbers == len(vocabulary)] += np.diff(bounds) - np.bincount(owners, minlength=len(texts))
     return rows, numbers, counts
 
 
+def _heads(words: pa.Array) -> np.ndarray:
+    """A number for the first bytes of each word, which it shares with every term that may stand for it."""
+    data, bounds = utf8(words)
+    firsts, lasts = bounds[:-1], bounds[1:] - 1
+    return sum(data[np.minimum(firsts + nth, lasts)].astype(np.int32) << 8 * nth for nth in range(STEM_LETTERS.start))
+
+
 def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(len(vocabulary) + 1, np.int64)
