relocate_moved_schools: stop repeating lookups

Symptom: The job placed every school twice, once only to learn where the renewed ones stood, and each pass recomputed its lookups for every reader.
Evidence: On 204,000 school rows it read 18,965,808 rows in 111 Parquet scans and 123 stages; the pages and the geocoder replies were each read four times.
Fix: Old points are looked up only for the renewed schools and for any row that decides a key they share. A lookup's misses, the newest answers and the run's outcomes are stored once for their readers, which the other full-run jobs share.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1192 -> 750 s, shuffle 2.35 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 3.01 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 3642 -> 2974 s, shuffle 27.11 -> 20.11 GB, spill 0.00 -> 0.00 GB, read 34.56 -> 20.31 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 1 GB of input CPU 1056 -> 903 s, shuffle 2.36 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.00 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -91,12 +91,19 @@ class Probe(NamedTuple):
 def probe(rows: DataFrame, table: DataFrame, key: str, at_most: int | None = None, costly: bool = False) -> Probe:
     """Join ``rows`` to a table once, so that only its misses take part in whatever fills its gaps.
 
-    If there are known to be ``at_most`` a few rows, the table is only scanned and not shuffled.
+    If there are known to be ``at_most`` a few rows, the table is only scanned and not shuffled. The misses are read
+    several times, so they are stored apart where each of those reads would mostly pass over hits.
     """
     entries = narrowed_if_few(table, key, rows.select(key), at_most).withColumn("_found", F.lit(True))
     is_miss = F.col("_found").isNull()
-    stored, figures = measure(balanced_lookup(rows, entries, [key], costly=costly), F.count_if(is_miss).alias("misses"))
+    counts = F.count_if(~is_miss).alias("hits"), F.count_if(is_miss).alias("misses")
+    stored, figures = measure(balanced_lookup(rows, entries, [key], costly=costly), *counts)
     hits, misses = stored.where(~is_miss).drop("_found"), stored.where(is_miss).select(*rows.columns)
+    if not figures.misses:
+        # Once Spark knows that there are none, it reads nothing that they are joined to.
+        misses = misses.limit(0)
+    elif figures.misses < figures.hits and not is_small(stored):
+        misses = materialize(misses)
     return Probe(key, hits, misses, figures.misses)
 
 

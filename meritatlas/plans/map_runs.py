@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import time
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +22,14 @@ from meritatlas.operators.frames import with_totals
 from meritatlas.operators.keyed import balanced_lookup
 from meritatlas.plans.caches import export_cache_files, stale_cached_addresses, upsert_caches
 from meritatlas.plans.shared import bare_schools, mapped_schools, resolve, resolve_addresses, resolve_points
-from meritatlas.scratch import materialize, write_table
+from meritatlas.scratch import counted, materialize, write_table
 from meritatlas.sources.result_files import as_report, log_report, write_report
 from meritatlas.sources.versions import Writer
 from meritatlas.sources.workspace import Workspace
-from meritatlas.steps.caches import POINT, cache_sizes
+from meritatlas.steps.caches import POINT, cache_sizes, with_cache_key
 from meritatlas.steps.map_data import map_files, map_totals, result_columns, tier_map_files
 from meritatlas.steps.markers import merit_markers, tier_markers
-from meritatlas.steps.resolution import located, outcome_log, run_figures
+from meritatlas.steps.resolution import deciding_rows, located, outcome_log, run_figures
 from meritatlas.steps.schools import (
     BEST_SCHOOLS,
     chosen_schools,
@@ -40,6 +41,14 @@ from meritatlas.steps.schools import (
 )
 
 
+class FullRun(NamedTuple):
+    """The main job's stored tables: the ``schools`` on its map, all rows' ``outcomes`` and their published ``log``."""
+
+    schools: DataFrame
+    outcomes: DataFrame
+    log: DataFrame
+
+
 def full_extraction_run(
     spark: SparkSession,
     data_dir: str,
@@ -53,7 +62,7 @@ def full_extraction_run(
     Saves both caches with their new entries, failures included, and publishes the CSV, both marker layers, the
     legend, every school's outcome and a timed report. A school without an address is placed in its municipality.
     """
-    schools, _ = _full_run(Workspace(spark, data_dir, work_dir), statistics, top_n, pages)
+    schools = _full_run(Workspace(spark, data_dir, work_dir), statistics, top_n, pages).schools
     return schools.select("row_id", *result_columns(), "color")
 
 
@@ -73,7 +82,7 @@ def run_with_cache_files(
     """
     space = Workspace(spark, data_dir, work_dir)
     upsert_caches(spark, data_dir, space.work_dir, cache_dir=cache_dir)
-    _, outcomes = _full_run(space, statistics, top_n, pages)
+    outcomes = _full_run(space, statistics, top_n, pages).log
     export_cache_files(spark, data_dir, space.work_dir)
     return outcomes
 
@@ -85,17 +94,20 @@ def relocate_moved_schools(spark: SparkSession, data_dir: str, work_dir: str | N
     stands in for an address that cannot be found.
     """
     space = Workspace(spark, data_dir, work_dir)
-    stale = materialize(stale_cached_addresses(spark, data_dir, space.work_dir).select("school_id", "page_address"))
-    affected = balanced_lookup(resolve(space, bare_schools(space)), stale, ["school_id"], "left_semi", costly=True)
-    before = materialize(affected.select("row_id", F.col("address").alias("old_address"), position().alias("was_at")))
-    renewed = space.address_cache.read().join(stale, "school_id", "left")
+    # This workspace keeps to both caches as it reads them here, whatever the other one saves.
+    earlier = Workspace(spark, data_dir, space.work_dir)
+    addresses, _ = earlier.caches()
+    stale = materialize(stale_cached_addresses(spark, data_dir, space.work_dir).drop("fetched_at", "finding"))
+    renewed = addresses.join(stale, "school_id", "left")
     space.address_cache.save(renewed.select("school_id", F.coalesce("page_address", "address").alias("address")))
-    _, after = _full_run(space)
+    after = _full_run(space)
+    affected = _outcomes_before_renewal(earlier, stale, after.outcomes)
+    before = materialize(affected.select("row_id", F.col("address").alias("old_address"), position().alias("was_at")))
 
     had_point, has_point = F.col("was_at.x").isNotNull(), F.col("latitude").isNotNull()
     moved_m = F.when(had_point & has_point, distance_m(F.col("was_at"), position()))
     change = F.when(moved_m > 0, "moved").when(moved_m == 0, "same").when(has_point, "placed").when(had_point, "lost")
-    return before.join(after, "row_id").select(
+    return before.join(after.log, "row_id").select(
         *("row_id", "school_id", "old_address", F.col("address").alias("new_address"), *POINT),
         moved_m.alias("moved_m"),
         change.otherwise("unplaced").alias("marker_change"),
@@ -210,18 +222,37 @@ def resume_interrupted_run(
     return second.publish_table("resumed_run", result)
 
 
+def _outcomes_before_renewal(earlier: Workspace, stale: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """What a full run on the ``earlier`` caches finds for the rows of the schools with a ``stale`` entry.
+
+    Another school matters only where it decides the point of an uncached key that it shares with them. The renewal
+    has not changed its place, so the ``outcomes`` of the run after it tell which schools those are.
+    """
+    schools, is_stale = bare_schools(earlier), F.col("is_stale")
+    old_entries = stale.select("school_id", F.col("cached_address").alias("address"))
+    affected = materialize(with_cache_key(balanced_lookup(schools, old_entries, ["school_id"], "inner")))
+    uncached = outcomes.where(F.col("point_is_new")).select(*affected.columns)
+    others = uncached.join(affected, ["row_id", "school_id"], "left_anti").withColumn("is_stale", F.lit(False))
+    own = affected.withColumn("is_stale", F.lit(True))
+    rivals = deciding_rows(own.unionByName(others)).where(~is_stale)
+    needed, size = counted(own.unionByName(rivals).drop("address", "cache_key"))
+    return resolve(earlier, needed, at_most=size).where(is_stale)
+
+
 def _full_run(
     space: Workspace, statistics: str | None = None, top_n: int | None = None, pages: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Do the main job's work, and return the schools on its map and the published outcomes of all."""
+) -> FullRun:
+    """Do the main job's work. The outcomes are stored, since the ranks, the log and the report all read them."""
     results = space.results(statistics)
-    outcomes = resolve(space, chosen_schools(results, top_n).drop("owner_type"), PRIMARY, save=True, at_most=top_n)
+    chosen = chosen_schools(results, top_n).drop("owner_type")
+    outcomes = materialize(resolve(space, chosen, PRIMARY, save=True, at_most=top_n))
     schools = ranked_and_colored(located(outcomes).select("row_id", *result_columns()))
     shown = F.when(F.col("latitude").isNotNull(), F.col("merit_value"))
     tinted = colored_in_range(with_totals(outcomes, F.min(shown).alias("min_merit"), F.max(shown).alias("max_merit")))
     log = outcome_log(tinted, F.when(shown.isNotNull(), F.col("color")).alias("color"))
     figures = cleaning_figures(results), run_figures(outcomes)
-    return schools, _publish_run(space, "merit_map", map_files(schools, pages=pages), log, *figures)
+    published = _publish_run(space, "merit_map", map_files(schools, pages=pages), log, *figures)
+    return FullRun(schools, outcomes, published)
 
 
 def _publish_run(

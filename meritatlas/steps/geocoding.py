@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meritatlas.functions.geocoders import Geocoder, answered_point, fallback_queries
 from meritatlas.operators.keyed import balanced_lookup, latest, narrowed_if_few
+from meritatlas.scratch import materialize
 from meritatlas.sources.tables import CALL_ORDER
 from meritatlas.steps.caches import POINT, probed
 from meritatlas.steps.schools import tallied
@@ -40,20 +41,25 @@ def answers_about(answers: DataFrame, places: DataFrame, at_most: int, geocoder:
     return narrowed_if_few(answers, "query_text", queries, at_most * len(geocoder.levels))
 
 
-def with_answers(places: DataFrame, answers: DataFrame, geocoder: Geocoder) -> DataFrame:
-    """``with_queries``, and the point of the geocoder's newest answer to each query, if it has given one."""
+def with_answers(places: DataFrame, answers: DataFrame, geocoder: Geocoder, read_once: bool = False) -> DataFrame:
+    """``with_queries``, and the point of the geocoder's newest answer to each query, if it has given one.
+
+    Hot queries and the others each read the answers. With ``read_once``, both sides are stored before they meet.
+    """
     own = answers.where(F.col("provider") == geocoder.name).select("query_text", *POINT, *CALL_ORDER)
-    newest = latest(own, ["query_text"], CALL_ORDER).drop(*CALL_ORDER)
-    return balanced_lookup(with_queries(places, geocoder), newest, ["query_text"], costly=True)
+    queries, newest = with_queries(places, geocoder), latest(own, ["query_text"], CALL_ORDER).drop(*CALL_ORDER)
+    if read_once:
+        queries, newest = materialize(queries), materialize(newest)
+    return balanced_lookup(queries, newest, ["query_text"], costly=not read_once)
 
 
-def geocoded(places: DataFrame, answers: DataFrame, geocoder: Geocoder) -> DataFrame:
+def geocoded(places: DataFrame, answers: DataFrame, geocoder: Geocoder, read_once: bool = False) -> DataFrame:
     """Resolve distinct rows of ``address`` and ``municipality`` by the first of their queries with an answer.
 
     Adds ``match_level``, ``queries_tried`` and the point; without any answer, all queries count as tried. All
-    levels are looked up together, so the answers are read once.
+    levels are looked up together. ``read_once`` is that of ``with_answers``.
     """
-    tried = with_answers(places, answers, geocoder)
+    tried = with_answers(places, answers, geocoder, read_once)
     answered_at = F.when(F.col("latitude").isNotNull(), F.col("try_order"))
     levels = F.lit(list(geocoder.levels))
     # The level travels as a number, since text would turn the hash aggregate into a sorting one.

@@ -31,14 +31,14 @@ def new_addresses(asked: Probe, pages: DataFrame) -> DataFrame:
     return found.select("school_id", "address", F.col("row_id").alias("asked_by"))
 
 
-def new_coords(asked: Probe, answers: DataFrame, geocoder: Geocoder) -> DataFrame:
+def new_coords(asked: Probe, answers: DataFrame, geocoder: Geocoder, read_once: bool = True) -> DataFrame:
     """The entries that the coordinate cache lacked; null where no query has an answer.
 
-    Where different places spell the same key, that of the best row decides.
+    Where different places spell the same key, that of the best row decides. ``read_once`` is that of ``with_answers``.
     """
     wanted = earliest(asked.misses.select("cache_key", *PLACE, *RANK_COLUMNS), ["cache_key"], rank_order())
     useful = answers_about(answers, asked.misses, asked.missed_rows, geocoder)
-    return geocoded(wanted.select("cache_key", *PLACE, "row_id"), useful, geocoder).select(
+    return geocoded(wanted.select("cache_key", *PLACE, "row_id"), useful, geocoder, read_once).select(
         "cache_key",
         coords_list(F.col("latitude"), F.col("longitude")).alias("coords"),
         F.col("row_id").alias("asked_by"),
@@ -46,6 +46,13 @@ def new_coords(asked: Probe, answers: DataFrame, geocoder: Geocoder) -> DataFram
     )
 
 
+def deciding_rows(schools: DataFrame) -> DataFrame:
+    """The best row of each ``cache_key`` that different places spell. ``new_coords`` looks its place up for all."""
+    place = F.struct(*PLACE)
+    best = earliest(schools, ["cache_key"], rank_order(), (F.min(place) != F.max(place)).alias("_ambiguous"))
+    return best.where(F.col("_ambiguous")).select(*schools.columns)
+
+
 def with_address_outcome(schools: DataFrame) -> DataFrame:
     """Turn each row's address entry into ``address``, ``cache_key``, ``address_is_new`` and ``address_status``.
 
@@ -121,7 +128,7 @@ def run_figures_by_key(addressed: DataFrame, coords: DataFrame, answers: DataFra
     def of_mapped(name: str) -> Column:
         return F.sum(F.when(F.coalesce("cached_point", has_point), F.col(name)))
 
-    outcomes = with_points(asked.completed(new_coords(asked, answers, geocoder)))
+    outcomes = with_points(asked.completed(new_coords(asked, answers, geocoder, read_once=False)))
     mean = of_mapped("merit_sum") / of_mapped("processed")
     return outcomes.agg(*totals, F.zeroifnull(of_mapped("processed")).alias("mapped"), mean.alias("mean_merit")).select(
         "processed",

@@ -165,6 +165,10 @@ def task_figures(tasks, group, name):
     return [task["Task Metrics"][group][name] for task in tasks if "Task Metrics" in task]
 
 
+def rows_read(tasks):
+    return sum(task_figures(tasks, "Input Metrics", "Records Read"))
+
+
 def published(work_dir, name):
     """The newest complete version of an output."""
     return Path(sorted(glob.glob(f"{work_dir}/{name}/v*/_COMPLETE"))[-1]).parent

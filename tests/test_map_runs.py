@@ -20,9 +20,11 @@ from tests.support import (
     at,
     by_key,
     json_lines,
+    logged_events,
     part_files,
     published,
     rows_of,
+    rows_read,
     run_sql,
     write_schools,
     write_tables,
@@ -47,6 +49,17 @@ def copied(data_dir, *names):
     return {name: rows_of(run_sql(data_dir, f"SELECT * FROM {name}")) for name in names}
 
 
+def reply(call_id, query, latitude):
+    results = [{"geometry": {"location": {"lat": latitude, "lng": 15.0}}}]
+    call = {"call_id": call_id, "provider": "primary", "requested_at": at(call_id), "status": "OK"}
+    return {**call, "query_text": query, "results": results}
+
+
+def page(fetch_id, school_id, address):
+    fetch = {"fetch_id": fetch_id, "fetched_at": at(fetch_id), "status": 200}
+    return {**fetch, "url": f"?schoolUnitID={school_id}", "html": address and f"Adress: {address}"}
+
+
 def command(spark, *words):
     cli.run(spark, cli.build_parser().parse_args([str(word) for word in words]))
 
@@ -151,6 +164,58 @@ def test_moved_schools_are_relocated_once(spark, tmp_path):
     assert map_runs.relocate_moved_schools(spark, data_dir, data_dir).isEmpty()
 
 
+def test_an_old_point_is_that_of_the_best_row_with_the_same_key(spark, tmp_path):
+    # Made up for the test: places that differ but spell one key, and in the last line rows that are not valid.
+    schools = [
+        *(("a", None, "100"), ("a", None, "100"), ("uncached", None, "300")),
+        *(("b", "Y|Z", "100"), ("cached", "Z", "300")),
+        *(("c", "Ort", "100"), ("second", "Ort", "200"), ("best", "Ort", "300")),
+        *(("d", "By", "100"), ("e", "By", "300")),
+        *((None, "By", "400"), ("", "By", "400"), ("second", "By", None)),
+    ]
+    cached = {"a": None, "b": "X", "cached": "X|Y", "c": "", "second": "None", "d": None, "e": "Old"}
+    shown = {**dict.fromkeys("abcd", "New"), "e": "None", "uncached": "None", "best": None}
+    queries = "None, nan", "X|Y, Z", "Ort", "By", "Old, By", "nan", "X, Y|Z", "None, Ort", "None, By"
+    data_dir = write_tables(
+        tmp_path,
+        school_results=[
+            {"row_id": n, "school_id": key, "municipality": town, "merit_raw": merit}
+            for n, (key, town, merit) in enumerate(schools)
+        ],
+        address_cache=[{"school_id": key, "address": address} for key, address in cached.items()],
+        coord_cache=[],
+        school_pages=2 * [page(n, *entry) for n, entry in enumerate(shown.items())],
+        geocoder_calls=2 * [reply(n, f"{query}, Sweden", 60.0 + n) for n, query in enumerate(("New", *queries))],
+    )
+    moved = map_runs.relocate_moved_schools(spark, data_dir).collect()
+    assert sorted((row.row_id, row.old_address, round(row.moved_m / 111_195)) for row in moved) == [
+        (0, None, 1),
+        (1, None, 1),
+        (3, "X", 2),
+        (5, None, 3),
+        (8, None, 4),
+        (9, "Old", 4),
+    ]
+
+
+def test_relocating_scans_pages_and_replies_only_twice(cluster, tmp_path):
+    unused = range(100, 5_100)
+    data_dir = write_tables(
+        tmp_path,
+        school_results=[{"row_id": n, "school_id": str(n), "merit_raw": "200"} for n in range(5)],
+        address_cache=[{"school_id": "0", "address": "Old"}],
+        coord_cache=[],
+        school_pages=[page(n, n, "New") for n in range(5)] + [page(n, n, None) for n in unused],
+        geocoder_calls=[reply(1, "Old, Sweden", 60.0), reply(2, "New, Sweden", 61.0)]
+        + [reply(n, "Elsewhere", 62.0) for n in unused],
+    )
+    with logged_events(cluster, "TaskEnd") as tasks:
+        moved = map_runs.relocate_moved_schools(cluster, data_dir).collect()
+    assert moved == [(0, "0", "Old", "New", 61.0, 15.0, 111_195, "moved")]
+    # The pages for the stale and the missing addresses, the replies for the old and the new points.
+    assert rows_read(tasks) // len(unused) == 4
+
+
 @pytest.mark.parametrize(
     ("stop_after", "origins"), [(0, {"cache", "after_restart"}), (10_000, {"cache", "before_stop"})]
 )

@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from meritatlas.operators.graphs import follow_chains
-from meritatlas.operators.keyed import balanced_lookup, first_rows, latest, lookup
+from meritatlas.operators.keyed import balanced_lookup, first_rows, latest, lookup, probe
 from meritatlas.plans import geocoding, map_runs, maps, pages, yearly
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.pages import latest_pages
 from meritatlas.steps.schools import best_schools, valid_schools
 from tests.conftest import configured
-from tests.support import assert_same_rows, logged_events, losing_shuffles, task_figures
+from tests.support import assert_same_rows, logged_events, losing_shuffles, rows_read, task_figures
 
 
 @pytest.fixture
@@ -57,6 +57,18 @@ def test_a_balanced_lookup_never_shuffles_hot_rows_even_if_they_are_equal(cluste
     assert_same_rows(joined, lookup(rows, table, ["key"], how))
 
 
+@pytest.mark.parametrize("missing", [[], [None, None, -1, -1]])
+def test_the_misses_of_a_probe_are_read_without_its_hits(cluster, missing):
+    table = cluster.range(1_000).toDF("key")
+    rows = table.union(cluster.createDataFrame([(key,) for key in missing], "key bigint"))
+    asked = probe(rows, table, "key")
+    with logged_events(cluster, "TaskEnd") as tasks:
+        misses = [row.key for row in asked.misses.collect()]
+    assert sorted(misses, key=bool) == missing
+    assert rows_read(tasks) == asked.missed_rows == len(missing)
+    assert asked.hits.count() == 1_000
+
+
 def test_chains_that_all_lead_to_one_node_are_followed_by_many_tasks(cluster):
     links = cluster.range(1, 9_001, numPartitions=8).selectExpr("id AS node", "least(id - 1, 1) AS target")
     with logged_events(cluster, "TaskEnd") as tasks:
