@@ -60,10 +60,14 @@ def placed_by_caches(
     return balanced_lookup(addressed, usable_points(entries), ["cache_key"], "inner", costly=True).drop("cache_key")
 
 
-def probed(schools: DataFrame, addresses: DataFrame, coords: DataFrame) -> DataFrame:
-    """All schools with ``address``, ``cache_key``, and the ``address_state`` and ``coord_state`` of their keys."""
+def probed(schools: DataFrame, addresses: DataFrame, coords: DataFrame, *coord_columns: str) -> DataFrame:
+    """All schools with ``address``, ``cache_key``, and the ``address_state`` and ``coord_state`` of their keys.
+
+    Any ``coord_columns`` of the coordinate cache come along in the same join.
+    """
     address_states = addresses.withColumn("address_state", _state(is_filled(F.col("address"))))
-    coord_states = coords.select("cache_key", _state(listed_point(F.col("coords")).isNotNull()).alias("coord_state"))
+    coord_state = _state(listed_point(F.col("coords")).isNotNull())
+    coord_states = coords.select("cache_key", coord_state.alias("coord_state"), *coord_columns)
     looked_up = balanced_lookup(with_address(schools, address_states), coord_states, ["cache_key"], costly=True)
     return looked_up.fillna("miss", ["address_state", "coord_state"])
 

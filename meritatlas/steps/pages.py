@@ -58,13 +58,16 @@ def with_current_address(schools: DataFrame, pages: DataFrame) -> DataFrame:
     return with_page_address(schools.join(newest, "school_id", "left")).drop("method")
 
 
-def uncached_addresses(pages: DataFrame, addresses: DataFrame) -> DataFrame:
+def uncached_addresses(pages: DataFrame, addresses: DataFrame, stored_rows: int | None = None) -> DataFrame:
     """The newest successful fetch and its ``address`` for each school in these pages that the cache lacks.
 
-    A failed fetch only makes its school known. Without a time, it loses to every successful one.
+    A failed fetch only makes its school known. Without a time, it loses to every successful one. Pages that are a
+    table of so many ``stored_rows`` already are not stored again, and are shuffled only once.
     """
     if_successful = (F.when(succeeded(), F.col(name)).alias(name) for name in (*FETCH_ORDER, "html"))
     fetches = school_fetches(pages).select("school_id", *if_successful)
-    newest, size = counted(latest(fetches, ["school_id"], FETCH_ORDER))
+    newest, size = latest(fetches, ["school_id"], FETCH_ORDER), stored_rows
+    if size is None:
+        newest, size = counted(newest)
     cached = narrowed_if_few(addresses, "school_id", newest.select("school_id"), size)
     return with_page_address(newest.join(cached, "school_id", "left_anti")).drop("method")

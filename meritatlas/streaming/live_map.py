@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritatlas.functions.geocoders import PRIMARY
 from meritatlas.operators.keyed import balanced_lookup, narrowed_if_few, probe
 from meritatlas.plans.shared import bare_schools
-from meritatlas.scratch import counted, materialize
+from meritatlas.scratch import counted, materialize, measure
 from meritatlas.sources.streamed import ADDRESSES, ANSWERS, CALL_FILES, StreamTable
 from meritatlas.sources.tables import file_of_row
 from meritatlas.sources.versions import VersionedTable
@@ -27,6 +29,15 @@ MARKER_SCHEMA = (
 )
 
 
+class Arrivals(NamedTuple):
+    """What one batch brings: so many rows of pages, the geocoder calls, and the files that those came in."""
+
+    pages: DataFrame
+    page_rows: int
+    calls: DataFrame
+    call_files: DataFrame
+
+
 def stream_live_map(spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep the full map current as pages and geocoder replies land, adding, moving and withdrawing markers.
 
@@ -39,16 +50,16 @@ def stream_live_map(spark: SparkSession, data_dir: str, work_dir: str | None = N
     live_map = VersionedTable(spark, f"{space.work_dir}/live_map", MARKER_SCHEMA)
     addresses, coords = space.address_cache.saved(), space.coord_cache.saved()
 
-    probes = materialize(probed(bare_schools(space), addresses, coords))
+    probes = materialize(probed(bare_schools(space), addresses, coords, "coords"))
     is_open = (F.col("address_state") == "miss") | (F.col("coord_state") == "miss")
-    cached = balanced_lookup(probes.where(~is_open), coords, ["cache_key"])
-    settled = _markers(cached.withColumn("match_level", F.lit(None)))
-    waiting, size = counted(probes.where(is_open))
+    settled = _markers(probes.where(~is_open).withColumn("match_level", F.lit(None)))
+    waiting, size = counted(probes.where(is_open).drop("coords"))
 
     def changes(batch: DataFrame) -> dict[StreamTable, DataFrame]:
-        pages, calls = (batch.dropna(subset=name).select(f"{name}.*") for name in ("page", "call"))
-        found = uncached_addresses(pages, addresses)
-        return {ADDRESSES: found, ANSWERS: answered_calls(calls), CALL_FILES: calls.select("file.*")}
+        arrived = _stored(batch)
+        # Stored, so that the tasks that sort the pages do not hold the sorts of the merge as well.
+        found = materialize(uncached_addresses(arrived.pages, addresses, arrived.page_rows))
+        return {ADDRESSES: found, ANSWERS: answered_calls(arrived.calls), CALL_FILES: arrived.call_files}
 
     def redraw() -> None:
         own = narrowed_if_few(store.unmerged(ADDRESSES), "school_id", waiting.select("school_id"), size)
@@ -56,7 +67,8 @@ def stream_live_map(spark: SparkSession, data_dir: str, work_dir: str | None = N
         paged = balanced_lookup(waiting, shown, ["school_id", "address_state"])
         addressed = materialize(with_cache_key(paged.withColumn("address", F.coalesce("address", "shown"))))
         asked = probe(addressed, coords, "cache_key", size)
-        live_map.overlay(settled, _markers(asked.completed(new_coords(asked, store.unmerged(ANSWERS), PRIMARY))))
+        entries = materialize(new_coords(asked, store.unmerged(ANSWERS), PRIMARY))
+        live_map.overlay(settled, _markers(asked.completed(entries)))
 
     pages = pace.read(space, "school_pages").select(F.struct("*").alias("page"))
     calls = pace.read(space, "geocoder_calls", file_of_row()).select(F.struct("*").alias("call"))
@@ -66,6 +78,24 @@ def stream_live_map(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return colored(live_map.read()).select(*MARKER_COLUMNS, "color", "match_level")
 
 
+def _stored(batch: DataFrame) -> Arrivals:
+    """Read a batch once. Spark prunes nothing in it, so each use would read all columns of both streams again.
+
+    The files of calls are noted in the same pass. The stream's pace bounds their number.
+    """
+    page = F.col("page").dropFields("worker_id", "elapsed_ms", "redirect_url").alias("page")
+    call = F.col("call").dropFields("worker_id", "elapsed_ms").alias("call")
+    totals = F.count("page.url").alias("page_rows"), F.to_json(F.collect_set("call.file")).alias("files")
+    stored, figures = measure(batch.select(page, call), *totals)
+    files = F.from_json(F.lit(figures.files), f"array<struct<{CALL_FILES.schema}>>")
+    return Arrivals(
+        pages=stored.select("page.*").where(F.col("url").isNotNull()),
+        page_rows=figures.page_rows,
+        calls=stored.select("call.*").where(F.col("status").isNotNull()),
+        call_files=batch.sparkSession.range(1, numPartitions=1).select(F.inline(files)),
+    )
+
+
 def _markers(schools: DataFrame) -> DataFrame:
     """The rows whose ``coords`` give a point. Those without a ``match_level`` have it from the cache."""
     level = F.coalesce("match_level", F.lit("cache")).alias("match_level")

@@ -7,14 +7,15 @@ from pyspark.errors import StreamingQueryException
 
 from meritatlas.catalog import JOBS
 from meritatlas.definitions import definition
-from meritatlas.sources.streamed import FAN_IN, StreamTable
+from meritatlas.sources.streamed import CALL_FILES, FAN_IN, StreamedTables, StreamTable
 from meritatlas.sources.versions import Versions
+from meritatlas.sources.workspace import Workspace
 from meritatlas.streaming.geocoder import stream_gazetteer
 from meritatlas.streaming.pages import stream_crawl_runs
 from meritatlas.streaming.store import Pace
 from tests import odd_tables
 from tests.conftest import configured
-from tests.support import assert_same_rows, at, logged_events, published, run_sql, task_figures, write_tables
+from tests.support import assert_same_rows, at, logged_events, published, rows_read, run_sql, task_figures, write_tables
 
 SOURCES = {
     "stream_address_cache": "school_pages",
@@ -95,6 +96,32 @@ def test_the_live_map_equals_a_full_run_whenever_it_has_caught_up(spark, tmp_pat
         assert_same_rows(markers, run_sql(data_dir, definition("stream_live_map")))
 
 
+def test_the_live_map_reads_a_batch_once_and_notes_every_file_of_calls(spark, tmp_path):
+    fetch = {"fetch_id": 1, "url": "?schoolUnitID=new", "fetched_at": at(0), "status": 200, "html": "Adress: Torget"}
+    call = {"call_id": 1, "provider": "primary", "query_text": "Torget, Sweden", "requested_at": at(0)}
+    answer = {**call, "status": "OK", "results": [{"geometry": {"location": {"lat": 61.0, "lng": 15.0}}}]}
+    pages, calls = [fetch, {}, {"url": "?schoolUnitID=failed"}] * 1_000, [answer, call, {}] * 1_000
+    ids = "new", "new", "cached", "failed", None
+    data_dir = write_tables(
+        tmp_path / "data",
+        files=3,
+        school_results=[{"row_id": n, "school_id": key, "merit_raw": "200"} for n, key in enumerate(ids)],
+        school_pages=pages,
+        geocoder_calls=calls,
+        address_cache=[{"school_id": "cached", "address": "Gatan"}],
+        coord_cache=[{"cache_key": "Gatan|nan", "coords": [60.0, 15.0]}, {"cache_key": "None|nan"}],
+    )
+    with logged_events(spark, "TaskEnd") as tasks:
+        markers = JOBS["stream_live_map"](spark, data_dir, str(tmp_path / "work"))
+    placed = sorted(markers.select("row_id", "latitude", "match_level").collect())
+    assert placed == [(0, 61.0, "address"), (1, 61.0, "address"), (2, 60.0, "cache")]
+    # The streams once; then from storage at most the calls, the pages' URLs and the pages.
+    assert rows_read(tasks) <= 2 * len(calls) + 3 * len(pages)
+
+    space = Workspace(spark, data_dir, str(tmp_path / "work"))
+    assert_same_rows(StreamedTables(space.output("stream_live_map")).read(CALL_FILES), space.files_of("geocoder_calls"))
+
+
 @pytest.mark.parametrize("streams", [["stream_address_cache", "stream_gazetteer"], ["stream_live_map"]])
 def test_a_map_job_needs_no_page_or_reply_that_streams_have_taken_in(spark, odd_dir, tmp_path, streams):
     for name in streams:
