@@ -38,29 +38,40 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def balanced_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", costly: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    costly: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """``lookup`` that never shuffles the rows of a hot key, whatever the skew settings: its entry comes to them.
 
     Unless a side is small enough for Spark to broadcast, both are read more than once, so rows that are ``costly``
-    to compute are stored first.
+    to compute are stored first. With ``strict``, the join reads each side only once unless a key really is hot.
     """
     if is_small(table) or is_small(rows):
         return lookup(rows, table, keys, how)
     rows = materialize(rows) if costly else rows
-    is_hot = hot_keys(rows, keys)
+    is_hot = hot_keys(rows, keys, strict=True) if strict else hot_keys(rows, keys)
     hot = lookup(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how)
     return hot.unionByName(lookup(rows.where(~is_hot), table, keys, how))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+def hot_keys(rows: DataFrame, keys: Sequence[str], strict: bool = False) -> Column:
     """A condition that holds for every key with over half a shuffle partition's share of the rows.
 
     One pass of a frequent-items sketch finds them. It may take in some rarer keys, but never more than ``HOT_KEYS``.
+    With ``strict``, a larger sketch counts them too, and takes in no key with under half of a hot key's rows.
     """
     typed = ", ".join(f"CAST({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
-    share = 1 / min(2 * shuffle_partitions(rows), HOT_KEYS)
-    (hashes,) = rows.selectExpr(f"xxhash64({typed}) AS hash").freqItems(["hash"], share).first()
+    hashed, shares = rows.selectExpr(f"xxhash64({typed}) AS hash"), min(2 * shuffle_partitions(rows), HOT_KEYS)
+    if strict:
+        # With six counters per share, a count is never too low, and too high by less than half a share.
+        top, total = hashed.selectExpr(f"approx_top_k(hash, {shares}, {6 * shares})", "count(*)").first()
+        hashes = [value for value, count in top if count * shares > total]
+    else:
+        (hashes,) = hashed.freqItems(["hash"], 1 / shares).first()
     return F.expr(f"xxhash64({typed}) IN ({', '.join(f'{value}L' for value in hashes)})") if hashes else F.lit(False)
 
 
@@ -85,7 +96,8 @@ class Probe(NamedTuple):
 
     def completed(self, entries: DataFrame) -> DataFrame:
         """All rows, with the columns of the new ``entries`` on the misses."""
-        return self.hits.unionByName(balanced_lookup(self.misses, entries, [self.key]), allowMissingColumns=True)
+        filled = balanced_lookup(self.misses, entries, [self.key], strict=True)
+        return self.hits.unionByName(filled, allowMissingColumns=True)
 
 
 def probe(rows: DataFrame, table: DataFrame, key: str, at_most: int | None = None, costly: bool = False) -> Probe:
@@ -97,7 +109,7 @@ def probe(rows: DataFrame, table: DataFrame, key: str, at_most: int | None = Non
     entries = narrowed_if_few(table, key, rows.select(key), at_most).withColumn("_found", F.lit(True))
     is_miss = F.col("_found").isNull()
     counts = F.count_if(~is_miss).alias("hits"), F.count_if(is_miss).alias("misses")
-    stored, figures = measure(balanced_lookup(rows, entries, [key], costly=costly), *counts)
+    stored, figures = measure(balanced_lookup(rows, entries, [key], costly=costly, strict=True), *counts)
     hits, misses = stored.where(~is_miss).drop("_found"), stored.where(is_miss).select(*rows.columns)
     if not figures.misses:
         # Once Spark knows that there are none, it reads nothing that they are joined to.

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meritatlas.operators.graphs import follow_chains
-from meritatlas.operators.keyed import balanced_lookup, first_rows, latest, lookup, probe
+from meritatlas.operators.keyed import balanced_lookup, first_rows, hot_keys, latest, lookup, probe
 from meritatlas.plans import geocoding, map_runs, maps, pages, yearly
 from meritatlas.sources.workspace import Workspace
 from meritatlas.steps.pages import latest_pages
@@ -69,6 +69,31 @@ def test_the_misses_of_a_probe_are_read_without_its_hits(cluster, missing):
     assert asked.hits.count() == 1_000
 
 
+def test_a_probe_without_hot_keys_reads_its_table_once(cluster):
+    rows, table = cluster.range(1_000, numPartitions=3).toDF("key"), cluster.range(10_000).toDF("key")
+    with logged_events(cluster, "TaskEnd") as tasks:
+        probe(rows, table, "key")
+    # The rows are read for the sketch and for the join.
+    assert rows_read(tasks) == 2 * 1_000 + 10_000
+
+
+@pytest.mark.parametrize("size", [0, 9_000])
+def test_a_probe_spreads_hot_keys_and_matches_nulls(cluster, size):
+    rows = cluster.range(0, size, numPartitions=8).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 7 END AS key")
+    table = cluster.range(0, 9_000, 2).selectExpr("nullif(id, 0) AS key", "id AS value")
+    entries = cluster.range(7, 8).selectExpr("id AS key", "id AS value")
+    with logged_events(cluster, "TaskEnd") as tasks:
+        joined = probe(rows, table, "key").completed(entries).toArrow()
+    assert max(task_figures(tasks, "Shuffle Read Metrics", "Total Records Read")) < 1_500
+    assert_same_rows(joined, lookup(rows, table.union(entries), ["key"]))
+
+
+@pytest.mark.parametrize("is_hot", ["id % 15 = 0", "id < 6000", "id >= 84000"])
+def test_the_strict_sketch_finds_a_barely_hot_key_and_no_other(cluster, is_hot):
+    rows = cluster.range(0, 90_000, numPartitions=8).selectExpr(f"if({is_hot}, -1, id) AS key")
+    assert rows.where(hot_keys(rows, ["key"], strict=True)).groupBy("key").count().collect() == [(-1, 6_000)]
+
+
 def test_chains_that_all_lead_to_one_node_are_followed_by_many_tasks(cluster):
     links = cluster.range(1, 9_001, numPartitions=8).selectExpr("id AS node", "least(id - 1, 1) AS target")
     with logged_events(cluster, "TaskEnd") as tasks:
